@@ -14,7 +14,8 @@ from dishledger.sources.courier_service import current_deliveries
 from dishledger.sources.documents import closed_orders, current_orders
 from dishledger.sources.feeds import open_feeds
 from dishledger.sources.payments import typed_lines
-from dishledger.storage.table import Table, TableSpec
+from dishledger.storage.spec import TableSpec
+from dishledger.storage.table import Table
 from dishledger.warehouse.layers import Warehouse
 
 # A HyperLogLog sketch with 2^14 registers takes at most 16 kB and has a standard error of 0.8%.

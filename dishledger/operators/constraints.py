@@ -68,6 +68,8 @@ def passes(rules: Sequence[Rule]) -> str:
 
 def flag_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Set `reason` to the first rule that each row breaks. A reason that a row already has stays."""
+    if not rules and REASON in rows.columns:
+        return rows
     cases = " ".join(f"WHEN {rule.broken_if} THEN {literal(rule.reason)}" for rule in rules)
     return _flag(rows, f"CASE {cases} END" if rules else "CAST(NULL AS string)")
 

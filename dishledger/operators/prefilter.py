@@ -1,0 +1,24 @@
+"""Thinning out a large table before it is shuffled to meet a much smaller batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dishledger.functions.sql import quote_all
+
+# The filter has at most this many rows of two longs (64 MB), however large the batch is.
+# With 40 million keys in it, about one in fifteen other rows still passes.
+FILTER_WORDS = 2**22
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, columns: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """All rows that equal some row of `wanted` in these columns, and a few others. `rows` is not shuffled.
+
+    This is a blocked Bloom filter held in a table: a key sets three bits in one 64-bit word.
+    """
+    digest = f"xxhash64({quote_all(columns)})"
+    word = f"shiftrightunsigned({digest}, 18) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")

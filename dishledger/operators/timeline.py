@@ -55,34 +55,32 @@ def change_points(rows: DataFrame, timeline: Timeline, tracked: Sequence[str], c
     Nulls are ordinary values. The structs `previous` and `following` hold the `carry` columns of
     the key's neighbouring change points, and are null at either end.
     """
-    in_slice, in_key = timeline.window(per_slice=True), timeline.window(per_slice=False)
+    window = timeline.window(per_slice=True)
     state, carried = f"struct({quote_all(tracked)})", f"struct({quote_all(carry)})"
     columns = [quote(name) for name in rows.columns]
     within_slices = (
         timeline.sliced(rows)
-        .selectExpr("*", f"{state} <=> lag({state}) {in_slice} AS _repeats")
+        .selectExpr("*", f"{state} <=> lag({state}) {window} AS _repeats")
         .where("NOT _repeats")
         .selectExpr(
-            *columns,
-            f"lag({carried}) {in_slice} AS previous",
-            f"lead({carried}) {in_slice} AS following",
-            f"row_number() {in_slice} AS _position",
+            "* EXCEPT (_repeats)",
+            f"lag({carried}) {window} AS previous",
+            f"lead({carried}) {window} AS following",
+            f"row_number() {window} AS _position",
         )
     )
     # A slice's first row may repeat the last row of the slice before, in which case its second row
-    # takes over. Only those three rows depend on other slices.
-    at_edge = "_position <= 2 OR following IS NULL"
-    edges = (
-        within_slices.where(at_edge)
-        .selectExpr("*", f"_position = 1 AND {state} <=> lag({state}) {in_key} AS _repeats")
+    # takes over. Only those three rows depend on other slices, and they now meet in one of their own.
+    return (
+        within_slices.selectExpr("* EXCEPT (_slice)", "IF(_position <= 2 OR following IS NULL, NULL, _slice) AS _slice")
+        .selectExpr("*", f"_position = 1 AND {state} <=> lag({state}) {window} AS _repeats")
         .where("NOT _repeats")
         .selectExpr(
             *columns,
-            f"IF(_position <= 2, lag({carried}) {in_key}, previous) AS previous",
-            f"coalesce(following, lead({carried}) {in_key}) AS following",
+            f"IF(_position <= 2, lag({carried}) {window}, previous) AS previous",
+            f"coalesce(following, lead({carried}) {window}) AS following",
         )
     )
-    return within_slices.where(f"NOT ({at_edge})").drop("_position").unionByName(edges)
 
 
 def with_running(

@@ -14,7 +14,8 @@ from dishledger.operators.merge import absent_rows, latest_per_key, upsert_chang
 from dishledger.sources.documents import latest_versions
 from dishledger.sources.feeds import CUT_OFF, SCHEMAS, open_feeds
 from dishledger.storage.scratch import materialize, scratch_folder
-from dishledger.storage.table import LOAD_NO, Table, TableSpec
+from dishledger.storage.spec import TableSpec
+from dishledger.storage.table import LOAD_NO, Table
 from dishledger.warehouse.tables import TS
 
 # The user history is loaded year by year before this day, and month by month from it on.

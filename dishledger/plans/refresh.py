@@ -1,16 +1,15 @@
-"""One pass through the whole warehouse, and runs that show how later passes build on earlier ones."""
+"""One pass through the whole warehouse, from the feeds to the stored reports."""
 
-from collections.abc import Callable, Mapping
-from datetime import date, datetime
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishledger.plans.model import ORDER_COLUMNS, SALE_COLUMNS, load_tables
 from dishledger.reports.ledger import RUN_DATE
 from dishledger.reports.payouts import stored_payouts
-from dishledger.reports.refresh import backfill_run_dates, refresh_reports, refresh_settlement
-from dishledger.sources.feeds import CUT_OFF, Feeds, feeds_as_of, open_feeds
-from dishledger.storage.table import LOAD_NO, Load, TableSpec
+from dishledger.reports.refresh import backfill_run_dates, refresh_reports
+from dishledger.sources.feeds import Feeds, feeds_as_of, open_feeds
+from dishledger.storage.table import Load
 from dishledger.warehouse import model, staging, tables
 from dishledger.warehouse.layers import Layer, Warehouse
 
@@ -40,52 +39,6 @@ def warehouse_refresh(spark: SparkSession, folder: str, run_date: date = RUN_DAT
 def reports_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load the model, backfill the reports for every month that has orders, and return the stored ledger."""
     warehouse = Warehouse.empty(spark)
-    load_tables(warehouse, open_feeds(spark, folder), model.ALL_JOBS)
+    model.load_tables(warehouse, open_feeds(spark, folder))
     refresh_reports(warehouse, backfill_run_dates(warehouse))
     return warehouse.read(tables.LEDGER)
-
-
-def dim_orders_incremental(spark: SparkSession, folder: str, cut: datetime = CUT_OFF) -> DataFrame:
-    """Load the orders at the cut and again now. Only changed and held orders move to newer restaurant versions."""
-
-    def run(warehouse: Warehouse, feeds: Feeds) -> None:
-        load_tables(warehouse, feeds, [model.ORDERS])
-
-    return _after_two_runs(spark, folder, cut, run, tables.DIM_ORDERS, "loaded_run").select(*ORDER_COLUMNS, "loaded_run")
-
-
-def fact_sales_incremental(spark: SparkSession, folder: str, cut: datetime = CUT_OFF) -> DataFrame:
-    """Load the sales at the cut and again now. A line resent after its product changed gets a second row."""
-
-    def run(warehouse: Warehouse, feeds: Feeds) -> None:
-        load_tables(warehouse, feeds, [model.SALES])
-
-    return _after_two_runs(spark, folder, cut, run, tables.FACT_SALES, "loaded_run").select(*SALE_COLUMNS, "loaded_run")
-
-
-def settlement_incremental(spark: SparkSession, folder: str, cut: datetime = CUT_OFF) -> DataFrame:
-    """Settle at the cut and again now. A day that has nothing left under open versions keeps its first row."""
-
-    def run(warehouse: Warehouse, feeds: Feeds) -> None:
-        load_tables(warehouse, feeds, [model.SALES])
-        refresh_settlement(warehouse)
-
-    return _after_two_runs(spark, folder, cut, run, tables.SETTLEMENT, "refreshed_run")
-
-
-def _after_two_runs(
-    spark: SparkSession,
-    folder: str,
-    cut: datetime,
-    run: Callable[[Warehouse, Feeds], None],
-    spec: TableSpec,
-    run_column: str,
-) -> DataFrame:
-    """A table after one run on the feeds as of the cut and one on all of them, with the run that wrote each row."""
-    warehouse, feeds = Warehouse.empty(spark), open_feeds(spark, folder)
-    table = warehouse.table(spec)
-    run(warehouse, feeds_as_of(feeds, cut))
-    first_run_load = table.last_load_no()
-    run(warehouse, feeds)
-    which_run = f"IF({LOAD_NO} <= {first_run_load}, 1, 2) AS {run_column}"
-    return table.read(with_load_no=True).selectExpr(f"* EXCEPT ({LOAD_NO})", which_run)

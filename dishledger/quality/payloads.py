@@ -13,19 +13,12 @@ from dishledger.functions.sql import evaluated_once, literal
 from dishledger.operators.conform import Field, conform_payloads
 from dishledger.operators.lookup import lookup
 from dishledger.sources.courier_service import DELIVERY_FIELDS
-from dishledger.sources.feeds import Feeds, open_feeds
+from dishledger.sources.feeds import JSON_FEEDS, Feeds, open_feeds
 from dishledger.sources.payments import LINE_NUMBERS, PAYMENTS, typed_lines
 from dishledger.storage.scratch import materialize
-from dishledger.storage.table import TableSpec
+from dishledger.storage.spec import TableSpec
 from dishledger.warehouse.layers import Warehouse
 
-# The feeds that carry JSON, each with its id column, its time column and its text column.
-JSON_FEEDS = {
-    "bonus_outbox": ("id", "event_ts", "event_value"),
-    "courier_feed": ("record_id", "fetched_ts", "payload"),
-    "delivery_feed": ("record_id", "fetched_ts", "payload"),
-}
-
 _FAULTS = "array<struct<element_no: int, field_name: string>>"
 QUARANTINE = TableSpec(
     "quality/quarantine",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dishledger.functions.money import MONEY
 from dishledger.functions.sql import ddl, literal
 from dishledger.session import configure
+from dishledger.storage.files import Folder
 
 Feeds = Mapping[str, DataFrame]
 
@@ -51,6 +52,17 @@ SCHEMAS: Mapping[str, Mapping[str, str]] = {
     "delivery_feed": _RECEIVED_RECORD,
 }
 
+# The feeds that carry JSON, each with its id column, its time column and its text column.
+JSON_FEEDS = {
+    "bonus_outbox": ("id", "event_ts", "event_value"),
+    "courier_feed": ("record_id", "fetched_ts", "payload"),
+    "delivery_feed": ("record_id", "fetched_ts", "payload"),
+}
+
+# A lone file of this many bytes is read by one task or two, yet unpacks into enough JSON to keep several busy.
+_SIZES_WORTH_SPREADING = range(2**20, 2**24)
+_MOST_SPREAD_TASKS = 16
+
 
 class LazyFeeds(Mapping[str, DataFrame]):
     """Feeds that are opened on first use, so that a job needs only the ones it reads."""
@@ -73,7 +85,14 @@ class LazyFeeds(Mapping[str, DataFrame]):
 def open_feeds(spark: SparkSession, folder: str) -> Feeds:
     """The feeds in a folder that holds one `<name>.parquet` for each, read with their declared schemas."""
     configure(spark)
-    return LazyFeeds(lambda name: spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{folder}/{name}.parquet"))
+
+    def open_feed(name: str) -> DataFrame:
+        rows = spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{folder}/{name}.parquet")
+        if name in JSON_FEEDS and Folder(spark, folder).file_size(f"{name}.parquet") in _SIZES_WORTH_SPREADING:
+            return rows.repartition(min(spark.sparkContext.defaultParallelism, _MOST_SPREAD_TASKS))
+        return rows
+
+    return LazyFeeds(open_feed)
 
 
 def read_saved_cursors(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.functions.sql import literal
+from dishledger.functions.times import SECOND
 from dishledger.storage.scratch import materialize
 
 # Takes a request's parameters and returns that page's records as JSON texts. It must raise if the request fails.
 FetchPage = Callable[[Mapping[str, str | int]], Sequence[str]]
 
+_RECORDS_PER_POLL = 10**9
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -95,8 +98,9 @@ def read_pages(
     return materialize(tasks.mapInArrow(read_partition, "page_offset bigint, page_position int, payload string"))
 
 
-def as_feed(pages: DataFrame, fetched_at: datetime, after_record_id: int) -> DataFrame:
-    """One poll in the shape of the courier service's feeds, numbered in order of receipt after an earlier id."""
+def as_feed(pages: DataFrame, fetched_at: datetime) -> DataFrame:
+    """One poll in the shape of the courier service's feeds. Ids rise with the poll's second, then with the position."""
+    first_id = (fetched_at - datetime(1970, 1, 1)) // SECOND * _RECORDS_PER_POLL
     return pages.selectExpr(
-        f"{after_record_id} + page_offset + page_position AS record_id", f"{literal(fetched_at)} AS fetched_ts", "payload"
+        f"{first_id} + page_offset + page_position AS record_id", f"{literal(fetched_at)} AS fetched_ts", "payload"
     )

@@ -31,6 +31,11 @@ class Folder:
         found = self._file_system.globStatus(self._at(pattern))
         return found[-1].getPath().getName() if found else None
 
+    def file_size(self, name: str) -> int:
+        """The number of bytes in a file, and 0 for a folder."""
+        status = self._file_system.getFileStatus(self._at(name))
+        return status.getLen() if status.isFile() else 0
+
     def read_text(self, name: str) -> str:
         """The whole of a small file."""
         stream = self._file_system.open(self._at(name))

@@ -10,30 +10,34 @@ The load counts once a note in `_loads` names its folder. Nothing is overwritten
 fails at any point leaves the table as it was, and a load writes its batch, not the whole table.
 """
 
+import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
+from datetime import datetime
+from itertools import dropwhile
+from typing import Any, Self, TypedDict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.functions.sql import Value, ddl, literal, named, quote
+from dishledger.functions.sql import ddl, literal, named, quote
 from dishledger.operators.conform import conform_columns
 from dishledger.operators.constraints import (
     IS_FLAGGED,
     REASON,
     OnViolation,
-    Rule,
     duplicate_keys,
     flag_duplicates,
     flag_violations,
-    required,
     stop_if_any,
 )
+from dishledger.operators.incremental import Increment, Mark, take_increment
 from dishledger.operators.lookup import lookup
 from dishledger.operators.merge import newer_rows
+from dishledger.operators.prefilter import prefilter
 from dishledger.storage.files import Folder, Journal
+from dishledger.storage.spec import TableSpec
 
 # The audit column that holds the number of the load that last wrote a row.
 LOAD_NO = "load_no"
@@ -42,40 +46,21 @@ LOAD_NO = "load_no"
 MAX_LIVE_FOLDERS = 8
 # The oldest folder is rewritten only once the newer ones hold this share of its rows.
 REWRITE_SHARE = 0.25
+# Below this many rows, shuffling a table costs less than building a filter for it.
+PREFILTER_FROM_ROWS = 20_000_000
 
 _OUTCOMES = ("accepted", "rejected", "held")
 
+logger = logging.getLogger(__name__)
 
-@dataclass(frozen=True, eq=False)
-class TableSpec:
-    """The declared shape of a table.
-
-    Attributes:
-        columns: Names and Spark types.
-        key: The columns that identify a row. They are required and unique.
-        rules: What else every row must satisfy.
-        parents: Columns that hold the id of a parent row, each with the parent table's name.
-            A row in which one is null is held, not rejected.
-        defaults: Values for columns that a batch omits.
-        version: Columns that tell which of two rows for a key is the newer.
-        replace_by: Part of the key, if a load replaces all rows that share it and not just equal keys.
-        sorted_by: The order of rows within files, which lets range filters skip data.
-    """
-
-    name: str
-    columns: Mapping[str, str]
-    key: tuple[str, ...]
-    rules: tuple[Rule, ...] = ()
-    parents: Mapping[str, str] = field(default_factory=dict)
-    defaults: Mapping[str, Value] = field(default_factory=dict)
-    version: tuple[str, ...] = ()
-    replace_by: tuple[str, ...] = ()
-    sorted_by: tuple[str, ...] = ()
-
-    @property
-    def short_name(self) -> str:
-        """The name without the layer."""
-        return self.name.rpartition("/")[2]
+
+class _Part(TypedDict):
+    """What a note records of one folder: its rows, and the greatest load number and change time among them."""
+
+    folder: str
+    rows: int
+    load_no: int
+    changed_at: str | None
 
 
 @dataclass(frozen=True)
@@ -85,7 +70,7 @@ class Load:
     accepted: int = 0
     rejected: int = 0
     held: int = 0
-    metrics: Mapping[str, Any] = field(default_factory=dict)
+    metrics: Mapping[str, Any] = field(default_factory=dict, repr=False, compare=False)
 
 
 class Table:
@@ -94,38 +79,56 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, on_violation: OnViolation = OnViolation.STOP):
         self.spark, self.path, self.spec, self.on_violation = spark, path, spec, on_violation
         self._loads = Journal(spark, f"{path}/_loads")
+        self._file_columns = {**spec.columns, LOAD_NO: "bigint", REASON: "string"}
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._loads.last() is not None
 
-    def create(self) -> "Table":
+    def create(self) -> Self:
         """Record the declared schema and start the table empty, unless it exists."""
         if not self.exists():
-            self._loads.add({"columns": dict(self.spec.columns), "key": self.spec.key, "live": {}, "held": {}}, None)
+            self._publish([], [], after=None)
         return self
 
     def last_load_no(self) -> int:
         """The number of the newest load, 0 for a table that was only created."""
         return self._state()["number"]
 
+    def count(self) -> int:
+        """The number of current rows. It is already known unless several loads overlap."""
+        live = self._state()["live"]
+        return _rows_in(live) if len(live) <= 1 else self._newest(live).count()
+
     def held_count(self) -> int:
         """How many rows are waiting for a parent."""
-        return sum(self._state()["held"].values())
+        return _rows_in(self._state()["held"])
 
     def read(self, *, with_load_no: bool = False) -> DataFrame:
         """The current rows."""
-        rows = self._newest(list(self._state()["live"]))
-        return rows.selectExpr(*map(quote, self.spec.columns), *([LOAD_NO] if with_load_no else []))
+        rows = self._newest(self._state()["live"])
+        return rows if with_load_no else rows.drop(LOAD_NO)
+
+    def read_candidates(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current rows for a join with a small batch: all that match it in these columns, and maybe others."""
+        live = self._state()["live"]
+        if _rows_in(live) < PREFILTER_FROM_ROWS:
+            return self._newest(live).drop(LOAD_NO)
+        if set(columns) <= set(self.spec.replace_by or self.spec.key):
+            return self._newest(live, lambda rows: prefilter(rows, wanted, columns)).drop(LOAD_NO)
+        return prefilter(self._newest(live), wanted, columns).drop(LOAD_NO)
 
     def read_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current rows that equal some row of `wanted` in these columns."""
-        return lookup(self.read(), wanted.select(*columns).distinct(), columns, "left_semi")
+        """Exactly the current rows that equal some row of `wanted` in these columns."""
+        return lookup(self.read_candidates(wanted, columns), wanted.select(*columns).distinct(), columns, "left_semi")
 
-    def count(self) -> int:
-        """The number of current rows. It is already known unless several loads overlap."""
-        live = self._state()["live"]
-        return sum(live.values()) if len(live) <= 1 else self.read().count()
+    def changed_after(self, mark: datetime | None) -> Increment:
+        """The current rows whose change time is past the mark. Folders wholly before it are not opened."""
+        return self._past(self.spec.changed_at, mark, lambda part: datetime.fromisoformat(part["changed_at"]))
+
+    def loaded_after(self, load_no: int | None) -> Increment:
+        """The current rows that a later load than this one wrote. Folders wholly before it are not opened."""
+        return self._past(LOAD_NO, load_no, lambda part: part["load_no"])
 
     def rejected(self) -> DataFrame:
         """Every row that was ever set aside, with its `reason`. A row that came again is listed once."""
@@ -135,7 +138,7 @@ class Table:
 
     def held(self) -> DataFrame:
         """The rows that the last load could not match to a parent. The next load must offer them again."""
-        return self._scan(list(self._state()["held"])).drop(LOAD_NO)
+        return self._scan([part["folder"] for part in self._state()["held"]]).drop(LOAD_NO)
 
     def upsert(
         self,
@@ -157,22 +160,27 @@ class Table:
             ConstraintViolation: If a row cannot be stored and the table is set to stop for that.
         """
         state = self.create()._state()
-        flagged = flag_violations(self._with_defaults(batch), self._rules())
+        number = state["number"] + 1
+        flagged = flag_violations(self.spec.with_defaults(batch), self.spec.row_rules)
         if only_newer and state["live"]:
-            flagged = newer_rows(self.read(), flagged, self.spec.key, self.spec.version, exempt=IS_FLAGGED)
-        folder, load = self._write(flagged, state, metrics or {})
-        if check_key and load.accepted > 1 and self._has_duplicates(folder):
-            written = self._scan([f"{folder}/outcome=*"]).drop(LOAD_NO)
-            folder, again = self._write(flag_duplicates(written, self.spec.key), state, {})
+            stored = self.read_candidates(flagged, self.spec.key)
+            flagged = newer_rows(stored, flagged, self.spec.key, self.spec.version, exempt=IS_FLAGGED)
+        flagged = flag_violations(flagged, self.spec.parent_rules)
+        if self.on_violation is OnViolation.STOP and (self.spec.rules or self.spec.parents):
+            stop_if_any(flagged.where(IS_FLAGGED), f"rows do not fit {self.spec.name}")
+
+        folder, load, parts = self._write(flagged, number, metrics or {})
+        if check_key and load.accepted > 1 and self._has_duplicates(parts["accepted"]):
+            without_duplicates = flag_duplicates(self._scan([f"{folder}/outcome=*"]), self.spec.key)
+            folder, again, parts = self._write(without_duplicates, number, {})
             load = Load(again.accepted, again.rejected, again.held, load.metrics)
-        if self.on_violation is OnViolation.STOP and load.rejected + load.held:
-            stop_if_any(self._scan([f"{folder}/outcome=*"]).where(IS_FLAGGED), f"rows do not fit {self.spec.name}")
-
-        accepted = {f"{folder}/outcome=accepted": load.accepted} if load.accepted else {}
-        held = {f"{folder}/outcome=held": load.held} if load.held else {}
-        if accepted or held or state["held"]:
-            live = self._folded({**state["live"], **accepted}, folder)
-            self._loads.add({**state, "columns": dict(self.spec.columns), "live": live, "held": held}, state)
+        if self.on_violation is OnViolation.STOP and load.rejected:
+            stop_if_any(self._scan([parts["rejected"]["folder"]]), f"rows do not fit {self.spec.name}")
+
+        if load.accepted or load.held or state["held"]:
+            live = [*state["live"], parts["accepted"]] if load.accepted else state["live"]
+            self._publish(self._folded(live, folder), [parts["held"]] if load.held else [], after=state)
+        logger.info("%s: %d accepted, %d rejected, %d held", self.spec.name, load.accepted, load.rejected, load.held)
         return load
 
     def _state(self) -> dict[str, Any]:
@@ -181,66 +189,75 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return state
 
-    def _rules(self) -> tuple[Rule, ...]:
-        own_keys = [name for name in self.spec.key if name not in self.spec.parents]
-        return tuple(dict.fromkeys((*self.spec.rules, *required(*own_keys))))
-
-    def _with_defaults(self, batch: DataFrame) -> DataFrame:
-        omitted = {name: literal(value) for name, value in self.spec.defaults.items() if name not in batch.columns}
-        return batch.selectExpr("*", *named(omitted)) if omitted else batch
-
-    def _file_columns(self) -> dict[str, str]:
-        return {**self.spec.columns, LOAD_NO: "bigint", REASON: "string"}
+    def _publish(self, live: list[_Part], held: list[_Part], after: dict[str, Any] | None) -> None:
+        self._loads.add({"columns": dict(self.spec.columns), "key": self.spec.key, "live": live, "held": held}, after)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nothing = self.spark.range(0).limit(0).select()
-            return conform_columns(nothing, self._file_columns(), dict.fromkeys(self._file_columns()))
-        return self.spark.read.schema(ddl(self._file_columns())).parquet(*(f"{self.path}/{name}" for name in folders))
+            return conform_columns(nothing, self._file_columns, dict.fromkeys(self._file_columns))
+        return self.spark.read.schema(ddl(self._file_columns)).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _newest(self, folders: Sequence[str]) -> DataFrame:
+    def _newest(self, parts: Sequence[_Part], thin: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows that no later folder replaces. The first, usually by far the largest, is scanned only once."""
-        rows = self._scan(folders)
+        folders = [part["folder"] for part in parts]
+        rows = thin(self._scan(folders)).drop(REASON)
         if len(folders) <= 1:
             return rows
         keys = self.spec.replace_by or self.spec.key
-        replaced = self._scan(folders[1:]).groupBy(*keys).agg(F.expr(f"max({LOAD_NO}) AS _newest"))
-        return lookup(rows, replaced, keys).where(f"_newest IS NULL OR _newest = {LOAD_NO}").drop("_newest")
+        replaced = thin(self._scan(folders[1:])).groupBy(*keys).agg(F.expr(f"max({LOAD_NO}) AS _newest"))
+        current = lookup(rows, replaced, keys).where(f"_newest IS NULL OR _newest = {LOAD_NO}")
+        return current.selectExpr(*map(quote, rows.columns))
+
+    def _past(self, column: str, mark: Mark | None, highest: Callable[[_Part], Mark]) -> Increment:
+        parts = list(dropwhile(lambda part: mark is not None and highest(part) <= mark, self._state()["live"]))
+        rows = self._newest(parts)
+        return take_increment(rows, column, mark) if parts else Increment(rows, 0, None, mark)
 
-    def _write(self, flagged: DataFrame, state: Mapping[str, Any], metrics: Mapping[str, str]) -> tuple[str, Load]:
+    def _write(self, flagged: DataFrame, number: int, metrics: Mapping[str, str]) -> tuple[str, Load, dict[str, _Part]]:
         """Write a batch, sorted into its outcomes, to a folder that no reader knows of yet."""
-        number = state["number"] + 1
         folder = f"load-{number:010d}-{uuid.uuid4().hex[:8]}"
-        waits = [Rule(name, f"is not in {parent}", f"{quote(name)} IS NULL") for name, parent in self.spec.parents.items()]
-        is_held = f"{REASON} IN ({', '.join(literal(rule.reason) for rule in waits)})" if waits else "false"
+        is_held = " OR ".join(f"{REASON} = {literal(rule.reason)}" for rule in self.spec.parent_rules) or "false"
         outcome = f"CASE WHEN NOT {IS_FLAGGED} THEN 'accepted' WHEN {is_held} THEN 'held' ELSE 'rejected' END"
-        counts = {name: f"count_if(outcome = '{name}')" for name in _OUTCOMES}
+        observed = {name: f"count_if(outcome = '{name}')" for name in _OUTCOMES} | metrics
+        if self.spec.changed_at:
+            observed["changed_at"] = f"CAST(max({quote(self.spec.changed_at)}) AS string)"
         # Observed in the stage that writes, each task's rows count once however often it is retried.
         observation = Observation()
-        observed = (
-            flag_violations(flagged, waits)
-            .selectExpr("*", f"{outcome} AS outcome")
-            .observe(observation, *map(F.expr, named({**counts, **metrics})))
-        )
-        rows = conform_columns(observed.drop(LOAD_NO), {**self._file_columns(), "outcome": "string"}, {LOAD_NO: number})
+        rows = flagged.selectExpr("*", f"{outcome} AS outcome").observe(observation, *map(F.expr, named(observed)))
+        rows = conform_columns(rows.drop(LOAD_NO), {**self._file_columns, "outcome": "string"}, {LOAD_NO: number})
         if self.spec.sorted_by:
             rows = rows.sortWithinPartitions("outcome", *self.spec.sorted_by)
         rows.write.partitionBy("outcome").parquet(f"{self.path}/{folder}")
+
         seen = observation.get
-        return folder, Load(*(seen[name] for name in _OUTCOMES), {name: seen[name] for name in metrics})
+        parts = {
+            name: _Part(folder=f"{folder}/outcome={name}", rows=seen[name], load_no=number, changed_at=seen.get("changed_at"))
+            for name in _OUTCOMES
+        }
+        return folder, Load(*(seen[name] for name in _OUTCOMES), {name: seen[name] for name in metrics}), parts
 
-    def _has_duplicates(self, folder: str) -> bool:
-        return not duplicate_keys(self._scan([f"{folder}/outcome=accepted"]), self.spec.key).isEmpty()
+    def _has_duplicates(self, part: _Part) -> bool:
+        return not duplicate_keys(self._scan([part["folder"]]), self.spec.key).isEmpty()
 
-    def _folded(self, live: dict[str, int], folder: str) -> dict[str, int]:
+    def _folded(self, live: list[_Part], folder: str) -> list[_Part]:
         """Keep reads cheap by merging the live folders when there are too many."""
         if len(live) <= MAX_LIVE_FOLDERS:
             return live
-        oldest, *newer = live
-        kept = {oldest: live[oldest]} if sum(live[name] for name in newer) < REWRITE_SHARE * live[oldest] else {}
+        untouched = 1 if _rows_in(live[1:]) < REWRITE_SHARE * live[0]["rows"] else 0
         observation = Observation()
-        rows = self._newest(newer if kept else list(live)).observe(observation, F.expr("count(*) AS row_count"))
+        rows = self._newest(live[untouched:]).observe(observation, F.expr("count(*) AS row_count"))
         if self.spec.sorted_by:
             rows = rows.sortWithinPartitions(*self.spec.sorted_by)
         rows.write.parquet(f"{self.path}/{folder}/folded")
-        return {**kept, f"{folder}/folded": observation.get["row_count"]}
+        folded = _Part(
+            folder=f"{folder}/folded",
+            rows=observation.get["row_count"],
+            load_no=live[-1]["load_no"],
+            changed_at=max(filter(None, (part["changed_at"] for part in live[untouched:])), default=None),
+        )
+        return [*live[:untouched], folded]
+
+
+def _rows_in(parts: Sequence[_Part]) -> int:
+    return sum(part["rows"] for part in parts)

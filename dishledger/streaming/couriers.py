@@ -13,7 +13,7 @@ from dishledger.reports.tiers import mean_rating, tier_number
 from dishledger.sources.courier_service import COURIER_RECORD_RULES, courier_records, current_deliveries
 from dishledger.sources.feeds import Feeds, open_feeds
 from dishledger.storage.scratch import materialize
-from dishledger.storage.table import TableSpec
+from dishledger.storage.spec import TableSpec
 from dishledger.streaming.landing import StreamJob
 from dishledger.streaming.totals import PendingChanges, replace_totals
 from dishledger.warehouse.layers import Warehouse

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from dishledger.operators.constraints import required
 from dishledger.operators.history import build_history
 from dishledger.operators.lookup import lookup
-from dishledger.plans.model import PRODUCT_COLUMNS
 from dishledger.sources.documents import loadable_versions
 from dishledger.sources.feeds import SCHEMAS, Feeds, open_feeds
 from dishledger.storage.scratch import materialize
-from dishledger.storage.table import TableSpec
+from dishledger.storage.spec import TableSpec
 from dishledger.streaming.landing import StreamJob
 from dishledger.warehouse import rows
 from dishledger.warehouse.layers import Warehouse
-from dishledger.warehouse.tables import DIM_PRODUCTS, DIM_RESTAURANTS
+from dishledger.warehouse.tables import DIM_PRODUCTS, DIM_RESTAURANTS, PRODUCT_COLUMNS
 
 # A version that seems to change nothing may open a row once a late one arrives before it, so all are kept.
 MENU_VERSIONS = TableSpec("live/menu_versions", SCHEMAS["restaurant_docs"], ("object_id", "update_ts"), required("name"))

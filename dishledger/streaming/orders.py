@@ -11,7 +11,7 @@ from dishledger.sources.courier_service import dated_deliveries
 from dishledger.sources.documents import IS_CLOSED, loadable_versions, order_versions
 from dishledger.sources.feeds import Feeds, open_feeds
 from dishledger.storage.scratch import materialize
-from dishledger.storage.table import TableSpec
+from dishledger.storage.spec import TableSpec
 from dishledger.streaming.landing import StreamJob
 from dishledger.warehouse.layers import Warehouse
 from dishledger.warehouse.tables import TS

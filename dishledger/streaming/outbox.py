@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.money import MONEY_SUM, total
 from dishledger.functions.sql import named
-from dishledger.plans.model import SALE_COLUMNS, load_tables
 from dishledger.sources.feeds import Feeds, open_feeds
 from dishledger.sources.payments import event_totals
-from dishledger.storage.table import TableSpec
+from dishledger.storage.spec import TableSpec
 from dishledger.streaming.landing import AggregatingStreamJob, StreamJob
 from dishledger.warehouse import model, staging
 from dishledger.warehouse.layers import Warehouse
-from dishledger.warehouse.tables import FACT_SALES, TS
+from dishledger.warehouse.tables import FACT_SALES, SALE_COLUMNS, TS
 
 OUTBOX_WINDOWS = TableSpec(
     "live/outbox_half_hours",
@@ -59,7 +58,7 @@ MONITOR_STREAM = AggregatingStreamJob("outbox_monitor", ("bonus_outbox",), _stor
 def stream_outbox_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Load orders and products, stream the outbox into staging and the sales fact, and return the fact."""
     warehouse, feeds = Warehouse.empty(spark), open_feeds(spark, folder)
-    load_tables(warehouse, feeds, [model.ORDERS, model.PRODUCTS])
+    model.load_tables(warehouse, feeds, [model.ORDERS, model.PRODUCTS])
     SALES_STREAM.replay(warehouse, feeds)
     return warehouse.read(FACT_SALES).select(*SALE_COLUMNS)
 

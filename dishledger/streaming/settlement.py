@@ -12,7 +12,7 @@ from dishledger.sources.documents import IS_CLOSED, current_orders
 from dishledger.sources.feeds import Feeds, open_feeds
 from dishledger.sources.payments import LINE_KEY, LINE_VERSION, current_lines
 from dishledger.storage.scratch import materialize
-from dishledger.storage.table import TableSpec
+from dishledger.storage.spec import TableSpec
 from dishledger.streaming.landing import StreamJob
 from dishledger.streaming.totals import PendingChanges, replace_totals
 from dishledger.warehouse.layers import Warehouse

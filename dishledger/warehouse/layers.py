@@ -13,7 +13,8 @@ from dishledger.session import configure
 from dishledger.storage.cursors import CursorTable
 from dishledger.storage.files import Journal
 from dishledger.storage.scratch import scratch_folder
-from dishledger.storage.table import Table, TableSpec
+from dishledger.storage.spec import TableSpec
+from dishledger.storage.table import Table
 
 
 class Layer(StrEnum):

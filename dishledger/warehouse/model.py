@@ -14,26 +14,27 @@ from pyspark.sql import DataFrame
 
 from dishledger.operators.constraints import passes
 from dishledger.operators.history import history_changes
-from dishledger.operators.incremental import Increment, take_increment
+from dishledger.operators.incremental import Increment
 from dishledger.operators.merge import absent_rows, latest_per_key
 from dishledger.session import run_together
 from dishledger.sources.courier_service import courier_records, delivery_records
+from dishledger.sources.feeds import Feeds
 from dishledger.sources.payments import LINE_KEY, LINE_VERSION, typed_lines
-from dishledger.storage.table import LOAD_NO, Load, Table, TableSpec
-from dishledger.warehouse import rows, tables
+from dishledger.storage.spec import TableSpec
+from dishledger.storage.table import Load, Table
+from dishledger.warehouse import rows, staging, tables
 from dishledger.warehouse.layers import Layer, Warehouse
 
 
 @dataclass(frozen=True)
 class StagedInput:
-    """A staging table that a job reads, by the change time `changed_at`, past the cursor's mark `mark_name`.
+    """A staging table that a job reads past the change time that its cursor keeps under `mark_name`.
 
     An input that was added to an existing job has `added_after`: it may not have been created
     yet, and in a cursor from before it was added its mark counts as that instant.
     """
 
     table: TableSpec
-    changed_at: str
     mark_name: str
     added_after: datetime | None = None
 
@@ -61,10 +62,10 @@ class ModelJob:
                 continue
             if by_arrival:
                 name = f"last_{source.table.short_name}_load_no"
-                increments[name] = take_increment(staged.read(with_load_no=True), LOAD_NO, (marks or {}).get(name))
+                increments[name] = staged.loaded_after((marks or {}).get(name))
             else:
                 mark = None if marks is None else marks.get(source.mark_name, source.added_after)
-                increments[source.mark_name] = take_increment(staged.read(), source.changed_at, mark)
+                increments[source.mark_name] = staged.changed_after(mark)
         return increments
 
     def advance(self, warehouse: Warehouse, taken: dict[str, Increment]) -> None:
@@ -99,7 +100,7 @@ def _couriers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def _restaurants(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     versions = rows.restaurant_versions(rows.staged_documents(staged, "restaurant_docs", "name"))
     is_valid = passes(tables.DIM_RESTAURANTS.rules)
-    history = warehouse.read(tables.DIM_RESTAURANTS)
+    history = warehouse.table(tables.DIM_RESTAURANTS).read_candidates(versions, ["restaurant_id"])
     changes = history_changes(history, versions.where(is_valid), ["restaurant_id"], rows.RESTAURANT_TRACKED)
     return changes.unionByName(versions.where(f"NOT {is_valid}"), allowMissingColumns=True)
 
@@ -109,7 +110,8 @@ def _products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     observations = rows.menu_observations(documents, warehouse.read(tables.DIM_RESTAURANTS))
     is_valid = passes(tables.DIM_PRODUCTS.rules)
     versions = rows.product_versions(observations.where(is_valid))
-    changes = history_changes(warehouse.read(tables.DIM_PRODUCTS), versions, ["product_id"], rows.PRODUCT_TRACKED)
+    history = warehouse.table(tables.DIM_PRODUCTS).read_candidates(observations, ["product_id"])
+    changes = history_changes(history, versions, ["product_id"], rows.PRODUCT_TRACKED)
     return changes.unionByName(observations.where(f"NOT {is_valid}"), allowMissingColumns=True)
 
 
@@ -124,20 +126,23 @@ def observed_instants(staged_orders: DataFrame, staged_deliveries: DataFrame | N
 
 def _timestamps(warehouse: Warehouse, *staged: DataFrame) -> DataFrame:
     instants = observed_instants(*staged).select("ts").distinct()
-    return rows.instant_rows(absent_rows(warehouse.read(tables.DIM_TIMESTAMPS), instants, ["ts"]))
+    known = warehouse.table(tables.DIM_TIMESTAMPS).read_candidates(instants, ["ts"])
+    return rows.instant_rows(absent_rows(known, instants, ["ts"]))
 
 
 def _orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     documents = rows.staged_documents(staged, "order_docs", "order_date", "final_status", "user_ref", "restaurant_ref")
     orders = _with_held(rows.order_rows(documents), warehouse.table(tables.DIM_ORDERS), staged)
-    return rows.link_orders(orders, warehouse.read(tables.DIM_USERS), warehouse.read(tables.DIM_RESTAURANTS))
+    users = _parent_rows(warehouse, tables.DIM_USERS, tables.DIM_ORDERS, orders)
+    return rows.link_orders(orders, users, warehouse.read(tables.DIM_RESTAURANTS))
 
 
 def _deliveries(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     fields = ("order_key", "courier_id", "address", "rate", "tip_sum")
     records = delivery_records(staged.selectExpr("object_value AS payload"), *fields).drop("payload", "is_readable")
     deliveries = _with_held(records, warehouse.table(tables.DIM_DELIVERIES), staged)
-    return rows.link_deliveries(deliveries, warehouse.read(tables.DIM_ORDERS), warehouse.read(tables.DIM_COURIERS))
+    orders = _parent_rows(warehouse, tables.DIM_ORDERS, tables.DIM_DELIVERIES, deliveries)
+    return rows.link_deliveries(deliveries, orders, warehouse.read(tables.DIM_COURIERS))
 
 
 def _sales(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -145,7 +150,14 @@ def _sales(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     held = warehouse.table(tables.FACT_SALES).held().select(*LINE_KEY, *LINE_VERSION, *tables.SALE_MEASURES)
     lines = arrived.unionByName(held, allowMissingColumns=True)
     sales = latest_per_key(lines, LINE_KEY, LINE_VERSION, exempt=f"NOT {passes(tables.FACT_SALES.rules)}")
-    return rows.link_sales(sales, warehouse.read(tables.DIM_ORDERS), warehouse.read(tables.DIM_PRODUCTS))
+    orders = _parent_rows(warehouse, tables.DIM_ORDERS, tables.FACT_SALES, lines)
+    return rows.link_sales(sales, orders, warehouse.read(tables.DIM_PRODUCTS))
+
+
+def _parent_rows(warehouse: Warehouse, parent: TableSpec, child: TableSpec, batch: DataFrame) -> DataFrame:
+    """What a batch may need of a large parent table: all of it in the child's first load, and little after that."""
+    table = warehouse.table(parent)
+    return table.read_candidates(batch, parent.key) if warehouse.table(child).last_load_no() else table.read()
 
 
 def _with_held(arrived: DataFrame, table: Table, staged: DataFrame) -> DataFrame:
@@ -157,13 +169,13 @@ def _with_held(arrived: DataFrame, table: Table, staged: DataFrame) -> DataFrame
     return arrived.unionByName(waiting.select(*arrived.columns))
 
 
-_USER_INPUT = StagedInput(tables.STAGED_USERS, "update_ts", "last_update_ts")
-_RESTAURANT_INPUT = StagedInput(tables.STAGED_RESTAURANT_VERSIONS, "update_ts", "last_update_ts")
-_ORDER_INPUT = StagedInput(tables.STAGED_ORDERS, "update_ts", "last_update_ts")
-_EVENT_INPUT = StagedInput(tables.STAGED_EVENTS, "event_ts", "last_update_ts")
-_COURIER_INPUT = StagedInput(tables.STAGED_COURIERS, "processed_ts", "last_processed_ts")
-_DELIVERY_INPUT = StagedInput(tables.STAGED_DELIVERIES, "delivery_ts", "last_delivery_ts")
-_DELIVERY_TIME_INPUT = StagedInput(tables.STAGED_DELIVERIES, "delivery_ts", "last_delivery_ts", datetime(2023, 11, 30))
+_USER_INPUT = StagedInput(tables.STAGED_USERS, "last_update_ts")
+_RESTAURANT_INPUT = StagedInput(tables.STAGED_RESTAURANT_VERSIONS, "last_update_ts")
+_ORDER_INPUT = StagedInput(tables.STAGED_ORDERS, "last_update_ts")
+_EVENT_INPUT = StagedInput(tables.STAGED_EVENTS, "last_update_ts")
+_COURIER_INPUT = StagedInput(tables.STAGED_COURIERS, "last_processed_ts")
+_DELIVERY_INPUT = StagedInput(tables.STAGED_DELIVERIES, "last_delivery_ts")
+_DELIVERY_TIME_INPUT = StagedInput(tables.STAGED_DELIVERIES, "last_delivery_ts", datetime(2023, 11, 30))
 
 USERS = ModelJob("users", tables.DIM_USERS, (_USER_INPUT,), _users)
 COURIERS = ModelJob("couriers", tables.DIM_COURIERS, (_COURIER_INPUT,), _couriers)
@@ -190,3 +202,14 @@ def refresh_model(
             steps = {job.workflow_key: partial(job.run, warehouse, by_arrival=by_arrival) for job in wave if job in jobs}
             loads |= run_together(warehouse.spark, steps)
     return loads
+
+
+def load_tables(warehouse: Warehouse, feeds: Feeds, wanted: Sequence[ModelJob] = ALL_JOBS) -> None:
+    """Run some model jobs together with the jobs for their parents and the staging loads that all these read."""
+    jobs = list(wanted)
+    for job in reversed(ALL_JOBS):
+        if job not in jobs and any(job.table.name in child.table.parents.values() for child in jobs):
+            jobs.append(job)
+    inputs = {source.table for job in jobs for source in job.inputs if job in wanted or not source.added_after}
+    staging.refresh_staging(warehouse, feeds, [load for load in staging.ALL_LOADS if inputs.intersection(load.tables)])
+    refresh_model(warehouse, jobs)

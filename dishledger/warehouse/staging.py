@@ -32,7 +32,8 @@ from dishledger.sources.courier_service import (
 from dishledger.sources.documents import FIRST_DOCUMENT_MARK
 from dishledger.sources.feeds import SCHEMAS, Feeds
 from dishledger.sources.payments import FIRST_ID_MARK
-from dishledger.storage.table import Load, TableSpec
+from dishledger.storage.spec import TableSpec
+from dishledger.storage.table import Load
 from dishledger.warehouse import tables
 from dishledger.warehouse.layers import Layer, Warehouse
 

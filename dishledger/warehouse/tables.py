@@ -4,13 +4,11 @@ Model tables hold surrogate ids (`*_sk`) for themselves and their parents, and t
 business keys beside them. The latter let a held row be matched again and a rejected one be traced.
 """
 
-from collections.abc import Mapping
-
 from dishledger.functions.money import MONEY
 from dishledger.operators.constraints import Rule, not_negative, required, within
 from dishledger.operators.keys import DIGEST
 from dishledger.sources.feeds import SCHEMAS
-from dishledger.storage.table import TableSpec
+from dishledger.storage.spec import TableSpec
 
 TS = "timestamp_ntz"
 
@@ -27,7 +25,9 @@ def in_accepted_years(column: str) -> Rule:
 
 # Staging: what the sources sent, one row per key.
 
-STAGED_EVENTS = TableSpec("staging/bonus_events", SCHEMAS["bonus_outbox"], ("id",), required(*SCHEMAS["bonus_outbox"]))
+STAGED_EVENTS = TableSpec(
+    "staging/bonus_events", SCHEMAS["bonus_outbox"], ("id",), required(*SCHEMAS["bonus_outbox"]), changed_at="event_ts"
+)
 STAGED_ACCOUNTS = TableSpec("staging/bonus_users", SCHEMAS["bonus_users"], ("id",), required(*SCHEMAS["bonus_users"]))
 STAGED_RANKS = TableSpec(
     "staging/bonus_ranks",
@@ -37,21 +37,24 @@ STAGED_RANKS = TableSpec(
 )
 
 
-def _staged_json(name: str, stamps: Mapping[str, str], version: str, key: tuple[str, ...] = ("object_id",)) -> TableSpec:
-    columns = {"object_id": "string", "object_value": "string", **stamps}
-    return TableSpec(f"staging/{name}", columns, key, required(*columns), version=(version,))
+def _staged_documents(name: str, key: tuple[str, ...] = ("object_id",)) -> TableSpec:
+    columns = {"object_id": "string", "object_value": "string", "update_ts": TS}
+    return TableSpec(f"staging/{name}", columns, key, required(*columns), version=("update_ts",), changed_at="update_ts")
+
 
+def _staged_records(name: str, time: str) -> TableSpec:
+    columns = {"object_id": "string", "object_value": "string", time: TS, "record_id": "bigint"}
+    return TableSpec(f"staging/{name}", columns, ("object_id",), required(*columns), version=("record_id",), changed_at=time)
 
-STAGED_USERS = _staged_json("user_documents", {"update_ts": TS}, "update_ts")
-STAGED_ORDERS = _staged_json("order_documents", {"update_ts": TS}, "update_ts")
-STAGED_RESTAURANTS = _staged_json("restaurant_documents", {"update_ts": TS}, "update_ts")
+
+STAGED_USERS = _staged_documents("user_documents")
+STAGED_ORDERS = _staged_documents("order_documents")
+STAGED_RESTAURANTS = _staged_documents("restaurant_documents")
 # The histories need every restaurant version, also those replaced between two runs.
-STAGED_RESTAURANT_VERSIONS = _staged_json(
-    "restaurant_versions", {"update_ts": TS}, "update_ts", key=("object_id", "update_ts")
-)
+STAGED_RESTAURANT_VERSIONS = _staged_documents("restaurant_versions", key=("object_id", "update_ts"))
 # `record_id` is that of the record that brought the courier's current content.
-STAGED_COURIERS = _staged_json("couriers", {"processed_ts": TS, "record_id": "bigint"}, "record_id")
-STAGED_DELIVERIES = _staged_json("deliveries", {"delivery_ts": TS, "record_id": "bigint"}, "record_id")
+STAGED_COURIERS = _staged_records("couriers", "processed_ts")
+STAGED_DELIVERIES = _staged_records("deliveries", "delivery_ts")
 
 # The model: seven dimensions and the sales fact.
 
@@ -176,6 +179,11 @@ FACT_SALES = TableSpec(
     version=("event_id", "line_no"),
 )
 
+# What analysts see of three of these: business keys and values, without surrogate ids and lineage.
+PRODUCT_COLUMNS = tuple(name for name in DIM_PRODUCTS.columns if not name.endswith("_sk"))
+ORDER_COLUMNS = tuple(name for name in DIM_ORDERS.columns if not name.endswith("_sk"))
+SALE_COLUMNS = ("order_key", "product_id", "product_active_from", *SALE_MEASURES)
+
 # Reports: what restaurants and couriers are owed.
 
 SETTLEMENT_MEASURES = {
