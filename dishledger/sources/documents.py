@@ -47,7 +47,9 @@ def closed_orders(order_docs: DataFrame) -> DataFrame:
 
 def menu_entries(restaurant_docs: DataFrame) -> DataFrame:
     """One row per menu entry, with its position from 1 and the document's other columns."""
-    entries = restaurant_docs.selectExpr("* EXCEPT (menu)", "posexplode(menu) AS (_index, _entry)")
+    # Naming the fields before exploding lets the scan leave the others unread.
+    needed = "arrays_zip(menu.id, menu.name, menu.price)"
+    entries = restaurant_docs.selectExpr("* EXCEPT (menu)", f"posexplode({needed}) AS (_index, _entry)")
     return entries.selectExpr(
         "* EXCEPT (_index, _entry)",
         "_index + 1 AS menu_position",

@@ -10,12 +10,19 @@ from pyspark.sql import SparkSession
 from dishledger.session import build_session
 from dishledger.warehouse.layers import Warehouse
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.driver.memory": "2g",
+    # Thousands of tiny stages never repay the JVM's optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xms2g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A local session. Its zone has daylight saving, which no result may depend on."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "2g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
