@@ -1,6 +1,5 @@
 """Streams must end with the batch result whatever the order of arrival, and after failing in the middle of a batch."""
 
-from dataclasses import replace
 from random import Random
 
 import pyarrow.parquet as pq
