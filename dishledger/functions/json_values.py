@@ -39,8 +39,9 @@ class JsonValue:
     def _get(self, data_type: str) -> str:
         return f"try_variant_get({self.column}, {literal(self.path)}, '{data_type}')"
 
-    def _cast_if_spelled(self, pattern: str, data_type: str) -> str:
-        return f"IF({self.text()} RLIKE r'^{pattern}\\z', try_cast({self.text()} AS {data_type}), NULL)"
+    def _number(self, pattern: str, data_type: str) -> str:
+        # Printing a variant as JSON is much cheaper than casting it to a string.
+        return _cast_if_spelled(f"to_json({self._get('variant')})", f'"?({pattern})"?', data_type)
 
     def text(self) -> str:
         """A string as it stands, and any other value as its JSON text."""
@@ -51,13 +52,13 @@ class JsonValue:
         if data_type == "string":
             return self.text()
         if data_type == "timestamp_ntz":
-            return self._cast_if_spelled(_TIME, data_type)
+            return _cast_if_spelled(self.text(), f"({_TIME})", data_type)
         if data_type.startswith("decimal"):
-            return self._cast_if_spelled(_NUMBER, data_type)
+            return self._number(_NUMBER, data_type)
         if data_type in _WHOLE_TYPES:
             # The text of a parsed 2.0 is 2, so only its variant type shows the fraction.
             had_fraction = f"startswith(schema_of_variant({self._get('variant')}), 'DECIMAL')"
-            return f"IF({had_fraction}, NULL, {self._cast_if_spelled(_WHOLE_NUMBER, data_type)})"
+            return f"IF({had_fraction}, NULL, {self._number(_WHOLE_NUMBER, data_type)})"
         raise ValueError(f"JSON values cannot be read as {data_type}")
 
     def is_omitted(self) -> str:
@@ -108,3 +109,8 @@ def json_type(variant_type: str) -> str:
     return f"""CASE substring_index({variant_type}, '<', 1)
         WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
+
+
+def _cast_if_spelled(text: str, pattern: str, data_type: str) -> str:
+    """The pattern's group as the type. If the whole text does not match, the group is empty and casts to null."""
+    return f"try_cast(regexp_extract({text}, r'^{pattern}\\z') AS {data_type})"

@@ -16,17 +16,21 @@ from pyspark.sql import functions as F
 from dishledger.functions.sql import quote, quote_all
 from dishledger.functions.times import HOUR, MICROSECOND, epoch_micros
 
+_SLICES_PER_SLICE = 1024
+
 
 @dataclass(frozen=True)
 class Timeline:
     """How rows line up: whose they are, in which order they come, and which slice each falls into.
 
     The key and order columns must not be null, and `slice_of` must never decrease along the order.
+    With more than one of `levels`, a running value also slices the summary of the slices.
     """
 
     keys: tuple[str, ...]
     order_by: tuple[str, ...]
     slice_of: str
+    levels: int = 1
 
     @classmethod
     def by_time(cls, keys: Sequence[str], ts: str, *ties: str, width: timedelta = HOUR) -> "Timeline":
@@ -35,14 +39,18 @@ class Timeline:
 
     @classmethod
     def by_id(cls, keys: Sequence[str], id_column: str, width: int = 2**22) -> "Timeline":
-        """Rows ordered by a unique whole number, in slices of at most `width` rows."""
-        return cls(tuple(keys), (id_column,), f"{quote(id_column)} div {width}")
+        """Rows ordered by a unique whole number, in slices of at most `width` rows. Sparse ids make many."""
+        return cls(tuple(keys), (id_column,), f"{quote(id_column)} div {width}", levels=2)
+
+    def of_slices(self, slice_column: str) -> "Timeline":
+        """The timeline of a summary with one row per slice."""
+        return Timeline(self.keys, (slice_column,), f"{quote(slice_column)} div {_SLICES_PER_SLICE}", self.levels - 1)
 
-    def window(self, *, per_slice: bool, order_by: Sequence[str] = (), frame: str = "") -> str:
-        """An OVER clause for each slice, or for each key."""
-        partition = (*self.keys, "_slice") if per_slice else self.keys
+    def window(self, frame: str = "") -> str:
+        """An OVER clause for each slice, or for each key once no level of slices is left."""
+        partition = (*self.keys, "_slice") if self.levels else self.keys
         partitioning = f"PARTITION BY {quote_all(partition)}" if partition else ""
-        return f"OVER ({partitioning} ORDER BY {quote_all(order_by or self.order_by)} {frame})"
+        return f"OVER ({partitioning} ORDER BY {quote_all(self.order_by)} {frame})"
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """The rows with the column `_slice` that `window` refers to."""
@@ -55,7 +63,7 @@ def change_points(rows: DataFrame, timeline: Timeline, tracked: Sequence[str], c
     Nulls are ordinary values. The structs `previous` and `following` hold the `carry` columns of
     the key's neighbouring change points, and are null at either end.
     """
-    window = timeline.window(per_slice=True)
+    window = timeline.window()
     state, carried = f"struct({quote_all(tracked)})", f"struct({quote_all(carry)})"
     columns = [quote(name) for name in rows.columns]
     within_slices = (
@@ -96,19 +104,16 @@ def with_running(
 
     `rows` is read twice, so it should be cheap to compute or materialized.
     """
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW" if include_current else earlier
-    slice_keys = [*timeline.keys, "_slice"]
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if include_current else '1 PRECEDING'}"
+    if timeline.levels == 0:
+        return rows.selectExpr("*", f"{aggregate}({value}) {timeline.window(frame)} AS {quote(name)}")
     sliced = timeline.sliced(rows)
-    earlier_slices = timeline.window(per_slice=False, order_by=["_slice"], frame=earlier)
-    carried = (
-        sliced.groupBy(*slice_keys)
-        .agg(F.expr(f"{aggregate}({value}) AS _whole"))
-        .selectExpr(*map(quote, slice_keys), f"{aggregate}(_whole) {earlier_slices} AS _before")
-    )
+    totals = sliced.groupBy(*timeline.keys, F.expr("_slice AS _step")).agg(F.expr(f"{aggregate}({value}) AS _total"))
+    carried = with_running(totals, timeline.of_slices("_step"), "_earlier", aggregate, "_total", include_current=False)
+    before = carried.selectExpr(*map(quote, timeline.keys), "_step AS _slice", "_earlier AS _before")
     combined = "greatest(_before, _within)" if aggregate == "max" else "coalesce(_before + _within, _before, _within)"
     return (
-        sliced.selectExpr("*", f"{aggregate}({value}) {timeline.window(per_slice=True, frame=frame)} AS _within")
-        .join(carried, slice_keys, "left")
+        sliced.selectExpr("*", f"{aggregate}({value}) {timeline.window(frame)} AS _within")
+        .join(before, [*timeline.keys, "_slice"], "left")
         .selectExpr(*map(quote, rows.columns), f"{combined} AS {quote(name)}")
     )
