@@ -14,10 +14,9 @@ from dishledger.sources.feeds import open_feeds
 from dishledger.streaming.warehouse import WAREHOUSE_STREAM, keep_current
 from dishledger.warehouse import model, staging
 from dishledger.warehouse.layers import Layer, Warehouse
+from dishledger.warehouse.staging import SYSTEMS
 from dishledger.warehouse.tables import LEDGER, SETTLEMENT
 
-SYSTEMS = {"bonus": staging.BONUS_SYSTEM, "order": staging.ORDER_SYSTEM, "courier": staging.COURIER_SYSTEM}
-
 
 def refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run one incremental pass over some or all layers."""

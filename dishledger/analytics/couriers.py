@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import total
-from dishledger.functions.sql import named
+from dishledger.functions.sql import as_columns, literal
 from dishledger.functions.times import floor_time, interval
 from dishledger.operators.lookup import lookup
 from dishledger.sources.courier_service import current_deliveries
@@ -51,11 +51,11 @@ def working_shifts(deliveries: DataFrame, longest_pause: timedelta = LONGEST_PAU
     return (
         deliveries.where("courier_id IS NOT NULL")
         .groupBy("courier_id", F.expr(f"{floor_time('delivery_ts', longest_pause)} AS period"))
-        .agg(*map(F.expr, named(period_sums)))
+        .agg(*as_columns(period_sums))
         .selectExpr("*", f"first_ts > lag(last_ts) {in_order} + {interval(longest_pause)} AS after_pause")
         .selectExpr("*", f"count_if(after_pause) {in_order} AS shift")
         .groupBy("courier_id", "shift")
-        .agg(*map(F.expr, named(shift_sums)))
+        .agg(*as_columns(shift_sums))
         .drop("shift")
     )
 
@@ -66,10 +66,9 @@ def separate_rating_effects(ratings: DataFrame, sweeps: int = SWEEPS, shrinkage:
     A rating is taken as the overall mean plus an effect of the courier plus one of the restaurant.
     The two are fitted in turn, on ratings that were summed per courier and restaurant once.
     """
-    pairs = materialize(
-        ratings.groupBy("courier_id", "restaurant_id").agg(F.expr("count(*) AS ratings"), F.expr("sum(rate) AS rate_sum"))
-    )
-    mean = f"{pairs.selectExpr('coalesce(sum(rate_sum) / sum(ratings), 0)').first()[0]!r}D"
+    by_pair = ratings.groupBy("courier_id", "restaurant_id")
+    pairs = materialize(by_pair.agg(F.expr("count(*) AS ratings"), F.expr("sum(rate) AS rate_sum")))
+    mean = literal(pairs.selectExpr("coalesce(sum(rate_sum) / sum(ratings), 0)").first()[0])
 
     def fit(side: str, with_other_effects: DataFrame) -> DataFrame:
         return with_other_effects.groupBy(side).agg(
@@ -92,7 +91,8 @@ def separate_rating_effects(ratings: DataFrame, sweeps: int = SWEEPS, shrinkage:
 
 def courier_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Every courier's working shifts, with their deliveries, tips and mean rating."""
-    return working_shifts(current_deliveries(open_feeds(spark, folder)["delivery_feed"], "courier_id", "rate", "tip_sum"))
+    feed = open_feeds(spark, folder)["delivery_feed"]
+    return working_shifts(current_deliveries(feed, "courier_id", "rate", "tip_sum"))
 
 
 def adjusted_courier_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ def monthly_cohorts(orders: DataFrame) -> DataFrame:
 
 
 def account_groups(feeds: Feeds) -> DataFrame:
-    """Each user with the group that shared logins and delivery addresses tie them into, through chains of any length."""
+    """Each user with the group that shared logins and addresses tie them into, through chains of any length."""
     users = latest_versions(feeds["user_docs"]).selectExpr("object_id AS user_id", "login")
     deliveries = current_deliveries(feeds["delivery_feed"], "order_key", "address")
     buyers = current_orders(feeds["order_docs"]).select("order_key", "user_id")
@@ -46,7 +46,8 @@ def account_groups(feeds: Feeds) -> DataFrame:
         "user_id", "'address' AS kind", "lower(trim(address)) AS trait"
     )
     logins = users.selectExpr("user_id", "'login' AS kind", "lower(trim(login)) AS trait")
-    traits = materialize(addresses.distinct().join(users, "user_id", "left_semi").unionByName(logins).where("trait != ''"))
+    of_known_users = lookup(addresses.distinct(), users, ["user_id"], "left_semi")
+    traits = materialize(of_known_users.unionByName(logins).where("trait != ''"))
     # Tying everyone who shares a trait to its first holder links them all with one edge each.
     first_holders = traits.groupBy("kind", "trait").agg(F.expr("min(user_id) AS other"), F.expr("count(*) AS holders"))
     links = lookup(traits, first_holders.where("holders > 1"), ["kind", "trait"], "inner")

@@ -17,7 +17,7 @@ _BEYOND_ANY_AMOUNT = "1e16"
 
 
 def paid_orders(feeds: Feeds) -> DataFrame:
-    """The closed orders that have a user and payment lines, with what was `charged`, `granted` and `spent` in bonuses."""
+    """The closed orders with a user and payment lines: the money `charged`, and the bonuses `granted` and `spent`."""
     sums = (
         current_lines(feeds["bonus_outbox"])
         .groupBy("order_key")

@@ -73,7 +73,9 @@ def price_lists(star: Star, restaurant_docs: DataFrame, instants: Sequence[datet
 
     documents = restaurant_docs.selectExpr("object_id AS restaurant_id", "update_ts", "menu.id AS ids", each_instant)
     listed = latest_per_key(documents.where("update_ts <= as_of_ts"), ["restaurant_id", "as_of_ts"], ["update_ts"])
-    listed = listed.selectExpr("as_of_ts", "restaurant_id", "explode(array_distinct(ids)) AS product_id", "true AS listed")
+    listed = listed.selectExpr(
+        "as_of_ts", "restaurant_id", "explode(array_distinct(ids)) AS product_id", "true AS listed"
+    )
     names = in_force(star.restaurant_history).select("as_of_ts", "restaurant_id", "restaurant_name")
     products = lookup(in_force(star.product_history), names, ["as_of_ts", "restaurant_id"], "inner")
     return products.join(listed, ["as_of_ts", "restaurant_id", "product_id"], "left").selectExpr(

@@ -48,7 +48,8 @@ def add_to_customer_sketches(sketches: Table, orders: DataFrame) -> None:
             F.expr(f"hll_sketch_agg(xxhash64(user_id), {HLL_LOG_REGISTERS}) AS customers"),
         )
     )
-    both = added.selectExpr("*", "true AS is_new").unionByName(sketches.create().read().selectExpr("*", "false AS is_new"))
+    stored = sketches.create().read()
+    both = added.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
     merged = both.groupBy(*CUSTOMER_SKETCHES.key).agg(
         F.expr("sum(orders_count) AS orders_count"),
         F.expr("hll_union_agg(customers) AS customers"),
@@ -83,7 +84,9 @@ def delivery_time_quantiles(deliveries: DataFrame, orders: DataFrame) -> DataFra
             F.expr("count(*) AS deliveries"),
             F.expr(f"approx_percentile(seconds, array({shares}), {QUANTILE_ACCURACY}) AS found"),
         )
-        .selectExpr("restaurant_id", "deliveries", *(f"found[{index}] AS {name}" for index, name in enumerate(QUANTILES)))
+        .selectExpr(
+            "restaurant_id", "deliveries", *(f"found[{index}] AS {name}" for index, name in enumerate(QUANTILES))
+        )
     )
 
 

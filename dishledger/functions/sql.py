@@ -4,6 +4,9 @@ from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 Value = str | int | float | Decimal | date | datetime | None
 
 
@@ -42,6 +45,11 @@ def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {quote(name)}" for name, expression in expressions.items()]
 
 
+def as_columns(expressions: Mapping[str, str]) -> list[Column]:
+    """The same as `named`, for methods such as `agg` that take only columns."""
+    return [F.expr(item) for item in named(expressions)]
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema string from a mapping of column names to types."""
     return ", ".join(f"{quote(name)} {data_type}" for name, data_type in columns.items())

@@ -55,14 +55,15 @@ def fit_usual_payouts(payouts: DataFrame, folder: ModelFolder) -> None:
     )
     pooled = payees.groupBy("report", "measure").agg(F.expr("try_divide(sum(deviation), sum(freedom)) AS pooled"))
     blended = f"{_DEVIATION_TO_SIGMA} * (deviation + {POOLED_ROWS} * pooled) / (freedom + {POOLED_ROWS})"
-    profiles = lookup(payees, pooled, ["report", "measure"])
-    folder.save_table("payees", profiles.selectExpr(*_PAYEE, "level", f"greatest({blended}, {SMALLEST_SPREAD}) AS spread"))
+    spread = f"greatest({blended}, {SMALLEST_SPREAD}) AS spread"
+    folder.save_table("payees", lookup(payees, pooled, ["report", "measure"]).selectExpr(*_PAYEE, "level", spread))
 
 
 def unusual_payouts(payouts: DataFrame, folder: ModelFolder, threshold: float = THRESHOLD) -> DataFrame:
     """The payouts that cannot be stored or lie far from their payee's usual, each by its most striking measure."""
     compared = lookup(lookup(_measured(payouts), folder.table("payees"), _PAYEE), folder.table("periods"), _PERIOD)
-    scored = compared.selectExpr("*", "level + coalesce(shift, 0) AS usual").selectExpr("*", "(value - usual) / spread AS score")
+    usual = "(level + coalesce(shift, 0))"
+    scored = compared.selectExpr("*", f"{usual} AS usual", f"(value - {usual}) / spread AS score")
     flagged = scored.where(f"{IS_FLAGGED} OR abs(score) >= {threshold}")
     return top_per_key(flagged, PAYOUT_KEY, "abs(score) DESC, measure", 1, "place").selectExpr(
         *PAYOUT_KEY,

@@ -1,6 +1,6 @@
 """Each restaurant's daily closed orders for the weeks ahead: its own recent level times everyone's weekly rhythm."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def forecast_orders(history: DataFrame, first_day: date, days: int) -> DataFrame
     order, both weighted towards recent days. The exposure is a geometric sum for each day of the
     week, so the days without orders count without being listed.
     """
-    past = history.where(f"day < {literal(first_day)}").selectExpr("*", f"datediff({literal(first_day)}, day) - 1 AS age")
+    past = history.selectExpr("*", f"datediff({literal(first_day)}, day) - 1 AS age").where("age >= 0")
     rhythm = _weekly_rhythm(past)
     weekly_decay = literal(_DECAY**7)
     exposure = " + ".join(
@@ -38,12 +38,17 @@ def forecast_orders(history: DataFrame, first_day: date, days: int) -> DataFrame
         for age, demand in enumerate(rhythm)
     )
     level = f"sum(orders * pow({literal(_DECAY)}, age)) * (1 - {weekly_decay}) / ({exposure}) AS level"
-    horizon = ", ".join(
-        f"struct({literal(first_day + timedelta(ahead))} AS forecast_date, {literal(rhythm[(-1 - ahead) % 7])} AS demand)"
-        for ahead in range(days)
+    coming_week = f"array({', '.join(map(literal, reversed(rhythm)))})"
+    return (
+        past.groupBy("restaurant_id")
+        .agg(F.expr(level))
+        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
+        .selectExpr(
+            "restaurant_id",
+            f"date_add({literal(first_day)}, ahead) AS forecast_date",
+            f"level * {coming_week}[ahead % 7] AS predicted_orders",
+        )
     )
-    levels = past.groupBy("restaurant_id").agg(F.expr(level)).selectExpr("*", f"inline(array({horizon}))")
-    return levels.selectExpr("restaurant_id", "forecast_date", "level * demand AS predicted_orders")
 
 
 def _weekly_rhythm(past: DataFrame) -> list[float]:

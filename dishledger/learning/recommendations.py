@@ -51,7 +51,8 @@ def fit_recommender(bought: DataFrame, folder: ModelFolder) -> None:
     def save_had() -> DataFrame:
         return folder.save_table("had", shelved.select("user_id", "product_id").distinct())
 
-    tastes, buyers, _ = run_together(folder.spark, {"tastes": save_tastes, "buyers": count_buyers, "had": save_had}).values()
+    steps = {"tastes": save_tastes, "buyers": count_buyers, "had": save_had}
+    tastes, buyers, _ = run_together(folder.spark, steps).values()
     lined_up = buyers.selectExpr("*", f"pmod(hash(product_id), {_TIE_SLICES}) - buyers * {_TIE_SLICES} AS standing")
     ranked = with_running(lined_up, Timeline(("shelf",), ("standing", "product_id"), "standing"), "place", "sum", "1")
     visitors = tastes.groupBy("shelf").agg(F.expr("count(*) AS visitors"))
@@ -65,7 +66,9 @@ def recommend(folder: ModelFolder, count: int) -> DataFrame:
     A user who knows k of a shelf's products finds `count` new ones among its first k + `count`
     places. The candidates thus grow with the purchases, not with users times products.
     """
-    places = folder.table("tastes").selectExpr("user_id", "shelf", "weight", f"explode(sequence(1, known + {count})) AS place")
+    places = folder.table("tastes").selectExpr(
+        "user_id", "shelf", "weight", f"explode(sequence(1, known + {count})) AS place"
+    )
     scores = (
         lookup(places, folder.table("shelves"), ["shelf", "place"], "inner")
         .groupBy("user_id", "product_id")

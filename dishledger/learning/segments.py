@@ -26,7 +26,9 @@ SEED = 1
 def customer_habits(orders: DataFrame, today: date) -> DataFrame:
     """Each user's days since their last order, number of orders and spending, over the days before `today`."""
     day = day_of("order_date")
-    counted = orders.where(f"user_id IS NOT NULL AND cost >= 0 AND year({day}) >= {FIRST_YEAR} AND {day} < {literal(today)}")
+    counted = orders.where(
+        f"user_id IS NOT NULL AND cost >= 0 AND year({day}) >= {FIRST_YEAR} AND {day} < {literal(today)}"
+    )
     return counted.groupBy("user_id").agg(
         F.expr(f"datediff({literal(today)}, max({day})) AS recency_days"),
         F.expr("count(*) AS orders_count"),
@@ -50,11 +52,10 @@ def assign_segments(habits: DataFrame, folder: ModelFolder) -> DataFrame:
     """Add the `segment` of the stored centre that lies nearest."""
     parameters = folder.parameters()
     point = _coordinates(parameters["scaling"])
-    distances = ", ".join(
-        f"struct({' + '.join(f'pow({x} - {literal(c)}, 2)' for x, c in zip(point, centre))} AS distance, {number} AS segment)"
-        for number, centre in enumerate(parameters["centres"])
-    )
-    return habits.selectExpr("*", f"array_min(array({distances})).segment AS segment")
+    to_centres = (" + ".join(f"pow({x} - {literal(c)}, 2)" for x, c in zip(point, at)) for at in parameters["centres"])
+    measured = habits.selectExpr("*", f"array({', '.join(to_centres)}) AS distances")
+    nearest = "int(array_position(distances, array_min(distances))) - 1 AS segment"
+    return measured.selectExpr("* EXCEPT (distances)", nearest)
 
 
 def _coordinates(scaling: Mapping[str, Sequence[float]]) -> list[str]:

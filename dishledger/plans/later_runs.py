@@ -1,6 +1,6 @@
 """What a later run does to a table: each job runs once on the feeds as of a cut, and once more on all of them.
 
-Every row of a result names the run, 1 or 2, that last wrote it.
+`loaded_run` names the run, 1 or 2, that last wrote a row.
 """
 
 from collections.abc import Callable
@@ -59,12 +59,19 @@ def fact_sales_incremental(spark: SparkSession, folder: str, cut: datetime = CUT
 
 def settlement_incremental(spark: SparkSession, folder: str, cut: datetime = CUT_OFF) -> DataFrame:
     """The stored settlement. A day that has nothing left under open versions keeps its first row."""
+    run = partial(_load_and_settle, changed_only=False)
+    return _after_two_runs(spark, folder, cut, run, tables.SETTLEMENT).withColumnRenamed("loaded_run", "refreshed_run")
 
-    def run(warehouse: Warehouse, feeds: Feeds) -> None:
-        model.load_tables(warehouse, feeds, [model.SALES])
-        refresh_settlement(warehouse)
 
-    return _after_two_runs(spark, folder, cut, run, tables.SETTLEMENT).withColumnRenamed("loaded_run", "refreshed_run")
+def settlement_of_changed_days(spark: SparkSession, folder: str, cut: datetime = CUT_OFF) -> DataFrame:
+    """The same amounts, with the second run computing only the days that it has changed, as a large warehouse does."""
+    run = partial(_load_and_settle, changed_only=True)
+    return _after_two_runs(spark, folder, cut, run, tables.SETTLEMENT).drop("loaded_run")
+
+
+def _load_and_settle(warehouse: Warehouse, feeds: Feeds, changed_only: bool) -> None:
+    model.load_tables(warehouse, feeds, [model.SALES])
+    refresh_settlement(warehouse, changed_only=changed_only)
 
 
 def _model_after_two_runs(spark: SparkSession, folder: str, cut: datetime, job: model.ModelJob) -> DataFrame:

@@ -64,6 +64,7 @@ def missing_values(feeds: Feeds) -> DataFrame:
 
 def values_out_of_range(feeds: Feeds) -> DataFrame:
     """Readable years, ratings, counts and amounts that the warehouse does not accept."""
+    orders = latest_versions(feeds["order_docs"])
     deliveries = delivery_records(feeds["delivery_feed"], "rate", "tip_sum")
     delivery_rules = [
         in_accepted_years("delivery_ts"),
@@ -74,7 +75,7 @@ def values_out_of_range(feeds: Feeds) -> DataFrame:
     line_rules = not_negative(*(field.name for field in LINE_NUMBERS))
     return _all_of(
         [
-            _findings("order_docs", latest_versions(feeds["order_docs"]), [in_accepted_years("order_date")], "object_id"),
+            _findings("order_docs", orders, [in_accepted_years("order_date")], "object_id"),
             _menu_findings(latest_versions(feeds["restaurant_docs"]), not_negative("menu.price")),
             _findings("delivery_feed", deliveries, delivery_rules, "record_id"),
             _findings("bonus_outbox", lines, line_rules, "event_id", "line_no"),

@@ -50,7 +50,9 @@ def deliveries_behind_cursor(feed: DataFrame) -> DataFrame:
         lookup(records, cursors, ["fetched_ts"], "inner")
         .where(f"delivery_ts < cursor_ts + {interval(SECOND)}")
         .join(kinds, "record_id", "left")
-        .selectExpr("record_id", "delivery_id", "delivery_ts", "cursor_ts", "coalesce(loss_kind, 'repeat') AS loss_kind")
+        .selectExpr(
+            "record_id", "delivery_id", "delivery_ts", "cursor_ts", "coalesce(loss_kind, 'repeat') AS loss_kind"
+        )
     )
 
 
@@ -75,7 +77,7 @@ def orders_ahead_of_parents(feeds: Feeds) -> DataFrame:
     return waiting.selectExpr(
         "order_key",
         "arrived_ts",
-        "CASE WHEN for_user AND for_restaurant THEN 'both' WHEN for_user THEN 'user' ELSE 'restaurant' END AS waits_for",
+        "IF(for_user, IF(for_restaurant, 'both', 'user'), 'restaurant') AS waits_for",
         "ready_ts",
         f"(ready_ts - arrived_ts) div {interval(SECOND)} AS wait_seconds",
     )

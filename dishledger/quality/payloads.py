@@ -44,10 +44,11 @@ def faulty_records(feeds: Feeds) -> DataFrame:
     Text that is not one JSON object has the single fault `$`.
     """
     in_line = _unreadable(JsonValue("line"), LINE_NUMBERS, "index + 1")
+    delivery_fields = [DELIVERY_FIELDS[name] for name in ("delivery_ts", "rate", "tip_sum")]
     typed_values = {
         "bonus_outbox": f"flatten(transform({PAYMENTS.elements()}, (line, index) -> {in_line}))",
         "courier_feed": "NULL",
-        "delivery_feed": _unreadable(PAYLOAD, [DELIVERY_FIELDS[name] for name in ("delivery_ts", "rate", "tip_sum")], "0"),
+        "delivery_feed": _unreadable(PAYLOAD, delivery_fields, "0"),
     }
 
     def of_feed(feed: str) -> DataFrame:

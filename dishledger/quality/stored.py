@@ -46,7 +46,8 @@ def turned_away(warehouse: Warehouse, specs: Sequence[TableSpec] = STAGING_AND_M
         if table.exists()
         for outcome, kept_out in (("rejected", table.rejected()), ("held", table.held()))
     )
-    return reduce(DataFrame.unionByName, rows).groupBy("table_name", "outcome", REASON).agg(F.expr("count(*) AS row_count"))
+    by_reason = reduce(DataFrame.unionByName, rows).groupBy("table_name", "outcome", REASON)
+    return by_reason.agg(F.expr("count(*) AS row_count"))
 
 
 def model_integrity(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,9 @@ def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
         "courier_feed": feeds["courier_feed"].select("fetched_ts"),
         "delivery_feed": dated_deliveries(feeds["delivery_feed"]).select("delivery_ts"),
     }
-    newest = (ts.toDF("ts").selectExpr(f"{literal(feed)} AS feed", "max(ts) AS newest_ts") for feed, ts in times.items())
+    newest = (
+        ts.toDF("ts").selectExpr(f"{literal(feed)} AS feed", "max(ts) AS newest_ts") for feed, ts in times.items()
+    )
     return reduce(DataFrame.unionByName, newest)
 
 
@@ -66,7 +68,9 @@ def latest_deliveries_page(spark: SparkSession, folder: str, offset: int = 0, pa
     return listed.orderBy(["delivery_ts", "delivery_id"], ascending=False).offset(offset).limit(page_size)
 
 
-def _past_saved_cursors(spark: SparkSession, folder: str, column: str, *loads: staging.CursorLoad) -> dict[str, DataFrame]:
+def _past_saved_cursors(
+    spark: SparkSession, folder: str, column: str, *loads: staging.CursorLoad
+) -> dict[str, DataFrame]:
     warehouse, feeds = Warehouse.empty(spark), open_feeds(spark, folder)
     warehouse.cursors(Layer.STAGING).restore(read_saved_cursors(spark, folder), [load.workflow_key for load in loads])
     return {load.feed: past_mark(feeds[load.feed], column, load.saved_mark(warehouse)) for load in loads}

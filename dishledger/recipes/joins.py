@@ -23,14 +23,15 @@ def account_holders(spark: SparkSession, folder: str) -> DataFrame:
 
 def lines_at_current_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment line of a known product, with the name and price that the product has today."""
-    return FeedStar(open_feeds(spark, folder)).lines.select("order_key", "product_id", "price", "product_name", "product_price")
+    lines = FeedStar(open_feeds(spark, folder)).lines
+    return lines.select("order_key", "product_id", "price", "product_name", "product_price")
 
 
 def delivered_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery with its courier, its order's month and the sum of its sales lines, null if there are none."""
-    return priced_deliveries(FeedStar(open_feeds(spark, folder))).selectExpr(
-        "delivery_id", "courier_name", "order_key", "month_start", "line_count", f"{cents('amount', MONEY_SUM)} AS amount"
-    )
+    deliveries = priced_deliveries(FeedStar(open_feeds(spark, folder)))
+    amount = f"{cents('amount', MONEY_SUM)} AS amount"
+    return deliveries.selectExpr("delivery_id", "courier_name", "order_key", "month_start", "line_count", amount)
 
 
 def orders_on_calendar(spark: SparkSession, folder: str) -> DataFrame:

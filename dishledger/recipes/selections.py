@@ -46,12 +46,15 @@ def current_price_list(spark: SparkSession, folder: str) -> DataFrame:
 def current_menu_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Each restaurant's latest menu as rows, valid or not. A null or empty menu gives none."""
     entries = menu_entries(latest_versions(open_feeds(spark, folder)["restaurant_docs"]))
-    return entries.selectExpr("object_id AS restaurant_id", "menu_position", "product_id", "product_name", "product_price")
+    return entries.selectExpr(
+        "object_id AS restaurant_id", "menu_position", "product_id", "product_name", "product_price"
+    )
 
 
 def closed_order_list(spark: SparkSession, folder: str) -> DataFrame:
     """The orders that count as closed, with their status as it was spelled."""
-    return closed_orders(open_feeds(spark, folder)["order_docs"]).select("order_key", "order_status", "order_date", "cost")
+    orders = closed_orders(open_feeds(spark, folder)["order_docs"])
+    return orders.select("order_key", "order_status", "order_date", "cost")
 
 
 def last_month_orders(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

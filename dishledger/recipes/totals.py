@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import MONEY_SUM, cents, total
-from dishledger.functions.sql import named
+from dishledger.functions.sql import as_columns
 from dishledger.functions.times import day_of, previous_month
 from dishledger.operators.conform import Field
 from dishledger.reports.ledger import RUN_DATE, month_measures, monthly_ledger, priced_deliveries
@@ -22,14 +22,19 @@ from dishledger.warehouse.tables import HIGHEST_RATE, LEDGER, LOWEST_RATE
 
 def daily_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units, revenue and the part of it paid in money, per product and day of payment."""
-    measures = {"units": "sum(quantity)", "revenue": total("product_cost"), "in_money": total("product_cost - bonus_payment")}
+    measures = {
+        "units": "sum(quantity)",
+        "revenue": total("product_cost"),
+        "in_money": total("product_cost - bonus_payment"),
+    }
     lines = current_lines(open_feeds(spark, folder)["bonus_outbox"])
-    return lines.groupBy("product_id", F.expr(f"{day_of('event_ts')} AS paid_on")).agg(*map(F.expr, named(measures)))
+    return lines.groupBy("product_id", F.expr(f"{day_of('event_ts')} AS paid_on")).agg(*as_columns(measures))
 
 
 def product_order_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's raw payment lines, and the distinct orders behind them. The gap is what was sent again."""
-    lines = typed_lines(open_feeds(spark, folder)["bonus_outbox"], [Field("product_id")]).where("product_id IS NOT NULL")
+    events = open_feeds(spark, folder)["bonus_outbox"]
+    lines = typed_lines(events, [Field("product_id")]).where("product_id IS NOT NULL")
     return lines.groupBy("product_id").agg(F.expr("count(*) AS lines"), F.expr("count(DISTINCT order_key) AS orders"))
 
 
@@ -38,7 +43,7 @@ def courier_lifetime_ratings(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = current_deliveries(open_feeds(spark, folder)["delivery_feed"], "courier_id", "rate")
     rated = deliveries.where(f"courier_id IS NOT NULL AND rate BETWEEN {LOWEST_RATE} AND {HIGHEST_RATE}")
     measures = {"rate_avg": mean_rating("sum(rate)", "count(*)"), "tier": tier_number("sum(rate)", "count(*)")}
-    return rated.groupBy("courier_id").agg(*map(F.expr, named(measures)))
+    return rated.groupBy("courier_id").agg(*as_columns(measures))
 
 
 def pay_below_top_tier(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +55,7 @@ def pay_below_top_tier(spark: SparkSession, folder: str) -> DataFrame:
         "top_tier_pay": cents(f"sum(line_pay_{len(TIERS)})"),
     }
     deliveries = priced_deliveries(FeedStar(open_feeds(spark, folder)))
-    return deliveries.groupBy("courier_id", "month_start").agg(*map(F.expr, named(measures)))
+    return deliveries.groupBy("courier_id", "month_start").agg(*as_columns(measures))
 
 
 def monthly_delivery_costs(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +83,7 @@ def order_fee_split(spark: SparkSession, folder: str) -> DataFrame:
     fee, reward = processing_fee(charged), restaurant_reward(charged, bonuses)
     measures = {"fee": fee, "reward": reward, "rounding_gain": cents(f"{fee} + {reward} + {bonuses} - {charged}")}
     lines = current_lines(open_feeds(spark, folder)["bonus_outbox"])
-    return lines.groupBy("order_key").agg(*map(F.expr, named(measures)))
+    return lines.groupBy("order_key").agg(*as_columns(measures))
 
 
 def ledger_after_two_months(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -19,14 +19,22 @@ def courier_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def courier_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicle and zone nested in every readable courier record, which the model does not keep."""
-    fields = [Field("courier_id", path="_id"), Field("vehicle", path="profile.vehicle"), Field("zone", "int", "profile.zone")]
+    fields = [
+        Field("courier_id", path="_id"),
+        Field("vehicle", path="profile.vehicle"),
+        Field("zone", "int", "profile.zone"),
+    ]
     profiles = conform_payloads(open_feeds(spark, folder)["courier_feed"], "payload", fields)
     return profiles.select("record_id", "courier_id", "vehicle", "zone")
 
 
 def bonus_account_events(spark: SparkSession, folder: str) -> DataFrame:
     """The account, balance and rank in every readable outbox event, strictly cast, with the casts that failed."""
-    fields = [Field("account_id", "bigint", "user_id"), Field("balance", MONEY), Field("rank_id", "smallint", "rank.id")]
+    fields = [
+        Field("account_id", "bigint", "user_id"),
+        Field("balance", MONEY),
+        Field("rank_id", "smallint", "rank.id"),
+    ]
     events = conform_payloads(open_feeds(spark, folder)["bonus_outbox"], "event_value", fields)
     return events.select("id", "account_id", "balance", "rank_id", "failed_casts")
 

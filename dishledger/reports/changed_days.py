@@ -1,0 +1,43 @@
+"""Finding the few restaurant days that a model run has changed, so that history need not be settled again."""
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from dishledger.functions.times import day_of
+from dishledger.operators.lookup import lookup
+from dishledger.operators.prefilter import prefilter
+from dishledger.storage.scratch import materialize
+from dishledger.storage.spec import TableSpec
+from dishledger.warehouse.layers import Warehouse
+from dishledger.warehouse.tables import DIM_ORDERS, DIM_PRODUCTS, DIM_RESTAURANTS, FACT_SALES, SETTLEMENT
+
+SETTLEMENT_INPUTS = (DIM_ORDERS, FACT_SALES, DIM_PRODUCTS, DIM_RESTAURANTS)
+
+
+def orders_of_changed_days(warehouse: Warehouse, settled_loads: Mapping[str, int]) -> DataFrame:
+    """All orders of the days that may settle differently than after the given load of each input table.
+
+    A day changes when an order joins or leaves it, when one of its orders or lines is written, or
+    when the product version of one of its lines or the name of its restaurant is replaced.
+    """
+
+    def written(spec: TableSpec) -> DataFrame:
+        return warehouse.table(spec).loaded_after(settled_loads[spec.short_name]).rows
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{day_of('order_ts')} AS settlement_date")
+
+    orders = warehouse.table(DIM_ORDERS)
+    repriced = warehouse.table(FACT_SALES).read_matching(written(DIM_PRODUCTS), ["product_sk"])
+    edited = written(DIM_ORDERS)
+    mentions = (rows.select("order_key") for rows in (edited, written(FACT_SALES), repriced))
+    touched = materialize(reduce(DataFrame.union, mentions).distinct())
+    witnesses = (
+        orders.read_matching(touched, ["order_key"]),
+        orders.as_of(settled_loads[DIM_ORDERS.short_name]).read_matching(edited, ["order_key"]),
+        orders.read_matching(written(DIM_RESTAURANTS), ["restaurant_id"]),
+    )
+    days = materialize(dated(reduce(DataFrame.unionByName, witnesses)).select(*SETTLEMENT.key).distinct())
+    return lookup(prefilter(dated(orders.read()), days, SETTLEMENT.key), days, SETTLEMENT.key, "left_semi")

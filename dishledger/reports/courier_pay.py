@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import MONEY_SUM, cents, total
-from dishledger.functions.sql import named
+from dishledger.functions.sql import as_columns
 from dishledger.functions.times import month_number, previous_month
 from dishledger.operators.lookup import lookup
 from dishledger.reports.ledger import RUN_DATE, month_measures, priced_deliveries, priced_orders
@@ -46,7 +46,7 @@ def compare_grains(star: Star, tiers: Sequence[Tier] = TIERS) -> DataFrame:
         "line_reward": by_line["courier_reward_sum"],
         "order_reward": by_order["courier_reward_sum"],
     }
-    months = priced_deliveries(star, tiers=tiers).groupBy(*COURIER_MONTH).agg(*map(F.expr, named(measures)))
+    months = priced_deliveries(star, tiers=tiers).groupBy(*COURIER_MONTH).agg(*as_columns(measures))
     return months.selectExpr(
         "courier_id",
         "year(month_start) AS settlement_year",
@@ -66,7 +66,7 @@ def track_tiers(star: Star, tiers: Sequence[Tier] = TIERS) -> DataFrame:
     return (
         priced_deliveries(star, tiers=tiers)
         .groupBy(*COURIER_MONTH)
-        .agg(*map(F.expr, named(measures)))
+        .agg(*as_columns(measures))
         .selectExpr("*", f"IF(lag({month}) {in_order} = {month} - 1, lag(tier) {in_order}, NULL) AS previous_tier")
         .selectExpr(
             "*",

@@ -1,10 +1,14 @@
 """The sales fact with all its dimensions, as one wide table for analysts."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from dishledger.functions.sql import ddl
 from dishledger.functions.times import day_of
 from dishledger.operators.lookup import lookup
 from dishledger.sources.feeds import open_feeds
+from dishledger.storage.files import Folder, Journal
 from dishledger.storage.scratch import scratch_folder
 from dishledger.warehouse.star import FeedStar, Star
 
@@ -31,18 +35,31 @@ def wide_sales(star: Star) -> DataFrame:
     )
 
 
-def publish_by_month(sales: DataFrame, target: str) -> DataFrame:
-    """Write wide sales into one folder per order month and return what the target then holds.
+def publish_by_month(sales: DataFrame, target: str) -> None:
+    """Write wide sales into one folder per order month. They replace the same months of earlier exports.
 
-    The months in `sales` replace those of an earlier export, and other months are left alone.
-    Rebalancing gives each month a few well-sized files and still splits a large month over tasks.
+    Each export goes into a new folder, and a note then says which folder holds each month, so
+    readers never see a month half replaced. Rebalancing gives each month a few well-sized files
+    and still splits a large month over many tasks.
     """
-    months = sales.selectExpr("*", "left(CAST(order_day AS string), 7) AS order_month").hint("rebalance", "order_month")
-    months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(target)
-    return sales.sparkSession.read.schema(months.schema).parquet(target).drop("order_month")
+    spark, export = sales.sparkSession, f"export-{uuid.uuid4().hex}"
+    months = sales.selectExpr("*", "left(CAST(order_day AS string), 7) AS order_month")
+    months.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(f"{target}/{export}")
+    written = dict.fromkeys(Folder(spark, target).names(f"{export}/order_month=*"), export)
+    exports = Journal(spark, f"{target}/_exports")
+    last = exports.last()
+    exports.add({"schema": ddl(dict(sales.dtypes)), "months": (last["months"] if last else {}) | written}, last)
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The newest export of every month."""
+    last = Journal(spark, f"{target}/_exports").last()
+    folders = [f"{target}/{export}/{month}" for month, export in last["months"].items()]
+    return spark.read.schema(last["schema"]).parquet(*folders)
 
 
 def sales_star_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the wide sales table to `target`, or to a new folder in the shared working space."""
-    sales = wide_sales(FeedStar(open_feeds(spark, folder)))
-    return publish_by_month(sales, target or scratch_folder(spark, "sales-export"))
+    target = target or scratch_folder(spark, "sales-export")
+    publish_by_month(wide_sales(FeedStar(open_feeds(spark, folder))), target)
+    return read_published(spark, target)

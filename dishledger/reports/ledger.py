@@ -10,10 +10,9 @@ from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dishledger.functions.money import cents
-from dishledger.functions.sql import named
+from dishledger.functions.sql import as_columns, named
 from dishledger.functions.times import in_months, month_start, previous_month
 from dishledger.operators.lookup import lookup
 from dishledger.reports.settlement import processing_fee, stored_and_set_aside
@@ -44,7 +43,7 @@ def priced_orders(star: Star, months: Sequence[date] | None = None, tiers: Seque
         **{f"line_pay_{number}": f"sum({tier.pay('total_sum')})" for number, tier in numbered},
         **{f"raised_{number}": f"count_if({tier.is_raised('total_sum')})" for number, tier in numbered},
     }
-    per_order = star.lines.groupBy("order_key").agg(*map(F.expr, named(sums)))
+    per_order = star.lines.groupBy("order_key").agg(*as_columns(sums))
     orders = star.orders if months is None else star.orders.where(in_months("order_ts", months))
     derived = {
         "month_start": month_start("order_ts"),
@@ -90,7 +89,7 @@ def monthly_ledger(
     return (
         priced_deliveries(star, months, tiers)
         .groupBy("courier_id", "courier_name", "month_start")
-        .agg(*map(F.expr, named(month_measures(grain, tiers))))
+        .agg(*as_columns(month_measures(grain, tiers)))
         .selectExpr("*", "year(month_start) AS settlement_year", "month(month_start) AS settlement_month")
         .selectExpr(*LEDGER.columns)
     )

@@ -4,18 +4,34 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from dishledger.functions.times import month_start, next_month
+from dishledger.reports.changed_days import SETTLEMENT_INPUTS, orders_of_changed_days
 from dishledger.reports.ledger import Grain, monthly_ledger
 from dishledger.reports.settlement import Versions, daily_settlement
 from dishledger.reports.tiers import TIERS, Tier
+from dishledger.storage.scratch import materialize
 from dishledger.storage.table import Load
 from dishledger.warehouse.layers import Layer, Warehouse
 from dishledger.warehouse.star import StoredStar
-from dishledger.warehouse.tables import DIM_ORDERS, LEDGER, SETTLEMENT
+from dishledger.warehouse.tables import DIM_ORDERS, FACT_SALES, LEDGER, SETTLEMENT
 
 
-def refresh_settlement(warehouse: Warehouse, versions: Versions = "current") -> Load:
-    """Settle all history again. A day that is now absent or cannot be stored keeps the row it has."""
-    return warehouse.table(SETTLEMENT).upsert(daily_settlement(StoredStar(warehouse), versions), check_key=False)
+def refresh_settlement(warehouse: Warehouse, versions: Versions = "current", *, changed_only: bool = False) -> Load:
+    """Settle all history again. A day that is now absent or cannot be stored keeps the row it has.
+
+    With `changed_only`, just the days that the model's loads since the last refresh can have
+    affected are computed and written. The stored report comes out the same.
+    """
+    cursors = warehouse.cursors(Layer.REPORTS)
+    settled = cursors.marks(SETTLEMENT.short_name)
+    inputs = {spec.short_name: warehouse.table(spec).last_load_no() for spec in SETTLEMENT_INPUTS}
+    inputs["all_versions"] = int(versions == "all")
+    some_orders = None
+    if changed_only and settled and settled["all_versions"] == inputs["all_versions"]:
+        some_orders = materialize(orders_of_changed_days(warehouse, settled))
+    days = daily_settlement(StoredStar(warehouse, some_orders), versions)
+    load = warehouse.table(SETTLEMENT).upsert(days, check_key=False)
+    cursors.save(SETTLEMENT.short_name, inputs)
+    return load
 
 
 def refresh_ledger(
@@ -31,7 +47,7 @@ def refresh_reports(
 ) -> dict[str, Load]:
     """Refresh the settlement and, only if that has succeeded, the ledger for each run date."""
     with warehouse.refreshing(Layer.REPORTS, after=Layer.MODEL):
-        settled = refresh_settlement(warehouse, versions)
+        settled = refresh_settlement(warehouse, versions, changed_only=warehouse.table(FACT_SALES).is_large())
         return {SETTLEMENT.short_name: settled, LEDGER.short_name: refresh_ledger(warehouse, run_dates, grain)}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import MONEY, MONEY_SUM, cents
-from dishledger.functions.sql import named
+from dishledger.functions.sql import as_columns
 from dishledger.functions.times import day_of
 from dishledger.operators.constraints import passes
 from dishledger.sources.documents import IS_CLOSED
@@ -64,7 +64,7 @@ def daily_settlement(star: Star, versions: Versions = "current") -> DataFrame:
     return (
         orders.join(per_order, "order_key")
         .groupBy("restaurant_id", F.expr(f"{day_of('order_ts')} AS settlement_date"), "restaurant_name")
-        .agg(*map(F.expr, named(measures)))
+        .agg(*as_columns(measures))
     )
 
 
@@ -79,7 +79,7 @@ def roll_up(settlement: DataFrame) -> DataFrame:
     }
     totals = days.cube("restaurant_id", "settlement_month").agg(
         F.expr("elt(int(grouping_id()) + 1, 'restaurant_month', 'restaurant', 'month', 'all') AS total_level"),
-        *map(F.expr, named(measures)),
+        *as_columns(measures),
     )
     return totals.selectExpr(
         "total_level",

@@ -1,7 +1,7 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -45,17 +45,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return configure(builder.getOrCreate())
 
 
-def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Run independent steps at the same time and return their results by name.
+def run_together(
+    spark: SparkSession, steps: Mapping[str, Callable[[], T]], after: Mapping[str, Iterable[str]] | None = None
+) -> dict[str, T]:
+    """Run steps at the same time and return their results by name.
 
-    Every step runs to its end whatever happens to the others. Failures are then raised
-    together, as an `ExceptionGroup` whose message names the steps that failed.
+    A step waits for the earlier steps that `after` names for it, and is skipped if one of them
+    fails. All others run to their end. Failures are then raised together, as an `ExceptionGroup`.
     """
+    futures: dict[str, Future[T]] = {}
+
+    def when_ready(step: Callable[[], T], needed: list[Future[T]]) -> T:
+        for future in needed:
+            future.result()
+        return step()
+
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for name, step in steps.items()
-        }
+        for name, step in steps.items():
+            needed = [futures[other] for other in (after or {}).get(name, ()) if other in steps]
+            futures[name] = pool.submit(copy_context().run, inheritable_thread_target(spark)(when_ready), step, needed)
     failures = {name: error for name, future in futures.items() if (error := future.exception())}
     if failures:
-        raise ExceptionGroup(f"failed: {', '.join(failures)}", list(failures.values()))
+        raise ExceptionGroup(f"failed: {', '.join(failures)}", list(dict.fromkeys(failures.values())))
     return {name: future.result() for name, future in futures.items()}

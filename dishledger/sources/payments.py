@@ -38,7 +38,8 @@ def typed_lines(events: DataFrame, fields: Sequence[Field] = LINE_FIELDS, *, fla
     A missing or unreadable value is null in its own column only. With `flag_broken`, an event
     whose text is unreadable gives one empty row with a `reason`, for a load to set aside.
     """
-    elements, own = PAYMENTS.elements(), {"event_id": "id", "event_ts": "event_ts", "order_key": PAYLOAD["order_id"].text()}
+    own = {"event_id": "id", "event_ts": "event_ts", "order_key": PAYLOAD["order_id"].text()}
+    elements = PAYMENTS.elements()
     if flag_broken:
         elements = f"IF({IS_READABLE}, {elements}, array(CAST(NULL AS variant)))"
         own[REASON] = f"IF({IS_READABLE}, NULL, 'event_value is not a JSON object')"

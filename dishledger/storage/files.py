@@ -26,6 +26,10 @@ class Folder:
         """Make the folder if it is not there yet."""
         self._file_system.mkdirs(self._at(""))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob, in order."""
+        return [status.getPath().getName() for status in self._file_system.globStatus(self._at(pattern)) or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """The name of the last entry that matches a glob."""
         found = self._file_system.globStatus(self._at(pattern))
@@ -62,12 +66,10 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A folder that is made here, and removed on request or when the application ends."""
+    """A folder that is made here under a new name, and removed on request or when the application ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self._file_system.exists(self._at("")):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/step-{uuid.uuid4().hex}")
         self.create()
         self._file_system.deleteOnExit(self._at(""))
 
@@ -88,6 +90,10 @@ class Journal:
         name = self._folder.last_name("[0-9]*.json")
         return json.loads(self._folder.read_text(name)) if name else None
 
+    def get(self, number: int) -> dict[str, Any]:
+        """An earlier note."""
+        return json.loads(self._folder.read_text(f"{number:010d}.json"))
+
     def add(self, note: dict[str, Any], after: dict[str, Any] | None) -> None:
         """Add the note that follows `after`, which the caller got from `last`. Numbers start at 0."""
         number = after["number"] + 1 if after else 0

@@ -15,7 +15,7 @@ _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that all executors can reach and that outlives any one of them."""
-    return f"{_shared_root(spark).rstrip('/')}/dishledger/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def temporary_folder(spark: SparkSession) -> str:
     """Make a shared folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
-    folder = TemporaryFolder(spark, scratch_folder(spark, "step"))
+    folder = TemporaryFolder(spark, _shared_root(spark))
     _made_in_scope.get([]).append(folder)
     return folder.path
 
@@ -52,9 +52,10 @@ def scratch_scope() -> Iterator[None]:
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dishledger-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dishledger-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/dishledger"

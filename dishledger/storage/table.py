@@ -13,6 +13,7 @@ fails at any point leaves the table as it was, and a load writes its batch, not
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import dropwhile
@@ -21,7 +22,7 @@ from typing import Any, Self, TypedDict
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.functions.sql import ddl, literal, named, quote
+from dishledger.functions.sql import as_columns, ddl, literal, quote
 from dishledger.operators.conform import conform_columns
 from dishledger.operators.constraints import (
     IS_FLAGGED,
@@ -55,12 +56,11 @@ logger = logging.getLogger(__name__)
 
 
 class _Part(TypedDict):
-    """What a note records of one folder: its rows, and the greatest load number and change time among them."""
+    """What a note records of one folder: its rows, and the least and greatest value of each cursor column, as text."""
 
     folder: str
     rows: int
-    load_no: int
-    changed_at: str | None
+    spans: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -80,6 +80,7 @@ class Table:
         self.spark, self.path, self.spec, self.on_violation = spark, path, spec, on_violation
         self._loads = Journal(spark, f"{path}/_loads")
         self._file_columns = {**spec.columns, LOAD_NO: "bigint", REASON: "string"}
+        self._pinned_state: dict[str, Any] | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -104,15 +105,25 @@ class Table:
         """How many rows are waiting for a parent."""
         return _rows_in(self._state()["held"])
 
+    def is_large(self) -> bool:
+        """Whether it pays to thin the table out before a join with a small batch."""
+        return _rows_in(self._state()["live"]) >= PREFILTER_FROM_ROWS
+
     def read(self, *, with_load_no: bool = False) -> DataFrame:
         """The current rows."""
         rows = self._newest(self._state()["live"])
         return rows if with_load_no else rows.drop(LOAD_NO)
 
+    def as_of(self, load_no: int) -> Self:
+        """The table as it was after an earlier load, for reading."""
+        earlier = copy(self)
+        earlier._pinned_state = self._loads.get(load_no)
+        return earlier
+
     def read_candidates(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The current rows for a join with a small batch: all that match it in these columns, and maybe others."""
         live = self._state()["live"]
-        if _rows_in(live) < PREFILTER_FROM_ROWS:
+        if not self.is_large():
             return self._newest(live).drop(LOAD_NO)
         if set(columns) <= set(self.spec.replace_by or self.spec.key):
             return self._newest(live, lambda rows: prefilter(rows, wanted, columns)).drop(LOAD_NO)
@@ -124,11 +135,11 @@ class Table:
 
     def changed_after(self, mark: datetime | None) -> Increment:
         """The current rows whose change time is past the mark. Folders wholly before it are not opened."""
-        return self._past(self.spec.changed_at, mark, lambda part: datetime.fromisoformat(part["changed_at"]))
+        return self._past(self.spec.changed_at, mark, datetime.fromisoformat)
 
     def loaded_after(self, load_no: int | None) -> Increment:
         """The current rows that a later load than this one wrote. Folders wholly before it are not opened."""
-        return self._past(LOAD_NO, load_no, lambda part: part["load_no"])
+        return self._past(LOAD_NO, load_no, int)
 
     def rejected(self) -> DataFrame:
         """Every row that was ever set aside, with its `reason`. A row that came again is listed once."""
@@ -169,10 +180,10 @@ class Table:
         if self.on_violation is OnViolation.STOP and (self.spec.rules or self.spec.parents):
             stop_if_any(flagged.where(IS_FLAGGED), f"rows do not fit {self.spec.name}")
 
-        folder, load, parts = self._write(flagged, number, metrics or {})
+        folder, load, parts = self._write_load(flagged, number, metrics or {})
         if check_key and load.accepted > 1 and self._has_duplicates(parts["accepted"]):
             without_duplicates = flag_duplicates(self._scan([f"{folder}/outcome=*"]), self.spec.key)
-            folder, again, parts = self._write(without_duplicates, number, {})
+            folder, again, parts = self._write_load(without_duplicates, number, {})
             load = Load(again.accepted, again.rejected, again.held, load.metrics)
         if self.on_violation is OnViolation.STOP and load.rejected:
             stop_if_any(self._scan([parts["rejected"]["folder"]]), f"rows do not fit {self.spec.name}")
@@ -184,7 +195,7 @@ class Table:
         return load
 
     def _state(self) -> dict[str, Any]:
-        state = self._loads.last()
+        state = self._pinned_state or self._loads.last()
         if state is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return state
@@ -209,33 +220,50 @@ class Table:
         current = lookup(rows, replaced, keys).where(f"_newest IS NULL OR _newest = {LOAD_NO}")
         return current.selectExpr(*map(quote, rows.columns))
 
-    def _past(self, column: str, mark: Mark | None, highest: Callable[[_Part], Mark]) -> Increment:
-        parts = list(dropwhile(lambda part: mark is not None and highest(part) <= mark, self._state()["live"]))
-        rows = self._newest(parts)
-        return take_increment(rows, column, mark) if parts else Increment(rows, 0, None, mark)
+    def _past(self, column: str, mark: Mark | None, parse: Callable[[str], Mark]) -> Increment:
+        def is_old(part: _Part) -> bool:
+            return mark is not None and parse(part["spans"][column][1]) <= mark
 
-    def _write(self, flagged: DataFrame, number: int, metrics: Mapping[str, str]) -> tuple[str, Load, dict[str, _Part]]:
+        parts = list(dropwhile(is_old, self._state()["live"]))
+        rows = self._newest(parts)
+        if not parts:
+            return Increment(rows, 0, None, mark)
+        first, last = map(parse, parts[0]["spans"][column])
+        if len(parts) == 1 and (mark is None or first > mark):
+            return Increment(rows, parts[0]["rows"], first, last)
+        return take_increment(rows, column, mark)
+
+    def _write_load(
+        self, flagged: DataFrame, number: int, metrics: Mapping[str, str]
+    ) -> tuple[str, Load, dict[str, _Part]]:
         """Write a batch, sorted into its outcomes, to a folder that no reader knows of yet."""
-        folder = f"load-{number:010d}-{uuid.uuid4().hex[:8]}"
         is_held = " OR ".join(f"{REASON} = {literal(rule.reason)}" for rule in self.spec.parent_rules) or "false"
         outcome = f"CASE WHEN NOT {IS_FLAGGED} THEN 'accepted' WHEN {is_held} THEN 'held' ELSE 'rejected' END"
+        rows = flagged.drop(LOAD_NO).selectExpr("*", f"{number} AS {LOAD_NO}", f"{outcome} AS outcome")
+        folder = f"load-{number:010d}-{uuid.uuid4().hex[:8]}"
+        parts, measured = self._write(rows, folder, metrics)
+        return folder, Load(*(parts[name]["rows"] for name in _OUTCOMES), measured), parts
+
+    def _write(
+        self, rows: DataFrame, folder: str, metrics: Mapping[str, str]
+    ) -> tuple[dict[str, _Part], dict[str, Any]]:
+        """Write rows by outcome. They are measured in the stage that writes, where a retried task counts once."""
+        cursor_columns = [LOAD_NO, *filter(None, [self.spec.changed_at])]
         observed = {name: f"count_if(outcome = '{name}')" for name in _OUTCOMES} | metrics
-        if self.spec.changed_at:
-            observed["changed_at"] = f"CAST(max({quote(self.spec.changed_at)}) AS string)"
-        # Observed in the stage that writes, each task's rows count once however often it is retried.
+        for column in cursor_columns:
+            value = f"IF(outcome = 'accepted', {quote(column)}, NULL)"
+            observed[column] = f"array(string(min({value})), string(max({value})))"
         observation = Observation()
-        rows = flagged.selectExpr("*", f"{outcome} AS outcome").observe(observation, *map(F.expr, named(observed)))
-        rows = conform_columns(rows.drop(LOAD_NO), {**self._file_columns, "outcome": "string"}, {LOAD_NO: number})
+        rows = rows.observe(observation, *as_columns(observed))
+        rows = conform_columns(rows, {**self._file_columns, "outcome": "string"}, {REASON: None})
         if self.spec.sorted_by:
             rows = rows.sortWithinPartitions("outcome", *self.spec.sorted_by)
         rows.write.partitionBy("outcome").parquet(f"{self.path}/{folder}")
 
         seen = observation.get
-        parts = {
-            name: _Part(folder=f"{folder}/outcome={name}", rows=seen[name], load_no=number, changed_at=seen.get("changed_at"))
-            for name in _OUTCOMES
-        }
-        return folder, Load(*(seen[name] for name in _OUTCOMES), {name: seen[name] for name in metrics}), parts
+        spans = {column: seen[column] for column in cursor_columns}
+        parts = {name: _Part(folder=f"{folder}/outcome={name}", rows=seen[name], spans=spans) for name in _OUTCOMES}
+        return parts, {name: seen[name] for name in metrics}
 
     def _has_duplicates(self, part: _Part) -> bool:
         return not duplicate_keys(self._scan([part["folder"]]), self.spec.key).isEmpty()
@@ -245,18 +273,9 @@ class Table:
         if len(live) <= MAX_LIVE_FOLDERS:
             return live
         untouched = 1 if _rows_in(live[1:]) < REWRITE_SHARE * live[0]["rows"] else 0
-        observation = Observation()
-        rows = self._newest(live[untouched:]).observe(observation, F.expr("count(*) AS row_count"))
-        if self.spec.sorted_by:
-            rows = rows.sortWithinPartitions(*self.spec.sorted_by)
-        rows.write.parquet(f"{self.path}/{folder}/folded")
-        folded = _Part(
-            folder=f"{folder}/folded",
-            rows=observation.get["row_count"],
-            load_no=live[-1]["load_no"],
-            changed_at=max(filter(None, (part["changed_at"] for part in live[untouched:])), default=None),
-        )
-        return [*live[:untouched], folded]
+        rows = self._newest(live[untouched:]).selectExpr("*", "'accepted' AS outcome")
+        parts, _ = self._write(rows, f"{folder}-folded", {})
+        return [*live[:untouched], parts["accepted"]]
 
 
 def _rows_in(parts: Sequence[_Part]) -> int:

@@ -1,10 +1,9 @@
 """Streams over the courier service: real changes of couriers, and their months to date."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dishledger.functions.money import MONEY, MONEY_SUM, total
-from dishledger.functions.sql import named
+from dishledger.functions.sql import as_columns
 from dishledger.functions.times import month_start
 from dishledger.operators.constraints import not_negative, passes, required, within
 from dishledger.operators.merge import latest_per_key
@@ -20,7 +19,11 @@ from dishledger.warehouse.layers import Warehouse
 from dishledger.warehouse.tables import HIGHEST_RATE, LOWEST_RATE, TS
 
 MONTH = ["courier_id", "month_start"]
-COUNTED_DELIVERY_RULES = (*required("rate", "tip_sum"), within("rate", LOWEST_RATE, HIGHEST_RATE), *not_negative("tip_sum"))
+COUNTED_DELIVERY_RULES = (
+    *required("rate", "tip_sum"),
+    within("rate", LOWEST_RATE, HIGHEST_RATE),
+    *not_negative("tip_sum"),
+)
 
 COURIER_CHANGES = TableSpec(
     "live/courier_changes",
@@ -90,7 +93,7 @@ def merge_courier_months(warehouse: Warehouse, arrived: Feeds) -> None:
         "rate_avg": mean_rating("sum(rate)", "count(*)"),
         "tier": tier_number("sum(rate)", "count(*)"),
     }
-    totals = deliveries.afterwards(months, MONTH).groupBy(*MONTH).agg(*map(F.expr, named(measures)))
+    totals = deliveries.afterwards(months, MONTH).groupBy(*MONTH).agg(*as_columns(measures))
     replace_totals(warehouse.table(COURIER_MONTHS), months, totals)
     deliveries.store()
 
@@ -100,8 +103,8 @@ def live_courier_months(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(COURIER_MONTHS).where("deliveries IS NOT NULL")
 
 
-CHANGE_STREAM = StreamJob("courier_changes", ("courier_feed",), merge_snapshots)
-MONTH_STREAM = StreamJob("courier_months", ("delivery_feed",), merge_courier_months)
+CHANGE_STREAM = StreamJob("courier_changes", ("courier_feed",), merge_snapshots, (COURIER_CHANGES,))
+MONTH_STREAM = StreamJob("courier_months", ("delivery_feed",), merge_courier_months, (COURIER_MONTHS,))
 
 
 def stream_courier_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from dishledger.session import run_together
 from dishledger.sources.feeds import SCHEMAS, Feeds
 from dishledger.storage.files import Folder
 from dishledger.storage.scratch import scratch_scope, temporary_folder
+from dishledger.storage.spec import TableSpec
 from dishledger.warehouse.layers import Warehouse
 
 # After a long stop, the backlog is worked off in batches of at most this much per feed.
@@ -34,17 +35,21 @@ class StreamJob:
     """A stream that hands the newly landed rows of its feeds to `merge`, batch by batch.
 
     All feeds go through one query, so that the job's tables have one writer and one saved progress.
+    The tables that it `publishes` exist from the start, so that they can be read before any file lands.
     """
 
     name: str
     feeds: tuple[str, ...]
     merge: Callable[[Warehouse, Feeds], None]
+    publishes: tuple[TableSpec, ...]
 
     def start(self, warehouse: Warehouse, landing: str, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the progress saved in the warehouse. Without `every`, stop once all landed files are done."""
+        for spec in self.publishes:
+            warehouse.table(spec).create()
         trigger = {"processingTime": f"{every.total_seconds():.0f} seconds"} if every else {"availableNow": True}
-        writer = self._writer(warehouse, landing).option("checkpointLocation", f"{warehouse.folder}/streams/{self.name}")
-        return writer.trigger(**trigger).start()
+        progress = f"{warehouse.folder}/streams/{self.name}"
+        return self._writer(warehouse, landing).option("checkpointLocation", progress).trigger(**trigger).start()
 
     def replay(self, warehouse: Warehouse, feeds: Feeds, batches: int = REPLAY_BATCHES) -> None:
         """Feed whole tables through the stream, stopping it after each batch and resuming it for the next."""
@@ -68,7 +73,8 @@ class StreamJob:
                 copy = spark.read.schema(batch.schema).parquet(path)
                 self.merge(warehouse, {feed: copy.where(f"feed = '{feed}'").select(f"{feed}.*") for feed in self.feeds})
 
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).writeStream.foreachBatch(merge_batch)
+        all_feeds = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+        return all_feeds.writeStream.foreachBatch(merge_batch)
 
 
 @dataclass(frozen=True)
@@ -83,7 +89,9 @@ class AggregatingStreamJob(StreamJob):
         return writer.foreachBatch(lambda changed, _batch_id: self.merge(warehouse, {feed: changed}))
 
 
-def land_in_batches(spark: SparkSession, feeds: Feeds, names: Sequence[str], landing: str, batches: int) -> Iterator[int]:
+def land_in_batches(
+    spark: SparkSession, feeds: Feeds, names: Sequence[str], landing: str, batches: int
+) -> Iterator[int]:
     """Land all rows of the feeds, unchanged and in their order of arrival, pausing after each of so many batches."""
 
     def split(feed: str) -> None:
@@ -91,7 +99,8 @@ def land_in_batches(spark: SparkSession, feeds: Feeds, names: Sequence[str], lan
         shares = ", ".join(str(batch / batches) for batch in range(1, batches + 1))
         ends = feeds[feed].selectExpr(f"approx_percentile({arrival}, array({shares}), 100)").first()[0] or []
         batch_of = " + ".join(["0", *(f"int({arrival} > {literal(end)})" for end in ends[:-1])])
-        feeds[feed].selectExpr("*", f"{batch_of} AS batch").write.partitionBy("batch").parquet(f"{landing}/coming/{feed}")
+        numbered = feeds[feed].selectExpr("*", f"{batch_of} AS batch")
+        numbered.write.partitionBy("batch").parquet(f"{landing}/coming/{feed}")
         Folder(spark, f"{landing}/{feed}").create()
 
     run_together(spark, {feed: partial(split, feed) for feed in names})

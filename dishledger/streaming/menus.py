@@ -18,11 +18,13 @@ from dishledger.warehouse.layers import Warehouse
 from dishledger.warehouse.tables import DIM_PRODUCTS, DIM_RESTAURANTS, PRODUCT_COLUMNS
 
 # A version that seems to change nothing may open a row once a late one arrives before it, so all are kept.
-MENU_VERSIONS = TableSpec("live/menu_versions", SCHEMAS["restaurant_docs"], ("object_id", "update_ts"), required("name"))
+MENU_VERSIONS = TableSpec(
+    "live/menu_versions", SCHEMAS["restaurant_docs"], ("object_id", "update_ts"), required("name")
+)
 MENU_OBSERVATIONS = TableSpec(
     "live/menu_observations",
     {
-        **{name: data_type for name, data_type in DIM_PRODUCTS.columns.items() if name not in ("product_sk", "active_to")},
+        **{name: kind for name, kind in DIM_PRODUCTS.columns.items() if name not in ("product_sk", "active_to")},
         "menu_position": "int",
     },
     key=("restaurant_id", "active_from", "menu_position"),
@@ -50,10 +52,11 @@ def merge_menus(warehouse: Warehouse, arrived: Feeds) -> None:
     observations.upsert(observed, check_key=False)
 
     products = rows.product_versions(observations.read_matching(observed, ["product_id"]))
-    warehouse.table(PRODUCT_HISTORY).upsert(build_history(products, ["product_id"], rows.PRODUCT_TRACKED), check_key=False)
+    offers = build_history(products, ["product_id"], rows.PRODUCT_TRACKED)
+    warehouse.table(PRODUCT_HISTORY).upsert(offers, check_key=False)
 
 
-MENU_STREAM = StreamJob("menu_histories", ("restaurant_docs",), merge_menus)
+MENU_STREAM = StreamJob("menu_histories", ("restaurant_docs",), merge_menus, (RESTAURANT_HISTORY, PRODUCT_HISTORY))
 
 
 def stream_product_history(spark: SparkSession, folder: str) -> DataFrame:

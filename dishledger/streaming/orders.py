@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import MONEY
+from dishledger.functions.sql import as_columns
 from dishledger.functions.times import floor_time, interval
 from dishledger.sources.courier_service import dated_deliveries
 from dishledger.sources.documents import IS_CLOSED, loadable_versions, order_versions
@@ -40,7 +41,13 @@ DELIVERY_TIMES = TableSpec(
 )
 ORDER_MATCHES = TableSpec(
     "live/order_matches",
-    {"order_key": "string", "order_date": TS, "matched_deliveries": "bigint", "first_delivery_ts": TS, "overdue": "boolean"},
+    {
+        "order_key": "string",
+        "order_date": TS,
+        "matched_deliveries": "bigint",
+        "first_delivery_ts": TS,
+        "overdue": "boolean",
+    },
     key=("order_key", "order_date"),
 )
 
@@ -51,14 +58,12 @@ def merge_order_versions(warehouse: Warehouse, arrived: Feeds) -> None:
     versions = loadable_versions(arrived["order_docs"]).selectExpr(
         "*", "update_ts AS first_update_ts", "user_ref.id AS user_id", "restaurant_ref.id AS restaurant_id"
     )
+    version = "struct(update_ts, order_date, final_status, user_id, restaurant_id, cost)"
     merged = (
         versions.select(*CURRENT_ORDERS.columns)
         .unionByName(table.read_matching(versions, ["object_id"]))
         .groupBy("object_id")
-        .agg(
-            F.expr("max_by(struct(update_ts, order_date, final_status, user_id, restaurant_id, cost), update_ts) AS newest"),
-            F.expr("min(first_update_ts) AS first_update_ts"),
-        )
+        .agg(F.expr(f"max_by({version}, update_ts) AS newest"), F.expr("min(first_update_ts) AS first_update_ts"))
     )
     table.upsert(merged.selectExpr("object_id", "first_update_ts", "newest.*"), check_key=False)
 
@@ -72,16 +77,16 @@ def match_deliveries(placements: DataFrame, deliveries: DataFrame) -> DataFrame:
     promise = interval(DELIVERY_PROMISE)
     first_period = floor_time("order_date", DELIVERY_PROMISE)
     waiting = placements.selectExpr("*", f"explode(array({first_period}, {first_period} + {promise})) AS period")
-    arrivals = deliveries.selectExpr(
-        "order_key AS delivered_order", "delivery_id", "delivery_ts", f"{floor_time('delivery_ts', DELIVERY_PROMISE)} AS at"
-    )
-    in_time = f"order_key = delivered_order AND period = at AND delivery_ts BETWEEN order_date AND order_date + {promise}"
-    return (
-        waiting.join(arrivals, F.expr(in_time), "left")
-        .groupBy("order_key", "order_date")
-        .agg(F.expr("count(DISTINCT delivery_id) AS matched_deliveries"), F.expr("min(delivery_ts) AS first_delivery_ts"))
-        .selectExpr("*", "matched_deliveries = 0 AS overdue")
-    )
+    arrivals = deliveries.selectExpr("*", f"{floor_time('delivery_ts', DELIVERY_PROMISE)} AS period")
+    in_time = f"""o.order_key = d.order_key AND o.period = d.period
+        AND delivery_ts BETWEEN order_date AND order_date + {promise}"""
+    measures = {
+        "matched_deliveries": "count(DISTINCT delivery_id)",
+        "first_delivery_ts": "min(delivery_ts)",
+        "overdue": "min(delivery_ts) IS NULL",
+    }
+    matched = waiting.alias("o").join(arrivals.alias("d"), F.expr(in_time), "left")
+    return matched.groupBy("o.order_key", "order_date").agg(*as_columns(measures))
 
 
 def merge_matches(warehouse: Warehouse, arrived: Feeds) -> None:
@@ -96,8 +101,8 @@ def merge_matches(warehouse: Warehouse, arrived: Feeds) -> None:
     matches.upsert(match_deliveries(placements, times.read_matching(placements, ["order_key"])), check_key=False)
 
 
-ORDER_STREAM = StreamJob("current_orders", ("order_docs",), merge_order_versions)
-MATCH_STREAM = StreamJob("order_matches", ("order_docs", "delivery_feed"), merge_matches)
+ORDER_STREAM = StreamJob("current_orders", ("order_docs",), merge_order_versions, (CURRENT_ORDERS,))
+MATCH_STREAM = StreamJob("order_matches", ("order_docs", "delivery_feed"), merge_matches, (ORDER_MATCHES,))
 
 
 def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:

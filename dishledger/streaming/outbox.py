@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import MONEY_SUM, total
-from dishledger.functions.sql import named
+from dishledger.functions.sql import as_columns
 from dishledger.sources.feeds import Feeds, open_feeds
 from dishledger.sources.payments import event_totals
 from dishledger.storage.spec import TableSpec
@@ -44,15 +44,17 @@ def half_hour_totals(events: DataFrame) -> DataFrame:
         "last_id": "max(id)",
     }
     windows = event_totals(events).groupBy(F.window("event_ts", "30 minutes"), "event_type")
-    return windows.agg(*map(F.expr, named(measures))).selectExpr("window.start AS window_start", "event_type", *measures)
+    return windows.agg(*as_columns(measures)).selectExpr("window.start AS window_start", "event_type", *measures)
 
 
 def _store_windows(warehouse: Warehouse, changed: Feeds) -> None:
     warehouse.table(OUTBOX_WINDOWS).upsert(changed["bonus_outbox"], check_key=False)
 
 
-SALES_STREAM = StreamJob("sales", ("bonus_outbox",), merge_events)
-MONITOR_STREAM = AggregatingStreamJob("outbox_monitor", ("bonus_outbox",), _store_windows, half_hour_totals)
+SALES_STREAM = StreamJob("sales", ("bonus_outbox",), merge_events, (FACT_SALES,))
+MONITOR_STREAM = AggregatingStreamJob(
+    "outbox_monitor", ("bonus_outbox",), _store_windows, (OUTBOX_WINDOWS,), half_hour_totals
+)
 
 
 def stream_outbox_merge(spark: SparkSession, folder: str) -> DataFrame:

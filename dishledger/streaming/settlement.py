@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions.money import MONEY, MONEY_SUM, total
-from dishledger.functions.sql import named
+from dishledger.functions.sql import as_columns
 from dishledger.functions.times import day_of
 from dishledger.reports.settlement import processing_fee, restaurant_reward
 from dishledger.session import run_together
@@ -67,7 +67,7 @@ def settle_days(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "order_processing_fee": processing_fee("sum(charged)", MONEY_SUM),
         "restaurant_reward_sum": restaurant_reward("sum(charged)", "sum(paid_in_bonuses)", MONEY_SUM),
     }
-    return orders.join(per_order, "order_key").groupBy(*DAY).agg(*map(F.expr, named(measures)))
+    return orders.join(per_order, "order_key").groupBy(*DAY).agg(*as_columns(measures))
 
 
 def merge_settlement(warehouse: Warehouse, arrived: Feeds) -> None:
@@ -96,7 +96,7 @@ def live_settlement(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LIVE_SETTLEMENT).where("orders_count IS NOT NULL")
 
 
-SETTLEMENT_STREAM = StreamJob("daily_settlement", ("order_docs", "bonus_outbox"), merge_settlement)
+SETTLEMENT_STREAM = StreamJob("daily_settlement", ("order_docs", "bonus_outbox"), merge_settlement, (LIVE_SETTLEMENT,))
 
 
 def stream_daily_settlement(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,11 @@ the same totals, or finds fewer changes whose totals are already right.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from dishledger.operators.lookup import lookup
 from dishledger.operators.merge import newer_rows, upsert
 from dishledger.storage.scratch import materialize
 from dishledger.storage.table import Table
@@ -22,18 +24,19 @@ class PendingChanges:
     rows: DataFrame
 
     @classmethod
-    def of(cls, table: Table, batch: DataFrame) -> "PendingChanges":
+    def of(cls, table: Table, batch: DataFrame) -> Self:
         """The changes that a batch with one row per key makes to the table."""
         spec = table.create().spec
         offered = materialize(batch.select(*spec.columns))
         if not table.last_load_no():
             return cls(table, offered)
-        return cls(table, materialize(newer_rows(table.read_matching(offered, spec.key), offered, spec.key, spec.version)))
+        stored = table.read_candidates(offered, spec.key)
+        return cls(table, materialize(newer_rows(stored, offered, spec.key, spec.version)))
 
     def afterwards(self, wanted: DataFrame, columns: list[str]) -> DataFrame:
-        """The rows that will match `wanted` in these columns once the changes are stored."""
-        merged = upsert(self.table.read_matching(wanted, columns), self.rows, self.table.spec.key)
-        return merged.join(wanted, columns, "left_semi")
+        """The rows that will match a row of `wanted`, whose key is these columns, once the changes are stored."""
+        merged = upsert(self.table.read_candidates(wanted, columns), self.rows, self.table.spec.key)
+        return lookup(merged, wanted.select(*columns), columns, "left_semi")
 
     def store(self) -> None:
         """Upsert the changes."""

@@ -12,6 +12,7 @@ from dishledger.sources.feeds import SCHEMAS, Feeds, open_feeds
 from dishledger.streaming.landing import StreamJob
 from dishledger.warehouse import model, staging
 from dishledger.warehouse.layers import Layer, Warehouse
+from dishledger.warehouse.tables import LEDGER, SETTLEMENT
 
 REFRESH_INTERVAL = timedelta(minutes=30)
 
@@ -39,7 +40,7 @@ def _run_dates(first: date, last: date) -> list[date]:
     return days
 
 
-WAREHOUSE_STREAM = StreamJob("warehouse", tuple(SCHEMAS), merge_feeds)
+WAREHOUSE_STREAM = StreamJob("warehouse", tuple(SCHEMAS), merge_feeds, (SETTLEMENT, LEDGER))
 
 
 def keep_current(warehouse: Warehouse, landing: str) -> StreamingQuery:

@@ -1,6 +1,6 @@
 """A warehouse folder and its three layers."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dishledger.operators.constraints import OnViolation
 from dishledger.session import configure
 from dishledger.storage.cursors import CursorTable
-from dishledger.storage.files import Journal
+from dishledger.storage.files import Folder, Journal
 from dishledger.storage.scratch import scratch_folder
 from dishledger.storage.spec import TableSpec
 from dishledger.storage.table import Table
@@ -57,18 +57,26 @@ class Warehouse:
         """The cursor table of a layer's loads."""
         return CursorTable(self.spark, f"{self.folder}/{layer}/cursors")
 
+    def is_ready(self, layer: Layer) -> bool:
+        """Whether the layer has been refreshed, and the last refresh of each of its parts has succeeded."""
+        parts = Folder(self.spark, self.folder).names(f"{layer}/_refreshes/*")
+        notes = [self._refreshes(layer, part).last() for part in parts]
+        return bool(notes) and all(note and note["status"] == "succeeded" for note in notes)
+
     @contextmanager
-    def refreshing(self, layer: Layer, after: Layer | None = None) -> Iterator[None]:
-        """Record a layer's refresh, and refuse to start it unless that of the layer `after` has succeeded.
+    def refreshing(self, layer: Layer, parts: Iterable[str] = ("all",), after: Layer | None = None) -> Iterator[None]:
+        """Record the refresh of some parts of a layer, and refuse to start it unless the layer `after` is ready.
 
-        The record is stored, so the layers can be scheduled as separate applications.
+        The record is stored, so layers and parts can be scheduled as separate applications.
         """
-        if after and (self._refreshes(after).last() or {}).get("status") != "succeeded":
+        if after and not self.is_ready(after):
             raise LayerNotReady(f"{layer} waits for a successful refresh of {after}")
-        refreshes = self._refreshes(layer)
-        refreshes.add({"status": "started"}, refreshes.last())
+        journals = [self._refreshes(layer, part) for part in parts]
+        for journal in journals:
+            journal.add({"status": "started"}, journal.last())
         yield
-        refreshes.add({"status": "succeeded"}, refreshes.last())
+        for journal in journals:
+            journal.add({"status": "succeeded"}, journal.last())
 
-    def _refreshes(self, layer: Layer) -> Journal:
-        return Journal(self.spark, f"{self.folder}/{layer}/_refreshes")
+    def _refreshes(self, layer: Layer, part: str) -> Journal:
+        return Journal(self.spark, f"{self.folder}/{layer}/_refreshes/{part}")

@@ -186,22 +186,18 @@ ORDERS = ModelJob("orders", tables.DIM_ORDERS, (_ORDER_INPUT,), _orders)
 DELIVERIES = ModelJob("deliveries", tables.DIM_DELIVERIES, (_DELIVERY_INPUT,), _deliveries)
 SALES = ModelJob("fct_product_sales", tables.FACT_SALES, (_EVENT_INPUT,), _sales)
 
-# The jobs of one wave refer only to the tables of earlier waves.
-WAVES = ((USERS, COURIERS, RESTAURANTS, TIMESTAMPS), (PRODUCTS, ORDERS), (DELIVERIES, SALES))
-ALL_JOBS = tuple(job for wave in WAVES for job in wave)
+# Each job comes after those that load its parents.
+ALL_JOBS = (USERS, COURIERS, RESTAURANTS, PRODUCTS, TIMESTAMPS, ORDERS, DELIVERIES, SALES)
 
 
 def refresh_model(
     warehouse: Warehouse, jobs: Sequence[ModelJob] = ALL_JOBS, *, by_arrival: bool = False
 ) -> dict[str, Load]:
-    """Run model jobs, each after those that load its parents, and return their loads by workflow key."""
-    loads = {}
+    """Run model jobs, each as soon as its parent tables are loaded, and return their loads by table name."""
+    steps = {job.table.name: partial(job.run, warehouse, by_arrival=by_arrival) for job in ALL_JOBS if job in jobs}
     with warehouse.refreshing(Layer.MODEL, after=Layer.STAGING):
         warehouse.cursors(Layer.MODEL).create()
-        for wave in WAVES:
-            steps = {job.workflow_key: partial(job.run, warehouse, by_arrival=by_arrival) for job in wave if job in jobs}
-            loads |= run_together(warehouse.spark, steps)
-    return loads
+        return run_together(warehouse.spark, steps, after={job.table.name: job.table.parents.values() for job in jobs})
 
 
 def load_tables(warehouse: Warehouse, feeds: Feeds, wanted: Sequence[ModelJob] = ALL_JOBS) -> None:

@@ -87,7 +87,9 @@ def link_orders(orders: DataFrame, users: DataFrame, restaurant_history: DataFra
         "restaurant_id", "restaurant_sk", "active_from AS restaurant_active_from"
     )
     linked = lookup(lookup(orders, users.select("user_id", "user_sk"), ["user_id"]), restaurants, ["restaurant_id"])
-    return linked.selectExpr("*", f"{digest_id('order_key')} AS order_sk", f"{epoch_micros('order_ts')} AS timestamp_sk")
+    return linked.selectExpr(
+        "*", f"{digest_id('order_key')} AS order_sk", f"{epoch_micros('order_ts')} AS timestamp_sk"
+    )
 
 
 def link_deliveries(deliveries: DataFrame, orders: DataFrame, couriers: DataFrame) -> DataFrame:

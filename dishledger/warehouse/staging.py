@@ -195,6 +195,7 @@ DELIVERIES = DeliveryLoad("delivery_feed", tables.STAGED_DELIVERIES, "courier_sy
 BONUS_SYSTEM = (EVENTS, RANKS, ACCOUNTS)
 ORDER_SYSTEM = (USERS, RESTAURANTS, ORDERS)
 COURIER_SYSTEM = (COURIERS, DELIVERIES)
+SYSTEMS = {"bonus": BONUS_SYSTEM, "order": ORDER_SYSTEM, "courier": COURIER_SYSTEM}
 ALL_LOADS = (*BONUS_SYSTEM, *ORDER_SYSTEM, *COURIER_SYSTEM)
 
 
@@ -204,9 +205,10 @@ def refresh_staging(
     """Run staging loads side by side and return what each took, by feed.
 
     A load that fails leaves its own table and cursor as they were and does not stop the others.
-    The failure is raised afterwards, and the model will not start until a refresh has succeeded.
+    The failure is raised afterwards, and the model will not start until that system's refresh succeeds.
     """
-    with warehouse.refreshing(Layer.STAGING):
+    systems = [name for name, own_loads in SYSTEMS.items() if any(load in own_loads for load in loads)]
+    with warehouse.refreshing(Layer.STAGING, systems):
         warehouse.cursors(Layer.STAGING).create()
         steps = {load.feed: partial(load.run, warehouse, feeds, by_arrival=by_arrival) for load in loads}
         return run_together(warehouse.spark, steps)

@@ -19,6 +19,7 @@ from dishledger.sources.documents import latest_versions, loadable_versions, men
 from dishledger.sources.feeds import Feeds
 from dishledger.sources.payments import FIRST_ID_MARK, current_lines
 from dishledger.storage.scratch import materialize
+from dishledger.storage.spec import TableSpec
 from dishledger.warehouse import rows, tables
 from dishledger.warehouse.layers import Warehouse
 
@@ -66,18 +67,21 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """The model of a warehouse, in which a row keeps the versions that were open when it was loaded."""
+    """The model of a warehouse, in which a row keeps the versions that were open when it was loaded.
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+    Given `some_orders`, a materialized few of the order dimension's rows, it covers only those.
+    """
+
+    def __init__(self, warehouse: Warehouse, some_orders: DataFrame | None = None):
+        self._warehouse, self._some_orders = warehouse, some_orders
 
     @cached_property
     def orders(self) -> DataFrame:
         restaurants = open_versions(self.restaurant_history).selectExpr(
             "restaurant_id", "restaurant_name", "restaurant_sk AS open_sk"
         )
-        named = lookup(self._warehouse.read(tables.DIM_ORDERS), restaurants, ["restaurant_id"], "inner")
-        return named.selectExpr(
+        orders = self._warehouse.read(tables.DIM_ORDERS) if self._some_orders is None else self._some_orders
+        return lookup(orders, restaurants, ["restaurant_id"], "inner").selectExpr(
             *("order_key", "user_id", "restaurant_id", "order_ts", "order_status", "restaurant_name"),
             "restaurant_sk = open_sk AS restaurant_is_open",
         )
@@ -87,13 +91,12 @@ class StoredStar(Star):
         products = self.product_history.selectExpr(
             "product_sk", "product_name", "product_price", f"{IS_OPEN} AS product_is_open"
         )
-        sales = self._warehouse.read(tables.FACT_SALES).drop("order_sk")
-        return lookup(sales, products, ["product_sk"], "inner")
+        return lookup(self._children(tables.FACT_SALES), products, ["product_sk"], "inner")
 
     @cached_property
     def deliveries(self) -> DataFrame:
         couriers = self._warehouse.read(tables.DIM_COURIERS).drop("courier_id")
-        return lookup(self._warehouse.read(tables.DIM_DELIVERIES), couriers, ["courier_sk"], "inner")
+        return lookup(self._children(tables.DIM_DELIVERIES), couriers, ["courier_sk"], "inner")
 
     @cached_property
     def users(self) -> DataFrame:
@@ -107,6 +110,10 @@ class StoredStar(Star):
     def product_history(self) -> DataFrame:
         return self._warehouse.read(tables.DIM_PRODUCTS)
 
+    def _children(self, spec: TableSpec) -> DataFrame:
+        table = self._warehouse.table(spec)
+        return table.read() if self._some_orders is None else table.read_candidates(self._some_orders, ["order_sk"])
+
 
 class FeedStar(Star):
     """The model after one load of the whole feeds, in which every row has the open versions.
@@ -130,9 +137,9 @@ class FeedStar(Star):
     @cached_property
     def lines(self) -> DataFrame:
         entries = menu_entries(self._versions("restaurant_docs").where("name IS NOT NULL"))
-        products = latest_per_key(
-            entries.where(passes(tables.DIM_PRODUCTS.rules)), ["product_id"], ["update_ts", "object_id", "menu_position"]
-        ).selectExpr("product_id", "product_name", "product_price", "true AS product_is_open")
+        valid = entries.where(passes(tables.DIM_PRODUCTS.rules))
+        last_seen = latest_per_key(valid, ["product_id"], ["update_ts", "object_id", "menu_position"])
+        products = last_seen.selectExpr("product_id", "product_name", "product_price", "true AS product_is_open")
         sales = rows.sale_rows(current_lines(past_mark(self._feeds["bonus_outbox"], "id", FIRST_ID_MARK)))
         return lookup(sales, products, ["product_id"], "inner")
 

@@ -39,12 +39,16 @@ STAGED_RANKS = TableSpec(
 
 def _staged_documents(name: str, key: tuple[str, ...] = ("object_id",)) -> TableSpec:
     columns = {"object_id": "string", "object_value": "string", "update_ts": TS}
-    return TableSpec(f"staging/{name}", columns, key, required(*columns), version=("update_ts",), changed_at="update_ts")
+    return TableSpec(
+        f"staging/{name}", columns, key, required(*columns), version=("update_ts",), changed_at="update_ts"
+    )
 
 
 def _staged_records(name: str, time: str) -> TableSpec:
     columns = {"object_id": "string", "object_value": "string", time: TS, "record_id": "bigint"}
-    return TableSpec(f"staging/{name}", columns, ("object_id",), required(*columns), version=("record_id",), changed_at=time)
+    return TableSpec(
+        f"staging/{name}", columns, ("object_id",), required(*columns), version=("record_id",), changed_at=time
+    )
 
 
 STAGED_USERS = _staged_documents("user_documents")

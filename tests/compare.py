@@ -36,7 +36,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Two Arrow tables must have the same columns and rows."""
-    actual_types, expected_types = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
+    actual_types, expected_types = (
+        [(field.name, field.type) for field in table.schema] for table in (actual, expected)
+    )
     assert actual_types == expected_types, f"{actual_types} instead of {expected_types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     inexact = [name for name, data_type in actual_types if pa.types.is_floating(data_type)]

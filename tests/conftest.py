@@ -14,7 +14,9 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "America/New_York",
     "spark.driver.memory": "2g",
-    # Thousands of tiny stages never repay the JVM's optimizing compiler.
+    # Thousands of tiny stages never repay large buffers, long plan descriptions or the JVM's optimizing compiler.
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xms2g",
 }
 

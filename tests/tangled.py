@@ -27,7 +27,8 @@ def tangled_feeds(seed: int) -> dict[str, list[tuple]]:
         return pick(odd) if random.random() < chance else usual
 
     def some_id(prefix: str, count: int) -> str | None:
-        return rarely([None, "", f"{prefix}?"], f"{prefix}{pick([0, random.randrange(count), random.randrange(count)])}")
+        hot_or_any = pick([0, random.randrange(count), random.randrange(count)])
+        return rarely([None, "", f"{prefix}?"], f"{prefix}{hot_or_any}")
 
     def price() -> Decimal | None:
         return rarely([None, Decimal(-1)], Decimal(pick(["0", "10.02", "250", "250", "250"])))
@@ -45,7 +46,8 @@ def tangled_feeds(seed: int) -> dict[str, list[tuple]]:
         status = pick(["CLOSED"] * 6 + ["closed", "CLOSED ", "CANCELLED", "OPEN", None])
         owners = [rarely([None], {"id": some_id(prefix, count)}) for prefix, count in (("u", 25), ("r", 6))]
         items = rarely([None, [], [None]], [{"id": "p1", "price": price(), "quantity": 1}], 0.2)
-        return rarely([None, datetime(1969, 12, 31, 1, 2, 3, 4)], pick(_INSTANTS)), status, *owners, price(), items, pick(_NAMES)
+        placed = rarely([None, datetime(1969, 12, 31, 1, 2, 3, 4)], pick(_INSTANTS))
+        return placed, status, *owners, price(), items, pick(_NAMES)
 
     def as_json(fields: dict) -> str:
         kept = [pair for pair in fields.items() if random.random() > 0.02]
@@ -85,7 +87,9 @@ def tangled_feeds(seed: int) -> dict[str, list[tuple]]:
             for number, ts, text in events
         ],
         "bonus_users": [(number, some_id("u", 25) or "") for number in range(-2, 30)],
-        "bonus_ranks": [(number, "Rank", Decimal("1.00001"), Decimal(pick([1, 9, 5000, 5000, 30000]))) for number in range(-1, 6)],
+        "bonus_ranks": [
+            (number, "Rank", Decimal("1.00001"), Decimal(pick([1, 9, 5000, 5000, 30000]))) for number in range(-1, 6)
+        ],
         "courier_feed": received(150, lambda: as_json({"_id": some_id("c", 12), "name": rarely(_NAMES, "Kim", 0.3)})),
         "delivery_feed": received(450, delivery),
         "saved_cursors": [

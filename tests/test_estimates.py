@@ -22,7 +22,10 @@ def folder(request, spark, data, tmp_path_factory):
 
 
 def exact(folder, sql):
-    views = {name: f"({statement(name)})" for name in ("closed_orders", "latest_orders", "current_deliveries", "payment_lines")}
+    views = {
+        name: f"({statement(name)})"
+        for name in ("closed_orders", "latest_orders", "current_deliveries", "payment_lines")
+    }
     with connect(folder) as connection:
         return connection.sql(sql.format(**views)).fetchall()
 
@@ -30,10 +33,12 @@ def exact(folder, sql):
 def test_customer_estimates_are_within_five_percent(spark, folder):
     counts = exact(
         folder,
-        """SELECT DISTINCT restaurant_id, month, count(*) OVER one, count(DISTINCT user_id) OVER one, count(DISTINCT user_id) OVER so_far
+        """SELECT DISTINCT restaurant_id, month, count(*) OVER one, count(DISTINCT user_id) OVER one,
+            count(DISTINCT user_id) OVER so_far
         FROM (SELECT *, date_trunc('month', order_date)::DATE AS month FROM {closed_orders})
         WHERE restaurant_id IS NOT NULL AND user_id IS NOT NULL AND month IS NOT NULL
-        WINDOW one AS (PARTITION BY restaurant_id, month), so_far AS (PARTITION BY restaurant_id ORDER BY month) ORDER BY ALL""",
+        WINDOW one AS (PARTITION BY restaurant_id, month), so_far AS (PARTITION BY restaurant_id ORDER BY month)
+        ORDER BY ALL""",
     )
     estimates = rows_of(sketches.approx_restaurant_customers(spark, folder))
     assert [row[:3] for row in estimates] == [row[:3] for row in counts]
@@ -44,7 +49,9 @@ def test_a_later_load_extends_the_stored_sketches(spark, warehouse):
     table = warehouse.table(sketches.CUSTOMER_SKETCHES)
     for first_user in (0, 30_000):
         users = spark.range(first_user, first_user + 50_000).selectExpr("string(id) AS user_id")
-        sketches.add_to_customer_sketches(table, users.selectExpr("*", "'r1' AS restaurant_id", "DATE '2024-01-05' AS order_date"))
+        sketches.add_to_customer_sketches(
+            table, users.selectExpr("*", "'r1' AS restaurant_id", "DATE '2024-01-05' AS order_date")
+        )
     ((orders, customers),) = rows_of(sketches.customer_estimates(table.read()), "orders_count", "month_customers")
     assert orders == 100_000 and customers == pytest.approx(80_000, rel=0.03)
     assert len(table.read().first().customers) < 17_000
@@ -67,7 +74,9 @@ def test_quantiles_are_within_half_a_percent_of_the_ranks(spark, folder):
 
 
 def test_dominant_products_are_all_listed_with_close_counts(spark, folder):
-    counts = dict(exact(folder, "SELECT product_id, count(*) FROM {payment_lines} WHERE product_id IS NOT NULL GROUP BY 1"))
+    counts = dict(
+        exact(folder, "SELECT product_id, count(*) FROM {payment_lines} WHERE product_id IS NOT NULL GROUP BY 1")
+    )
     total, listed = sum(counts.values()), rows_of(sketches.approx_frequent_products(spark, folder))
     assert {product for product, count in counts.items() if count >= 0.001 * total} <= {row[0] for row in listed}
     for product, estimate, total_lines in listed:
@@ -76,8 +85,9 @@ def test_dominant_products_are_all_listed_with_close_counts(spark, folder):
 
 
 def test_dominant_products_stand_out_from_more_products_than_the_sketch_holds(spark):
-    product = "CASE WHEN id % 1000 = 0 THEN 'just in' WHEN id % 1300 = 1 THEN 'just out' ELSE string(id) END AS product_id"
-    ((name, estimate, total),) = rows_of(sketches.dominant_products(spark.range(1_000_000).selectExpr(product)))
+    product = "CASE WHEN id % 1000 = 0 THEN 'just in' WHEN id % 1300 = 1 THEN 'just out' ELSE string(id) END"
+    lines = spark.range(1_000_000).selectExpr(f"{product} AS product_id")
+    ((name, estimate, total),) = rows_of(sketches.dominant_products(lines))
     assert (name, total) == ("just in", 1_000_000) and abs(estimate - 1000) <= 200
 
 
@@ -96,7 +106,9 @@ def test_adjusted_ratings_equal_a_delivery_by_delivery_fit(spark, folder):
 
     ids, counts, raw, adjusted = zip(*rows_of(adjusted_courier_ratings(spark, folder)))
     assert (list(ids), list(counts)) == (list(names), list(np.bincount(courier)))
-    np.testing.assert_allclose([raw, adjusted], [np.bincount(courier, rates) / counts, rates.mean() + by_courier], rtol=1e-9)
+    np.testing.assert_allclose(
+        [raw, adjusted], [np.bincount(courier, rates) / counts, rates.mean() + by_courier], rtol=1e-9
+    )
 
 
 def test_surrogate_ids_are_unique_and_survive_the_second_load(spark, folder):

@@ -33,7 +33,11 @@ def test_only_one_whole_standard_object_is_readable(spark):
     ("data_type", "readable", "unreadable"),
     [
         ("string", {'" a "': " a ", '"\\u00e9"': "é", "12": "12", "true": "true", "[1, 2]": "[1,2]"}, ["null"]),
-        ("smallint", {"3": 3, '"3"': 3, "-32768": -32768}, ["3.0", '"3.0"', "3e0", "32768", '" 3"', '"+3"', '"03"', '"3\\n"', "true"]),
+        (
+            "smallint",
+            {"3": 3, '"3"': 3, "-32768": -32768},
+            ["3.0", '"3.0"', "3e0", "32768", '" 3"', '"+3"', '"03"', '"3\\n"', "true"],
+        ),
         ("bigint", {"9223372036854775807": 2**63 - 1}, ["9223372036854775808"]),
         (
             "decimal(14,2)",
@@ -49,7 +53,13 @@ def test_only_one_whole_standard_object_is_readable(spark):
         (
             "timestamp_ntz",
             {'"2024-03-10 02:30:00"': at("2024-03-10 02:30"), '"2024-02-29T23:59:59.5"': at("2024-02-29 23:59:59.5")},
-            ['"2023-02-29 00:00:00"', '"2024-01-01"', '"2024-01-01 24:00:00"', '"2024-01-01 00:00:00Z"', '"2024-01-01 00:00:00.1234567"'],
+            [
+                '"2023-02-29 00:00:00"',
+                '"2024-01-01"',
+                '"2024-01-01 24:00:00"',
+                '"2024-01-01 00:00:00Z"',
+                '"2024-01-01 00:00:00.1234567"',
+            ],
         ),
     ],
 )
@@ -72,11 +82,16 @@ def test_an_odd_element_does_not_affect_its_neighbours(spark):
 
 def test_a_name_given_twice_is_profiled_once_as_the_last(spark):
     feeds = feeds_of(spark, courier_feed=[(1, at("2024-01-01"), '{"a": 1, "a": "1", "A": 1e3}')])
-    assert rows_of(field_profile(feeds), "field_path", "json_type", "occurrences") == [("A", "number", 1), ("a", "string", 1)]
+    assert rows_of(field_profile(feeds), "field_path", "json_type", "occurrences") == [
+        ("A", "number", 1),
+        ("a", "string", 1),
+    ]
 
 
 def test_defaults_fill_omitted_fields_but_not_nulls(spark):
-    records = frame(spark, "id int, text string", enumerate(["{}", '{"rate": null}', '{"rate": "x"}', '{"rate": 6}', "{"]))
+    records = frame(
+        spark, "id int, text string", enumerate(["{}", '{"rate": null}', '{"rate": "x"}', '{"rate": 6}', "{"])
+    )
     conformed = conform_payloads(records, "text", [Field("rate", "smallint", default=0)])
     assert rows_of(conformed) == [(0, 0, 0, 1), (1, None, 0, 0), (2, None, 1, 0), (3, 6, 0, 0)]
 
@@ -91,7 +106,12 @@ def test_an_absent_column_needs_a_default(spark):
 def test_canonical_texts_are_equal_exactly_when_contents_are(spark):
     big = "1" + "0" * 44
     groups = [
-        ['{"a": 100, "b": "é"}', '{ "b":"\\u00e9","a":100.00 }', '{"a": 1E+2, "b": "é"}', '{"a": 5, "b": "é", "a": 100}'],
+        [
+            '{"a": 100, "b": "é"}',
+            '{ "b":"\\u00e9","a":100.00 }',
+            '{"a": 1E+2, "b": "é"}',
+            '{"a": 5, "b": "é", "a": 100}',
+        ],
         ['{"a": "100", "b": "é"}'],
         ['{"a": 100, "b": "e\\u0301"}'],
         ['{"a": 0}', '{"a": -0.0}', '{"a": 0e9}'],
@@ -118,7 +138,9 @@ def test_canonical_text_keeps_content_sorts_by_code_point_and_is_stable(spark):
         kind = random.choice("ona" if depth else "nst")
         if kind == "a":
             return "[" + ", ".join(value(depth - 1) for _ in range(random.randrange(3))) + "]"
-        return {"o": lambda: document(depth - 1), "n": lambda: random.choice(numbers), "s": word, "t": lambda: "true"}[kind]()
+        if kind == "o":
+            return document(depth - 1)
+        return word() if kind == "s" else random.choice(numbers) if kind == "n" else "true"
 
     def word():
         return json.dumps("".join(random.sample(words, 2)), ensure_ascii=random.random() < 0.5)

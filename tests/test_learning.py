@@ -43,7 +43,9 @@ def test_the_forecast_beats_repeating_last_week(spark, folder):
     rows, first_day = rows_of(forecast.forecast_restaurant_orders(spark, folder)), forecast.FIRST_FORECAST_DAY
     assert len(rows) == 14 * len({restaurant for restaurant, day in counts if day < first_day})
     assert all(actual == counts[restaurant, day] for restaurant, day, actual, _ in rows)
-    last_week = [counts[restaurant, first_day + timedelta((day - first_day).days % 7 - 7)] for restaurant, day, *_ in rows]
+    last_week = [
+        counts[restaurant, first_day + timedelta((day - first_day).days % 7 - 7)] for restaurant, day, *_ in rows
+    ]
     *_, actual, predicted = zip(*rows)
     error, baseline = (np.linalg.norm(np.log1p(guess) - np.log1p(actual)) for guess in (predicted, last_week))
     assert error <= 0.9 * baseline
@@ -60,16 +62,21 @@ def test_segments_explain_most_of_the_variation(spark, folder):
 
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, folder):
     before, after, recommended = defaultdict(set), defaultdict(set), defaultdict(set)
-    for user, product, placed in rows_of(recommendations.purchases(open_feeds(spark, folder)), "user_id", "product_id", "order_date"):
+    bought = recommendations.purchases(open_feeds(spark, folder))
+    for user, product, placed in rows_of(bought, "user_id", "product_id", "order_date"):
         (before if placed < CUT_OFF else after)[user].add(product)
     for user, _, product in rows_of(recommendations.recommend_products(spark, folder)):
         recommended[user].add(product)
     buyers = Counter(product for products in before.values() for product in products)
     assert recommended.keys() == before.keys()
-    assert all(len(products - before[user]) == 10 and products <= buyers.keys() for user, products in recommended.items())
+    assert all(
+        len(products - before[user]) == 10 and products <= buyers.keys() for user, products in recommended.items()
+    )
 
     by_buyers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    best_sellers = {user: set([each for each in by_buyers[: len(had) + 10] if each not in had][:10]) for user, had in before.items()}
+    best_sellers = {
+        user: set([each for each in by_buyers[: len(had) + 10] if each not in had][:10]) for user, had in before.items()
+    }
     hits, baseline = (sum(bool(offer[user] & after[user]) for user in before) for offer in (recommended, best_sellers))
     assert hits >= baseline
 
@@ -98,13 +105,20 @@ def test_a_steady_weekly_pattern_is_forecast_also_for_a_new_restaurant(spark):
     days = [first_day + timedelta(offset) for offset in range(-70, 5)]
     history = [("old", day, demand(day) * (100 if day < first_day else 1)) for day in days]
     history += [("new", day, demand(day)) for day in days[60:70]]
-    predicted = forecast.forecast_orders(frame(spark, "restaurant_id string, day date, orders bigint", history), first_day, 7)
+    predicted = forecast.forecast_orders(
+        frame(spark, "restaurant_id string, day date, orders bigint", history), first_day, 7
+    )
     for restaurant, day, orders in rows_of(predicted):
         assert orders == pytest.approx(demand(day) * (100 if restaurant == "old" else 1), rel=0.01)
 
 
 def test_a_customer_gets_all_products_that_are_left_if_there_are_few(spark, tmp_path):
-    had = [("o1", "ann", "r1", "soup"), ("o1", "ann", "r1", "tea"), ("o2", "bob", "r1", "soup"), ("o3", "cy", None, "pie")]
+    had = [
+        ("o1", "ann", "r1", "soup"),
+        ("o1", "ann", "r1", "tea"),
+        ("o2", "bob", "r1", "soup"),
+        ("o3", "cy", None, "pie"),
+    ]
     had += [("o4", "all", "r2", product) for product in ("soup", "tea", "pie")]
     schema = "order_key string, user_id string, restaurant_id string, product_id string, order_date timestamp_ntz"
     model = ModelFolder(spark, str(tmp_path))
@@ -122,8 +136,11 @@ def test_planted_payouts_are_flagged_but_busy_weekends_are_not(spark, tmp_path):
             reward = Decimal(round(orders * 500 * random.uniform(0.8, 1.2) * planted.get((payee, day), 1)))
             reason = "reward is negative" if reward < 0 else None
             rows.append(("settlement", str(payee), date(2024, 2, day), "Soups", orders, reward, reason))
-    schema = "report string, payee_id string, period_start date, payee_name string, orders_count int, reward_sum decimal(14,2)"
-    payouts, model = frame(spark, f"{schema}, reason string", rows), ModelFolder(spark, str(tmp_path))
+    schema = "report string, payee_id string, period_start date, payee_name string, orders_count int"
+    payouts = frame(spark, f"{schema}, reward_sum decimal(14,2), reason string", rows)
+    model = ModelFolder(spark, str(tmp_path))
     anomalies.fit_usual_payouts(payouts, model)
-    flagged = rows_of(anomalies.unusual_payouts(payouts, model), "payee_id", "day(period_start)", "substring_index(reason, ' ', -1)")
+    flagged = rows_of(
+        anomalies.unusual_payouts(payouts, model), "payee_id", "day(period_start)", "substring_index(reason, ' ', -1)"
+    )
     assert flagged == [("3", 10, "high"), ("7", 20, "low"), ("9", 5, "negative")]

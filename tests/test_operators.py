@@ -21,7 +21,9 @@ VERSIONS = "key string, active_from timestamp_ntz, name string"
 
 
 def test_an_exempt_row_passes_without_displacing_another(spark):
-    rows = frame(spark, "key string, seq int, value int", [("a", 1, 1), ("a", 2, 2), ("a", 2, 2), ("a", 3, -1), ("a", 4, -1)])
+    rows = frame(
+        spark, "key string, seq int, value int", [("a", 1, 1), ("a", 2, 2), ("a", 2, 2), ("a", 3, -1), ("a", 4, -1)]
+    )
     assert rows_of(latest_per_key(rows, ["key"], ["seq"]), "seq") == [(4,)]
     assert rows_of(latest_per_key(rows, ["key"], ["seq"], exempt="value < 0"), "seq") == [(2,), (3,), (4,)]
 
@@ -29,7 +31,9 @@ def test_an_exempt_row_passes_without_displacing_another(spark):
 def test_an_upsert_overwrites_only_the_listed_columns_of_a_composite_key(spark):
     schema = "a int, b int, seq int, name string, note string"
     target = frame(spark, schema, [(1, 1, 1, "x", "kept"), (1, 2, 1, None, "kept"), (1, 3, 1, "x", "kept")])
-    batch = frame(spark, schema, [(1, 1, 3, None, "new"), (1, 1, 2, "x", "new"), (1, 2, 2, None, "new"), (2, 1, 2, "y", "new")])
+    batch = frame(
+        spark, schema, [(1, 1, 3, None, "new"), (1, 1, 2, "x", "new"), (1, 2, 2, None, "new"), (2, 1, 2, "y", "new")]
+    )
     assert rows_of(upsert_changes(target, batch, ["a", "b"], ["seq"], ["seq", "name"])) == [
         (1, 1, 3, None, "kept", "updated"),
         (1, 2, 2, None, "kept", "unchanged"),
@@ -46,7 +50,9 @@ def test_absent_rows_favour_the_first_and_newer_rows_the_last(spark):
 
 def skewed_sequence():
     random = Random(2)
-    return sorted((random.choice("aaaabc"), seq, random.choice([None, 1, 1, 2])) for seq in random.sample(range(-200, 400), 300))
+    return sorted(
+        (random.choice("aaaabc"), seq, random.choice([None, 1, 1, 2])) for seq in random.sample(range(-200, 400), 300)
+    )
 
 
 @pytest.mark.parametrize("width", [1, 7, 25, 10_000])
@@ -76,7 +82,9 @@ def test_running_values_do_not_depend_on_the_slices(spark, width):
 def test_a_history_built_in_batches_equals_one_built_at_once_and_ignores_replays(spark):
     start = at("2024-01-01")
     rows = [(key, start + timedelta(minutes=seq * 7), value and str(value)) for key, seq, value in skewed_sequence()]
-    early, late = (frame(spark, VERSIONS, [row for row in rows if (row[1] > start) == is_late]) for is_late in (False, True))
+    early, late = (
+        frame(spark, VERSIONS, [row for row in rows if (row[1] > start) == is_late]) for is_late in (False, True)
+    )
     stored = frame(spark, f"{VERSIONS}, active_to timestamp_ntz", rows_of(build_history(early, ["key"], ["name"])))
     merged = rows_of(upsert(stored, history_changes(stored, late, ["key"], ["name"]), ["key", "active_from"]))
 
@@ -90,11 +98,19 @@ def test_a_history_built_in_batches_equals_one_built_at_once_and_ignores_replays
 def test_a_version_is_in_force_from_its_first_microsecond(spark):
     history = frame(spark, VERSIONS, [("a", at("2024-01-01"), "old"), ("a", at("2024-02-01"), "new")])
     instants = ["2023-12-31", "2024-01-01", "2024-01-31 23:59:59.999999", "2024-02-01", "2030-01-01"]
-    probes = [*(("a", at(instant)) for instant in instants), ("a", None), ("b", at("2024-03-01")), (None, at("2024-03-01"))]
+    probes = [
+        *(("a", at(instant)) for instant in instants),
+        ("a", None),
+        ("b", at("2024-03-01")),
+        (None, at("2024-03-01")),
+    ]
     rows = frame(spark, "id int, key string, ts timestamp_ntz", [(index, *probe) for index, probe in enumerate(probes)])
 
     def names(versions):
-        return [name for _, name in rows_of(as_of_join(rows, versions, ["key"], "ts", "found", ["name"]), "id", "found.name")]
+        return [
+            name
+            for _, name in rows_of(as_of_join(rows, versions, ["key"], "ts", "found", ["name"]), "id", "found.name")
+        ]
 
     assert names(history) == [None, "old", "old", "new", "new", None, None, None]
     assert names(backdated(history, ["key"])) == ["old", "old", "old", "new", "new", None, None, None]
@@ -137,7 +153,9 @@ def test_pair_counts_are_exact_with_large_baskets(spark, min_baskets):
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     each = Counter(item for basket in baskets for item in basket)
     expected = sorted((a, b, each[a], each[b], count) for (a, b), count in together.items() if count >= min_baskets)
-    rows = frame(spark, "basket int, item int", [(number, item) for number, basket in enumerate(baskets) for item in basket])
+    rows = frame(
+        spark, "basket int, item int", [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    )
     assert rows_of(frequent_pairs(rows, min_baskets, block_size=4)) == expected
 
 

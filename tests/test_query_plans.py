@@ -1,5 +1,7 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+import re
+
 import pytest
 
 from dishledger.operators.incremental import past_mark
@@ -42,8 +44,8 @@ def test_a_payload_is_parsed_once_and_versions_are_reduced_before_the_shuffle(fe
 def test_the_reports_stay_in_the_jvm_and_read_only_what_they_need(feeds):
     star = FeedStar(feeds)
     for plan in map(plan_of, (daily_settlement(star), monthly_ledger(star, [RUN_DATE]))):
-        for unwanted in ("Python", "Cartesian", "NestedLoop", "SinglePartition", "note:string", "order_items:", "category:"):
-            assert unwanted not in plan
+        assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+        assert not re.search("note:string|order_items:|category:", plan)
 
 
 def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(own_session):

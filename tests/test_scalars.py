@@ -17,13 +17,24 @@ def values(spark, *expressions):
 
 
 def test_literals_come_back_unchanged(spark):
-    originals = (None, "it's a \\ ё", -(2**40), -1.5e-9, Decimal("0.10"), date(2024, 2, 29), at("2024-03-10 02:30:00.000001"))
+    originals = (
+        None,
+        "it's a \\ ё",
+        -(2**40),
+        -1.5e-9,
+        Decimal("0.10"),
+        date(2024, 2, 29),
+        at("2024-03-10 02:30:00.000001"),
+    )
     assert values(spark, *map(literal, originals)) == originals
 
 
 def test_times_ignore_the_session_zone_and_cut_downwards(spark):
     in_gap, before_1970 = literal(at("2024-03-10 02:30:00.25")), literal(at("1969-12-31 23:59:59.5"))
-    assert values(spark, whole_seconds(in_gap), whole_seconds(before_1970)) == (at("2024-03-10 02:30"), at("1969-12-31 23:59:59"))
+    assert values(spark, whole_seconds(in_gap), whole_seconds(before_1970)) == (
+        at("2024-03-10 02:30"),
+        at("1969-12-31 23:59:59"),
+    )
     assert values(spark, *calendar_parts(in_gap).values()) == (2024, 3, 10, "02:30:00.250000", date(2024, 3, 10))
 
 
@@ -45,7 +56,8 @@ def test_the_unrounded_mean_picks_the_tier(spark):
 
 
 def test_pay_is_raised_to_the_minimum_unless_there_is_no_amount(spark):
-    assert values(spark, *map(TIERS[0].pay, ("1999.99", "2000.20", "CAST(NULL AS decimal)"))) == money("100", "100.01", None)
+    amounts = ("1999.99", "2000.20", "CAST(NULL AS decimal)")
+    assert values(spark, *map(TIERS[0].pay, amounts)) == money("100", "100.01", None)
 
 
 def test_tiers_out_of_order_are_refused():

@@ -56,7 +56,9 @@ def test_export_lines_that_are_no_documents_are_set_aside(spark, tmp_path):
     # Made-up damaged lines.
     bad = [good[:-5], good + good, "[]", f"[{good}]", '{"object_id": "u2"}', good.replace("2024-01-01", "yesterday")]
     (tmp_path / "users.json").write_text("\n".join([good, old, "", *bad]))
-    documents = read_export(spark, str(tmp_path / "users.json"), SCHEMAS["user_docs"], at("2024-01-01"), str(tmp_path / "bad"))
+    documents = read_export(
+        spark, str(tmp_path / "users.json"), SCHEMAS["user_docs"], at("2024-01-01"), str(tmp_path / "bad")
+    )
     assert rows_of(documents) == [("u1", at("2024-01-01 00:00:00.000001"), "a\nb", None)]
     assert rows_of(spark.read.text(str(tmp_path / "bad"))) == sorted((text,) for text in bad)
 

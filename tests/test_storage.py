@@ -75,7 +75,9 @@ def test_a_strict_load_stops_and_changes_nothing(spark, tmp_path, bad_row):
 
 def test_a_load_that_fails_halfway_changes_nothing(spark, table):
     offer(table, ("0", 1, 1))
-    failing = spark.range(800).selectExpr("string(id) AS key", "IF(id < 799, 5, raise_error('lost')) AS amount", "1 AS owner")
+    failing = spark.range(800).selectExpr(
+        "string(id) AS key", "IF(id < 799, 5, raise_error('lost')) AS amount", "1 AS owner"
+    )
     with pytest.raises(PySparkException):
         table.upsert(failing)
     assert rows_of(table.read()) == [("0", 1, 1)]
@@ -110,7 +112,8 @@ def test_reading_past_a_mark_is_strict_and_skips_old_folders(spark, tmp_path):
     increment = log.changed_after(mark)
     assert (rows_of(increment.rows, "id"), increment.next_mark) == ([(3,)], later)
     assert all("load-0000000002" in path for path in increment.rows.inputFiles())
-    assert (log.changed_after(None).count, log.changed_after(later).count, log.changed_after(later).next_mark) == (3, 0, later)
+    assert log.changed_after(None).count == 3
+    assert (log.changed_after(later).count, log.changed_after(later).next_mark) == (0, later)
 
 
 def test_a_large_table_is_thinned_out_to_the_same_matches(spark, table, monkeypatch):

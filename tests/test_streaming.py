@@ -29,10 +29,18 @@ STREAMS = {
     "stream_outbox_half_hours": (outbox.MONITOR_STREAM, outbox.OUTBOX_WINDOWS, reading(outbox.OUTBOX_WINDOWS)),
     "stream_order_upsert": (orders.ORDER_STREAM, orders.CURRENT_ORDERS, reading(orders.CURRENT_ORDERS)),
     "stream_delivery_order_match": (orders.MATCH_STREAM, orders.DELIVERY_TIMES, reading(orders.ORDER_MATCHES)),
-    "stream_product_history": (menus.MENU_STREAM, menus.MENU_OBSERVATIONS, reading(menus.PRODUCT_HISTORY, *tables.PRODUCT_COLUMNS)),
+    "stream_product_history": (
+        menus.MENU_STREAM,
+        menus.MENU_OBSERVATIONS,
+        reading(menus.PRODUCT_HISTORY, *tables.PRODUCT_COLUMNS),
+    ),
     "stream_daily_settlement": (settlement.SETTLEMENT_STREAM, settlement.SETTLED_ORDERS, settlement.live_settlement),
     "stream_courier_months": (couriers.MONTH_STREAM, couriers.COURIER_MONTHS, couriers.live_courier_months),
-    "stream_courier_changes": (couriers.CHANGE_STREAM, couriers.COURIER_CHANGES, reading(couriers.COURIER_CHANGES, "* EXCEPT (content)")),
+    "stream_courier_changes": (
+        couriers.CHANGE_STREAM,
+        couriers.COURIER_CHANGES,
+        reading(couriers.COURIER_CHANGES, "* EXCEPT (content)"),
+    ),
 }
 
 

@@ -1,5 +1,6 @@
 """Staging, the model and the reports over several runs, on cases that can be checked by hand."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -13,16 +14,31 @@ from dishledger.plans.model import add_courier_tables
 from dishledger.plans.recovery import STOPS, refresh_until
 from dishledger.plans.refresh import refresh_warehouse
 from dishledger.quality.stored import audit_model, turned_away
-from dishledger.reports.export import publish_by_month, wide_sales
+from dishledger.reports.export import publish_by_month, read_published, wide_sales
 from dishledger.reports.ledger import monthly_ledger
 from dishledger.reports.refresh import refresh_ledger, refresh_reports, refresh_settlement
 from dishledger.reports.settlement import daily_settlement
 from dishledger.reports.tiers import Tier
+from dishledger.sources.feeds import feeds_as_of
+from dishledger.storage import table as table_module
 from dishledger.warehouse import model, staging, tables
 from dishledger.warehouse.layers import Layer, LayerNotReady
 from dishledger.warehouse.star import FeedStar, StoredStar
 from tests.compare import rows_of
-from tests.samples import FOUR_ORDERS, at, courier, delivery, event, feeds_of, line, money, order, restaurant, user, write_feeds
+from tests.samples import (
+    FOUR_ORDERS,
+    at,
+    courier,
+    delivery,
+    event,
+    feeds_of,
+    line,
+    money,
+    order,
+    restaurant,
+    user,
+    write_feeds,
+)
 from tests.tangled import tangled_feeds
 
 FEBRUARY, MARCH = date(2024, 2, 10), date(2024, 3, 10)
@@ -137,11 +153,36 @@ def test_adding_couriers_keeps_every_stored_row_and_the_audit_finds_only_real_da
     assert [row for row in rows_of(audit_model(warehouse)) if row[2]] == [("dim_orders", "user_sk has a parent", 1)]
 
 
+def test_the_shortcuts_for_large_tables_change_no_result(spark, warehouse, tmp_path, monkeypatch):
+    feeds, plain = feeds_of(spark, **tangled_feeds(9)), replace(warehouse, folder=str(tmp_path / "plain"))
+    refresh_warehouse(warehouse, feeds_as_of(feeds, at("2024-03-10 03:00")), MARCH)
+    shutil.copytree(warehouse.folder, plain.folder)
+    in_full = refresh_warehouse(plain, feeds, MARCH)[Layer.REPORTS]["settlement_report"]
+    monkeypatch.setattr(table_module, "PREFILTER_FROM_ROWS", 0)
+    changed = refresh_warehouse(warehouse, feeds, MARCH)[Layer.REPORTS]["settlement_report"]
+    assert changed.accepted <= in_full.accepted
+    for spec in (*tables.MODEL_TABLES, tables.SETTLEMENT, tables.LEDGER):
+        assert rows_of(warehouse.read(spec)) == rows_of(plain.read(spec)), spec.name
+
+
+def test_an_order_that_moves_changes_the_day_it_leaves_and_the_day_it_joins(spark, warehouse):
+    for rows in (FOUR_ORDERS, {"order_docs": [order("o2", "2024-01-11 09:00:00", "u2", ts="2024-02-05")]}):
+        model.load_tables(warehouse, feeds_of(spark, **rows), [model.SALES])
+        refresh_settlement(warehouse, changed_only=True)
+    days = warehouse.table(tables.SETTLEMENT).read(with_load_no=True)
+    assert rows_of(days, "day(settlement_date)", "int(orders_total_sum)", "load_no") == [
+        (10, 5200, 2),
+        (11, 100, 2),
+        (31, 10, 1),
+    ]
+
+
 def test_a_failed_load_does_not_stop_the_others_but_holds_back_the_model(spark, warehouse):
     feeds = dict(feeds_of(spark, **FOUR_ORDERS))
     feeds["order_docs"] = feeds["order_docs"].drop("final_status")
     with pytest.raises(ExceptionGroup, match="failed: order_docs"):
         staging.stage_order_system(warehouse, feeds)
+    assert staging.stage_bonus_system(warehouse, feeds)["bonus_outbox"].rows_read == 3
     assert (warehouse.table(tables.STAGED_USERS).count(), warehouse.table(tables.STAGED_ORDERS).count()) == (2, 0)
     assert staging.ORDERS.saved_mark(warehouse) == at("2022-01-01")
     with pytest.raises(LayerNotReady):
@@ -179,10 +220,17 @@ def test_the_delivery_cursor_follows_all_records_taken_and_resumes_at_the_next_s
 
 def test_an_export_replaces_its_own_months_only(spark, tmp_path):
     february_line = event(4, "2024-02-01", "o4", line("p3", 10))
-    sales = wide_sales(FeedStar(feeds_of(spark, **FOUR_ORDERS | {"bonus_outbox": [*FOUR_ORDERS["bonus_outbox"], february_line]})))
-    assert publish_by_month(sales, str(tmp_path)).count() == 5
-    assert rows_of(publish_by_month(sales.where("order_key = 'o2'"), str(tmp_path)), "order_key") == [("o2",), ("o4",)]
-    assert sorted(path.name for path in tmp_path.glob("order_month=*")) == ["order_month=2024-01", "order_month=2024-02"]
+    sales = wide_sales(
+        FeedStar(feeds_of(spark, **FOUR_ORDERS | {"bonus_outbox": [*FOUR_ORDERS["bonus_outbox"], february_line]}))
+    )
+    publish_by_month(sales, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.glob("*/order_month=*")) == [
+        "order_month=2024-01",
+        "order_month=2024-02",
+    ]
+    assert read_published(spark, str(tmp_path)).count() == 5
+    publish_by_month(sales.where("order_key = 'o2'"), str(tmp_path))
+    assert rows_of(read_published(spark, str(tmp_path)), "order_key") == [("o2",), ("o4",)]
 
 
 def test_the_command_line_runs_layers_apart_and_can_refuse_bad_feeds(warehouse, tmp_path, capsys):
