@@ -29,6 +29,8 @@ LONGEST_DELIVERY = timedelta(days=1)
 # from 0.09% on therefore finds every product with 0.1% of the lines, and none with less than 0.08%.
 ITEMS_TRACKED = 40_000
 LISTED_SHARE = Decimal("0.0009")
+# The sketches of all input partitions are merged in this many groups first, so that no task has to take them all.
+_MERGE_GROUPS = 512
 
 CUSTOMER_SKETCHES = TableSpec(
     "analytics/customer_sketches",
@@ -93,8 +95,15 @@ def delivery_time_quantiles(deliveries: DataFrame, orders: DataFrame) -> DataFra
 def dominant_products(lines: DataFrame) -> DataFrame:
     """The products with about a thousandth of all lines or more, from one pass that shuffles only sketches."""
     most_listed = int(1 / LISTED_SHARE) + 1
-    summary = lines.where("product_id IS NOT NULL").selectExpr(
-        f"approx_top_k(product_id, {most_listed}, {ITEMS_TRACKED}) AS leaders", "count(*) AS total_lines"
+    groups = (
+        lines.where("product_id IS NOT NULL")
+        .selectExpr("product_id", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {ITEMS_TRACKED}) AS sketch"), F.expr("count(*) AS lines"))
+    )
+    summary = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {ITEMS_TRACKED}), {most_listed}) AS leaders"),
+        F.expr("sum(lines) AS total_lines"),
     )
     estimates = summary.selectExpr("inline(leaders) AS (product_id, estimated_lines)", "total_lines")
     return estimates.where(f"estimated_lines >= {LISTED_SHARE} * total_lines")

@@ -3,7 +3,7 @@
 * Text is readable if the whole of it is one standard JSON object.
 * Names are case-sensitive, and of a name given twice the last counts.
 * A number is readable if it is spelled as in JSON, in quotes or not, and fits its type.
-  Whole-number types allow no fraction or exponent; decimals round half away from zero.
+  Whole-number types allow no fraction or exponent; decimals are rounded half away from zero.
 * A time is readable if it is a real `yyyy-MM-dd HH:mm:ss`, where `T` may replace the space
   and up to six digits of fraction may follow.
 * Anything missing or unreadable reads as null, and never affects a neighbouring value.

@@ -26,6 +26,8 @@ CURIOSITY = 1.0
 _ALL_PRODUCTS = "'all'"
 # Products with equally many buyers are spread over this many slices when a shelf is numbered.
 _TIE_SLICES = 256
+# The places for a customer who has had very many products are listed this many at a time, in different tasks.
+_STRETCH = 1000
 
 
 def purchases(feeds: Feeds) -> DataFrame:
@@ -66,8 +68,9 @@ def recommend(folder: ModelFolder, count: int) -> DataFrame:
     A user who knows k of a shelf's products finds `count` new ones among its first k + `count`
     places. The candidates thus grow with the purchases, not with users times products.
     """
-    places = folder.table("tastes").selectExpr(
-        "user_id", "shelf", "weight", f"explode(sequence(1, known + {count})) AS place"
+    stretches = folder.table("tastes").selectExpr("*", f"explode(sequence(1, known + {count}, {_STRETCH})) AS start")
+    places = stretches.repartition("user_id", "start").selectExpr(
+        "*", f"explode(sequence(start, least(start + {_STRETCH - 1}, known + {count}))) AS place"
     )
     scores = (
         lookup(places, folder.table("shelves"), ["shelf", "place"], "inner")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from dishledger.functions.sql import literal, quote, quote_all
 from dishledger.functions.times import MICROSECOND, interval
+from dishledger.operators.lookup import lookup
 from dishledger.operators.merge import earliest_per_key, newer_rows
 from dishledger.operators.timeline import Timeline, change_points, with_running
 
@@ -44,6 +45,17 @@ def history_changes(history: DataFrame, versions: DataFrame, keys: Sequence[str]
     return build_history(both, keys, tracked).where(f"NOT (_is_stored AND {IS_OPEN})").drop("_is_stored")
 
 
+def next_versions(history: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The same as `history_changes` for a batch with one version per key, which takes a join and no sorting."""
+    version = f"struct({quote_all(batch.columns)})"
+    current = open_versions(history).selectExpr(*map(quote, keys), f"{version} AS _open")
+    same = " AND ".join(f"{name} <=> _open.{name}" for name in map(quote, tracked))
+    opening = lookup(batch, current, keys).where(f"_open IS NULL OR active_from > _open.active_from AND NOT ({same})")
+    opened_and_closed = f"stack(2, {version}, {literal(OPEN_END)}, _open, active_from - {interval(MICROSECOND)})"
+    both = opening.selectExpr(f"{opened_and_closed} AS (version, active_to)")
+    return both.where("version IS NOT NULL").select("version.*", "active_to")
+
+
 def as_of_join(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], ts: str, name: str, columns: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dishledger.functions.sql import literal
 from dishledger.functions.times import day_of, month_start
 from dishledger.operators.constraints import duplicate_keys, stop_if_any
-from dishledger.operators.history import history_changes
+from dishledger.operators.history import next_versions
 from dishledger.operators.keys import number_new_keys
 from dishledger.operators.merge import absent_rows, latest_per_key, upsert_changes
 from dishledger.sources.documents import latest_versions
@@ -74,7 +74,7 @@ def merge_scd2_batches(spark: SparkSession, folder: str) -> DataFrame:
     table = _new_table(spark, USER_HISTORY)
     for period in periods + periods[:1]:
         batch = batches.where(f"period = {literal(period)}").drop("period")
-        table.upsert(history_changes(table.read(), batch, ["user_id"], ["name", "login"]), check_key=False)
+        table.upsert(next_versions(table.read(), batch, ["user_id"], ["name", "login"]), check_key=False)
     return table.read()
 
 

@@ -1,7 +1,7 @@
 """Everything in the feeds that breaks one of the warehouse's constraints, found before a load starts.
 
-A load applies the same kinds of rule to each batch, and sets the offending rows aside. To refuse
-such feeds outright, before anything is written, call `require_clean_feeds` first.
+`Table.upsert` applies the same four kinds of rule to each batch, and either stops or sets the
+offending rows aside. To refuse such feeds before any table is written, call `require_clean_feeds`.
 """
 
 from collections.abc import Iterable, Sequence
@@ -9,10 +9,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishledger.functions.money import cents
+from dishledger.functions.money import MONEY, cents
 from dishledger.functions.sql import literal
 from dishledger.operators.conform import Field, conform_payloads
 from dishledger.operators.constraints import (
+    OnViolation,
     Rule,
     duplicate_keys,
     missing_parents,
@@ -26,6 +27,8 @@ from dishledger.sources.courier_service import courier_records, current_deliveri
 from dishledger.sources.documents import current_orders, latest_versions, menu_entries
 from dishledger.sources.feeds import Feeds, open_feeds
 from dishledger.sources.payments import LINE_FIELDS, LINE_NUMBERS, current_lines, typed_lines
+from dishledger.storage.spec import TableSpec
+from dishledger.warehouse.layers import Warehouse
 from dishledger.warehouse.tables import HIGHEST_RATE, LOWEST_RATE, in_accepted_years
 
 # The fields that the model needs, as the sources name them.
@@ -35,6 +38,15 @@ REQUIRED_PAYLOAD_FIELDS = {
     "delivery_feed": ("delivery_id", "order_id", "courier_id", "address", "delivery_ts", "rate", "tip_sum"),
 }
 
+# The tables in which the findings of each check are kept.
+_PLACE = {"source_table": "string", "record_key": "string", "element_no": "int", "field_name": "string"}
+_KEY = {"rule_name": "string", "first_key": "string", "second_key": "string"}
+_LINK = {"rule_name": "string", "missing_key": "string"}
+MISSING_VALUES = TableSpec("quality/missing_values", _PLACE, tuple(_PLACE))
+VALUES_OUT_OF_RANGE = TableSpec("quality/values_out_of_range", {**_PLACE, "bad_value": MONEY}, tuple(_PLACE))
+REPEATED_KEYS = TableSpec("quality/repeated_keys", {**_KEY, "occurrences": "bigint"}, tuple(_KEY))
+DANGLING_LINKS = TableSpec("quality/dangling_links", {**_LINK, "child_rows": "bigint"}, tuple(_LINK))
+
 
 def missing_values(feeds: Feeds) -> DataFrame:
     """Required fields that are null or absent, in latest documents and in readable JSON records.
@@ -160,21 +172,30 @@ def _all_of(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+def _act_on(findings: DataFrame, spec: TableSpec, on_violation: OnViolation) -> DataFrame:
+    """Stop at the first findings, before anything is written, or set them all aside in a table and return that."""
+    if on_violation is OnViolation.STOP:
+        stop_if_any(findings, f"the feeds have {spec.short_name}")
+    table = Warehouse.empty(findings.sparkSession).table(spec)
+    table.upsert(findings, check_key=False)
+    return table.read()
+
+
+def check_not_null(spark: SparkSession, folder: str, on_violation: OnViolation = OnViolation.SET_ASIDE) -> DataFrame:
     """Every required value that is missing in what the model would load."""
-    return missing_values(open_feeds(spark, folder))
+    return _act_on(missing_values(open_feeds(spark, folder)), MISSING_VALUES, on_violation)
 
 
-def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def check_ranges(spark: SparkSession, folder: str, on_violation: OnViolation = OnViolation.SET_ASIDE) -> DataFrame:
     """Every value outside the accepted ranges, with the number or year in question."""
-    return values_out_of_range(open_feeds(spark, folder))
+    return _act_on(values_out_of_range(open_feeds(spark, folder)), VALUES_OUT_OF_RANGE, on_violation)
 
 
-def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+def check_unique(spark: SparkSession, folder: str, on_violation: OnViolation = OnViolation.SET_ASIDE) -> DataFrame:
     """Every key that would break a unique constraint if its rows were stored as they come."""
-    return repeated_keys(open_feeds(spark, folder))
+    return _act_on(repeated_keys(open_feeds(spark, folder)), REPEATED_KEYS, on_violation)
 
 
-def check_references(spark: SparkSession, folder: str) -> DataFrame:
+def check_references(spark: SparkSession, folder: str, on_violation: OnViolation = OnViolation.SET_ASIDE) -> DataFrame:
     """Every id that one source system uses and the other has never sent, with the number of rows that use it."""
-    return dangling_links(open_feeds(spark, folder))
+    return _act_on(dangling_links(open_feeds(spark, folder)), DANGLING_LINKS, on_violation)

@@ -25,7 +25,7 @@ def latest_versions(documents: DataFrame) -> DataFrame:
 
 
 def order_versions(order_docs: DataFrame) -> DataFrame:
-    """Order documents with the warehouse's column names, and with their two references flattened."""
+    """Order documents with the warehouse's column names, and with the ids of user and restaurant unnested."""
     return order_docs.selectExpr(
         "object_id AS order_key",
         "final_status AS order_status",

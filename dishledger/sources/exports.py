@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.functions.sql import ddl, evaluated_once, literal
 from dishledger.sources.documents import FIRST_DOCUMENT_MARK
-from dishledger.sources.feeds import SCHEMAS, open_feeds
-from dishledger.storage.scratch import materialize, scratch_folder
+from dishledger.sources.feeds import SCHEMAS
+from dishledger.storage.scratch import materialize
 
 
 def write_export(documents: DataFrame, path: str) -> None:
@@ -40,11 +40,11 @@ def read_export(
     return sorted_out.where("_rejected_line IS NULL").drop("_rejected_line")
 
 
-def read_order_exports(spark: SparkSession, folder: str, after: datetime = FIRST_DOCUMENT_MARK) -> DataFrame:
-    """Export the order documents and read them back, one row per document, with nothing lost on the way."""
-    exchange = scratch_folder(spark, "order-export")
-    write_export(open_feeds(spark, folder)["order_docs"], f"{exchange}/documents")
-    orders = read_export(spark, f"{exchange}/documents", SCHEMAS["order_docs"], after, f"{exchange}/rejected")
+def exported_orders(
+    spark: SparkSession, path: str, rejects_path: str, after: datetime = FIRST_DOCUMENT_MARK
+) -> DataFrame:
+    """The documents of an order export, one flat row each, so that repeated ones stay repeated."""
+    orders = read_export(spark, path, SCHEMAS["order_docs"], after, rejects_path)
     return orders.selectExpr(
         "object_id",
         "update_ts",

@@ -26,7 +26,8 @@ REPLAY_BATCHES = 3
 
 def read_landed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     """The rows of a feed's files as they land, with the feed's declared schema."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[feed]))
+    # By default, Spark ignores a file that is a week older than the newest one.
+    reader = spark.readStream.schema(ddl(SCHEMAS[feed])).option("maxFileAge", "36500d")
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(f"{landing}/{feed}")
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from dishledger.sources.connector import Connector
 from dishledger.sources.courier_service import resume_from
 from dishledger.sources.database import Database, read_past_id
 from dishledger.sources.exports import read_export
@@ -21,10 +22,10 @@ ORDER_COLLECTIONS = {"user_docs": "users", "restaurant_docs": "restaurants", "or
 
 @dataclass(frozen=True)
 class LiveSources:
-    """Where the three systems are. `order_exports` is a folder with a subfolder of JSON lines per collection."""
+    """Where the three systems are. `order_store` is a connector, or a folder of JSON lines for each collection."""
 
     bonus_database: Database
-    order_exports: str
+    order_store: Connector | str
     courier_pages: FetchPage
     delivery_pages: FetchPage
 
@@ -43,7 +44,10 @@ class LiveSources:
                 return as_feed(read_pages(spark, self.delivery_pages, Listing(since=resume_from(mark))), now)
             if table := BONUS_TABLES.get(feed):
                 return materialize(read_past_id(spark, self.bonus_database, table, SCHEMAS[feed], "id", mark))
+            collection = ORDER_COLLECTIONS[feed]
+            if isinstance(self.order_store, Connector):
+                return materialize(self.order_store.read_changed(spark, collection, SCHEMAS[feed], mark))
             rejects = f"{warehouse.folder}/{Layer.STAGING}/unreadable_lines/{feed}"
-            return read_export(spark, f"{self.order_exports}/{ORDER_COLLECTIONS[feed]}", SCHEMAS[feed], mark, rejects)
+            return read_export(spark, f"{self.order_store}/{collection}", SCHEMAS[feed], mark, rejects)
 
         return LazyFeeds(extract)

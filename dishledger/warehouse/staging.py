@@ -4,6 +4,7 @@ Every load reads its cursor, stores the rows past it, and saves the cursor last.
 between, the next run stores the same rows again under the same keys, which changes nothing.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -37,6 +38,8 @@ from dishledger.storage.table import Load
 from dishledger.warehouse import tables
 from dishledger.warehouse.layers import Layer, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -89,6 +92,7 @@ class CursorLoad(StagingLoad):
         staged = self._store(warehouse, self._source(feeds), self.first_mark if by_arrival else saved, by_arrival)
         if staged.rows_read:
             warehouse.cursors(Layer.STAGING).save(self.workflow_key, {self.mark_name: max(saved, staged.mark)})
+        logger.info("%s: %d rows read, up to %s", self.feed, staged.rows_read, staged.mark)
         return staged
 
     @abstractmethod
@@ -162,7 +166,7 @@ class DeliveryLoad(CursorLoad):
 
 
 class CourierLoad(StagingLoad):
-    """Applies full courier snapshots. Only a courier whose content changed is written and stamped anew."""
+    """Applies full courier snapshots. It takes, and stamps anew, only the couriers whose content changed."""
 
     def run(self, warehouse: Warehouse, feeds: Feeds, *, by_arrival: bool = False) -> Staged:
         table = warehouse.table(self.table).create()

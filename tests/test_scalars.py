@@ -45,7 +45,7 @@ def test_the_previous_month_includes_both_its_ends(spark):
     assert values(spark, *conditions) == (False, True, True, False)
 
 
-def test_money_rounds_half_away_from_zero_and_overflows_to_null(spark):
+def test_money_is_rounded_half_away_from_zero_and_overflows_to_null(spark):
     assert values(spark, cents("2.505"), cents("-2.505"), cents("999999999999.995")) == money("2.51", "-2.51", None)
 
 

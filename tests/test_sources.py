@@ -8,12 +8,14 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from dishledger.sources.connector import Connector
 from dishledger.sources.database import Database, read_past_id
 from dishledger.sources.exports import read_export, write_export
 from dishledger.sources.feeds import SCHEMAS
 from dishledger.sources.paged import Listing, http_pages, read_pages
 from dishledger.warehouse import staging, tables
 from dishledger.warehouse.extraction import LiveSources
+from dishledger.warehouse.layers import Layer
 from tests.compare import rows_of
 from tests.samples import FOUR_ORDERS, at, feeds_of, frame
 
@@ -63,6 +65,14 @@ def test_export_lines_that_are_no_documents_are_set_aside(spark, tmp_path):
     assert rows_of(spark.read.text(str(tmp_path / "bad"))) == sorted((text,) for text in bad)
 
 
+def test_a_connector_is_asked_for_each_collection_past_its_cursor(spark, warehouse, database, tmp_path):
+    feeds_of(spark, **FOUR_ORDERS)["order_docs"].write.orc(str(tmp_path / "orders"))
+    store = Connector("orc", {"path": f"{tmp_path}/{{collection}}"})
+    warehouse.cursors(Layer.STAGING).save("order_system_orders", {"last_loaded_ts": at("2024-01-10 18:00")})
+    feeds = LiveSources(database, store, pages_of([]), pages_of([])).feeds(warehouse, at("2024-02-02"))
+    assert rows_of(feeds["order_docs"], "object_id") == [("o3",), ("o4",)]
+
+
 @pytest.mark.parametrize("total", [0, 50, 100, 101, 777])
 def test_every_record_of_a_listing_comes_once(spark, total):
     records = [str(number) for number in range(total)]
