@@ -67,7 +67,7 @@ class JsonValue:
 
     def is_unreadable(self, data_type: str) -> str:
         """Whether a value other than JSON null is there but cannot be read as the type."""
-        return f"({self.text()} IS NOT NULL AND {self.read(data_type)} IS NULL)"
+        return f"({self.read(data_type)} IS NULL AND {self.text()} IS NOT NULL)"
 
     def elements(self) -> str:
         """The elements of an array, as variants; null for any other value."""

@@ -10,19 +10,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dishledger.functions.sql import literal
+from dishledger.functions.sql import as_columns, literal
 from dishledger.learning.store import ModelFolder
 from dishledger.operators.lookup import lookup
 from dishledger.operators.merge import top_per_key
 from dishledger.operators.timeline import Timeline, with_running
-from dishledger.session import run_together
 from dishledger.sources.documents import closed_orders
 from dishledger.sources.feeds import CUT_OFF, Feeds, open_feeds
 from dishledger.sources.payments import current_lines
-from dishledger.storage.scratch import materialize
 
-# The shelf of all products weighs as much as this many of a customer's own orders.
-CURIOSITY = 1.0
+# The shelf of all products weighs as much as this many of a customer's own purchases.
+CURIOSITY = 2
 _ALL_PRODUCTS = "'all'"
 # Products with equally many buyers are spread over this many slices when a shelf is numbered.
 _TIE_SLICES = 256
@@ -40,21 +38,12 @@ def purchases(feeds: Feeds) -> DataFrame:
 def fit_recommender(bought: DataFrame, folder: ModelFolder) -> None:
     """Store what each user `had`, the ranked `shelves`, and each user's `tastes` for them."""
     shelves_of_line = f"explode(array_compact(array({_ALL_PRODUCTS}, concat('restaurant:', restaurant_id)))) AS shelf"
-    shelved = materialize(bought.drop("order_date")).selectExpr("*", shelves_of_line)
+    counted = bought.groupBy("user_id", "restaurant_id", "product_id").agg(F.expr("count(*) AS times"))
+    shelved = folder.save_table("had", counted).selectExpr("*", shelves_of_line)
+    taste = {"weight": f"IF(shelf = {_ALL_PRODUCTS}, {CURIOSITY}, sum(times))", "known": "count(*)"}
+    tastes = folder.save_table("tastes", shelved.groupBy("user_id", "shelf").agg(*as_columns(taste)))
 
-    def save_tastes() -> DataFrame:
-        weight = f"IF(shelf = {_ALL_PRODUCTS}, {literal(CURIOSITY)}, count(DISTINCT order_key)) AS weight"
-        tastes = shelved.groupBy("user_id", "shelf").agg(F.expr(weight), F.expr("count(DISTINCT product_id) AS known"))
-        return folder.save_table("tastes", tastes)
-
-    def count_buyers() -> DataFrame:
-        return materialize(shelved.groupBy("shelf", "product_id").agg(F.expr("count(DISTINCT user_id) AS buyers")))
-
-    def save_had() -> DataFrame:
-        return folder.save_table("had", shelved.select("user_id", "product_id").distinct())
-
-    steps = {"tastes": save_tastes, "buyers": count_buyers, "had": save_had}
-    tastes, buyers, _ = run_together(folder.spark, steps).values()
+    buyers = shelved.groupBy("shelf", "product_id").agg(F.expr("count(*) AS buyers"))
     lined_up = buyers.selectExpr("*", f"pmod(hash(product_id), {_TIE_SLICES}) - buyers * {_TIE_SLICES} AS standing")
     ranked = with_running(lined_up, Timeline(("shelf",), ("standing", "product_id"), "standing"), "place", "sum", "1")
     visitors = tastes.groupBy("shelf").agg(F.expr("count(*) AS visitors"))

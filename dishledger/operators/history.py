@@ -67,7 +67,8 @@ def as_of_join(
     """
     version = f"struct({quote_all(['active_from', *columns])}) AS _version"
     versions = history.selectExpr(*map(quote, keys), "active_from AS _at", "false AS _is_row", version)
-    merged = rows.selectExpr("*", f"{quote(ts)} AS _at", "true AS _is_row").unionByName(versions, True)
+    probes = rows.selectExpr("*", f"{quote(ts)} AS _at", "true AS _is_row")
+    merged = probes.unionByName(versions, allowMissingColumns=True)
     in_force = with_running(merged, Timeline.by_time(keys, "_at", "_is_row"), name, "max", "_version")
     return in_force.where("_is_row").drop("_at", "_is_row", "_version")
 

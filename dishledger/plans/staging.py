@@ -57,7 +57,8 @@ def staging_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all eight feeds from nothing, and report each one's stored rows and cursor."""
     warehouse = Warehouse.empty(spark)
     taken = staging.refresh_staging(warehouse, open_feeds(spark, folder))
-    marks = {feed: staged.mark for feed, staged in taken.items() if staged.rows_read}
+    # Couriers come as whole snapshots, so there is no position in their source to report.
+    marks = {feed: staged.mark for feed, staged in taken.items() if staged.rows_read and feed != staging.COURIERS.feed}
     rows = [
         (load.feed, warehouse.table(load.table).count(), *_cursor_values(marks.get(load.feed)))
         for load in staging.ALL_LOADS
@@ -68,7 +69,7 @@ def staging_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def staging_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Resume the loads from the saved cursors beside the feeds, and report what each took and where it ended."""
     warehouse = Warehouse.empty(spark)
-    loads = {load.workflow_key: load for load in staging.ALL_LOADS if isinstance(load, staging.CursorLoad)}
+    loads = {load.workflow_key: load for load in staging.ALL_LOADS if load is not staging.COURIERS}
     warehouse.cursors(Layer.STAGING).restore(read_saved_cursors(spark, folder), loads)
     taken = staging.refresh_staging(warehouse, open_feeds(spark, folder), list(loads.values()))
     rows = [

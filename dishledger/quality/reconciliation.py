@@ -28,7 +28,7 @@ def disagreements(feeds: Feeds) -> DataFrame:
     )
     lines = current_lines(feeds["bonus_outbox"]).select("order_key", "product_cost")
     deliveries = current_deliveries(feeds["delivery_feed"], "order_key").where("order_key IS NOT NULL")
-    mentions = orders.unionByName(lines, True).unionByName(deliveries.select("order_key", "delivery_id"), True)
+    mentions = orders.unionByName(lines, allowMissingColumns=True).unionByName(deliveries, allowMissingColumns=True)
     per_order = mentions.groupBy("order_key").agg(
         F.expr("max(is_closed) AS is_closed"),
         F.expr("max(order_cost) AS order_cost"),

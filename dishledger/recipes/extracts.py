@@ -53,9 +53,10 @@ def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage all feeds, and read the marks back from the stored cursor table at their full precision."""
+    """Stage the feeds that resume by id or time, and read their exact marks back from the stored cursor table."""
     warehouse = Warehouse.empty(spark)
-    staging.refresh_staging(warehouse, open_feeds(spark, folder))
+    loads = [load for load in staging.ALL_LOADS if load is not staging.COURIERS]
+    staging.refresh_staging(warehouse, open_feeds(spark, folder), loads)
     marks = [Field("last_loaded_id", "bigint"), Field("last_loaded_ts", TS), Field("last_delivery_ts", TS)]
     cursors = conform_payloads(warehouse.cursors(Layer.STAGING).read(), "workflow_settings", marks)
     return cursors.select("workflow_key", *(mark.name for mark in marks))
@@ -69,7 +70,7 @@ def latest_deliveries_page(spark: SparkSession, folder: str, offset: int = 0, pa
 
 
 def _past_saved_cursors(
-    spark: SparkSession, folder: str, column: str, *loads: staging.CursorLoad
+    spark: SparkSession, folder: str, column: str, *loads: staging.StagingLoad
 ) -> dict[str, DataFrame]:
     warehouse, feeds = Warehouse.empty(spark), open_feeds(spark, folder)
     warehouse.cursors(Layer.STAGING).restore(read_saved_cursors(spark, folder), [load.workflow_key for load in loads])

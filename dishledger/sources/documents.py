@@ -10,6 +10,9 @@ from dishledger.operators.merge import latest_per_key
 # The warehouse starts with the document changes after this instant.
 FIRST_DOCUMENT_MARK = datetime(2022, 1, 1)
 
+# The bulky columns of an order, which most jobs do without.
+ORDER_DETAILS = ("order_items", "note")
+
 # Statuses arrive in any case. Padding is not forgiven.
 IS_CLOSED = "(upper(order_status) = 'CLOSED')"
 

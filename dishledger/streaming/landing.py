@@ -4,7 +4,7 @@ A landing folder has one subfolder per feed, in which finished Parquet files app
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -37,12 +37,14 @@ class StreamJob:
 
     All feeds go through one query, so that the job's tables have one writer and one saved progress.
     The tables that it `publishes` exist from the start, so that they can be read before any file lands.
+    Spark cannot see which columns `merge` uses, so bulky ones that it does not are named in `unread`.
     """
 
     name: str
     feeds: tuple[str, ...]
     merge: Callable[[Warehouse, Feeds], None]
     publishes: tuple[TableSpec, ...]
+    unread: tuple[str, ...] = field(default=(), kw_only=True)
 
     def start(self, warehouse: Warehouse, landing: str, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the progress saved in the warehouse. Without `every`, stop once all landed files are done."""
@@ -56,15 +58,14 @@ class StreamJob:
         """Feed whole tables through the stream, stopping it after each batch and resuming it for the next."""
         with scratch_scope():
             landing = temporary_folder(warehouse.spark)
-            for _ in land_in_batches(warehouse.spark, feeds, self.feeds, landing, batches):
+            needed = {feed: feeds[feed].drop(*self.unread) for feed in self.feeds}
+            for _ in land_in_batches(warehouse.spark, needed, landing, batches):
                 self.start(warehouse, landing).awaitTermination()
 
     def _writer(self, warehouse: Warehouse, landing: str) -> DataStreamWriter:
         spark = warehouse.spark
-        tagged = [
-            read_landed(spark, landing, feed).selectExpr(f"{literal(feed)} AS feed", f"struct(*) AS {feed}")
-            for feed in self.feeds
-        ]
+        streams = {feed: read_landed(spark, landing, feed).drop(*self.unread) for feed in self.feeds}
+        tagged = [rows.selectExpr(f"'{feed}' AS feed", f"struct(*) AS {feed}") for feed, rows in streams.items()]
 
         def merge_batch(batch: DataFrame, _batch_id: int) -> None:
             # A merge reads its batch several times, and a written copy can be pruned and measured.
@@ -90,9 +91,7 @@ class AggregatingStreamJob(StreamJob):
         return writer.foreachBatch(lambda changed, _batch_id: self.merge(warehouse, {feed: changed}))
 
 
-def land_in_batches(
-    spark: SparkSession, feeds: Feeds, names: Sequence[str], landing: str, batches: int
-) -> Iterator[int]:
+def land_in_batches(spark: SparkSession, feeds: Feeds, landing: str, batches: int) -> Iterator[int]:
     """Land all rows of the feeds, unchanged and in their order of arrival, pausing after each of so many batches."""
 
     def split(feed: str) -> None:
@@ -104,10 +103,10 @@ def land_in_batches(
         numbered.write.partitionBy("batch").parquet(f"{landing}/coming/{feed}")
         Folder(spark, f"{landing}/{feed}").create()
 
-    run_together(spark, {feed: partial(split, feed) for feed in names})
+    run_together(spark, {feed: partial(split, feed) for feed in feeds})
     folder = Folder(spark, landing)
     for batch in range(batches):
-        for feed in names:
+        for feed in feeds:
             if folder.last_name(f"coming/{feed}/batch={batch}"):
                 folder.move(f"coming/{feed}/batch={batch}", f"{feed}/batch-{batch}")
         yield batch

@@ -9,7 +9,7 @@ from dishledger.functions.money import MONEY
 from dishledger.functions.sql import as_columns
 from dishledger.functions.times import floor_time, interval
 from dishledger.sources.courier_service import dated_deliveries
-from dishledger.sources.documents import IS_CLOSED, loadable_versions, order_versions
+from dishledger.sources.documents import IS_CLOSED, ORDER_DETAILS, loadable_versions, order_versions
 from dishledger.sources.feeds import Feeds, open_feeds
 from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
@@ -101,8 +101,12 @@ def merge_matches(warehouse: Warehouse, arrived: Feeds) -> None:
     matches.upsert(match_deliveries(placements, times.read_matching(placements, ["order_key"])), check_key=False)
 
 
-ORDER_STREAM = StreamJob("current_orders", ("order_docs",), merge_order_versions, (CURRENT_ORDERS,))
-MATCH_STREAM = StreamJob("order_matches", ("order_docs", "delivery_feed"), merge_matches, (ORDER_MATCHES,))
+ORDER_STREAM = StreamJob(
+    "current_orders", ("order_docs",), merge_order_versions, (CURRENT_ORDERS,), unread=ORDER_DETAILS
+)
+MATCH_STREAM = StreamJob(
+    "order_matches", ("order_docs", "delivery_feed"), merge_matches, (ORDER_MATCHES,), unread=ORDER_DETAILS
+)
 
 
 def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dishledger.functions.sql import as_columns
 from dishledger.functions.times import day_of
 from dishledger.reports.settlement import processing_fee, restaurant_reward
 from dishledger.session import run_together
-from dishledger.sources.documents import IS_CLOSED, current_orders
+from dishledger.sources.documents import IS_CLOSED, ORDER_DETAILS, current_orders
 from dishledger.sources.feeds import Feeds, open_feeds
 from dishledger.sources.payments import LINE_KEY, LINE_VERSION, current_lines
 from dishledger.storage.scratch import materialize
@@ -96,7 +96,9 @@ def live_settlement(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LIVE_SETTLEMENT).where("orders_count IS NOT NULL")
 
 
-SETTLEMENT_STREAM = StreamJob("daily_settlement", ("order_docs", "bonus_outbox"), merge_settlement, (LIVE_SETTLEMENT,))
+SETTLEMENT_STREAM = StreamJob(
+    "daily_settlement", ("order_docs", "bonus_outbox"), merge_settlement, (LIVE_SETTLEMENT,), unread=ORDER_DETAILS
+)
 
 
 def stream_daily_settlement(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ between, the next run stores the same rows again under the same keys, which chan
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import ClassVar
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dishledger.functions.canonical import with_row_json
-from dishledger.functions.sql import literal
+from dishledger.functions.sql import as_columns, literal
 from dishledger.operators.conform import conform_columns
 from dishledger.operators.constraints import IS_FLAGGED, REASON, flag_violations
 from dishledger.operators.incremental import Mark, take_increment
@@ -40,73 +40,68 @@ from dishledger.warehouse.layers import Layer, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The mark up to which the records received from the courier service have been looked at.
+LAST_RECORD_ID = "last_record_id"
+
 
 @dataclass(frozen=True)
 class Staged:
-    """What one run of a load took: its rows, repeats included, their distinct keys, and the mark it ended on."""
+    """What one run of a load took: its rows, repeats included, the keys it upserted, and the marks it ended on."""
 
     rows_read: int
     keys: int
     mark: Mark | None
+    further_marks: Mapping[str, Mark] = field(default_factory=dict, compare=False)
 
 
 @dataclass(frozen=True)
 class StagingLoad(ABC):
-    """The load of one feed into one staging table."""
+    """The load of one feed into a staging table. It resumes from the mark `mark_name` of the cursor `workflow_key`."""
 
     feed: str
     table: TableSpec
+    workflow_key: str
+    mark_name: ClassVar[str]
+    first_mark: ClassVar[Mark | None]
 
     @property
     def tables(self) -> tuple[TableSpec, ...]:
         """All tables that the load writes."""
         return (self.table,)
 
-    @abstractmethod
-    def run(self, warehouse: Warehouse, feeds: Feeds, *, by_arrival: bool = False) -> Staged:
-        """Stage what is new in the feed.
-
-        With `by_arrival` the feed holds only rows that have just arrived, in any order, as in a
-        stream. None is then skipped for being behind the cursor, and none replaces a newer one.
-        """
-
-    def _source(self, feeds: Feeds) -> DataFrame:
-        return conform_columns(feeds[self.feed], SCHEMAS[self.feed])
-
-
-@dataclass(frozen=True)
-class CursorLoad(StagingLoad):
-    """A load that resumes from the mark `mark_name` of the cursor `workflow_key`."""
-
-    workflow_key: str
-    mark_name: ClassVar[str]
-    first_mark: ClassVar[Mark]
-
-    def saved_mark(self, warehouse: Warehouse) -> Mark:
+    def saved_mark(self, warehouse: Warehouse) -> Mark | None:
         """Where the next run starts. A reader can ask its source for just the rows past it."""
         return warehouse.cursors(Layer.STAGING).mark(self.workflow_key, self.mark_name, self.first_mark)
 
     def run(self, warehouse: Warehouse, feeds: Feeds, *, by_arrival: bool = False) -> Staged:
-        warehouse.table(self.table).create()
+        """Stage what is new in the feed. A run that takes nothing leaves the cursor alone.
+
+        With `by_arrival` the feed holds only rows that have just arrived, in any order, as in a
+        stream. No row is then skipped for being behind the cursor, and none replaces a newer one.
+        """
+        for spec in self.tables:
+            warehouse.table(spec).create()
         saved = self.saved_mark(warehouse)
-        staged = self._store(warehouse, self._source(feeds), self.first_mark if by_arrival else saved, by_arrival)
-        if staged.rows_read:
-            warehouse.cursors(Layer.STAGING).save(self.workflow_key, {self.mark_name: max(saved, staged.mark)})
+        source = conform_columns(feeds[self.feed], SCHEMAS[self.feed])
+        staged = self._store(warehouse, source, self.first_mark if by_arrival else saved, by_arrival)
+        if staged.rows_read and (saved is None or staged.mark > saved):
+            marks = {self.mark_name: staged.mark, **staged.further_marks}
+            warehouse.cursors(Layer.STAGING).save(self.workflow_key, marks)
         logger.info("%s: %d rows read, up to %s", self.feed, staged.rows_read, staged.mark)
         return staged
 
     @abstractmethod
-    def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark, by_arrival: bool) -> Staged:
+    def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark | None, by_arrival: bool) -> Staged:
         """Store the source's rows past the mark."""
 
 
-class RowLoad(CursorLoad):
+class RowLoad(StagingLoad):
     """Copies the rows of a relational table by rising id. Changes to rows already copied go unseen."""
 
     mark_name = "last_loaded_id"
     first_mark = FIRST_ID_MARK
 
-    def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark, by_arrival: bool) -> Staged:
+    def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark | None, by_arrival: bool) -> Staged:
         increment = take_increment(source, "id", mark)
         if increment.count:
             warehouse.table(self.table).upsert(increment.rows)
@@ -114,7 +109,7 @@ class RowLoad(CursorLoad):
 
 
 @dataclass(frozen=True)
-class DocumentLoad(CursorLoad):
+class DocumentLoad(StagingLoad):
     """Lands the latest version of each changed document as canonical JSON, and every version in `version_table`."""
 
     version_table: TableSpec | None = None
@@ -125,52 +120,62 @@ class DocumentLoad(CursorLoad):
     def tables(self) -> tuple[TableSpec, ...]:
         return (self.table, self.version_table) if self.version_table else (self.table,)
 
-    def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark, by_arrival: bool) -> Staged:
+    def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark | None, by_arrival: bool) -> Staged:
         increment = take_increment(source, "update_ts", mark)
+        if not increment.count:
+            return Staged(0, 0, mark)
 
         def land(spec: TableSpec) -> Load:
-            table = warehouse.table(spec).create()
-            if not increment.count:
-                return Load()
             documents = with_row_json(latest_per_key(increment.rows, spec.key, spec.version), "object_value")
-            return table.upsert(documents, check_key=False, only_newer=by_arrival)
+            return warehouse.table(spec).upsert(documents, check_key=False, only_newer=by_arrival)
 
         loads = run_together(warehouse.spark, {spec.name: partial(land, spec) for spec in self.tables})
         return Staged(increment.count, loads[self.table.name].accepted, increment.next_mark)
 
 
-class DeliveryLoad(CursorLoad):
-    """Lands the last record of each delivery that is dated after the cursor's second."""
+class DeliveryLoad(StagingLoad):
+    """Lands the last record of each delivery that is dated after the cursor's second.
+
+    That time is inside the JSON, where no scan can filter by it. The cursor therefore also keeps
+    the last record id: what an earlier run has seen is behind the time mark, and is not parsed again.
+    """
 
     mark_name = "last_delivery_ts"
     first_mark = FIRST_DELIVERY_MARK
 
-    def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark, by_arrival: bool) -> Staged:
-        records = flag_violations(delivery_records(source, with_content=True), DELIVERY_RECORD_RULES)
+    def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark | None, by_arrival: bool) -> Staged:
+        seen = None if by_arrival else warehouse.cursors(Layer.STAGING).mark(self.workflow_key, LAST_RECORD_ID)
+        received = take_increment(source, "record_id", seen)
+        if not received.count:
+            return Staged(0, 0, mark)
+        records = flag_violations(delivery_records(received.rows, with_content=True), DELIVERY_RECORD_RULES)
         pending = records.where(f"delivery_ts IS NULL OR delivery_ts >= {literal(resume_from(mark))}")
-        # The times are inside the JSON, so the same pass that picks the winners also measures all
-        # records taken. Each record that is set aside forms a group of its own.
+        # The pass that picks the winners also measures all records taken. Each record that is to be
+        # set aside forms a group of its own.
         winner = f"struct(coalesce(content, payload) AS object_value, delivery_ts, record_id, {REASON})"
+        per_delivery = {"winner": f"max_by({winner}, record_id)", "records": "count(*)", "newest": "max(delivery_ts)"}
         deliveries = (
             pending.groupBy("delivery_id", F.expr(f"IF({IS_FLAGGED}, record_id, NULL) AS apart"))
-            .agg(
-                F.expr(f"max_by({winner}, record_id) AS winner"),
-                F.expr("count(*) AS records"),
-                F.expr("max(delivery_ts) AS latest_ts"),
-            )
-            .selectExpr("delivery_id AS object_id", "winner.*", "records", "latest_ts")
+            .agg(*as_columns(per_delivery))
+            .selectExpr("delivery_id AS object_id", "winner.*", "records", "newest")
         )
-        metrics = {"records": f"sum(IF({IS_FLAGGED}, 0, records))", "mark": f"max(IF({IS_FLAGGED}, NULL, latest_ts))"}
+        metrics = {"records": f"sum(IF({IS_FLAGGED}, 0, records))", "newest": f"max(IF({IS_FLAGGED}, NULL, newest))"}
         load = warehouse.table(self.table).upsert(deliveries, check_key=False, only_newer=by_arrival, metrics=metrics)
-        return Staged(load.metrics["records"] or 0, load.accepted, load.metrics["mark"] or mark)
+        taken, newest = load.metrics["records"] or 0, load.metrics["newest"] or mark
+        return Staged(taken, load.accepted, newest, {LAST_RECORD_ID: received.next_mark})
 
 
 class CourierLoad(StagingLoad):
-    """Applies full courier snapshots. It takes, and stamps anew, only the couriers whose content changed."""
+    """Applies each courier snapshot in full, once. Only a courier whose content changed is written and stamped."""
 
-    def run(self, warehouse: Warehouse, feeds: Feeds, *, by_arrival: bool = False) -> Staged:
-        table = warehouse.table(self.table).create()
-        records = flag_violations(courier_records(self._source(feeds), with_content=True), COURIER_RECORD_RULES)
+    mark_name = LAST_RECORD_ID
+    first_mark = None
+
+    def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark | None, by_arrival: bool) -> Staged:
+        received = take_increment(source, "record_id", mark)
+        if not received.count:
+            return Staged(0, 0, mark)
+        records = flag_violations(courier_records(received.rows, with_content=True), COURIER_RECORD_RULES)
         offered = records.selectExpr(
             "courier_id AS object_id",
             "coalesce(content, payload) AS object_value",
@@ -178,11 +183,11 @@ class CourierLoad(StagingLoad):
             "record_id",
             REASON,
         )
-        valid = offered.where(f"NOT {IS_FLAGGED}").drop(REASON)
+        table, valid = warehouse.table(self.table), offered.where(f"NOT {IS_FLAGGED}").drop(REASON)
         changes = snapshot_changes(table.read(), valid, ["object_id"], "record_id", tracked=["object_value"])
         latest = changes.where("following IS NULL").drop("previous", "following")
-        load = table.upsert(latest.unionByName(offered.where(IS_FLAGGED), True), check_key=False)
-        return Staged(load.accepted, load.accepted, None)
+        load = table.upsert(latest.unionByName(offered.where(IS_FLAGGED), allowMissingColumns=True), check_key=False)
+        return Staged(received.count, load.accepted, received.next_mark)
 
 
 EVENTS = RowLoad("bonus_outbox", tables.STAGED_EVENTS, "bonus_system_events")
@@ -193,7 +198,7 @@ RESTAURANTS = DocumentLoad(
     "restaurant_docs", tables.STAGED_RESTAURANTS, "order_system_restaurants", tables.STAGED_RESTAURANT_VERSIONS
 )
 ORDERS = DocumentLoad("order_docs", tables.STAGED_ORDERS, "order_system_orders")
-COURIERS = CourierLoad("courier_feed", tables.STAGED_COURIERS)
+COURIERS = CourierLoad("courier_feed", tables.STAGED_COURIERS, "courier_system_couriers")
 DELIVERIES = DeliveryLoad("delivery_feed", tables.STAGED_DELIVERIES, "courier_system_deliveries")
 
 BONUS_SYSTEM = (EVENTS, RANKS, ACCOUNTS)

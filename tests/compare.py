@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each Parquet table in the folder."""
     connection = duckdb.connect()
+    connection.execute("SET memory_limit = '2GB'")
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")

@@ -216,6 +216,8 @@ def test_the_delivery_cursor_follows_all_records_taken_and_resumes_at_the_next_s
     later = [delivery(3, "d2", "2024-01-10 12:00:00.75"), delivery(4, "d3", "2024-01-10T12:00:01")]
     staging.DELIVERIES.run(warehouse, feeds_of(spark, delivery_feed=later))
     assert rows_of(warehouse.read(tables.STAGED_DELIVERIES), "object_id", "record_id") == [("d1", 2), ("d3", 4)]
+    marks = warehouse.cursors(Layer.STAGING).marks(staging.DELIVERIES.workflow_key)
+    assert marks == {"last_delivery_ts": at("2024-01-10 12:00:01"), "last_record_id": 4}
 
 
 def test_an_export_replaces_its_own_months_only(spark, tmp_path):
