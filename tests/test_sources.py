@@ -116,11 +116,12 @@ def test_live_sources_are_staged_and_a_failed_request_moves_no_cursor(spark, war
         sources = LiveSources(database, str(tmp_path), pages_of(couriers), delivery_pages)
         loads = [staging.EVENTS, staging.ORDERS, *staging.COURIER_SYSTEM]
         taken = staging.refresh_staging(warehouse, sources.feeds(warehouse, at(now)), loads)
-        return [staged.rows_read for staged in taken.values()]
+        return [(staged.rows_read, staged.keys) for staged in taken.values()]
 
     with pytest.raises(ExceptionGroup, match="failed: delivery_feed"):
         stage(fails_on_the_second_page, "2024-02-02")
     assert staging.DELIVERIES.saved_mark(warehouse) == at("2023-12-01")
-    assert stage(from_the_asked_time, "2024-02-03") == [0, 0, 0, 4]
+    # The new courier snapshot is read in full, and changes nobody.
+    assert stage(from_the_asked_time, "2024-02-03") == [(0, 0), (0, 0), (2, 0), (4, 4)]
     assert [warehouse.table(spec).count() for spec in (tables.STAGED_EVENTS, tables.STAGED_ORDERS)] == [3, 4]
     assert rows_of(warehouse.read(tables.STAGED_COURIERS), "processed_ts") == [(at("2024-02-02"),)] * 2
