@@ -38,7 +38,7 @@ class Timeline:
         return cls(tuple(keys), (ts, *ties), f"{epoch_micros(quote(ts))} div {width // MICROSECOND}")
 
     @classmethod
-    def by_id(cls, keys: Sequence[str], id_column: str, width: int = 2**22) -> "Timeline":
+    def by_id(cls, keys: Sequence[str], id_column: str, width: int = 2**20) -> "Timeline":
         """Rows ordered by a unique whole number, in slices of at most `width` rows. Sparse ids make many."""
         return cls(tuple(keys), (id_column,), f"{quote(id_column)} div {width}", levels=2)
 

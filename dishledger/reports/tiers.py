@@ -40,7 +40,7 @@ TIP_SHARE = Decimal("0.95")
 def tier_number(rate_sum: str, ratings: str, tiers: Sequence[Tier] = TIERS) -> str:
     """The tier, from 1, for a sum of so many ratings.
 
-    Sums are compared, not means: Spark rounds the average of decimals, which would lift a mean of
+    Sums are compared, not means: Spark's average of decimals keeps four places, which would lift
     4.89996 into the tier that starts at 4.9.
     """
     if not tiers or any(low.from_rating >= high.from_rating for low, high in pairwise(tiers)):

@@ -4,7 +4,7 @@ A landing folder has one subfolder per feed, in which finished Parquet files app
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -24,11 +24,13 @@ MAX_BATCH_BYTES = 64 * 2**30
 REPLAY_BATCHES = 3
 
 
-def read_landed(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+def read_landed(spark: SparkSession, landing: str, feed: str, max_bytes: int | None = None) -> DataFrame:
     """The rows of a feed's files as they land, with the feed's declared schema."""
     # By default, Spark ignores a file that is a week older than the newest one.
-    reader = spark.readStream.schema(ddl(SCHEMAS[feed])).option("maxFileAge", "36500d")
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(f"{landing}/{feed}")
+    reader = spark.readStream.schema(ddl(SCHEMAS[feed])).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.parquet(f"{landing}/{feed}")
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,7 @@ class StreamJob:
     merge: Callable[[Warehouse, Feeds], None]
     publishes: tuple[TableSpec, ...]
     unread: tuple[str, ...] = field(default=(), kw_only=True)
+    max_bytes: int | None = field(default=MAX_BATCH_BYTES, kw_only=True)
 
     def start(self, warehouse: Warehouse, landing: str, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the progress saved in the warehouse. Without `every`, stop once all landed files are done."""
@@ -60,11 +63,12 @@ class StreamJob:
             landing = temporary_folder(warehouse.spark)
             needed = {feed: feeds[feed].drop(*self.unread) for feed in self.feeds}
             for _ in land_in_batches(warehouse.spark, needed, landing, batches):
-                self.start(warehouse, landing).awaitTermination()
+                # The files within a replayed batch have no order, so they must not be split over triggers.
+                replace(self, max_bytes=None).start(warehouse, landing).awaitTermination()
 
     def _writer(self, warehouse: Warehouse, landing: str) -> DataStreamWriter:
         spark = warehouse.spark
-        streams = {feed: read_landed(spark, landing, feed).drop(*self.unread) for feed in self.feeds}
+        streams = {feed: read_landed(spark, landing, feed, self.max_bytes).drop(*self.unread) for feed in self.feeds}
         tagged = [rows.selectExpr(f"'{feed}' AS feed", f"struct(*) AS {feed}") for feed, rows in streams.items()]
 
         def merge_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -87,7 +91,8 @@ class AggregatingStreamJob(StreamJob):
 
     def _writer(self, warehouse: Warehouse, landing: str) -> DataStreamWriter:
         (feed,) = self.feeds
-        writer = self.aggregate(read_landed(warehouse.spark, landing, feed)).writeStream.outputMode("update")
+        totals = self.aggregate(read_landed(warehouse.spark, landing, feed, self.max_bytes))
+        writer = totals.writeStream.outputMode("update")
         return writer.foreachBatch(lambda changed, _batch_id: self.merge(warehouse, {feed: changed}))
 
 
