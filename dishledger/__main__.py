@@ -8,7 +8,7 @@ from datetime import date
 from dishledger.operators.constraints import OnViolation
 from dishledger.quality.checks import require_clean_feeds
 from dishledger.quality.stored import STAGING_AND_MODEL_TABLES, audit_model, turned_away
-from dishledger.reports.refresh import refresh_reports
+from dishledger.reports.refresh import PayoutPolicy, refresh_reports
 from dishledger.session import build_session
 from dishledger.sources.feeds import open_feeds
 from dishledger.streaming.warehouse import WAREHOUSE_STREAM, keep_current
@@ -28,7 +28,7 @@ def refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if Layer.MODEL in options.layers:
         model.refresh_model(warehouse)
     if Layer.REPORTS in options.layers:
-        refresh_reports(warehouse, options.run_dates, options.versions, options.grain)
+        refresh_reports(warehouse, options.run_dates, PayoutPolicy(options.versions, options.grain))
 
 
 def stream(warehouse: Warehouse, options: argparse.Namespace) -> None:

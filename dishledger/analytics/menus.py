@@ -76,8 +76,8 @@ def price_lists(star: Star, restaurant_docs: DataFrame, instants: Sequence[datet
     listed = listed.selectExpr(
         "as_of_ts", "restaurant_id", "explode(array_distinct(ids)) AS product_id", "true AS listed"
     )
-    names = in_force(star.restaurant_history).select("as_of_ts", "restaurant_id", "restaurant_name")
-    products = lookup(in_force(star.product_history), names, ["as_of_ts", "restaurant_id"], "inner")
+    names = in_force(star.restaurant_history()).select("as_of_ts", "restaurant_id", "restaurant_name")
+    products = lookup(in_force(star.product_history()), names, ["as_of_ts", "restaurant_id"], "inner")
     return products.join(listed, ["as_of_ts", "restaurant_id", "product_id"], "left").selectExpr(
         "as_of_ts",
         "product_id",

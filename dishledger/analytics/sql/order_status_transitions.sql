@@ -10,6 +10,7 @@ WITH stays AS (
         (epoch_us(update_ts) - epoch_us(lag(update_ts) OVER by_order)) / 1e6 AS seconds
     FROM stays WINDOW by_order AS (PARTITION BY object_id ORDER BY update_ts)
 )
-SELECT restaurant_id, from_status, to_status, count(*) AS transitions, avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+SELECT restaurant_id, from_status, to_status, count(*) AS transitions, avg(seconds) AS mean_seconds,
+    max(seconds) AS max_seconds
 FROM steps WHERE restaurant_id IS NOT NULL AND from_status IS NOT NULL
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- The pairs of products that share at least three orders.
 -- uses: current_lines
 WITH baskets AS (
-    SELECT order_key, product_id, count(*) OVER (PARTITION BY product_id) AS baskets FROM current_lines WHERE quantity > 0
+    SELECT order_key, product_id, count(*) OVER (PARTITION BY product_id) AS baskets FROM current_lines
+        WHERE quantity > 0
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
     a.baskets AS orders_a, b.baskets AS orders_b,

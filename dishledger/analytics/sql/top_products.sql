@@ -1,7 +1,8 @@
 -- The five products with the most revenue per restaurant and month.
 -- uses: closed_orders, current_lines
 SELECT restaurant_id, month_start,
-    (row_number() OVER (PARTITION BY restaurant_id, month_start ORDER BY revenue DESC, product_id))::INT AS product_rank,
+    (row_number() OVER (PARTITION BY restaurant_id, month_start ORDER BY revenue DESC, product_id))::INT
+        AS product_rank,
     product_id, revenue, units, orders_count,
     (sum(revenue) OVER (PARTITION BY restaurant_id, month_start))::DECIMAL(18, 2) AS month_revenue
 FROM (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.reports.ledger import RUN_DATE
 from dishledger.reports.payouts import stored_payouts
-from dishledger.reports.refresh import backfill_run_dates, refresh_reports
+from dishledger.reports.refresh import USUAL_POLICY, PayoutPolicy, backfill_run_dates, refresh_reports
 from dishledger.sources.feeds import Feeds, open_feeds
 from dishledger.storage.table import Load
 from dishledger.warehouse import model, staging, tables
@@ -15,7 +15,7 @@ from dishledger.warehouse.layers import Layer, Warehouse
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, feeds: Feeds, run_date: date
+    warehouse: Warehouse, feeds: Feeds, run_date: date, policy: PayoutPolicy = USUAL_POLICY
 ) -> dict[Layer, Mapping[str, staging.Staged | Load]]:
     """Take what is new in the eight feeds through staging and the model into both reports.
 
@@ -25,7 +25,7 @@ def refresh_warehouse(
     return {
         Layer.STAGING: staging.refresh_staging(warehouse, feeds),
         Layer.MODEL: model.refresh_model(warehouse),
-        Layer.REPORTS: refresh_reports(warehouse, [run_date]),
+        Layer.REPORTS: refresh_reports(warehouse, [run_date], policy),
     }
 
 

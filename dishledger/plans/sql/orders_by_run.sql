@@ -11,7 +11,8 @@ WITH loaded_users AS (
     FROM order_docs JOIN two_runs ON update_ts > TIMESTAMP '2022-01-01' AND update_ts <= seen_until
     QUALIFY row_number() OVER (PARTITION BY run, object_id ORDER BY update_ts DESC) = 1
 )
-SELECT order_key, user_id, s.restaurant_id, active_from AS restaurant_active_from, order_ts, order_status, run AS loaded_run
+SELECT order_key, user_id, s.restaurant_id, active_from AS restaurant_active_from, order_ts, order_status,
+    run AS loaded_run
 FROM staged s
 JOIN dim_restaurants r ON r.restaurant_id = s.restaurant_id AND seen_until BETWEEN active_from AND active_to
 WHERE order_status IS NOT NULL AND year(order_ts) BETWEEN 2022 AND 2499

@@ -13,7 +13,8 @@ WITH first_events AS (
         AND order_key IN (SELECT order_key FROM orders_by_run WHERE loaded_run = 1)
 ), second_winners AS (
     SELECT * FROM (
-        SELECT * FROM valid_lines WHERE event_id > -1 AND coalesce(event_ts > (SELECT max(event_ts) FROM first_events), true)
+        SELECT * FROM valid_lines
+            WHERE event_id > -1 AND coalesce(event_ts > (SELECT max(event_ts) FROM first_events), true)
         UNION ALL SELECT * FROM first_winners ANTI JOIN first_matched USING (event_id, line_no)
     )
     QUALIFY row_number() OVER (PARTITION BY order_key, product_id ORDER BY event_id DESC, line_no DESC) = 1

@@ -3,7 +3,8 @@
 SELECT object_id,
     regexp_replace(json_object(
         'menu', [
-            CASE WHEN e IS NOT NULL THEN {'category': e.category, 'id': e.id, 'name': e.name, 'price': e.price::VARCHAR} END
+            CASE WHEN e IS NOT NULL THEN {'category': e.category, 'id': e.id, 'name': e.name,
+                'price': e.price::VARCHAR} END
             FOR e IN menu
         ],
         'name', name, 'object_id', object_id, 'update_ts', strftime(update_ts, '%Y-%m-%d %H:%M:%S')

@@ -12,6 +12,7 @@ UNION ALL SELECT 'delivery_feed', record_id::VARCHAR, 0, name
     )
     WHERE reads_null AND json_extract_string(doc, name) IS NOT NULL
 UNION ALL SELECT 'bonus_outbox', event_id::VARCHAR, line_no, name
-    FROM payment_lines UNPIVOT INCLUDE NULLS (amount FOR name IN (quantity, price, product_cost, bonus_payment, bonus_grant))
+    FROM payment_lines UNPIVOT INCLUDE NULLS (amount FOR name IN (quantity, price, product_cost, bonus_payment,
+        bonus_grant))
     JOIN payment_elements USING (event_id, line_no)
     WHERE amount IS NULL AND json_extract_string(element, name) IS NOT NULL

@@ -5,7 +5,8 @@ SELECT source_table, record_key, element_no, field_name, bad_value::DECIMAL(14,
         WHERE year(order_date) NOT BETWEEN 2022 AND 2499
     UNION ALL SELECT 'delivery_feed', record_id::VARCHAR, 0, 'delivery_ts', year(delivery_ts) FROM delivery_records
         WHERE year(delivery_ts) NOT BETWEEN 2022 AND 2499
-    UNION ALL SELECT 'delivery_feed', record_id::VARCHAR, 0, 'rate', rate FROM delivery_records WHERE rate NOT BETWEEN 0 AND 5
+    UNION ALL SELECT 'delivery_feed', record_id::VARCHAR, 0, 'rate', rate FROM delivery_records
+        WHERE rate NOT BETWEEN 0 AND 5
     UNION ALL SELECT 'delivery_feed', record_id::VARCHAR, 0, 'tip_sum', tip_sum FROM delivery_records WHERE tip_sum < 0
     UNION ALL SELECT 'restaurant_docs', object_id, position, 'menu.price', entry.price FROM latest_menu_entries
         WHERE entry.price < 0

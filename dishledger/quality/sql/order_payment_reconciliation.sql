@@ -4,7 +4,8 @@ WITH sides AS (
     SELECT order_key, object_id IS NOT NULL AS known, coalesce(upper(final_status) = 'CLOSED', false) AS closed,
         cost AS order_cost, paid_sum, coalesce(deliveries, 0) AS delivery_count
     FROM latest_orders
-    FULL JOIN (SELECT order_key, sum(product_cost)::DECIMAL(18, 2) AS paid_sum FROM current_lines GROUP BY ALL) USING (order_key)
+    FULL JOIN (SELECT order_key, sum(product_cost)::DECIMAL(18, 2) AS paid_sum FROM current_lines GROUP BY ALL)
+        USING (order_key)
     FULL JOIN (SELECT order_key, count(*) AS deliveries FROM current_deliveries GROUP BY ALL) USING (order_key)
     WHERE order_key IS NOT NULL
 )

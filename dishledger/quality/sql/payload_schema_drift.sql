@@ -8,7 +8,8 @@ WITH objects (source_table, prefix, doc, seen_ts) AS (
 )
 SELECT source_table, prefix || name AS field_path,
     CASE json_type(doc, '/' || name)
-        WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
+        WHEN 'VARCHAR' THEN 'string'
+        WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
         ELSE lower(json_type(doc, '/' || name))
     END AS json_type,
     count(*) AS occurrences, min(seen_ts) AS first_seen_ts, max(seen_ts) AS last_seen_ts

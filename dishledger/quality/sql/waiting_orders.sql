@@ -9,7 +9,8 @@ WITH arrivals AS (
     WHERE user_ref.id IS NOT NULL AND restaurant_ref.id IS NOT NULL
 )
 SELECT order_key, arrived_ts,
-    CASE WHEN user_ts <= arrived_ts THEN 'restaurant' WHEN restaurant_ts <= arrived_ts THEN 'user' ELSE 'both' END AS waits_for,
+    CASE WHEN user_ts <= arrived_ts THEN 'restaurant' WHEN restaurant_ts <= arrived_ts THEN 'user' ELSE 'both' END
+        AS waits_for,
     nullif(greatest(user_ts, restaurant_ts), 'infinity') AS ready_ts,
     (epoch_us(ready_ts) - epoch_us(arrived_ts)) // 1000000 AS wait_seconds
 FROM arrivals

@@ -17,13 +17,13 @@ def account_holders(spark: SparkSession, folder: str) -> DataFrame:
     """The bonus accounts of known users, each with its user's surrogate id and name."""
     feeds = open_feeds(spark, folder)
     accounts = feeds["bonus_users"].selectExpr("id AS account_id", "order_user_id AS user_id")
-    held = lookup(accounts, FeedStar(feeds).users, ["user_id"], "inner")
+    held = lookup(accounts, FeedStar(feeds).users(), ["user_id"], "inner")
     return held.selectExpr("account_id", "user_id", "lower(hex(user_sk)) AS user_sk", "user_name")
 
 
 def lines_at_current_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment line of a known product, with the name and price that the product has today."""
-    lines = FeedStar(open_feeds(spark, folder)).lines
+    lines = FeedStar(open_feeds(spark, folder)).lines()
     return lines.select("order_key", "product_id", "price", "product_name", "product_price")
 
 

@@ -39,7 +39,7 @@ def user_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_price_list(spark: SparkSession, folder: str) -> DataFrame:
     """The open version of every product, and since when it has stood."""
-    products = open_versions(FeedStar(open_feeds(spark, folder)).product_history)
+    products = open_versions(FeedStar(open_feeds(spark, folder)).product_history())
     return products.select("product_id", "product_name", "product_price", "restaurant_id", "active_from")
 
 
@@ -59,5 +59,5 @@ def closed_order_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_month_orders(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The model's orders from the calendar month before the run date, which the ledger pays for."""
-    orders = FeedStar(open_feeds(spark, folder)).orders.where(in_months("order_ts", [previous_month(run_date)]))
+    orders = FeedStar(open_feeds(spark, folder)).orders().where(in_months("order_ts", [previous_month(run_date)]))
     return orders.select("order_key", "restaurant_id", "order_ts", "order_status")

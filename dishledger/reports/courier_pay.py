@@ -79,8 +79,8 @@ def track_tiers(star: Star, tiers: Sequence[Tier] = TIERS) -> DataFrame:
 
 def restaurant_margins(star: Star, tiers: Sequence[Tier] = TIERS) -> DataFrame:
     """Per restaurant and month, the fees on its closed orders less the courier pay for all its orders."""
-    orders = materialize(priced_orders(star, tiers=tiers).drop("user_id", "restaurant_name"))
-    deliveries = _with_tier(lookup(star.deliveries, orders, ["order_key"], "inner"), ["restaurant_id"], tiers)
+    orders = materialize(priced_orders(star, tiers=tiers).drop("user_id"))
+    deliveries = _with_tier(lookup(star.deliveries(), orders, ["order_key"], "inner"), ["restaurant_id"], tiers)
     income = orders.selectExpr("restaurant_id", "month_start", f"IF({IS_CLOSED}, amount, NULL) AS charged")
     costs = deliveries.selectExpr("restaurant_id", "month_start", f"{for_tier('tier', 'line_pay_{}', tiers)} AS pay")
     return (

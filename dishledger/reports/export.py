@@ -15,7 +15,7 @@ from dishledger.warehouse.star import FeedStar, Star
 
 def wide_sales(star: Star) -> DataFrame:
     """One row per sales line, of any order status, with its order, user, restaurant and product spelled out."""
-    return lookup(star.sales(), star.users.select("user_id", "user_name"), ["user_id"], "inner").selectExpr(
+    return lookup(star.sales(), star.users().select("user_id", "user_name"), ["user_id"], "inner").selectExpr(
         "order_key",
         "product_id",
         "order_ts",

@@ -43,8 +43,8 @@ def priced_orders(star: Star, months: Sequence[date] | None = None, tiers: Seque
         **{f"line_pay_{number}": f"sum({tier.pay('total_sum')})" for number, tier in numbered},
         **{f"raised_{number}": f"count_if({tier.is_raised('total_sum')})" for number, tier in numbered},
     }
-    per_order = star.lines.groupBy("order_key").agg(*as_columns(sums))
-    orders = star.orders if months is None else star.orders.where(in_months("order_ts", months))
+    per_order = star.lines().groupBy("order_key").agg(*as_columns(sums))
+    orders = star.orders() if months is None else star.orders().where(in_months("order_ts", months))
     derived = {
         "month_start": month_start("order_ts"),
         "line_count": "coalesce(lines, 0)",
@@ -57,7 +57,7 @@ def priced_orders(star: Star, months: Sequence[date] | None = None, tiers: Seque
 
 def priced_deliveries(star: Star, months: Sequence[date] | None = None, tiers: Sequence[Tier] = TIERS) -> DataFrame:
     """The deliveries of `priced_orders`, each with its order's columns."""
-    return lookup(star.deliveries, priced_orders(star, months, tiers), ["order_key"], "inner")
+    return lookup(star.deliveries(), priced_orders(star, months, tiers), ["order_key"], "inner")
 
 
 def month_measures(grain: Grain, tiers: Sequence[Tier] = TIERS) -> dict[str, str]:

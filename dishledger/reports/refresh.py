@@ -1,6 +1,7 @@
 """The report layer of a stored warehouse."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from dishledger.functions.times import month_start, next_month
@@ -15,6 +16,22 @@ from dishledger.warehouse.star import StoredStar
 from dishledger.warehouse.tables import DIM_ORDERS, FACT_SALES, LEDGER, SETTLEMENT
 
 
+@dataclass(frozen=True)
+class PayoutPolicy:
+    """The choices behind the two reports.
+
+    With `versions="all"`, menu changes between runs do not affect what is paid: sales under
+    replaced versions stay settled, and a line that was resent after such a change counts once.
+    """
+
+    versions: Versions = "current"
+    grain: Grain = "line"
+    tiers: Sequence[Tier] = TIERS
+
+
+USUAL_POLICY = PayoutPolicy()
+
+
 def refresh_settlement(warehouse: Warehouse, versions: Versions = "current", *, changed_only: bool = False) -> Load:
     """Settle all history again. A day that is now absent or cannot be stored keeps the row it has.
 
@@ -28,27 +45,25 @@ def refresh_settlement(warehouse: Warehouse, versions: Versions = "current", *,
     some_orders = None
     if changed_only and settled and settled["all_versions"] == inputs["all_versions"]:
         some_orders = materialize(orders_of_changed_days(warehouse, settled))
-    days = daily_settlement(StoredStar(warehouse, some_orders), versions)
+    days = daily_settlement(StoredStar(warehouse, some_orders, lines_once=versions == "all"), versions)
     load = warehouse.table(SETTLEMENT).upsert(days, check_key=False)
     cursors.save(SETTLEMENT.short_name, inputs)
     return load
 
 
-def refresh_ledger(
-    warehouse: Warehouse, run_dates: Iterable[date], grain: Grain = "line", tiers: Sequence[Tier] = TIERS
-) -> Load:
+def refresh_ledger(warehouse: Warehouse, run_dates: Iterable[date], policy: PayoutPolicy = USUAL_POLICY) -> Load:
     """Recompute the month before each run date, all in one pass. Other months are left alone."""
-    rows = monthly_ledger(StoredStar(warehouse), run_dates, grain, tiers)
-    return warehouse.table(LEDGER).upsert(rows, check_key=False)
+    star = StoredStar(warehouse, lines_once=policy.versions == "all")
+    return warehouse.table(LEDGER).upsert(monthly_ledger(star, run_dates, policy.grain, policy.tiers), check_key=False)
 
 
 def refresh_reports(
-    warehouse: Warehouse, run_dates: Iterable[date], versions: Versions = "current", grain: Grain = "line"
+    warehouse: Warehouse, run_dates: Iterable[date], policy: PayoutPolicy = USUAL_POLICY
 ) -> dict[str, Load]:
     """Refresh the settlement and, only if that has succeeded, the ledger for each run date."""
     with warehouse.refreshing(Layer.REPORTS, after=Layer.MODEL):
-        settled = refresh_settlement(warehouse, versions, changed_only=warehouse.table(FACT_SALES).is_large())
-        return {SETTLEMENT.short_name: settled, LEDGER.short_name: refresh_ledger(warehouse, run_dates, grain)}
+        settled = refresh_settlement(warehouse, policy.versions, changed_only=warehouse.table(FACT_SALES).is_large())
+        return {SETTLEMENT.short_name: settled, LEDGER.short_name: refresh_ledger(warehouse, run_dates, policy)}
 
 
 def backfill_run_dates(warehouse: Warehouse) -> list[date]:

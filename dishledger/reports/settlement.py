@@ -43,7 +43,7 @@ def daily_settlement(star: Star, versions: Versions = "current") -> DataFrame:
     was loaded under are open, so a day shrinks after a later price change or renaming. With
     `"all"` every line counts, at the price that it was loaded with.
     """
-    orders, lines = star.orders.where(IS_CLOSED), star.lines
+    orders, lines = star.named_orders().where(IS_CLOSED), star.priced_lines()
     if versions == "current":
         orders, lines = orders.where("restaurant_is_open"), lines.where("product_is_open")
     # Summing per order first makes the join one to one and the count of orders a plain count.

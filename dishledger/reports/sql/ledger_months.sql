@@ -9,6 +9,7 @@ SELECT grain, month_start, tier, count(DISTINCT delivery_id) AS deliveries,
     try_cast(sum(pay) AS DECIMAL(14, 2)) AS courier_order_sum,
     try_cast(sum(tip_sum) AS DECIMAL(14, 2)) AS courier_tips_sum,
     try_cast(sum(pay) + sum(tip_sum) * 0.95 AS DECIMAL(14, 2)) AS courier_reward_sum,
-    orders_total_sum + courier_order_sum + courier_tips_sum + courier_reward_sum IS NOT NULL AND rate_avg >= 1 AS storable
+    orders_total_sum + courier_order_sum + courier_tips_sum + courier_reward_sum IS NOT NULL
+        AND rate_avg >= 1 AS storable
 FROM paid_items JOIN dim_couriers USING (courier_id)
 GROUP BY grain, month_start, tier, courier_id, courier_name

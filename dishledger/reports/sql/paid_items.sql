@@ -1,9 +1,11 @@
 -- Each delivery once per sales line and once per order, with its courier's tier at that grain and its pay.
 -- uses: dim_deliveries, fact_product_sales, pay_scale
 WITH amounts AS (
-    SELECT 'line' AS grain, order_key, total_sum AS amount FROM dim_orders LEFT JOIN fact_product_sales USING (order_key)
+    SELECT 'line' AS grain, order_key, total_sum AS amount
+        FROM dim_orders LEFT JOIN fact_product_sales USING (order_key)
     UNION ALL
-    SELECT 'order', order_key, sum(total_sum) FROM dim_orders LEFT JOIN fact_product_sales USING (order_key) GROUP BY ALL
+    SELECT 'order', order_key, sum(total_sum)
+        FROM dim_orders LEFT JOIN fact_product_sales USING (order_key) GROUP BY ALL
 ), items AS (
     SELECT *, date_trunc('month', order_ts)::DATE AS month_start,
         sum(rate) OVER courier_month AS rate_sum, count(*) OVER courier_month AS ratings

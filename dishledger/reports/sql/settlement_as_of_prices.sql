@@ -15,6 +15,7 @@ WITH prices AS (
     WHERE upper(order_status) = 'CLOSED'
     GROUP BY ALL
 )
-SELECT restaurant_id, settlement_date, restaurant_name, orders_count, total_at_order_prices, total_at_open_prices, total_charged
+SELECT restaurant_id, settlement_date, restaurant_name, orders_count, total_at_order_prices, total_at_open_prices,
+    total_charged
 FROM days JOIN names USING (restaurant_id)
 WHERE (is_first OR last_ts >= active_from) AND last_ts <= active_to

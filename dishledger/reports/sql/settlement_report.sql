@@ -1,6 +1,7 @@
 -- The daily settlement of each restaurant, and whether each row can be stored.
 -- uses: fact_product_sales
-SELECT restaurant_id, order_ts::DATE AS settlement_date, restaurant_name, count(DISTINCT order_key)::INT AS orders_count,
+SELECT restaurant_id, order_ts::DATE AS settlement_date, restaurant_name,
+    count(DISTINCT order_key)::INT AS orders_count,
     try_cast(sum(count * product_price::DECIMAL(38, 2)) AS DECIMAL(14, 2)) AS orders_total_sum,
     try_cast(sum(bonus_payment) AS DECIMAL(14, 2)) AS orders_bonus_payment_sum,
     try_cast(sum(bonus_grant) AS DECIMAL(14, 2)) AS orders_bonus_granted_sum,

@@ -3,7 +3,8 @@
 WITH seen_orders AS (
     SELECT run, object_id AS order_key, restaurant_ref.id AS restaurant_id, order_date::DATE AS settlement_date
     FROM order_docs JOIN two_runs ON update_ts <= seen_until
-    QUALIFY row_number() OVER (PARTITION BY run, object_id ORDER BY update_ts DESC) = 1 AND upper(final_status) = 'CLOSED'
+    QUALIFY row_number() OVER (PARTITION BY run, object_id ORDER BY update_ts DESC) = 1
+        AND upper(final_status) = 'CLOSED'
 ), seen_lines AS (
     SELECT run, order_key, product_cost * 0.75 - bonus_payment AS reward
     FROM valid_lines JOIN two_runs ON event_ts <= seen_until

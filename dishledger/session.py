@@ -20,6 +20,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings applied unless the session has its own. Spark estimates a table's size from its compressed
+# files and overlooks exploded arrays, which can be thirty times too low. So an estimate must be
+# very small to justify a broadcast, and anything larger has to be measured first.
+DEFAULT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
+}
+
 # Settings that only make runs faster, applied to sessions that this library starts.
 TUNING_SETTINGS = {
     # A warehouse pass compiles several hundred stages, and each later pass compiles the same ones.
@@ -31,8 +39,9 @@ TUNING_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required and the default settings to a session that was started elsewhere."""
+    has_its_own = any(spark.conf.get(name, None) for name in DEFAULT_SETTINGS)
+    for name, value in (REQUIRED_SETTINGS if has_its_own else REQUIRED_SETTINGS | DEFAULT_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 

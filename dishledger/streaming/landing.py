@@ -53,6 +53,8 @@ class StreamJob:
         """Resume from the progress saved in the warehouse. Without `every`, stop once all landed files are done."""
         for spec in self.publishes:
             warehouse.table(spec).create()
+        for feed in self.feeds:
+            Folder(warehouse.spark, f"{landing}/{feed}").create()
         trigger = {"processingTime": f"{every.total_seconds():.0f} seconds"} if every else {"availableNow": True}
         progress = f"{warehouse.folder}/streams/{self.name}"
         return self._writer(warehouse, landing).option("checkpointLocation", progress).trigger(**trigger).start()
@@ -106,12 +108,12 @@ def land_in_batches(spark: SparkSession, feeds: Feeds, landing: str, batches: in
         batch_of = " + ".join(["0", *(f"int({arrival} > {literal(end)})" for end in ends[:-1])])
         numbered = feeds[feed].selectExpr("*", f"{batch_of} AS batch")
         numbered.write.partitionBy("batch").parquet(f"{landing}/coming/{feed}")
-        Folder(spark, f"{landing}/{feed}").create()
 
     run_together(spark, {feed: partial(split, feed) for feed in feeds})
     folder = Folder(spark, landing)
     for batch in range(batches):
         for feed in feeds:
             if folder.last_name(f"coming/{feed}/batch={batch}"):
+                Folder(spark, f"{landing}/{feed}").create()
                 folder.move(f"coming/{feed}/batch={batch}", f"{feed}/batch-{batch}")
         yield batch

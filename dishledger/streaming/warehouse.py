@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dishledger.functions.times import next_month
 from dishledger.reports.payouts import stored_payouts
-from dishledger.reports.refresh import backfill_run_dates, refresh_reports
+from dishledger.reports.refresh import PayoutPolicy, backfill_run_dates, refresh_reports
 from dishledger.sources.feeds import SCHEMAS, Feeds, open_feeds
 from dishledger.streaming.landing import StreamJob
 from dishledger.warehouse import model, staging
@@ -15,6 +15,8 @@ from dishledger.warehouse.layers import Layer, Warehouse
 from dishledger.warehouse.tables import LEDGER, SETTLEMENT
 
 REFRESH_INTERVAL = timedelta(minutes=30)
+# Where a stream's batches end is an accident, and must not decide which sales are paid out.
+STREAM_POLICY = PayoutPolicy(versions="all")
 
 
 def merge_feeds(warehouse: Warehouse, arrived: Feeds) -> None:
@@ -29,7 +31,7 @@ def merge_feeds(warehouse: Warehouse, arrived: Feeds) -> None:
     cursors, now = warehouse.cursors(Layer.REPORTS), staging.ORDERS.saved_mark(warehouse)
     last_time = cursors.mark("stream", "last_clock_ts")
     run_dates = _run_dates(last_time.date(), now.date()) if last_time else backfill_run_dates(warehouse)
-    refresh_reports(warehouse, [day for day in run_dates if day <= now.date()])
+    refresh_reports(warehouse, [day for day in run_dates if day <= now.date()], STREAM_POLICY)
     cursors.save("stream", {"last_clock_ts": now})
 
 

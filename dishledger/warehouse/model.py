@@ -18,6 +18,7 @@ from dishledger.operators.incremental import Increment
 from dishledger.operators.merge import absent_rows, latest_per_key
 from dishledger.session import run_together
 from dishledger.sources.courier_service import courier_records, delivery_records
+from dishledger.sources.documents import menu_entries
 from dishledger.sources.feeds import Feeds
 from dishledger.sources.payments import LINE_KEY, LINE_VERSION, typed_lines
 from dishledger.storage.spec import TableSpec
@@ -107,12 +108,12 @@ def _restaurants(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 def _products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     documents = rows.staged_documents(staged, "restaurant_docs", "name", "menu")
+    entries, is_valid = menu_entries(rows.named_menus(documents)), passes(tables.DIM_PRODUCTS.rules)
     observations = rows.menu_observations(documents, warehouse.read(tables.DIM_RESTAURANTS))
-    is_valid = passes(tables.DIM_PRODUCTS.rules)
     versions = rows.product_versions(observations.where(is_valid))
-    history = warehouse.table(tables.DIM_PRODUCTS).read_candidates(observations, ["product_id"])
+    history = warehouse.table(tables.DIM_PRODUCTS).read_candidates(entries, ["product_id"])
     changes = history_changes(history, versions, ["product_id"], rows.PRODUCT_TRACKED)
-    return changes.unionByName(observations.where(f"NOT {is_valid}"), allowMissingColumns=True)
+    return changes.unionByName(entries.where(f"NOT {is_valid}"), allowMissingColumns=True)
 
 
 def observed_instants(staged_orders: DataFrame, staged_deliveries: DataFrame | None = None) -> DataFrame:
@@ -138,9 +139,8 @@ def _orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def _deliveries(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    fields = ("order_key", "courier_id", "address", "rate", "tip_sum")
-    records = delivery_records(staged.selectExpr("object_value AS payload"), *fields).drop("payload", "is_readable")
-    deliveries = _with_held(records, warehouse.table(tables.DIM_DELIVERIES), staged)
+    records = delivery_records(staged.selectExpr("object_value AS payload"), *rows.DELIVERY_VALUES)
+    deliveries = _with_held(records.drop("payload", "is_readable"), warehouse.table(tables.DIM_DELIVERIES), staged)
     orders = _parent_rows(warehouse, tables.DIM_ORDERS, tables.DIM_DELIVERIES, deliveries)
     return rows.link_deliveries(deliveries, orders, warehouse.read(tables.DIM_COURIERS))
 

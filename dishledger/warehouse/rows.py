@@ -14,6 +14,10 @@ from dishledger.sources.feeds import SCHEMAS
 # The columns whose change opens a new version. Renaming a restaurant thus reopens its whole menu.
 RESTAURANT_TRACKED = ("restaurant_name",)
 PRODUCT_TRACKED = ("product_name", "product_price", "restaurant_id", "restaurant_active_from")
+# Of several menu entries for one product and instant, the greatest in these columns counts.
+MENU_PRECEDENCE = ("restaurant_id", "menu_position")
+# What the model keeps of a delivery, beside its id and time.
+DELIVERY_VALUES = ("order_key", "courier_id", "address", "rate", "tip_sum")
 
 
 def staged_documents(staged: DataFrame, feed: str, *fields: str) -> DataFrame:
@@ -48,11 +52,15 @@ def restaurant_versions(restaurant_docs: DataFrame) -> DataFrame:
     )
 
 
+def named_menus(restaurant_docs: DataFrame) -> DataFrame:
+    """The menus of the documents that have a name. The others never reach the restaurant history."""
+    named_documents = restaurant_docs.where("name IS NOT NULL")
+    return named_documents.selectExpr("object_id AS restaurant_id", "update_ts AS active_from", "menu")
+
+
 def menu_observations(restaurant_docs: DataFrame, restaurant_history: DataFrame) -> DataFrame:
-    """The menu entries of the documents that have a name, each with the restaurant version then in force."""
-    menus = restaurant_docs.where("name IS NOT NULL").selectExpr(
-        "object_id AS restaurant_id", "update_ts AS active_from", "menu"
-    )
+    """The entries of the `named_menus`, each with the restaurant version then in force."""
+    menus = named_menus(restaurant_docs)
     owned = as_of_join(menus, restaurant_history, ["restaurant_id"], "active_from", "owner", ["restaurant_sk"])
     return menu_entries(
         owned.selectExpr("* EXCEPT (owner)", "owner.restaurant_sk", "owner.active_from AS restaurant_active_from")
@@ -60,8 +68,8 @@ def menu_observations(restaurant_docs: DataFrame, restaurant_history: DataFrame)
 
 
 def product_versions(observations: DataFrame) -> DataFrame:
-    """One version per product and instant from valid observations: the greatest restaurant id, then the last entry."""
-    winners = latest_per_key(observations, ["product_id", "active_from"], ["restaurant_id", "menu_position"])
+    """One version per product and instant from valid observations."""
+    winners = latest_per_key(observations, ["product_id", "active_from"], MENU_PRECEDENCE)
     return winners.selectExpr(f"{digest_id('product_id', 'active_from')} AS product_sk", "* EXCEPT (menu_position)")
 
 

@@ -17,7 +17,7 @@ from dishledger.operators.merge import latest_per_key
 from dishledger.sources.courier_service import FIRST_DELIVERY_MARK, current_couriers, current_deliveries, resume_from
 from dishledger.sources.documents import latest_versions, loadable_versions, menu_entries
 from dishledger.sources.feeds import Feeds
-from dishledger.sources.payments import FIRST_ID_MARK, current_lines
+from dishledger.sources.payments import FIRST_ID_MARK, LINE_KEY, LINE_VERSION, current_lines
 from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
 from dishledger.warehouse import rows, tables
@@ -31,82 +31,81 @@ class Star(ABC):
     reader, who can then sum the lines per order before it.
     """
 
-    @property
     @abstractmethod
     def orders(self) -> DataFrame:
-        """`order_key`, `order_ts`, `order_status`, `user_id`, `restaurant_id`, its name today, `restaurant_is_open`."""
+        """`order_key`, `order_ts`, `order_status`, `user_id` and `restaurant_id`."""
+
+    @abstractmethod
+    def named_orders(self) -> DataFrame:
+        """The orders with today's `restaurant_name`, and `restaurant_is_open` for the version they are linked to."""
 
-    @property
     @abstractmethod
     def lines(self) -> DataFrame:
-        """`order_key`, the fact's measures, the product's id, name and price, and `product_is_open`."""
+        """`order_key`, `product_id` and the sales fact's measures."""
+
+    @abstractmethod
+    def priced_lines(self) -> DataFrame:
+        """The lines with `product_name`, `product_price` and `product_is_open` of the version they are linked to."""
 
-    @property
     @abstractmethod
     def deliveries(self) -> DataFrame:
-        """`delivery_id`, `order_key`, `delivery_ts`, `rate`, `tip_sum`, and the courier's id and name."""
+        """`delivery_id`, `order_key`, `delivery_ts`, `rate`, `tip_sum`, `courier_id` and `courier_name`."""
 
-    @property
     @abstractmethod
     def users(self) -> DataFrame:
         """The rows of the user dimension."""
 
-    @property
     @abstractmethod
     def restaurant_history(self) -> DataFrame:
         """The rows of the restaurant dimension."""
 
-    @property
     @abstractmethod
     def product_history(self) -> DataFrame:
         """The rows of the product dimension."""
 
     def sales(self) -> DataFrame:
-        """Every sales line with its order."""
-        return lookup(self.lines, self.orders, ["order_key"], "inner")
+        """Every priced line with its named order."""
+        return lookup(self.priced_lines(), self.named_orders(), ["order_key"], "inner")
 
 
 class StoredStar(Star):
     """The model of a warehouse, in which a row keeps the versions that were open when it was loaded.
 
-    Given `some_orders`, a materialized few of the order dimension's rows, it covers only those.
+    Args:
+        some_orders: A materialized few of the order dimension's rows, to cover only those.
+        lines_once: Of the rows that a resent line has under several product versions, take only the last.
     """
 
-    def __init__(self, warehouse: Warehouse, some_orders: DataFrame | None = None):
-        self._warehouse, self._some_orders = warehouse, some_orders
+    def __init__(self, warehouse: Warehouse, some_orders: DataFrame | None = None, *, lines_once: bool = False):
+        self._warehouse, self._some_orders, self._lines_once = warehouse, some_orders, lines_once
 
-    @cached_property
     def orders(self) -> DataFrame:
-        restaurants = open_versions(self.restaurant_history).selectExpr(
-            "restaurant_id", "restaurant_name", "restaurant_sk AS open_sk"
-        )
         orders = self._warehouse.read(tables.DIM_ORDERS) if self._some_orders is None else self._some_orders
-        return lookup(orders, restaurants, ["restaurant_id"], "inner").selectExpr(
-            *("order_key", "user_id", "restaurant_id", "order_ts", "order_status", "restaurant_name"),
-            "restaurant_sk = open_sk AS restaurant_is_open",
-        )
+        return orders.select(*tables.ORDER_COLUMNS)
+
+    def named_orders(self) -> DataFrame:
+        restaurants = open_versions(self.restaurant_history()).select("restaurant_id", "restaurant_name", "active_from")
+        named = lookup(self.orders(), restaurants, ["restaurant_id"], "inner")
+        return named.selectExpr("* EXCEPT (active_from)", "restaurant_active_from = active_from AS restaurant_is_open")
 
-    @cached_property
     def lines(self) -> DataFrame:
-        products = self.product_history.selectExpr(
-            "product_sk", "product_name", "product_price", f"{IS_OPEN} AS product_is_open"
-        )
-        return lookup(self._children(tables.FACT_SALES), products, ["product_sk"], "inner")
+        sales = self._children(tables.FACT_SALES)
+        return latest_per_key(sales, LINE_KEY, LINE_VERSION) if self._lines_once else sales
+
+    def priced_lines(self) -> DataFrame:
+        columns = ("product_sk", "product_name", "product_price", f"{IS_OPEN} AS product_is_open")
+        return lookup(self.lines(), self.product_history().selectExpr(*columns), ["product_sk"], "inner")
 
-    @cached_property
     def deliveries(self) -> DataFrame:
-        couriers = self._warehouse.read(tables.DIM_COURIERS).drop("courier_id")
-        return lookup(self._children(tables.DIM_DELIVERIES), couriers, ["courier_sk"], "inner")
+        couriers = self._warehouse.read(tables.DIM_COURIERS).select("courier_id", "courier_name")
+        return lookup(self._children(tables.DIM_DELIVERIES), couriers, ["courier_id"], "inner")
 
-    @cached_property
     def users(self) -> DataFrame:
         return self._warehouse.read(tables.DIM_USERS)
 
-    @cached_property
     def restaurant_history(self) -> DataFrame:
         return self._warehouse.read(tables.DIM_RESTAURANTS)
 
-    @cached_property
     def product_history(self) -> DataFrame:
         return self._warehouse.read(tables.DIM_PRODUCTS)
 
@@ -119,54 +118,56 @@ class FeedStar(Star):
     """The model after one load of the whole feeds, in which every row has the open versions.
 
     The open version of a restaurant or product has the values of its last valid document, so the
-    histories are built only for a reader who asks for them.
+    histories are built only for a reader who asks for them. The joins that drop rows without a
+    parent also bring its name and price.
     """
 
     def __init__(self, feeds: Feeds):
         self._feeds = feeds
 
-    @cached_property
     def orders(self) -> DataFrame:
+        return self.named_orders().drop("restaurant_name", "restaurant_is_open")
+
+    def named_orders(self) -> DataFrame:
         valid = rows.order_rows(latest_versions(self._versions("order_docs"))).where(passes(tables.DIM_ORDERS.rules))
-        restaurants = latest_per_key(self._restaurant_versions, ["restaurant_id"], ["active_from"]).selectExpr(
-            "restaurant_id", "restaurant_name", "true AS restaurant_is_open"
-        )
-        of_known_users = lookup(valid, self.users.select("user_id"), ["user_id"], "inner")
+        last_seen = latest_per_key(self._restaurant_versions(), ["restaurant_id"], ["active_from"])
+        restaurants = last_seen.selectExpr("restaurant_id", "restaurant_name", "true AS restaurant_is_open")
+        of_known_users = lookup(valid, self.users().select("user_id"), ["user_id"], "inner")
         return lookup(of_known_users, restaurants, ["restaurant_id"], "inner")
 
-    @cached_property
     def lines(self) -> DataFrame:
-        entries = menu_entries(self._versions("restaurant_docs").where("name IS NOT NULL"))
+        return self.priced_lines().drop("product_name", "product_price", "product_is_open")
+
+    def priced_lines(self) -> DataFrame:
+        entries = menu_entries(rows.named_menus(self._versions("restaurant_docs")))
         valid = entries.where(passes(tables.DIM_PRODUCTS.rules))
-        last_seen = latest_per_key(valid, ["product_id"], ["update_ts", "object_id", "menu_position"])
+        last_seen = latest_per_key(valid, ["product_id"], ["active_from", *rows.MENU_PRECEDENCE])
         products = last_seen.selectExpr("product_id", "product_name", "product_price", "true AS product_is_open")
         sales = rows.sale_rows(current_lines(past_mark(self._feeds["bonus_outbox"], "id", FIRST_ID_MARK)))
         return lookup(sales, products, ["product_id"], "inner")
 
-    @cached_property
     def deliveries(self) -> DataFrame:
-        fields = ("order_key", "courier_id", "address", "rate", "tip_sum")
-        records = current_deliveries(self._feeds["delivery_feed"], *fields, since=resume_from(FIRST_DELIVERY_MARK))
+        feed, since = self._feeds["delivery_feed"], resume_from(FIRST_DELIVERY_MARK)
+        valid = current_deliveries(feed, *rows.DELIVERY_VALUES, since=since).where(passes(tables.DIM_DELIVERIES.rules))
         couriers = current_couriers(self._feeds["courier_feed"]).where(passes(tables.DIM_COURIERS.rules))
-        valid = records.where(passes(tables.DIM_DELIVERIES.rules))
         return lookup(valid, couriers.select("courier_id", "courier_name"), ["courier_id"], "inner")
 
-    @cached_property
     def users(self) -> DataFrame:
         return rows.user_rows(latest_versions(self._versions("user_docs"))).where(passes(tables.DIM_USERS.rules))
 
-    @cached_property
     def restaurant_history(self) -> DataFrame:
-        versions = self._restaurant_versions.distinct()
-        return materialize(build_history(versions, ["restaurant_id"], rows.RESTAURANT_TRACKED))
+        return self._restaurant_history
 
-    @cached_property
     def product_history(self) -> DataFrame:
-        observations = rows.menu_observations(self._versions("restaurant_docs").distinct(), self.restaurant_history)
+        observations = rows.menu_observations(self._versions("restaurant_docs").distinct(), self.restaurant_history())
         versions = rows.product_versions(observations.where(passes(tables.DIM_PRODUCTS.rules)))
-        return materialize(build_history(versions, ["product_id"], rows.PRODUCT_TRACKED))
+        return build_history(versions, ["product_id"], rows.PRODUCT_TRACKED)
 
     @cached_property
+    def _restaurant_history(self) -> DataFrame:
+        versions = self._restaurant_versions().distinct()
+        return materialize(build_history(versions, ["restaurant_id"], rows.RESTAURANT_TRACKED))
+
     def _restaurant_versions(self) -> DataFrame:
         return rows.restaurant_versions(self._versions("restaurant_docs")).where(passes(tables.DIM_RESTAURANTS.rules))
 

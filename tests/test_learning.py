@@ -10,8 +10,9 @@ import pytest
 
 from dishledger.learning import anomalies, forecast, predictions, recommendations, segments
 from dishledger.learning.store import ModelFolder
+from dishledger.plain_sql import statement
 from dishledger.sources.feeds import CUT_OFF, open_feeds
-from tests.compare import rows_of
+from tests.compare import connect, rows_of
 from tests.samples import at, frame, write_feeds
 from tests.tangled import tangled_feeds
 
@@ -144,3 +145,13 @@ def test_planted_payouts_are_flagged_but_busy_weekends_are_not(spark, tmp_path):
         anomalies.unusual_payouts(payouts, model), "payee_id", "day(period_start)", "substring_index(reason, ' ', -1)"
     )
     assert flagged == [("3", 10, "high"), ("7", 20, "low"), ("9", 5, "negative")]
+
+
+def test_every_payout_that_cannot_be_stored_is_flagged_and_few_others(spark, data):
+    folder = str(data / "sf0.01")
+    flagged = anomalies.payout_anomalies(spark, folder).where("report = 'settlement'")
+    days = set(rows_of(flagged, "payee_id", "period_start"))
+    with connect(folder) as connection:
+        report = connection.sql(statement("settlement_report")).fetchall()
+    assert {(restaurant, day) for restaurant, day, *_, storable in report if not storable} < days
+    assert len(days) < 0.01 * len(report)

@@ -48,6 +48,13 @@ def test_the_reports_stay_in_the_jvm_and_read_only_what_they_need(feeds):
         assert not re.search("note:string|order_items:|category:", plan)
 
 
+def test_a_session_keeps_its_own_broadcast_threshold(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert configure(session).conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+
+
 def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(own_session):
     own_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     own_session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

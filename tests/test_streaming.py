@@ -12,12 +12,25 @@ from dishledger.reports.payouts import stored_payouts
 from dishledger.sources.feeds import SCHEMAS
 from dishledger.storage.table import Table
 from dishledger.streaming import couriers, menus, orders, outbox, settlement
-from dishledger.streaming.warehouse import WAREHOUSE_STREAM
+from dishledger.streaming.warehouse import WAREHOUSE_STREAM, stream_warehouse_refresh
 from dishledger.warehouse import model, tables
 from tests.compare import assert_matches_sql, rows_of
-from tests.samples import FOUR_ORDERS, arrow_table, delivery, feeds_of, money, order, write_feeds
+from tests.samples import (
+    FOUR_ORDERS,
+    arrow_table,
+    delivery,
+    event,
+    feeds_of,
+    line,
+    money,
+    order,
+    restaurant,
+    write_feeds,
+)
 from tests.tangled import tangled_feeds
 
+FOUR_ORDERS_REWARDS = dict(zip(("c1", "c2", "r1", "r2"), money("840", "209.50", "3955", "7.52")))
+
 
 def reading(spec, *columns):
     return lambda warehouse: warehouse.read(spec).selectExpr(*(columns or "*"))
@@ -45,10 +58,9 @@ STREAMS = {
 
 
 def land(folder, batch, **rows):
-    for feed, columns in SCHEMAS.items():
+    for feed in rows:
         (folder / feed).mkdir(parents=True, exist_ok=True)
-        if feed in rows:
-            pq.write_table(arrow_table(ddl(columns), rows[feed]), folder / feed / f"{batch}.parquet")
+        pq.write_table(arrow_table(ddl(SCHEMAS[feed]), rows[feed]), folder / feed / f"{batch}.parquet")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -79,7 +91,7 @@ def test_a_stream_survives_disorder_and_a_failed_batch(spark, warehouse, tmp_pat
     assert_matches_sql(read_result(warehouse), write_feeds(tmp_path, **rows), statement(name))
 
 
-def test_the_warehouse_stream_loads_what_a_time_cursor_would_skip(warehouse, tmp_path):
+def test_the_warehouse_stream_pays_the_same_after_late_rows_and_menu_changes(warehouse, tmp_path):
     late_event, *newer_events = FOUR_ORDERS["bonus_outbox"]
     mistaken = delivery(0, "d1", "2024-01-10 12:45:00", "o1", "c1", rate=1)
     correction, *other_deliveries = FOUR_ORDERS["delivery_feed"]
@@ -87,9 +99,17 @@ def test_the_warehouse_stream_loads_what_a_time_cursor_would_skip(warehouse, tmp
     batches = [
         FOUR_ORDERS | {"bonus_outbox": newer_events, "delivery_feed": [mistaken, *other_deliveries]},
         {"bonus_outbox": [late_event], "delivery_feed": [correction], "order_docs": [stale_order]},
+        {
+            "restaurant_docs": [restaurant("r1", "2024-02-05", "Broths", p1="120", p2="5000")],
+            "bonus_outbox": [event(4, "2024-02-06", "o2", line("p1", 100, granted=5))],
+        },
     ]
     for number, rows in enumerate(batches):
         land(tmp_path / "landing", number, **rows)
         WAREHOUSE_STREAM.start(warehouse, str(tmp_path / "landing")).awaitTermination()
-    rewards = dict(zip(("c1", "c2", "r1", "r2"), money("840", "209.50", "3955", "7.52")))
-    assert dict(rows_of(stored_payouts(warehouse), "payee_id", "reward_sum")) == rewards
+    assert dict(rows_of(stored_payouts(warehouse), "payee_id", "reward_sum")) == FOUR_ORDERS_REWARDS
+
+
+def test_replaying_whole_feeds_pays_what_one_pass_would(spark, tmp_path):
+    payouts = stream_warehouse_refresh(spark, write_feeds(tmp_path, **FOUR_ORDERS))
+    assert dict(rows_of(payouts, "payee_id", "reward_sum")) == FOUR_ORDERS_REWARDS
