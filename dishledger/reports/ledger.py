@@ -28,6 +28,11 @@ RUN_DATE = date(2024, 3, 15)
 Grain = Literal["line", "order"]
 
 
+def months_paid_on(run_dates: Iterable[date]) -> list[date]:
+    """The first days of the calendar months before the run dates."""
+    return sorted(set(map(previous_month, run_dates)))
+
+
 def priced_orders(star: Star, months: Sequence[date] | None = None, tiers: Sequence[Tier] = TIERS) -> DataFrame:
     """The orders of some or all months, each with what delivering it would earn in every tier.
 
@@ -85,7 +90,7 @@ def monthly_ledger(
 
     A courier none of whose orders has a sales line has null amounts, not the minimum pay.
     """
-    months = None if run_dates is None else sorted(set(map(previous_month, run_dates)))
+    months = None if run_dates is None else months_paid_on(run_dates)
     return (
         priced_deliveries(star, months, tiers)
         .groupBy("courier_id", "courier_name", "month_start")

@@ -1,15 +1,22 @@
-"""The report layer of a stored warehouse."""
+"""The report layer of a stored warehouse.
 
-from collections.abc import Iterable, Sequence
+A report row that is now absent or cannot be stored keeps the values it has. With `changed_only`,
+a refresh computes and writes just the rows that the model's loads since the last refresh can have
+affected. The stored report comes out the same.
+"""
+
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from dishledger.functions.times import month_start, next_month
-from dishledger.reports.changed_days import SETTLEMENT_INPUTS, orders_of_changed_days
-from dishledger.reports.ledger import Grain, monthly_ledger
+from dishledger.reports.changes import LEDGER_INPUTS, SETTLEMENT_INPUTS, ModelChanges
+from dishledger.reports.ledger import Grain, monthly_ledger, months_paid_on
 from dishledger.reports.settlement import Versions, daily_settlement
 from dishledger.reports.tiers import TIERS, Tier
-from dishledger.storage.scratch import materialize
+from dishledger.storage.spec import TableSpec
 from dishledger.storage.table import Load
 from dishledger.warehouse.layers import Layer, Warehouse
 from dishledger.warehouse.star import StoredStar
@@ -32,41 +39,57 @@ class PayoutPolicy:
 USUAL_POLICY = PayoutPolicy()
 
 
-def refresh_settlement(warehouse: Warehouse, versions: Versions = "current", *, changed_only: bool = False) -> Load:
-    """Settle all history again. A day that is now absent or cannot be stored keeps the row it has.
-
-    With `changed_only`, just the days that the model's loads since the last refresh can have
-    affected are computed and written. The stored report comes out the same.
-    """
-    cursors = warehouse.cursors(Layer.REPORTS)
-    settled = cursors.marks(SETTLEMENT.short_name)
-    inputs = {spec.short_name: warehouse.table(spec).last_load_no() for spec in SETTLEMENT_INPUTS}
-    inputs["all_versions"] = int(versions == "all")
-    some_orders = None
-    if changed_only and settled and settled["all_versions"] == inputs["all_versions"]:
-        some_orders = materialize(orders_of_changed_days(warehouse, settled))
-    days = daily_settlement(StoredStar(warehouse, some_orders, lines_once=versions == "all"), versions)
-    load = warehouse.table(SETTLEMENT).upsert(days, check_key=False)
-    cursors.save(SETTLEMENT.short_name, inputs)
-    return load
+def refresh_settlement(
+    warehouse: Warehouse, policy: PayoutPolicy = USUAL_POLICY, *, changed_only: bool = False
+) -> Load:
+    """Bring the settlement of all history up to date."""
+    with _since_last_refresh(warehouse, SETTLEMENT, SETTLEMENT_INPUTS, policy.versions) as changes:
+        orders = changes.orders_of_changed_days() if changed_only and changes else None
+        star = StoredStar(warehouse, orders, lines_once=policy.versions == "all")
+        return warehouse.table(SETTLEMENT).upsert(daily_settlement(star, policy.versions), check_key=False)
 
 
-def refresh_ledger(warehouse: Warehouse, run_dates: Iterable[date], policy: PayoutPolicy = USUAL_POLICY) -> Load:
-    """Recompute the month before each run date, all in one pass. Other months are left alone."""
-    star = StoredStar(warehouse, lines_once=policy.versions == "all")
-    return warehouse.table(LEDGER).upsert(monthly_ledger(star, run_dates, policy.grain, policy.tiers), check_key=False)
+def refresh_ledger(
+    warehouse: Warehouse, run_dates: Sequence[date], policy: PayoutPolicy = USUAL_POLICY, *, changed_only: bool = False
+) -> Load:
+    """Bring the month before each run date up to date, all in one pass. Other months are left alone."""
+    months = months_paid_on(run_dates)
+    with _since_last_refresh(warehouse, LEDGER, LEDGER_INPUTS, (months, policy)) as changes:
+        couriers, orders = changes.changed_couriers(months) if changed_only and changes else (None, None)
+        star = StoredStar(warehouse, orders, lines_once=policy.versions == "all")
+        rows = monthly_ledger(star, run_dates, policy.grain, policy.tiers)
+        if couriers is not None:
+            # Other couriers may share some of these orders, and their months would be incomplete.
+            rows = rows.join(couriers, "courier_id", "left_semi")
+        return warehouse.table(LEDGER).upsert(rows, check_key=False)
 
 
 def refresh_reports(
-    warehouse: Warehouse, run_dates: Iterable[date], policy: PayoutPolicy = USUAL_POLICY
+    warehouse: Warehouse, run_dates: Sequence[date], policy: PayoutPolicy = USUAL_POLICY
 ) -> dict[str, Load]:
-    """Refresh the settlement and, only if that has succeeded, the ledger for each run date."""
+    """Refresh the settlement and, only if that has succeeded, the ledger. A small warehouse is recomputed in full."""
     with warehouse.refreshing(Layer.REPORTS, after=Layer.MODEL):
-        settled = refresh_settlement(warehouse, policy.versions, changed_only=warehouse.table(FACT_SALES).is_large())
-        return {SETTLEMENT.short_name: settled, LEDGER.short_name: refresh_ledger(warehouse, run_dates, policy)}
+        is_large = warehouse.table(FACT_SALES).is_large()
+        return {
+            SETTLEMENT.name: refresh_settlement(warehouse, policy, changed_only=is_large),
+            LEDGER.name: refresh_ledger(warehouse, run_dates, policy, changed_only=is_large),
+        }
 
 
 def backfill_run_dates(warehouse: Warehouse) -> list[date]:
     """A run date for every month that has orders. The accepted years bound how many there can be."""
     months = warehouse.read(DIM_ORDERS).selectExpr(month_start("order_ts")).distinct().collect()
     return sorted(next_month(month) for (month,) in months)
+
+
+@contextmanager
+def _since_last_refresh(
+    warehouse: Warehouse, report: TableSpec, inputs: Iterable[TableSpec], terms: object
+) -> Iterator[ModelChanges | None]:
+    """The model's changes since the report's last refresh, if that was on the same terms. Success moves the cursor."""
+    cursors = warehouse.cursors(Layer.REPORTS)
+    before = cursors.marks(report.short_name)
+    now = {spec.short_name: warehouse.table(spec).last_load_no() for spec in inputs}
+    now["terms"] = zlib.crc32(repr(terms).encode())
+    yield ModelChanges(warehouse, before) if before and before["terms"] == now["terms"] else None
+    cursors.save(report.short_name, now)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dishledger.functions.sql import ddl, literal
-from dishledger.session import run_together
+from dishledger.session import run_together, with_few_partitions
 from dishledger.sources.feeds import SCHEMAS, Feeds
 from dishledger.storage.files import Folder
 from dishledger.storage.scratch import scratch_scope, temporary_folder
@@ -21,6 +21,8 @@ from dishledger.warehouse.layers import Warehouse
 
 # After a long stop, the backlog is worked off in batches of at most this much per feed.
 MAX_BATCH_BYTES = 64 * 2**30
+# Running totals are small however large their feed is, and each partition of state costs files in every batch.
+MOST_STATE_PARTITIONS = 32
 REPLAY_BATCHES = 3
 
 
@@ -93,7 +95,8 @@ class AggregatingStreamJob(StreamJob):
 
     def _writer(self, warehouse: Warehouse, landing: str) -> DataStreamWriter:
         (feed,) = self.feeds
-        totals = self.aggregate(read_landed(warehouse.spark, landing, feed, self.max_bytes))
+        spark = with_few_partitions(warehouse.spark, MOST_STATE_PARTITIONS)
+        totals = self.aggregate(read_landed(spark, landing, feed, self.max_bytes))
         writer = totals.writeStream.outputMode("update")
         return writer.foreachBatch(lambda changed, _batch_id: self.merge(warehouse, {feed: changed}))
 

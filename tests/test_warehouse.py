@@ -22,7 +22,7 @@ from dishledger.reports.tiers import Tier
 from dishledger.sources.feeds import feeds_as_of
 from dishledger.storage import table as table_module
 from dishledger.warehouse import model, staging, tables
-from dishledger.warehouse.layers import Layer, LayerNotReady
+from dishledger.warehouse.layers import Layer, LayerNotReady, Warehouse
 from dishledger.warehouse.star import FeedStar, StoredStar
 from tests.compare import rows_of
 from tests.samples import (
@@ -47,8 +47,16 @@ SOUPS_DAY = ("r1", date(2024, 1, 10), "Soups", 2, *money("5300", "20", "265", "1
 PIES_DAY = ("r2", date(2024, 1, 31), "Pies", 1, *money("10.02", "0", "0", "2.51", "7.52"))
 
 
-def test_one_pass_pays_restaurants_and_couriers(spark, warehouse):
-    refresh_warehouse(warehouse, feeds_of(spark, **FOUR_ORDERS), FEBRUARY)
+@pytest.fixture(scope="module")
+def paid_january(spark, tmp_path_factory):
+    """A warehouse after one pass over the four orders, for tests to copy."""
+    loaded = Warehouse(spark, str(tmp_path_factory.mktemp("january")))
+    refresh_warehouse(loaded, feeds_of(spark, **FOUR_ORDERS), FEBRUARY)
+    return loaded
+
+
+def test_one_pass_pays_restaurants_and_couriers(paid_january, warehouse):
+    shutil.copytree(paid_january.folder, warehouse.folder)
     january = [
         ("c1", 2024, 1, "Kim", 2, *money("5300", "4.00", "1325", "650", "200", "840")),
         ("c2", 2024, 1, "Lee", 1, *money("10.02", "5.00", "2.51", "200", "10", "209.50")),
@@ -157,9 +165,9 @@ def test_the_shortcuts_for_large_tables_change_no_result(spark, warehouse, tmp_p
     feeds, plain = feeds_of(spark, **tangled_feeds(9)), replace(warehouse, folder=str(tmp_path / "plain"))
     refresh_warehouse(warehouse, feeds_as_of(feeds, at("2024-03-10 03:00")), MARCH)
     shutil.copytree(warehouse.folder, plain.folder)
-    in_full = refresh_warehouse(plain, feeds, MARCH)[Layer.REPORTS]["settlement_report"]
+    in_full = refresh_warehouse(plain, feeds, MARCH)[Layer.REPORTS][tables.SETTLEMENT.name]
     monkeypatch.setattr(table_module, "PREFILTER_FROM_ROWS", 0)
-    changed = refresh_warehouse(warehouse, feeds, MARCH)[Layer.REPORTS]["settlement_report"]
+    changed = refresh_warehouse(warehouse, feeds, MARCH)[Layer.REPORTS][tables.SETTLEMENT.name]
     assert changed.accepted <= in_full.accepted
     for spec in (*tables.MODEL_TABLES, tables.SETTLEMENT, tables.LEDGER):
         assert rows_of(warehouse.read(spec)) == rows_of(plain.read(spec)), spec.name
@@ -177,6 +185,25 @@ def test_an_order_that_moves_changes_the_day_it_leaves_and_the_day_it_joins(spar
     ]
 
 
+@pytest.mark.parametrize(
+    ("change", "rewritten"),
+    [
+        ({"delivery_feed": [delivery(5, "d2", "2024-02-02 10:00:00", "o2", "c2")]}, ["c1", "c2"]),
+        ({"order_docs": [order("o2", "2024-02-02", "u2")]}, ["c1"]),
+        ({"bonus_outbox": [event(4, "2024-02-02", "o3", line("p3", 9000))]}, ["c2"]),
+        ({"bonus_outbox": [event(4, "2024-02-02", "o4", line("p3", 9000))]}, []),
+    ],
+    ids=["delivery reassigned", "order leaves the month", "line corrected", "line of another month"],
+)
+def test_only_the_couriers_that_a_change_concerns_are_paid_again(spark, paid_january, warehouse, change, rewritten):
+    shutil.copytree(paid_january.folder, warehouse.folder)
+    model.load_tables(warehouse, feeds_of(spark, **change))
+    refresh_ledger(warehouse, [FEBRUARY], changed_only=True)
+    ledger = warehouse.table(tables.LEDGER)
+    assert rows_of(ledger.read()) == rows_of(monthly_ledger(StoredStar(warehouse), [FEBRUARY]))
+    assert rows_of(ledger.loaded_after(1).rows, "courier_id") == [(courier_id,) for courier_id in rewritten]
+
+
 def test_a_failed_load_does_not_stop_the_others_but_holds_back_the_model(spark, warehouse):
     feeds = dict(feeds_of(spark, **FOUR_ORDERS))
     feeds["order_docs"] = feeds["order_docs"].drop("final_status")
