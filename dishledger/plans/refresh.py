@@ -20,7 +20,7 @@ def refresh_warehouse(
     """Take what is new in the eight feeds through staging and the model into both reports.
 
     The first pass creates the tables. After a failure, run it again: loads that had saved their
-    cursor find nothing to do, and the others repeat their work without doubling a row.
+    cursor find nothing to do, and the others finish or repeat their work without doubling a row.
     """
     return {
         Layer.STAGING: staging.refresh_staging(warehouse, feeds),

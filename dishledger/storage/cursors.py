@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from typing import Any, TypedDict
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,13 @@ _ID = re.compile(r"-?(0|[1-9][0-9]{0,18})")
 _TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?")
 
 
+class Move(TypedDict):
+    """A cursor's next row, and the note that it is to follow."""
+
+    row: dict[str, str]
+    after: dict[str, Any] | None
+
+
 class CursorTable:
     """Rows of `workflow_key` and `workflow_settings`, kept as small JSON files.
 
@@ -56,16 +64,26 @@ class CursorTable:
 
         A mark given as None is left as it is, so an input without rows never loses its place.
         """
-        journal = self._journal(key)
-        note = journal.last()
+        self.complete(self.prepare(key, marks))
+
+    def prepare(self, key: str, marks: Mapping[str, Mark | None]) -> Move | None:
+        """What `save` would write, or None if nothing moves. It can be stored with the data and completed later."""
+        note = self._journal(key).last()
         before = _settings(note) if note else {}
         moved = {
             name: mark.isoformat() if isinstance(mark, datetime) else mark
             for name, mark in marks.items()
             if mark is not None and mark != _read_mark(name, before.get(name))
         }
-        if moved:
-            journal.add({"workflow_key": key, "workflow_settings": json.dumps({**before, **moved})}, note)
+        row = {"workflow_key": key, "workflow_settings": json.dumps({**before, **moved})}
+        return Move(row=row, after=note) if moved else None
+
+    def complete(self, move: Move | None) -> None:
+        """Make a prepared move, unless the cursor has been saved since it was prepared."""
+        if move:
+            journal = self._journal(move["row"]["workflow_key"])
+            if journal.last() == move["after"]:
+                journal.add(move["row"], move["after"])
 
     def restore(self, saved: DataFrame, keys: Iterable[str]) -> None:
         """Take over the rows for these keys from another cursor table, such as that of an older warehouse."""

@@ -89,13 +89,17 @@ class Table:
     def create(self) -> Self:
         """Record the declared schema and start the table empty, unless it exists."""
         if not self.exists():
-            self._publish([], [], after=None)
+            self._publish([], [], receipt=None, after=None)
         return self
 
     def last_load_no(self) -> int:
         """The number of the newest load, 0 for a table that was only created."""
         return self._state()["number"]
 
+    def last_receipt(self) -> Any:
+        """The receipt that the newest load was published with, if any."""
+        return self._state()["receipt"]
+
     def count(self) -> int:
         """The number of current rows. It is already known unless several loads overlap."""
         live = self._state()["live"]
@@ -158,6 +162,7 @@ class Table:
         check_key: bool = True,
         only_newer: bool = False,
         metrics: Mapping[str, str] | None = None,
+        receipt: Any = None,
     ) -> Load:
         """Check a batch and, in one step, put its good rows in place of the stored rows with their keys.
 
@@ -166,6 +171,7 @@ class Table:
             check_key: False skips the uniqueness check, for a batch that was just grouped by the key.
             only_newer: Leave out a row whose `version` is not above that of the stored row.
             metrics: SQL aggregates over the rows of the batch, computed while it is written.
+            receipt: A JSON value to publish together with the rows, and to get back from `last_receipt`.
 
         Raises:
             ConstraintViolation: If a row cannot be stored and the table is set to stop for that.
@@ -190,7 +196,7 @@ class Table:
 
         if load.accepted or load.held or state["held"]:
             live = [*state["live"], parts["accepted"]] if load.accepted else state["live"]
-            self._publish(self._folded(live, folder), [parts["held"]] if load.held else [], after=state)
+            self._publish(self._folded(live, folder), [parts["held"]] if load.held else [], receipt, after=state)
         logger.info("%s: %d accepted, %d rejected, %d held", self.spec.name, load.accepted, load.rejected, load.held)
         return load
 
@@ -200,8 +206,9 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return state
 
-    def _publish(self, live: list[_Part], held: list[_Part], after: dict[str, Any] | None) -> None:
-        self._loads.add({"columns": dict(self.spec.columns), "key": self.spec.key, "live": live, "held": held}, after)
+    def _publish(self, live: list[_Part], held: list[_Part], receipt: Any, after: dict[str, Any] | None) -> None:
+        declared = {"columns": dict(self.spec.columns), "key": self.spec.key}
+        self._loads.add({**declared, "live": live, "held": held, "receipt": receipt}, after)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

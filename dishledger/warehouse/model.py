@@ -5,7 +5,7 @@ and offers them to its table. The table stores the good ones, sets aside those t
 constraint, and holds those whose parent has not arrived. The cursor is saved last.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 
 from dishledger.operators.constraints import passes
 from dishledger.operators.history import history_changes
-from dishledger.operators.incremental import Increment
+from dishledger.operators.incremental import Increment, Mark
 from dishledger.operators.merge import absent_rows, latest_per_key
 from dishledger.session import run_together
 from dishledger.sources.courier_service import courier_records, delivery_records
 from dishledger.sources.documents import menu_entries
 from dishledger.sources.feeds import Feeds
 from dishledger.sources.payments import LINE_KEY, LINE_VERSION, typed_lines
+from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
 from dishledger.storage.table import Load, Table
 from dishledger.warehouse import rows, staging, tables
@@ -69,27 +70,36 @@ class ModelJob:
                 increments[source.mark_name] = staged.changed_after(mark)
         return increments
 
-    def advance(self, warehouse: Warehouse, taken: dict[str, Increment]) -> None:
+    def advance(self, warehouse: Warehouse, taken: Mapping[str, Increment]) -> None:
         """Save the marks of all inputs in the job's one cursor."""
-        marks = {name: increment.next_mark for name, increment in taken.items() if increment.count}
-        warehouse.cursors(Layer.MODEL).save(self.workflow_key, marks)
+        warehouse.cursors(Layer.MODEL).save(self.workflow_key, _next_marks(taken))
 
-    def load(self, warehouse: Warehouse, pending: dict[str, Increment], *, only_newer: bool = False) -> Load:
+    def load(self, warehouse: Warehouse, pending: Mapping[str, Increment], *, only_newer: bool = False) -> Load:
         """Merge pending rows into the table and move the cursor. With none, and none held, nothing is written."""
         table = warehouse.table(self.table).create()
-        if not any(increment.count for increment in pending.values()) and not table.held_count():
+        if not _next_marks(pending) and not table.held_count():
             return Load()
         batch = self.batch(warehouse, *(increment.rows for increment in pending.values()))
-        load = table.upsert(batch, only_newer=only_newer)
+        move = warehouse.cursors(Layer.MODEL).prepare(self.workflow_key, _next_marks(pending))
+        load = table.upsert(batch, only_newer=only_newer, receipt=move)
         self.advance(warehouse, pending)
         return load
 
     def run(self, warehouse: Warehouse, *, by_arrival: bool = False) -> Load:
-        """Load whatever is pending."""
+        """Load whatever is pending.
+
+        If the last run stopped between its rows and its cursor, the cursor is moved first. Loading
+        those rows again would not be harmless: sales would be doubled under newer product versions.
+        """
+        warehouse.cursors(Layer.MODEL).complete(warehouse.table(self.table).create().last_receipt())
         pending = self.pending(warehouse, by_arrival=by_arrival)
         return self.load(warehouse, pending, only_newer=by_arrival and bool(self.table.version))
 
 
+def _next_marks(taken: Mapping[str, Increment]) -> dict[str, Mark]:
+    return {name: increment.next_mark for name, increment in taken.items() if increment.count}
+
+
 def _users(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return rows.user_rows(rows.staged_documents(staged, "user_docs", "name", "login"))
 
@@ -109,7 +119,8 @@ def _restaurants(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def _products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     documents = rows.staged_documents(staged, "restaurant_docs", "name", "menu")
     entries, is_valid = menu_entries(rows.named_menus(documents)), passes(tables.DIM_PRODUCTS.rules)
-    observations = rows.menu_observations(documents, warehouse.read(tables.DIM_RESTAURANTS))
+    restaurants = warehouse.table(tables.DIM_RESTAURANTS).read_candidates(entries, ["restaurant_id"])
+    observations = rows.menu_observations(documents, restaurants)
     versions = rows.product_versions(observations.where(is_valid))
     history = warehouse.table(tables.DIM_PRODUCTS).read_candidates(entries, ["product_id"])
     changes = history_changes(history, versions, ["product_id"], rows.PRODUCT_TRACKED)
@@ -134,15 +145,15 @@ def _timestamps(warehouse: Warehouse, *staged: DataFrame) -> DataFrame:
 def _orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     documents = rows.staged_documents(staged, "order_docs", "order_date", "final_status", "user_ref", "restaurant_ref")
     orders = _with_held(rows.order_rows(documents), warehouse.table(tables.DIM_ORDERS), staged)
-    users = _parent_rows(warehouse, tables.DIM_USERS, tables.DIM_ORDERS, orders)
-    return rows.link_orders(orders, users, warehouse.read(tables.DIM_RESTAURANTS))
+    parents = (tables.DIM_USERS, tables.DIM_RESTAURANTS)
+    return rows.link_orders(*_with_parents(warehouse, tables.DIM_ORDERS, orders, *parents))
 
 
 def _deliveries(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     records = delivery_records(staged.selectExpr("object_value AS payload"), *rows.DELIVERY_VALUES)
     deliveries = _with_held(records.drop("payload", "is_readable"), warehouse.table(tables.DIM_DELIVERIES), staged)
-    orders = _parent_rows(warehouse, tables.DIM_ORDERS, tables.DIM_DELIVERIES, deliveries)
-    return rows.link_deliveries(deliveries, orders, warehouse.read(tables.DIM_COURIERS))
+    parents = (tables.DIM_ORDERS, tables.DIM_COURIERS)
+    return rows.link_deliveries(*_with_parents(warehouse, tables.DIM_DELIVERIES, deliveries, *parents))
 
 
 def _sales(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -150,14 +161,17 @@ def _sales(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     held = warehouse.table(tables.FACT_SALES).held().select(*LINE_KEY, *LINE_VERSION, *tables.SALE_MEASURES)
     lines = arrived.unionByName(held, allowMissingColumns=True)
     sales = latest_per_key(lines, LINE_KEY, LINE_VERSION, exempt=f"NOT {passes(tables.FACT_SALES.rules)}")
-    orders = _parent_rows(warehouse, tables.DIM_ORDERS, tables.FACT_SALES, lines)
-    return rows.link_sales(sales, orders, warehouse.read(tables.DIM_PRODUCTS))
+    parents = (tables.DIM_ORDERS, tables.DIM_PRODUCTS)
+    return rows.link_sales(*_with_parents(warehouse, tables.FACT_SALES, sales, *parents))
 
 
-def _parent_rows(warehouse: Warehouse, parent: TableSpec, child: TableSpec, batch: DataFrame) -> DataFrame:
-    """What a batch may need of a large parent table: all of it in the child's first load, and little after that."""
-    table = warehouse.table(parent)
-    return table.read_candidates(batch, parent.key) if warehouse.table(child).last_load_no() else table.read()
+def _with_parents(warehouse: Warehouse, child: TableSpec, batch: DataFrame, *parents: TableSpec) -> list[DataFrame]:
+    """The batch, followed by what it may need of each parent table: little of a large one, after the first load."""
+    stored = [warehouse.table(parent) for parent in parents]
+    if not warehouse.table(child).last_load_no() or not any(table.is_large() for table in stored):
+        return [batch, *(table.read() for table in stored)]
+    parsed = materialize(batch)
+    return [parsed, *(table.read_candidates(parsed, table.spec.key[:1]) for table in stored)]
 
 
 def _with_held(arrived: DataFrame, table: Table, staged: DataFrame) -> DataFrame:

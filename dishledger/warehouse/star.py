@@ -84,21 +84,25 @@ class StoredStar(Star):
         return orders.select(*tables.ORDER_COLUMNS)
 
     def named_orders(self) -> DataFrame:
-        restaurants = open_versions(self.restaurant_history()).select("restaurant_id", "restaurant_name", "active_from")
+        history = self._related(tables.DIM_RESTAURANTS, self._some_orders, "restaurant_id")
+        restaurants = open_versions(history).select("restaurant_id", "restaurant_name", "active_from")
         named = lookup(self.orders(), restaurants, ["restaurant_id"], "inner")
         return named.selectExpr("* EXCEPT (active_from)", "restaurant_active_from = active_from AS restaurant_is_open")
 
     def lines(self) -> DataFrame:
-        sales = self._children(tables.FACT_SALES)
+        sales = self._related(tables.FACT_SALES, self._some_orders, "order_sk")
         return latest_per_key(sales, LINE_KEY, LINE_VERSION) if self._lines_once else sales
 
     def priced_lines(self) -> DataFrame:
         columns = ("product_sk", "product_name", "product_price", f"{IS_OPEN} AS product_is_open")
-        return lookup(self.lines(), self.product_history().selectExpr(*columns), ["product_sk"], "inner")
+        lines = self.lines()
+        products = self._related(tables.DIM_PRODUCTS, lines, "product_id")
+        return lookup(lines, products.selectExpr(*columns), ["product_sk"], "inner")
 
     def deliveries(self) -> DataFrame:
         couriers = self._warehouse.read(tables.DIM_COURIERS).select("courier_id", "courier_name")
-        return lookup(self._children(tables.DIM_DELIVERIES), couriers, ["courier_id"], "inner")
+        deliveries = self._related(tables.DIM_DELIVERIES, self._some_orders, "order_sk")
+        return lookup(deliveries, couriers, ["courier_id"], "inner")
 
     def users(self) -> DataFrame:
         return self._warehouse.read(tables.DIM_USERS)
@@ -109,9 +113,10 @@ class StoredStar(Star):
     def product_history(self) -> DataFrame:
         return self._warehouse.read(tables.DIM_PRODUCTS)
 
-    def _children(self, spec: TableSpec) -> DataFrame:
+    def _related(self, spec: TableSpec, wanted: DataFrame | None, column: str) -> DataFrame:
+        """A whole table, or for a star of only some orders the part of it that can join `wanted`."""
         table = self._warehouse.table(spec)
-        return table.read() if self._some_orders is None else table.read_candidates(self._some_orders, ["order_sk"])
+        return table.read() if self._some_orders is None else table.read_candidates(wanted, [column])
 
 
 class FeedStar(Star):

@@ -147,6 +147,14 @@ def test_restarts_and_reruns_leave_the_state_of_one_undisturbed_pass(spark, ware
     assert rows_of(turned_away(warehouse)) == rows_of(turned_away(undisturbed))
 
 
+def test_a_restart_after_a_price_change_does_not_load_the_same_sales_again(spark, warehouse):
+    assert refresh_until(warehouse, feeds_of(spark, **FOUR_ORDERS), FEBRUARY, model.SALES.workflow_key)
+    repriced = restaurant("r1", "2024-02-05", p1="120", p2="5000")
+    model.load_tables(warehouse, feeds_of(spark, restaurant_docs=[repriced]))
+    assert warehouse.table(tables.FACT_SALES).count() == 4
+    assert warehouse.cursors(Layer.MODEL).mark("fct_product_sales", "last_update_ts") == at("2024-01-31 23:59:59")
+
+
 def test_adding_couriers_keeps_every_stored_row_and_the_audit_finds_only_real_damage(spark, warehouse):
     feeds = feeds_of(spark, **tangled_feeds(3))
     model.load_tables(warehouse, feeds, [model.SALES])
