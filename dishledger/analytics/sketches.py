@@ -101,6 +101,7 @@ def dominant_products(lines: DataFrame) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {ITEMS_TRACKED}) AS sketch"), F.expr("count(*) AS lines"))
     )
+    # Grouping by a constant gives no row for no input, where a plain aggregate would combine no sketches.
     summary = groups.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {ITEMS_TRACKED}), {most_listed}) AS leaders"),
         F.expr("sum(lines) AS total_lines"),

@@ -52,8 +52,9 @@ def _print_exactly(text: str) -> str:
 
 def _sort_by_code_point(text: str) -> str:
     """While keys are sorted, U+D7FF stands before each high character and moves it below the surrogates."""
-    shifted = rf"regexp_replace({text}, r'[\x{{D7FF}}\x{{E000}}-\x{{FFFF}}]', '퟿$0')"
-    return rf"regexp_replace(to_json(try_parse_json({shifted})), r'\x{{D7FF}}(.)', '$1')"
+    prefix = chr(0xD7FF)
+    shifted = rf"regexp_replace({text}, r'[{prefix}\x{{E000}}-\x{{FFFF}}]', '{prefix}$0')"
+    return f"regexp_replace(to_json(try_parse_json({shifted})), '{prefix}(.)', '$1')"
 
 
 def _respell_number(token: str) -> str:

@@ -23,7 +23,7 @@ def account_holders(spark: SparkSession, folder: str) -> DataFrame:
 
 def lines_at_current_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment line of a known product, with the name and price that the product has today."""
-    lines = FeedStar(open_feeds(spark, folder)).lines()
+    lines = FeedStar(open_feeds(spark, folder)).priced_lines()
     return lines.select("order_key", "product_id", "price", "product_name", "product_price")
 
 
