@@ -7,15 +7,15 @@ from datetime import date
 
 from dishledger.operators.constraints import OnViolation
 from dishledger.quality.checks import require_clean_feeds
-from dishledger.quality.stored import STAGING_AND_MODEL_TABLES, audit_model, turned_away
+from dishledger.quality.stored import audit_model, turned_away
 from dishledger.reports.refresh import PayoutPolicy, refresh_reports
 from dishledger.session import build_session
 from dishledger.sources.feeds import open_feeds
 from dishledger.streaming.warehouse import WAREHOUSE_STREAM, keep_current
 from dishledger.warehouse import model, staging
 from dishledger.warehouse.layers import Layer, Warehouse
+from dishledger.warehouse.retention import unused_folders
 from dishledger.warehouse.staging import SYSTEMS
-from dishledger.warehouse.tables import LEDGER, SETTLEMENT
 
 
 def refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -40,16 +40,23 @@ def stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def status(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Print the cursors, the rows that were turned away, and any broken constraint."""
     cursors = warehouse.cursors(Layer.STAGING).read().unionByName(warehouse.cursors(Layer.MODEL).read())
-    kept_out = turned_away(warehouse, (*STAGING_AND_MODEL_TABLES, SETTLEMENT, LEDGER))
-    for summary in (cursors, kept_out, audit_model(warehouse).where("violations > 0")):
+    for summary in (cursors, turned_away(warehouse), audit_model(warehouse).where("violations > 0")):
         summary.orderBy(*summary.columns).show(1000, truncate=False)
 
 
+def unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Print the folders that the warehouse no longer needs, one per line. Nothing is removed."""
+    for path in unused_folders(warehouse):
+        print(path)
+
+
 def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """Read the command and its options."""
     parser = argparse.ArgumentParser(prog="dishledger", description="An incremental food-delivery warehouse on Spark.")
     subparsers = parser.add_subparsers(required=True)
-    commands = {each: subparsers.add_parser(each.__name__, help=each.__doc__) for each in (refresh, stream, status)}
+    commands = {
+        each: subparsers.add_parser(each.__name__, help=each.__doc__) for each in (refresh, stream, status, unused)
+    }
     for command, subparser in commands.items():
         subparser.add_argument("warehouse", help="the warehouse's folder")
         subparser.set_defaults(command=command, strict=False)

@@ -1,6 +1,6 @@
 """The health of a stored warehouse: whether its constraints hold across all loads, and what it has turned away."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,9 @@ from dishledger.operators.constraints import REASON, duplicate_keys, missing_par
 from dishledger.operators.history import open_versions
 from dishledger.sources.feeds import open_feeds
 from dishledger.storage.spec import TableSpec
-from dishledger.warehouse import model, staging
+from dishledger.warehouse import model
 from dishledger.warehouse.layers import Warehouse
-from dishledger.warehouse.tables import MODEL_TABLES
-
-STAGING_AND_MODEL_TABLES = (*(load.table for load in staging.ALL_LOADS), *MODEL_TABLES)
+from dishledger.warehouse.tables import ALL_TABLES, MODEL_TABLES
 
 
 def audit_model(warehouse: Warehouse) -> DataFrame:
@@ -38,11 +36,11 @@ def audit_model(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def turned_away(warehouse: Warehouse, specs: Sequence[TableSpec] = STAGING_AND_MODEL_TABLES) -> DataFrame:
+def turned_away(warehouse: Warehouse) -> DataFrame:
     """How many distinct rows each table has rejected, or is holding, for each reason."""
     rows = (
         kept_out.selectExpr(f"{literal(table.spec.name)} AS table_name", f"'{outcome}' AS outcome", REASON)
-        for table in map(warehouse.table, specs)
+        for table in map(warehouse.table, ALL_TABLES)
         if table.exists()
         for outcome, kept_out in (("rejected", table.rejected()), ("held", table.held()))
     )

@@ -20,12 +20,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Settings applied unless the session has its own. Spark estimates a table's size from its compressed
-# files and overlooks exploded arrays, which can be thirty times too low. So an estimate must be
-# very small to justify a broadcast, and anything larger has to be measured first.
+# Settings applied unless the session chooses either. Spark estimates a table's size from its
+# compressed files and overlooks exploded arrays, which can be thirty times too low. So an estimate
+# must be very small to justify a broadcast, and anything larger has to be measured first.
 DEFAULT_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "1MB",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
+    "spark.sql.autoBroadcastJoinThreshold": f"{2**20}b",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": f"{16 * 2**20}b",
 }
 
 # Settings that only make runs faster, applied to sessions that this library starts.
@@ -40,9 +40,15 @@ TUNING_SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required and the default settings to a session that was started elsewhere."""
-    has_its_own = any(spark.conf.get(name, None) for name in DEFAULT_SETTINGS)
-    for name, value in (REQUIRED_SETTINGS if has_its_own else REQUIRED_SETTINGS | DEFAULT_SETTINGS).items():
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    not_chosen = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, value) == value}
+    for name, value in not_chosen.items():
+        if not_chosen == DEFAULT_SETTINGS:
+            spark.conf.set(name, value)
+        else:
+            # Someone who turns broadcasts off with the one setting expects the other to follow it.
+            spark.conf.unset(name)
     return spark
 
 

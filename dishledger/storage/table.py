@@ -155,6 +155,14 @@ class Table:
         """The rows that the last load could not match to a parent. The next load must offer them again."""
         return self._scan([part["folder"] for part in self._state()["held"]]).drop(LOAD_NO)
 
+    def folders_unused_since(self, load_no: int) -> list[str]:
+        """The paths of accepted and held rows that neither this load nor a later one reads. Rejected rows stay."""
+        state, root = self._loads.get(load_no), Folder(self.spark, self.path)
+        needed = {part["folder"] for part in state["live"] + state["held"]}
+        loads = [name for name in root.names("load-*") if int(name.split("-")[1]) <= load_no]
+        stored = (f"{load}/{outcome}" for load in loads for outcome in root.names(f"{load}/outcome={{accepted,held}}"))
+        return [f"{self.path}/{folder}" for folder in stored if folder not in needed]
+
     def upsert(
         self,
         batch: DataFrame,

@@ -241,6 +241,17 @@ LEDGER = TableSpec(
     sorted_by=("settlement_year", "settlement_month"),
 )
 
+STAGING_TABLES = (
+    STAGED_EVENTS,
+    STAGED_ACCOUNTS,
+    STAGED_RANKS,
+    STAGED_USERS,
+    STAGED_ORDERS,
+    STAGED_RESTAURANTS,
+    STAGED_RESTAURANT_VERSIONS,
+    STAGED_COURIERS,
+    STAGED_DELIVERIES,
+)
 MODEL_TABLES = (
     DIM_USERS,
     DIM_COURIERS,
@@ -251,3 +262,5 @@ MODEL_TABLES = (
     DIM_DELIVERIES,
     FACT_SALES,
 )
+REPORT_TABLES = (SETTLEMENT, LEDGER)
+ALL_TABLES = (*STAGING_TABLES, *MODEL_TABLES, *REPORT_TABLES)

@@ -48,8 +48,8 @@ def test_the_reports_stay_in_the_jvm_and_read_only_what_they_need(feeds):
         assert not re.search("note:string|order_items:|category:", plan)
 
 
-def test_a_session_keeps_its_own_broadcast_threshold(spark):
-    session = spark.newSession()
+def test_broadcasts_can_still_be_turned_off_on_a_configured_session(spark):
+    session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert configure(session).conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
     assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
@@ -57,6 +57,7 @@ def test_a_session_keeps_its_own_broadcast_threshold(spark):
 
 def test_a_hot_key_is_split_even_if_the_dimension_was_just_grouped_by_it(own_session):
     own_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(own_session)
     own_session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     own_session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     own_session.conf.set("spark.sql.shuffle.partitions", "64")

@@ -103,6 +103,13 @@ def test_many_loads_are_folded_without_rewriting_a_large_first_one(table, monkey
     assert still_read == [True, True, False, False, False]
     assert rows_of(table.loaded_after(4).rows, "key") == [("0",), ("new4",), ("new5",)]
 
+    def folders(files):
+        return {str(Path(urlparse(file).path).parent) for file in files}
+
+    unused = set(table.folders_unused_since(4))
+    assert unused >= folders(first_files)
+    assert unused.isdisjoint(folders(table.read().inputFiles() + table.as_of(4).read().inputFiles()))
+
 
 def test_reading_past_a_mark_is_strict_and_skips_old_folders(spark, tmp_path):
     log = Table(spark, str(tmp_path), TableSpec("log", {"id": "int", "ts": "timestamp_ntz"}, ("id",), changed_at="ts"))

@@ -281,3 +281,5 @@ def test_the_command_line_runs_layers_apart_and_can_refuse_bad_feeds(warehouse,
     assert rows_of(warehouse.read(tables.LEDGER), "courier_reward_sum") == [money("209.50"), money("455")]
     main(["status", warehouse.folder])
     assert "user_name is missing" in capsys.readouterr().out
+    main(["unused", warehouse.folder])
+    assert capsys.readouterr().out == ""
