@@ -49,11 +49,15 @@ class Folder:
             stream.close()
 
     def write_new_text(self, name: str, text: str) -> None:
+        """The same as `write_new_bytes`, for text."""
+        self.write_new_bytes(name, text.encode())
+
+    def write_new_bytes(self, name: str, content: bytes) -> None:
         """Make a small file appear with all its content at once. An existing file is never replaced."""
         draft = f"_{uuid.uuid4().hex}"
         stream = self._file_system.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once, into Parquet in the shared folder, and return a frame that reads them.
 
     This cuts the lineage like `checkpoint`, and also gives later plans column pruning and a
-    measured size.
+    measured size. To let the rows outlive a `scratch_scope`, pass an empty `temporary_folder`
+    that was made before it.
     """
     spark = rows.sparkSession
-    path = temporary_folder(spark)
+    path = folder or temporary_folder(spark)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -54,8 +56,9 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="dishledger-"))
+        # A single process shares its own disk with itself. The folder goes when the application ends.
+        context.setCheckpointDir(TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri()).path)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/dishledger"
