@@ -14,8 +14,9 @@ from dishledger.sources.documents import current_orders
 from dishledger.sources.feeds import CUT_OFF, Feeds, open_feeds
 from dishledger.storage.scratch import materialize
 
-# A delivery that seems to take longer than this has a wrong time, and no real route is longer than this.
+# A delivery that seems to take longer than this has a wrong time.
 LONGEST_DELIVERY_MINUTES = 1440
+# A longer route is taken for a faulty reading and counts as unknown, unless the caller gives another limit.
 LONGEST_ROUTE_M = 100_000
 
 _ORDER_FEATURES = {
@@ -40,12 +41,12 @@ def finished_orders(feeds: Feeds) -> DataFrame:
     return finished.selectExpr("order_key", "upper(order_status) = 'CANCELLED' AS cancelled", *known_when_placed)
 
 
-def timed_deliveries(feeds: Feeds) -> DataFrame:
+def timed_deliveries(feeds: Feeds, longest_route_m: int = LONGEST_ROUTE_M) -> DataFrame:
     """The deliveries with a plausible duration, and what was known when their courier set out."""
     deliveries = current_deliveries(feeds["delivery_feed"], "order_key", "courier_id", "distance_m")
     timed = lookup(deliveries, _sized_orders(feeds), ["order_key"], "inner").selectExpr(
         *("delivery_id", "order_date", "restaurant_id", "courier_id", "cost", "item_count"),
-        f"IF(distance_m BETWEEN 0 AND {LONGEST_ROUTE_M}, distance_m / 1000, NULL) AS km",
+        f"IF(distance_m BETWEEN 0 AND {longest_route_m:d}, distance_m / 1000, NULL) AS km",
         f"{micros_between('order_date', 'delivery_ts')} / 6e7 AS actual_minutes",
     )
     return timed.where(f"actual_minutes BETWEEN 0 AND {LONGEST_DELIVERY_MINUTES}")
@@ -66,10 +67,15 @@ def predict_order_cancellation(
 
 
 def predict_delivery_minutes(
-    spark: SparkSession, folder: str, train_before: datetime = CUT_OFF, model_path: str | None = None
+    spark: SparkSession,
+    folder: str,
+    train_before: datetime = CUT_OFF,
+    model_path: str | None = None,
+    longest_route_m: int = LONGEST_ROUTE_M,
 ) -> DataFrame:
     """Learn from the earlier orders how long a delivery takes, store the model, and score the later ones with it."""
-    deliveries, model = materialize(timed_deliveries(open_feeds(spark, folder))), ModelFolder.at(spark, model_path)
+    deliveries = materialize(timed_deliveries(open_feeds(spark, folder), longest_route_m))
+    model = ModelFolder.at(spark, model_path)
     DELIVERY_TIME.fit(deliveries.where(f"order_date < {literal(train_before)}"), model)
     scored = DELIVERY_TIME.predict(deliveries.where(f"order_date >= {literal(train_before)}"), model, "log_minutes")
     minutes = f"least(greatest(expm1(log_minutes), 0), {LONGEST_DELIVERY_MINUTES})"

@@ -18,6 +18,7 @@ from dishledger.operators.timeline import Timeline, with_running
 from dishledger.sources.documents import closed_orders
 from dishledger.sources.feeds import CUT_OFF, Feeds, open_feeds
 from dishledger.sources.payments import current_lines
+from dishledger.storage.scratch import materialize
 
 # The shelf of all products weighs as much as this many of a customer's own purchases.
 CURIOSITY = 2
@@ -26,6 +27,8 @@ _ALL_PRODUCTS = "'all'"
 _TIE_SLICES = 256
 # The places for a customer who has had very many products are listed this many at a time, in different tasks.
 _STRETCH = 1000
+# Bars are lowered by this share, which is far more than rounding can add to a score.
+_ROUNDING = 0.01
 
 
 def purchases(feeds: Feeds) -> DataFrame:
@@ -54,21 +57,51 @@ def fit_recommender(bought: DataFrame, folder: ModelFolder) -> None:
 def recommend(folder: ModelFolder, count: int) -> DataFrame:
     """The `count` best new products for each user of a stored model, or all if there are fewer.
 
+    They are found exactly, without scoring all products for all users. If a product lies on m
+    shelves and its score reaches the user's bar, one of those shelves gives it at least an m-th of
+    the bar. Only products for which some shelf does that are scored, on all the user's shelves.
+    """
+    tastes, shelves = folder.table("tastes"), folder.table("shelves")
+    spread = shelves.groupBy("product_id").agg(F.expr("count(*) AS shelves"))
+    levels = materialize(
+        lookup(shelves, spread, ["product_id"], "inner").selectExpr(
+            "shelf", "product_id", f"{_level('popularity * shelves')} AS level"
+        )
+    )
+    tops = levels.groupBy("shelf").agg(F.expr("max(level) AS top"))
+    barred = lookup(lookup(tastes, _bars(folder, count), ["user_id"], "inner"), tops, ["shelf"], "inner")
+    lowest = _level(f"bar / weight * {1 - _ROUNDING}")
+    wanted = barred.where(f"{lowest} <= top").selectExpr("user_id", "shelf", f"explode(sequence({lowest}, top)) AS level")
+    candidates = wanted.join(levels, ["shelf", "level"]).select("user_id", "product_id").distinct()
+    scores = _new_scores(lookup(candidates.join(shelves, "product_id"), tastes, ["user_id", "shelf"], "inner"), folder)
+    best = top_per_key(scores, ["user_id"], "score DESC, product_id", count, "product_rank")
+    return best.select("user_id", "product_rank", "product_id")
+
+
+def _bars(folder: ModelFolder, count: int) -> DataFrame:
+    """For each user a `bar`, which at least `count` new products reach, or else all.
+
     A user who knows k of a shelf's products finds `count` new ones among its first k + `count`
-    places. The candidates thus grow with the purchases, not with users times products.
+    places. What those places add up to is at most a product's whole score.
     """
     stretches = folder.table("tastes").selectExpr("*", f"explode(sequence(1, known + {count}, {_STRETCH})) AS start")
     places = stretches.repartition("user_id", "start").selectExpr(
         "*", f"explode(sequence(start, least(start + {_STRETCH - 1}, known + {count}))) AS place"
     )
-    scores = (
-        lookup(places, folder.table("shelves"), ["shelf", "place"], "inner")
-        .groupBy("user_id", "product_id")
-        .agg(F.expr("sum(CAST(weight * popularity AS decimal(28,12))) AS score"))
-        .join(folder.table("had"), ["user_id", "product_id"], "left_anti")
-    )
-    best = top_per_key(scores, ["user_id"], "score DESC, product_id", count, "product_rank")
-    return best.select("user_id", "product_rank", "product_id")
+    partial = _new_scores(lookup(places, folder.table("shelves"), ["shelf", "place"], "inner"), folder)
+    leading = top_per_key(partial, ["user_id"], "score DESC", count, "rank")
+    return leading.groupBy("user_id").agg(F.expr("double(min(score)) AS bar"))
+
+
+def _new_scores(credits: DataFrame, folder: ModelFolder) -> DataFrame:
+    score = F.expr("sum(CAST(weight * popularity AS decimal(28,12))) AS score")
+    key = ["user_id", "product_id"]
+    return credits.groupBy(key).agg(score).join(folder.table("had"), key, "left_anti")
+
+
+def _level(value: str) -> str:
+    """Steps of a quarter octave, which turn "at least" into a join on equal keys."""
+    return f"floor(4 * log2({value}))"
 
 
 def recommend_products(

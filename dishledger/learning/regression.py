@@ -71,7 +71,7 @@ class EffectsRegression:
             return {"intercept": intercept, "weights": dict.fromkeys(self.features, 0.0), "fallbacks": fallbacks}
         values = F.expr(f"array({', '.join(self._filled(fallbacks).values())})")
         examples = training.select(F.expr(f"double({self.label}) AS label"), array_to_vector(values).alias("features"))
-        fitted = GeneralizedLinearRegression(family=self.family, regParam=RIDGE, tol=1e-2).fit(examples)
+        fitted = GeneralizedLinearRegression(family=self.family, regParam=RIDGE).fit(examples)
         weights = dict(zip(self.features, map(float, fitted.coefficients)))
         return {"intercept": fitted.intercept, "weights": weights, "fallbacks": fallbacks}
 

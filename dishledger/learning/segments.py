@@ -43,7 +43,7 @@ def fit_segments(habits: DataFrame, folder: ModelFolder, segments: int = SEGMENT
     centres = [[0.0] * len(HABITS)]
     if any(spread for _, spread in scaling.values()):
         points = habits.select(array_to_vector(F.expr(f"array({', '.join(_coordinates(scaling))})")).alias("features"))
-        centres = [centre.tolist() for centre in KMeans(k=segments, seed=SEED, tol=0.02).fit(points).clusterCenters()]
+        centres = [centre.tolist() for centre in KMeans(k=segments, seed=SEED).fit(points).clusterCenters()]
     # Numbering the segments by rising spending keeps their meaning from one fit to the next.
     folder.save_parameters({"scaling": scaling, "centres": sorted(centres, key=lambda centre: centre[-1])})
 

@@ -82,6 +82,21 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, folder):
     assert hits >= baseline
 
 
+def test_recommendations_are_the_best_of_scoring_every_product(spark, data, tmp_path):
+    recommended = recommendations.recommend_products(spark, str(data / "sf0.01"), model_path=str(tmp_path / "model"))
+    model = ModelFolder.at(spark, str(tmp_path / "model"))
+    every_score = (
+        model.table("tastes")
+        .join(model.table("shelves"), "shelf")
+        .join(model.table("had"), ["user_id", "product_id"], "left_anti")
+        .selectExpr("user_id", "product_id", "CAST(weight * popularity AS decimal(28,12)) AS score")
+        .groupBy("user_id", "product_id")
+        .sum("score")
+    )
+    rank = "row_number() OVER (PARTITION BY user_id ORDER BY `sum(score)` DESC, product_id) AS rank"
+    assert rows_of(recommended) == rows_of(every_score.selectExpr("user_id", rank, "product_id").where("rank <= 10"))
+
+
 def test_odd_inputs_still_get_finite_predictions(spark, tmp_path):
     folder = write_feeds(tmp_path, **tangled_feeds(7))
     assert predictions.predict_order_cancellation(spark, folder).toPandas().probability.between(0, 1).all()
