@@ -7,13 +7,13 @@ text is not escaped, and there is no space between tokens.
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from dishledger.functions.json_values import IS_READABLE, PAYLOAD
+from dishledger.functions.json_values import HAS_QUOTED_NUMBERS, INEXACT_NUMBER, IS_READABLE, PAYLOAD
 from dishledger.functions.sql import quote
 
 # Printing a variant is canonical except for two rare things. Numbers with an exponent or about
 # 38 digits become doubles, and keys are sorted by UTF-16 unit, which misplaces U+E000 to U+FFFF
 # against the characters beyond them. Text that may hold either takes the slower, exact way.
-_MAY_PRINT_INEXACTLY = r"[:,\[]\s*+-?(?:[0-9.]{38}|[0-9.]++[eE])|[\x{E000}-\x{FFFF}]|\\u[eEfF]"
+_MAY_PRINT_INEXACTLY = r"[:,\[]\s*+" + INEXACT_NUMBER + r"|[\x{E000}-\x{FFFF}]|\\u[eEfF]"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|[-0-9][-+.0-9eE]*+'
 # Beyond this many places on either side of the point, a number is spelled with an exponent.
 _PLAIN_PLACES = 40
@@ -22,7 +22,8 @@ _PLAIN_PLACES = 40
 def canonical_payload(column: str) -> str:
     """The canonical text of the JSON in `column`, after `with_payload`; null if it is unreadable."""
     text = quote(column)
-    return f"IF({IS_READABLE} AND {text} RLIKE r'{_MAY_PRINT_INEXACTLY}', {_print_exactly(text)}, {PAYLOAD.text()})"
+    is_delicate = f"{HAS_QUOTED_NUMBERS} OR {text} RLIKE r'{_MAY_PRINT_INEXACTLY}'"
+    return f"IF({IS_READABLE} AND ({is_delicate}), {_print_exactly(text)}, {PAYLOAD.text()})"
 
 
 def with_row_json(rows: DataFrame, name: str) -> DataFrame:

@@ -12,17 +12,21 @@ Payloads are parsed into Spark's variant type. `from_json` would pass decimals t
 floating point, and lose a whole array over one element of the wrong shape.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from dishledger.functions.sql import evaluated_once, literal, quote
-from dishledger.session import configure
 
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 _WHOLE_NUMBER = r"-?(?:0|[1-9][0-9]*)"
 _NUMBER = _WHOLE_NUMBER + r"(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+# The start of a number that the parser would not keep exactly.
+INEXACT_NUMBER = r"-?(?:[0-9.]{38}|[0-9.]++[eE])"
+# A string, with the number that it names if there is one, or else a stretch without strings.
+_MEMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:\s*+[-0-9][-+.0-9eE]*+)?|[^"]++|"'
 
 
 @dataclass(frozen=True)
@@ -82,22 +86,34 @@ class JsonValue:
         return self._get("array<map<string,variant>>")
 
 
-# The payload of a row that has gone through `with_payload`, and whether it was readable.
+# The payload of a row that has gone through `with_payload`, whether it was readable, and whether numbers were quoted.
 PAYLOAD = JsonValue("_payload", "$[0]")
 IS_READABLE = "(_payload IS NOT NULL)"
+HAS_QUOTED_NUMBERS = "(try_variant_get(_payload, '$[2]', 'boolean') IS NOT NULL)"
 
 
-def with_payload(rows: DataFrame, column: str) -> DataFrame:
+def with_payload(rows: DataFrame, column: str, text_names: Iterable[str] = (), *, exact: bool = True) -> DataFrame:
     """Parse the JSON text in `column`, once, so that expressions on `PAYLOAD` can be selected.
 
     Spark's parsers stop after the first value and ignore whatever follows it. The text is
     therefore parsed inside an array, followed by its own hash: the hash comes out as the second
     element only if the text was exactly one value.
+
+    The parser also turns numbers with an exponent or very many digits into doubles, and forgets how
+    any number was spelled. So such numbers, and those in the fields called `text_names`, are first put
+    in quotes, which does not change what they read as. Turn `exact` off to see the JSON types instead.
     """
-    configure(rows.sparkSession)
-    text = quote(column)
+    text, needs_quotes = quote(column), rf'"\s*+:\s*+{INEXACT_NUMBER}'
+    if names := "|".join(rf"\Q{name}\E" for name in text_names):
+        needs_quotes = rf'"(?:(?:{names})"\s*+:\s*+[-0-9]|\s*+:\s*+{INEXACT_NUMBER})'
     seal = f"CAST(xxhash64({text}) AS string)"
-    parsed = f"IF({text} RLIKE r'^[ \\t\\r\\n]*[{{]', try_parse_json(concat('[', {text}, ',', {seal}, ']')), NULL)"
+    sealed = f"concat('[', {text}, ',', {seal}, ']')"
+    if exact:
+        in_quotes = f"""regexp_replace(token, r':\\s*+({_NUMBER})\\z', ':"$1"')"""
+        rewrite = f"token -> IF(token RLIKE {literal(needs_quotes)}, {in_quotes}, token)"
+        quoted = f"array_join(transform(regexp_extract_all({text}, r'{_MEMBER_OR_REST}', 0), {rewrite}), '')"
+        sealed = f"IF({text} RLIKE {literal(needs_quotes)}, concat('[', {quoted}, ',', {seal}, ',true]'), {sealed})"
+    parsed = f"IF({text} RLIKE r'^[ \\t\\r\\n]*[{{]', try_parse_json({sealed}), NULL)"
     whole = f"IF(try_variant_get(_parsed, '$[1]', 'string') = {seal}, _parsed, NULL)"
     return rows.selectExpr("*", evaluated_once({"_parsed": parsed})).selectExpr(
         "* EXCEPT (_parsed)", evaluated_once({PAYLOAD.column: whole})

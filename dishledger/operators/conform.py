@@ -36,6 +36,12 @@ def read_fields(parent: JsonValue, fields: Sequence[Field]) -> dict[str, str]:
     return {field.name: field.read(parent) for field in fields}
 
 
+def parse_for(records: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
+    """The records `with_payload`, ready for reading these fields exactly."""
+    paths = (field.path or field.name for field in fields if field.data_type == "string")
+    return with_payload(records, column, [path.rpartition(".")[2] for path in paths])
+
+
 def conform_payloads(records: DataFrame, column: str, fields: Sequence[Field]) -> DataFrame:
     """Replace the JSON in `column` by typed columns, for the records in which it is readable.
 
@@ -46,7 +52,7 @@ def conform_payloads(records: DataFrame, column: str, fields: Sequence[Field]) -
     defaulted = [field.within(PAYLOAD).is_omitted() for field in fields if field.default is not None]
     values = {**read_fields(PAYLOAD, fields), "failed_casts": _how_many(failed), "defaults_used": _how_many(defaulted)}
     kept = [quote(name) for name in records.columns if name != column]
-    return with_payload(records, column).where(IS_READABLE).selectExpr(*kept, evaluated_once(values))
+    return parse_for(records, column, fields).where(IS_READABLE).selectExpr(*kept, evaluated_once(values))
 
 
 def conform_columns(

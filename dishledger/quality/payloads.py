@@ -83,7 +83,7 @@ def field_profile(feeds: Feeds) -> DataFrame:
         if feed == "bonus_outbox":
             objects = f"concat({objects}, coalesce({PAYMENTS.fields_of_elements()}, array()))"
         return (
-            with_payload(feeds[feed], text)
+            with_payload(feeds[feed], text, exact=False)
             .selectExpr(f"{time} AS seen_ts", f"posexplode({objects}) AS (element_no, fields)")
             .selectExpr("seen_ts", "element_no", "explode(fields) AS (name, value)")
             .selectExpr(
@@ -110,7 +110,7 @@ def equal_events(events: DataFrame) -> DataFrame:
 
     Events are grouped by a digest, and only contents that repeat are joined back.
     """
-    parsed = with_payload(events, "event_value")
+    parsed = with_payload(events, "event_value", exact=False)
     texts = materialize(
         parsed.selectExpr("id", evaluated_once({"canonical_text": canonical_payload("event_value")})).selectExpr(
             "*", "unhex(sha2(canonical_text, 256)) AS digest"

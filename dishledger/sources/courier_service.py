@@ -1,16 +1,16 @@
 """Records received from the courier service. A later record replaces an earlier one."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from dishledger.functions.canonical import canonical_payload
-from dishledger.functions.json_values import IS_READABLE, PAYLOAD, with_payload
+from dishledger.functions.json_values import IS_READABLE, PAYLOAD
 from dishledger.functions.money import MONEY
 from dishledger.functions.sql import evaluated_once, literal
 from dishledger.functions.times import SECOND
-from dishledger.operators.conform import Field, read_fields
+from dishledger.operators.conform import Field, parse_for, read_fields
 from dishledger.operators.constraints import Rule, passes, required
 from dishledger.operators.merge import latest_per_key
 
@@ -72,8 +72,8 @@ def current_couriers(feed: DataFrame) -> DataFrame:
     return latest_per_key(courier_records(feed).where(passes(COURIER_RECORD_RULES)), ["courier_id"], ["record_id"])
 
 
-def _typed_records(feed: DataFrame, fields: Iterable[Field], with_content: bool) -> DataFrame:
-    values = {"is_readable": IS_READABLE, **read_fields(PAYLOAD, list(fields))}
+def _typed_records(feed: DataFrame, fields: Sequence[Field], with_content: bool) -> DataFrame:
+    values = {"is_readable": IS_READABLE, **read_fields(PAYLOAD, fields)}
     if with_content:
         values["content"] = canonical_payload("payload")
-    return with_payload(feed, "payload").selectExpr(f"* EXCEPT ({PAYLOAD.column})", evaluated_once(values))
+    return parse_for(feed, "payload", fields).selectExpr(f"* EXCEPT ({PAYLOAD.column})", evaluated_once(values))

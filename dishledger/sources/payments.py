@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from dishledger.functions.json_values import IS_READABLE, PAYLOAD, JsonValue, with_payload
 from dishledger.functions.money import MONEY
 from dishledger.functions.sql import evaluated_once, named
-from dishledger.operators.conform import Field, read_fields
+from dishledger.operators.conform import Field, parse_for, read_fields
 from dishledger.operators.constraints import REASON, not_negative, passes, required
 from dishledger.operators.merge import latest_per_key
 
@@ -44,7 +44,7 @@ def typed_lines(events: DataFrame, fields: Sequence[Field] = LINE_FIELDS, *, fla
         elements = f"IF({IS_READABLE}, {elements}, array(CAST(NULL AS variant)))"
         own[REASON] = f"IF({IS_READABLE}, NULL, 'event_value is not a JSON object')"
     return (
-        with_payload(events, "event_value")
+        parse_for(events, "event_value", [Field("order_id"), *fields])
         .selectExpr(*named(own), PAYLOAD.column)
         .selectExpr(*own, f"posexplode({elements}) AS (_index, _element)")
         .selectExpr(

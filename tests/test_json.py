@@ -11,6 +11,7 @@ from dishledger.functions.canonical import canonical_payload, with_row_json
 from dishledger.functions.json_values import IS_READABLE, PAYLOAD, with_payload
 from dishledger.operators.conform import Field, conform_columns, conform_payloads
 from dishledger.quality.payloads import field_profile
+from dishledger.sources.courier_service import courier_records
 from dishledger.sources.payments import typed_lines
 from tests.compare import rows_of
 from tests.samples import at, feeds_of, frame
@@ -46,6 +47,9 @@ def test_only_one_whole_standard_object_is_readable(spark):
                 '"-1.005"': Decimal("-1.01"),
                 "0.00499999999999999999": Decimal(0),
                 "1.5E2": Decimal(150),
+                "4.9999999999999999999e-3": Decimal(0),
+                '"4.9999999999999999999e-3"': Decimal(0),
+                "0.004" + "9" * 40: Decimal(0),
                 "999999999999.994": Decimal("999999999999.99"),
             },
             ["999999999999.995", "1e400", '"1,5"', '".5"', '"5."', '"NaN"', "[1]"],
@@ -73,6 +77,17 @@ def test_names_are_case_sensitive_and_the_last_of_two_counts(spark):
     assert evaluate(spark, expected, PAYLOAD["a"].text()) == expected
 
 
+def test_a_number_read_as_text_keeps_its_spelling_and_stays_a_number_in_the_content(spark):
+    spellings = ["1.50", "1e2", "-0", "1" * 43, "1" * 42 + "2"]
+    name = '": 1e5, "_id": 1.50'
+    texts = [f'{{"name": {json.dumps(name)}, "_id" : {spelled}}}' for spelled in [*spellings, "01", "1e"]]
+    feed = feeds_of(spark, courier_feed=[(number, at("2024-01-01"), text) for number, text in enumerate(texts)])
+    records = courier_records(feed["courier_feed"], with_content=True).where("is_readable")
+    rows = rows_of(records, "record_id", "courier_id", "courier_name", "content")
+    assert [row[1:3] for row in rows] == [(spelled, name) for spelled in spellings]
+    assert [json.loads(row[3], parse_float=Decimal)["_id"] for row in rows] == list(map(Decimal, spellings))
+
+
 def test_an_odd_element_does_not_affect_its_neighbours(spark):
     text = '{"order_id": "o", "product_payments": [7, null, "{\\"quantity\\": 1}", {"quantity": "x", "price": 2}]}'
     events = feeds_of(spark, bonus_outbox=[(1, at("2024-01-01"), "any", text)])["bonus_outbox"]
