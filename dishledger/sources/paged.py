@@ -26,6 +26,10 @@ FetchPage = Callable[[Mapping[str, str | int]], Sequence[str]]
 _RECORDS_PER_POLL = 10**9
 
 
+class IncompleteListing(RuntimeError):
+    """The pages that a service sent do not fit together."""
+
+
 @dataclass(frozen=True)
 class Listing:
     """Which records to ask for, in which order, and how many at a time."""
@@ -71,6 +75,9 @@ def read_pages(
     The total is not known beforehand. Each connection is a task that takes every n-th run of
     `pages_per_turn` pages, until it meets an empty page. The result is written to shared storage
     before it is returned, so the service is asked once however often the frame is used.
+
+    Raises:
+        IncompleteListing: If records follow a page that is not full, so that some were skipped.
     """
     shared, page_size = listing.parameters(), listing.page_size
     schema = pa.schema([("page_offset", pa.int64()), ("page_position", pa.int32()), ("payload", pa.string())])
@@ -95,7 +102,11 @@ def read_pages(
                 yield from read_turns(connection)
 
     tasks = spark.range(connections, numPartitions=connections)
-    return materialize(tasks.mapInArrow(read_partition, "page_offset bigint, page_position int, payload string"))
+    pages = materialize(tasks.mapInArrow(read_partition, "page_offset bigint, page_position int, payload string"))
+    received, listed = pages.selectExpr("count(*)", "coalesce(max(page_offset + page_position), 0)").first()
+    if received != listed:
+        raise IncompleteListing(f"got {received} of {listed} records: the service does not fill pages of {page_size}")
+    return pages
 
 
 def as_feed(pages: DataFrame, fetched_at: datetime) -> DataFrame:
