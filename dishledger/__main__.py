@@ -1,9 +1,11 @@
 """The command line: `python -m dishledger --help`."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from dishledger.operators.constraints import OnViolation
 from dishledger.quality.checks import require_clean_feeds
@@ -11,8 +13,10 @@ from dishledger.quality.stored import audit_model, turned_away
 from dishledger.reports.refresh import PayoutPolicy, refresh_reports
 from dishledger.session import build_session
 from dishledger.sources.feeds import open_feeds
+from dishledger.storage.scratch import scratch_scope
 from dishledger.streaming.warehouse import WAREHOUSE_STREAM, keep_current
-from dishledger.warehouse import model, staging
+from dishledger.warehouse import model, staging, tables
+from dishledger.warehouse.extraction import LiveSources
 from dishledger.warehouse.layers import Layer, Warehouse
 from dishledger.warehouse.retention import unused_folders
 from dishledger.warehouse.staging import SYSTEMS
@@ -21,14 +25,25 @@ from dishledger.warehouse.staging import SYSTEMS
 def refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run one incremental pass over some or all layers."""
     if Layer.STAGING in options.layers:
-        feeds = open_feeds(warehouse.spark, options.feeds)
-        if warehouse.on_violation is OnViolation.STOP:
-            require_clean_feeds(feeds)
-        staging.refresh_staging(warehouse, feeds, [load for name in options.systems for load in SYSTEMS[name]])
+        with scratch_scope():
+            _stage(warehouse, options)
     if Layer.MODEL in options.layers:
         model.refresh_model(warehouse)
     if Layer.REPORTS in options.layers:
-        refresh_reports(warehouse, options.run_dates, PayoutPolicy(options.versions, options.grain))
+        policy = PayoutPolicy(options.versions, options.grain)
+        refresh_reports(warehouse, options.run_dates, policy, recompute=options.recompute)
+
+
+def _stage(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    loads = [load for name in options.systems for load in SYSTEMS[name]]
+    if options.sources:
+        sources = LiveSources.from_settings(json.loads(options.sources.read_text(encoding="utf-8")))
+        feeds, loads = sources.feeds(warehouse), [load for load in sources.loads() if load in loads]
+    else:
+        feeds = open_feeds(warehouse.spark, options.feeds)
+        if warehouse.on_violation is OnViolation.STOP:
+            require_clean_feeds(feeds)
+    staging.refresh_staging(warehouse, feeds, loads)
 
 
 def stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -46,8 +61,9 @@ def status(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Print the folders that the warehouse no longer needs, one per line. Nothing is removed."""
-    for path in unused_folders(warehouse):
-        print(path)
+    for table in map(warehouse.table, tables.ALL_TABLES + tables.WORKING_TABLES):
+        for path in unused_folders(table) if table.exists() else ():
+            print(path)
 
 
 def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -62,19 +78,22 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
         subparser.set_defaults(command=command, strict=False)
 
     option = commands[refresh].add_argument
-    option("--feeds", help="a folder with <feed>.parquet for each feed; needed for staging")
+    origin = commands[refresh].add_mutually_exclusive_group().add_argument
+    origin("--feeds", help="a folder with <feed>.parquet for each feed")
+    origin("--sources", type=Path, help="a JSON file with the kind, location and field names of each feed's source")
     option("--layers", nargs="+", choices=[layer.value for layer in Layer], default=list(Layer))
     option("--systems", nargs="+", choices=SYSTEMS, default=list(SYSTEMS), help="the source systems to stage")
     option("--run-dates", nargs="+", type=date.fromisoformat, default=[date.today()], help="pay the month before each")
     option("--versions", choices=("current", "all"), default="current", help="settle only open versions, or all")
     option("--grain", choices=("line", "order"), default="line", help="pay couriers per sales line or per order")
+    option("--recompute", action="store_true", help="compute all report rows again, and not only the changed ones")
     option("--strict", action="store_true", help="stop at a row that breaks a constraint instead of setting it aside")
     commands[stream].add_argument("--landing", required=True, help="a folder with a subfolder of files for each feed")
     commands[stream].add_argument("--once", action="store_true", help="stop when the landed files are done")
 
     options = parser.parse_args(arguments)
-    if options.command is refresh and Layer.STAGING in options.layers and not options.feeds:
-        parser.error("staging needs --feeds")
+    if options.command is refresh and Layer.STAGING in options.layers and not (options.feeds or options.sources):
+        parser.error("staging needs --feeds or --sources")
     return options
 
 

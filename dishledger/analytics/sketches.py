@@ -14,6 +14,7 @@ from dishledger.sources.courier_service import current_deliveries
 from dishledger.sources.documents import closed_orders, current_orders
 from dishledger.sources.feeds import open_feeds
 from dishledger.sources.payments import typed_lines
+from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
 from dishledger.storage.table import Table
 from dishledger.warehouse.layers import Warehouse
@@ -36,12 +37,13 @@ CUSTOMER_SKETCHES = TableSpec(
     "analytics/customer_sketches",
     {"restaurant_id": "string", "month_start": "date", "orders_count": "bigint", "customers": "binary"},
     key=("restaurant_id", "month_start"),
+    sorted_by=("month_start", "restaurant_id"),
 )
 
 
 def add_to_customer_sketches(sketches: Table, orders: DataFrame) -> None:
     """Extend the stored summary of each restaurant and month by orders that it has not counted yet."""
-    added = (
+    added = materialize(
         orders.where(passes(required("restaurant_id", "user_id", "order_date")))
         .groupBy("restaurant_id", F.expr(f"{month_start('order_date')} AS month_start"))
         .agg(
@@ -50,14 +52,11 @@ def add_to_customer_sketches(sketches: Table, orders: DataFrame) -> None:
             F.expr(f"hll_sketch_agg(xxhash64(user_id), {HLL_LOG_REGISTERS}) AS customers"),
         )
     )
-    stored = sketches.create().read()
-    both = added.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
+    both = added.unionByName(sketches.create().read_matching(added, ["month_start", "restaurant_id"]))
     merged = both.groupBy(*CUSTOMER_SKETCHES.key).agg(
-        F.expr("sum(orders_count) AS orders_count"),
-        F.expr("hll_union_agg(customers) AS customers"),
-        F.expr("any(is_new) AS is_new"),
+        F.expr("sum(orders_count) AS orders_count"), F.expr("hll_union_agg(customers) AS customers")
     )
-    sketches.upsert(merged.where("is_new"), check_key=False)
+    sketches.upsert(merged, check_key=False)
 
 
 def customer_estimates(sketches: DataFrame) -> DataFrame:

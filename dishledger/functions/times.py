@@ -31,6 +31,12 @@ def epoch_micros(ts: str) -> str:
     return micros_between(_EPOCH, ts)
 
 
+def micros_of(instant: date | datetime) -> int:
+    """The value of `epoch_micros` for an instant, or for the start of a day."""
+    moment = instant if isinstance(instant, datetime) else datetime.combine(instant, datetime.min.time())
+    return (moment - datetime(1970, 1, 1)) // MICROSECOND
+
+
 def floor_time(ts: str, step: timedelta) -> str:
     """The start of the period of length `step` that holds the instant."""
     return f"(({ts}) - pmod({epoch_micros(ts)}, {step // MICROSECOND}) * {interval(MICROSECOND)})"
@@ -83,13 +89,14 @@ def next_month(day: date) -> date:
     return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
 
 
-def in_months(ts: str, months: Sequence[date]) -> str:
+def in_months(ts: str, months: Sequence[date], micros: str | None = None) -> str:
     """Whether the instant lies in one of the months, each given by its first day.
 
-    The outer bounds are plain comparisons, which a Parquet scan can use to skip data.
+    Spark's Parquet reader cannot skip data by a time without a zone. It can by a column that holds
+    the same instant as `epoch_micros`, if there is one.
     """
     if not months:
         return "false"
-    start, end = (datetime.combine(day, datetime.min.time()) for day in (min(months), next_month(max(months))))
-    listed = ", ".join(map(literal, months))
-    return f"({ts} >= {literal(start)} AND {ts} < {literal(end)} AND {month_start(ts)} IN ({listed}))"
+    listed = f"{month_start(ts)} IN ({', '.join(map(literal, months))})"
+    start, end = micros_of(min(months)), micros_of(next_month(max(months)))
+    return f"({micros} >= {start} AND {micros} < {end} AND {listed})" if micros else f"({listed})"

@@ -45,6 +45,16 @@ def history_changes(history: DataFrame, versions: DataFrame, keys: Sequence[str]
     return build_history(both, keys, tracked).where(f"NOT (_is_stored AND {IS_OPEN})").drop("_is_stored")
 
 
+def refitted_history(history: DataFrame, versions: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The rows to upsert so that a stored history agrees with all `versions` of some keys, however late they came.
+
+    A stored row keeps its start even where a late version has made it redundant, because other tables hold its id.
+    """
+    with_row = versions.join(history, [*keys, "active_from"], "left_semi")
+    starts = build_history(versions, keys, tracked).drop("active_to").unionByName(with_row).distinct()
+    return build_history(starts, keys, ["active_from"]).select(*history.columns).subtract(history)
+
+
 def next_versions(history: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """The same as `history_changes` for a batch with one version per key, which takes a join and no sorting."""
     version = f"struct({quote_all(batch.columns)})"

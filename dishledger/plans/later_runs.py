@@ -4,11 +4,13 @@
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dishledger.plans.refresh import refresh_warehouse
+from dishledger.reports.payouts import PAYOUT_KEY, stored_payouts
 from dishledger.reports.refresh import refresh_settlement
 from dishledger.sources.feeds import CUT_OFF, Feeds, feeds_as_of, open_feeds
 from dishledger.storage.spec import TableSpec
@@ -16,6 +18,9 @@ from dishledger.storage.table import LOAD_NO
 from dishledger.warehouse import model, staging, tables
 from dishledger.warehouse.layers import Warehouse
 
+# Where `warehouse_next_pass` divides the feeds, and the run date of both its passes, unless the caller gives others.
+NEXT_PASS_CUT, NEXT_PASS_RUN_DATE = datetime(2024, 3, 14), date(2024, 4, 1)
+
 
 def staged_events_incremental(spark: SparkSession, folder: str, cut: datetime = CUT_OFF) -> DataFrame:
     """The staged outbox. The id cursor also takes the late events, whose time lies before the cut."""
@@ -33,7 +38,7 @@ def staged_orders_incremental(spark: SparkSession, folder: str, cut: datetime =
 
 
 def staged_couriers_incremental(spark: SparkSession, folder: str, cut: datetime = CUT_OFF) -> DataFrame:
-    """The staged couriers. All are read again, but only those whose content changed are written and stamped."""
+    """The staged couriers. Each new snapshot is read in full, but only changed couriers are written and stamped."""
     return _after_two_runs(spark, folder, cut, staging.COURIERS.run, tables.STAGED_COURIERS).drop("record_id")
 
 
@@ -59,19 +64,32 @@ def fact_sales_incremental(spark: SparkSession, folder: str, cut: datetime = CUT
 
 def settlement_incremental(spark: SparkSession, folder: str, cut: datetime = CUT_OFF) -> DataFrame:
     """The stored settlement. A day that has nothing left under open versions keeps its first row."""
-    run = partial(_load_and_settle, changed_only=False)
+    run = partial(_load_and_settle, recompute=True)
     return _after_two_runs(spark, folder, cut, run, tables.SETTLEMENT).withColumnRenamed("loaded_run", "refreshed_run")
 
 
 def settlement_of_changed_days(spark: SparkSession, folder: str, cut: datetime = CUT_OFF) -> DataFrame:
-    """The same amounts, with the second run computing only the days that it has changed, as a large warehouse does."""
-    run = partial(_load_and_settle, changed_only=True)
+    """The same amounts, with the second run computing only the days that it has changed, as a pass does."""
+    run = partial(_load_and_settle, recompute=False)
     return _after_two_runs(spark, folder, cut, run, tables.SETTLEMENT).drop("loaded_run")
 
 
-def _load_and_settle(warehouse: Warehouse, feeds: Feeds, changed_only: bool) -> None:
+def warehouse_next_pass(
+    spark: SparkSession, folder: str, cut: datetime = NEXT_PASS_CUT, run_date: date = NEXT_PASS_RUN_DATE
+) -> DataFrame:
+    """The payouts after a second pass over the whole warehouse, and whether it inserted, updated or left each."""
+    warehouse, feeds = Warehouse.empty(spark), open_feeds(spark, folder)
+    refresh_warehouse(warehouse, feeds_as_of(feeds, cut), run_date)
+    earlier = stored_payouts(warehouse).selectExpr(*PAYOUT_KEY, "struct(*) AS earlier")
+    refresh_warehouse(warehouse, feeds, run_date)
+    both = stored_payouts(warehouse).selectExpr(*PAYOUT_KEY, "struct(*) AS now").join(earlier, list(PAYOUT_KEY), "left")
+    action = "CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier = now THEN 'unchanged' ELSE 'updated' END"
+    return both.selectExpr("now.*", f"{action} AS action")
+
+
+def _load_and_settle(warehouse: Warehouse, feeds: Feeds, recompute: bool) -> None:
     model.load_tables(warehouse, feeds, [model.SALES])
-    refresh_settlement(warehouse, changed_only=changed_only)
+    refresh_settlement(warehouse, recompute=recompute)
 
 
 def _model_after_two_runs(spark: SparkSession, folder: str, cut: datetime, job: model.ModelJob) -> DataFrame:

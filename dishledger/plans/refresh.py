@@ -1,6 +1,6 @@
 """One pass through the whole warehouse, from the feeds to the stored reports."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,24 +9,38 @@ from dishledger.reports.ledger import RUN_DATE
 from dishledger.reports.payouts import stored_payouts
 from dishledger.reports.refresh import USUAL_POLICY, PayoutPolicy, backfill_run_dates, refresh_reports
 from dishledger.sources.feeds import Feeds, open_feeds
+from dishledger.storage.scratch import scratch_scope
 from dishledger.storage.table import Load
 from dishledger.warehouse import model, staging, tables
+from dishledger.warehouse.extraction import LiveSources
 from dishledger.warehouse.layers import Layer, Warehouse
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, feeds: Feeds, run_date: date, policy: PayoutPolicy = USUAL_POLICY
+    warehouse: Warehouse,
+    feeds: Feeds,
+    run_date: date,
+    policy: PayoutPolicy = USUAL_POLICY,
+    loads: Sequence[staging.StagingLoad] = staging.ALL_LOADS,
 ) -> dict[Layer, Mapping[str, staging.Staged | Load]]:
     """Take what is new in the eight feeds through staging and the model into both reports.
 
     The first pass creates the tables. After a failure, run it again: loads that had saved their
     cursor find nothing to do, and the others finish or repeat their work without doubling a row.
     """
-    return {
-        Layer.STAGING: staging.refresh_staging(warehouse, feeds),
-        Layer.MODEL: model.refresh_model(warehouse),
-        Layer.REPORTS: refresh_reports(warehouse, [run_date], policy),
-    }
+    with scratch_scope():
+        return {
+            Layer.STAGING: staging.refresh_staging(warehouse, feeds, loads),
+            Layer.MODEL: model.refresh_model(warehouse),
+            Layer.REPORTS: refresh_reports(warehouse, [run_date], policy),
+        }
+
+
+def refresh_from_sources(
+    warehouse: Warehouse, sources: LiveSources, run_date: date, policy: PayoutPolicy = USUAL_POLICY
+) -> dict[Layer, Mapping[str, staging.Staged | Load]]:
+    """The same pass, asking the source systems themselves for what lies past the cursors."""
+    return refresh_warehouse(warehouse, sources.feeds(warehouse), run_date, policy, sources.loads())
 
 
 def warehouse_refresh(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -1,14 +1,4 @@
--- The staged restaurants, as canonical JSON. Prices are written as text and then unquoted, to keep their cents.
--- uses: latest_restaurants
-SELECT object_id,
-    regexp_replace(json_object(
-        'menu', [
-            CASE WHEN e IS NOT NULL THEN {'category': e.category, 'id': e.id, 'name': e.name,
-                'price': e.price::VARCHAR} END
-            FOR e IN menu
-        ],
-        'name', name, 'object_id', object_id, 'update_ts', strftime(update_ts, '%Y-%m-%d %H:%M:%S')
-    )::VARCHAR, ',"price":"([-.\d]+)"', ',"price":\1', 'g') AS object_value,
-    update_ts
-FROM latest_restaurants
-WHERE update_ts > TIMESTAMP '2022-01-01'
+-- The staged restaurants, as canonical JSON.
+-- uses: restaurant_json
+SELECT * FROM restaurant_json WHERE update_ts > TIMESTAMP '2022-01-01'
+QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC) = 1

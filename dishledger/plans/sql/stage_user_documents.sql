@@ -1,8 +1,4 @@
 -- The staged users, as canonical JSON.
--- uses: latest_users
-SELECT object_id,
-    json_object('login', login, 'name', name, 'object_id', object_id,
-        'update_ts', strftime(update_ts, '%Y-%m-%d %H:%M:%S'))::VARCHAR AS object_value,
-    update_ts
-FROM latest_users
-WHERE update_ts > TIMESTAMP '2022-01-01'
+-- uses: user_json
+SELECT * FROM user_json WHERE update_ts > TIMESTAMP '2022-01-01'
+QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC) = 1

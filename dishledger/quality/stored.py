@@ -11,7 +11,7 @@ from dishledger.operators.constraints import REASON, duplicate_keys, missing_par
 from dishledger.operators.history import open_versions
 from dishledger.sources.feeds import open_feeds
 from dishledger.storage.spec import TableSpec
-from dishledger.warehouse import model
+from dishledger.warehouse import model, staging
 from dishledger.warehouse.layers import Warehouse
 from dishledger.warehouse.tables import ALL_TABLES, MODEL_TABLES
 
@@ -37,7 +37,7 @@ def audit_model(warehouse: Warehouse) -> DataFrame:
 
 
 def turned_away(warehouse: Warehouse) -> DataFrame:
-    """How many distinct rows each table has rejected, or is holding, for each reason."""
+    """How many rows each table has rejected, or is holding, for each reason."""
     rows = (
         kept_out.selectExpr(f"{literal(table.spec.name)} AS table_name", f"'{outcome}' AS outcome", REASON)
         for table in map(warehouse.table, ALL_TABLES)
@@ -48,6 +48,18 @@ def turned_away(warehouse: Warehouse) -> DataFrame:
     return by_reason.agg(F.expr("count(*) AS row_count"))
 
 
+def staged_collections(warehouse: Warehouse) -> DataFrame:
+    """The staged documents of all collections, each with its top-level `field_names`, which show new source fields."""
+    names = "array_join(array_sort(json_object_keys(object_value)), ',') AS field_names"
+    collections = (
+        warehouse.read(load.table).selectExpr(
+            f"{literal(load.feed)} AS source_table", "object_id", "update_ts", "object_value", names
+        )
+        for load in staging.ORDER_SYSTEM
+    )
+    return reduce(DataFrame.unionByName, collections)
+
+
 def model_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Load the model, and prove its keys, ranges, histories and nine foreign keys on the stored tables."""
     return audit_model(_loaded(spark, folder))

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dishledger.functions.canonical import with_row_json
 from dishledger.functions.sql import literal
 from dishledger.operators.conform import Field, conform_payloads
 from dishledger.operators.incremental import past_mark
@@ -31,9 +32,12 @@ def ranks_above(spark: SparkSession, folder: str, threshold: int = FIRST_ID_MARK
 
 
 def unstaged_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The versions in the order system's three collections that came after each one's saved time."""
+    """The versions in the order system's three collections that came after each one's saved time, as JSON."""
     pending = _past_saved_cursors(spark, folder, "update_ts", *staging.ORDER_SYSTEM)
-    versions = (rows.selectExpr(f"{literal(feed)} AS feed", "object_id", "update_ts") for feed, rows in pending.items())
+    versions = (
+        with_row_json(rows, "document").selectExpr(f"{literal(feed)} AS feed", "object_id", "update_ts", "document")
+        for feed, rows in pending.items()
+    )
     return reduce(DataFrame.unionByName, versions)
 
 

@@ -1,5 +1,9 @@
--- The ledger's fees and order pay per month.
+-- The fees on each month's delivered orders, each counted once, and the ledger's order pay.
 -- uses: ledger_months
-SELECT settlement_year, settlement_month, coalesce(sum(order_processing_fee), 0)::DECIMAL(18, 2) AS fees,
+WITH charges AS (
+    SELECT month_start, sum(amount) AS charged
+    FROM (SELECT DISTINCT month_start, order_key, amount FROM paid_items WHERE grain = 'order') GROUP BY ALL
+)
+SELECT settlement_year, settlement_month, (coalesce(any_value(charged), 0) * 0.25)::DECIMAL(18, 2) AS fees,
     coalesce(sum(courier_order_sum), 0)::DECIMAL(18, 2) AS order_pay, (fees - order_pay)::DECIMAL(18, 2) AS remainder
-FROM ledger_months WHERE grain = 'line' GROUP BY settlement_year, settlement_month
+FROM ledger_months JOIN charges USING (month_start) WHERE grain = 'line' GROUP BY settlement_year, settlement_month

@@ -1,5 +1,9 @@
 -- The document versions past their collection's saved time.
--- uses: staging_loads, feed_positions
-SELECT source_table AS feed, row_key AS object_id, ts AS update_ts
-FROM feed_positions JOIN staging_loads USING (source_table) LEFT JOIN saved_cursors USING (workflow_key)
-WHERE mark_name = 'last_loaded_ts' AND ts > coalesce(try_cast(workflow_settings ->> mark_name AS TIMESTAMP), first_ts)
+-- uses: staging_loads, user_json, restaurant_json, order_json
+SELECT source_table AS feed, object_id, update_ts, object_value AS document
+FROM (
+    SELECT 'user_docs' AS source_table, * FROM user_json
+    UNION ALL SELECT 'restaurant_docs', * FROM restaurant_json
+    UNION ALL SELECT 'order_docs', * FROM order_json
+) JOIN staging_loads USING (source_table) LEFT JOIN saved_cursors USING (workflow_key)
+WHERE update_ts > coalesce(try_cast(workflow_settings ->> mark_name AS TIMESTAMP), first_ts)

@@ -15,6 +15,7 @@ from dishledger.reports.tiers import TIERS, mean_rating, tier_number
 from dishledger.sources.courier_service import current_deliveries
 from dishledger.sources.feeds import open_feeds
 from dishledger.sources.payments import current_lines, typed_lines
+from dishledger.storage.scratch import materialize
 from dishledger.warehouse.layers import Warehouse
 from dishledger.warehouse.star import FeedStar
 from dishledger.warehouse.tables import HIGHEST_RATE, LEDGER, LOWEST_RATE
@@ -59,11 +60,17 @@ def pay_below_top_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_delivery_costs(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month, the fees on delivered orders, the couriers' order pay, and what the one leaves after the other."""
-    ledger = monthly_ledger(FeedStar(open_feeds(spark, folder)))
-    months = ledger.groupBy("settlement_year", "settlement_month").agg(
-        F.expr(f"{total('order_processing_fee')} AS fees"), F.expr(f"{total('courier_order_sum')} AS order_pay")
-    )
+    """Per month, the fees on delivered orders, the couriers' order pay, and what the one leaves after the other.
+
+    An order that was delivered twice pays two couriers, but earns its fee once.
+    """
+    deliveries = materialize(priced_deliveries(FeedStar(open_feeds(spark, folder))))
+    charges = deliveries.select("order_key", "month_start", "amount").distinct()
+    order_pay = F.expr(f"{month_measures('line')['courier_order_sum']} AS pay")
+    pay = deliveries.groupBy("courier_id", "month_start").agg(order_pay)
+    measures = {"fees": processing_fee("coalesce(sum(amount), 0)", MONEY_SUM), "order_pay": total("pay")}
+    month = as_columns({"settlement_year": "year(month_start)", "settlement_month": "month(month_start)"})
+    months = charges.unionByName(pay, allowMissingColumns=True).groupBy(month).agg(*as_columns(measures))
     return months.selectExpr("*", f"{cents('fees - order_pay', MONEY_SUM)} AS remainder")
 
 
@@ -88,7 +95,8 @@ def order_fee_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_after_two_months(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The stored ledger after last month's run and this month's. The second leaves the first's rows alone."""
-    ledger, star = Warehouse.empty(spark).table(LEDGER), FeedStar(open_feeds(spark, folder))
-    for day in (previous_month(run_date), run_date):
-        ledger.upsert(monthly_ledger(star, [day]), check_key=False)
+    ledger, run_dates = Warehouse.empty(spark).table(LEDGER), (previous_month(run_date), run_date)
+    both = materialize(monthly_ledger(FeedStar(open_feeds(spark, folder)), run_dates))
+    for day in run_dates:
+        ledger.upsert(both.where(f"settlement_month = {previous_month(day).month}"), check_key=False)
     return ledger.read()

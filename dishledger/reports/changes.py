@@ -7,16 +7,36 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from dishledger.functions.times import day_of, in_months
+from dishledger.functions.times import day_of, in_months, month_start
+from dishledger.operators.history import IS_OPEN
 from dishledger.operators.lookup import lookup
-from dishledger.operators.prefilter import prefilter
+from dishledger.operators.pruning import covering_days
 from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
-from dishledger.warehouse import tables
 from dishledger.warehouse.layers import Warehouse
-
-SETTLEMENT_INPUTS = (tables.DIM_ORDERS, tables.FACT_SALES, tables.DIM_PRODUCTS, tables.DIM_RESTAURANTS)
-LEDGER_INPUTS = (tables.DIM_ORDERS, tables.FACT_SALES, tables.DIM_DELIVERIES, tables.DIM_COURIERS)
+from dishledger.warehouse.star import Versions
+from dishledger.warehouse.tables import (
+    DELIVERY_MOVES,
+    DIM_COURIERS,
+    DIM_DELIVERIES,
+    DIM_ORDERS,
+    DIM_PRODUCTS,
+    DIM_RESTAURANTS,
+    DIM_USERS,
+    FACT_SALES,
+    ORDER_MOVES,
+    OUTDATED,
+    SETTLEMENT,
+)
+
+_ORDER_INPUTS = (DIM_ORDERS, ORDER_MOVES, FACT_SALES, OUTDATED[DIM_ORDERS], OUTDATED[DIM_USERS])
+_DELIVERY_INPUTS = (DIM_DELIVERIES, DELIVERY_MOVES, DIM_COURIERS, OUTDATED[DIM_DELIVERIES], OUTDATED[DIM_COURIERS])
+SETTLEMENT_INPUTS = (*_ORDER_INPUTS, DIM_PRODUCTS, DIM_RESTAURANTS)
+LEDGER_INPUTS = (*_ORDER_INPUTS, *_DELIVERY_INPUTS)
+COURIER_MONTH = ("courier_id", "month_start")
+
+# The written product versions that change what earlier sales of the product are worth.
+_REPRICES: Mapping[Versions, str] = {"current": f"NOT {IS_OPEN}", "all": "false", "latest": IS_OPEN}
 
 
 @dataclass(frozen=True)
@@ -26,56 +46,66 @@ class ModelChanges:
     warehouse: Warehouse
     since: Mapping[str, int]
 
-    def orders_of_changed_days(self) -> DataFrame:
-        """All orders of the restaurant days that may now settle differently.
+    def changed_days(self, versions: Versions) -> tuple[DataFrame, DataFrame]:
+        """The restaurant days that may now settle differently, and all their orders.
 
         A day changes when an order joins or leaves it, when one of its orders or lines is written,
         or when the product version of one of its lines or the name of its restaurant is replaced.
         """
-        repriced = self._matching(tables.FACT_SALES, self._written(tables.DIM_PRODUCTS), "product_sk")
-        with_changed_lines = _distinct(["order_key"], self._written(tables.FACT_SALES), repriced)
-        affected = (
-            self._written_and_replaced(tables.DIM_ORDERS),
-            self._matching(tables.DIM_ORDERS, with_changed_lines, "order_key"),
-            self._matching(tables.DIM_ORDERS, self._written(tables.DIM_RESTAURANTS), "restaurant_id"),
-        )
-        day = tables.SETTLEMENT.key
-        days, orders = _distinct(day, *map(_dated, affected)), _dated(self.warehouse.read(tables.DIM_ORDERS))
-        return materialize(lookup(prefilter(orders, days, day), days, day, "left_semi"))
+        repriced = self._matching(FACT_SALES, DIM_PRODUCTS, "product_id", _REPRICES[versions])
+        is_renaming = IS_OPEN if versions == "latest" else f"NOT {IS_OPEN}"
+        renamed = self._matching(DIM_ORDERS, DIM_RESTAURANTS, "restaurant_id", is_renaming)
+        days = _distinct(SETTLEMENT.key, *map(_dated, [*self._touched_orders(repriced), renamed]))
+        nearby = self.warehouse.table(DIM_ORDERS).read_where(covering_days(days, "settlement_date", "timestamp_sk"))
+        return days, materialize(lookup(_dated(nearby), days, SETTLEMENT.key, "left_semi"))
 
-    def changed_couriers(self, months: Sequence[date]) -> tuple[DataFrame, DataFrame]:
-        """The couriers whose pay for the months may now differ, and all orders of those months that they delivered.
+    def changed_courier_months(self, months: Sequence[date]) -> tuple[DataFrame, DataFrame]:
+        """The couriers and months, among the given ones, whose pay may now differ, and all their orders.
 
         Pay changes when a courier gains or loses a delivery, when an order of theirs or one of its
         lines is written, or when they are renamed.
         """
+        orders, deliveries = map(self.warehouse.table, (DIM_ORDERS, DIM_DELIVERIES))
         in_period = in_months("order_ts", months)
-        edited = self._written_and_replaced(tables.DIM_ORDERS)
-        touched = _distinct(["order_key"], edited, self._written(tables.FACT_SALES))
-        deliveries = _distinct(
+        touched = _distinct(["order_key", "month_start"], *(_dated(some.where(in_period)) for some in self._touched_orders()))
+        reassigned = _distinct(
             ["order_key", "courier_id"],
-            self._written_and_replaced(tables.DIM_DELIVERIES),
-            self._matching(tables.DIM_DELIVERIES, touched, "order_key"),
+            self._written(DIM_DELIVERIES),
+            self._written(DELIVERY_MOVES),
+            self._matching(DIM_DELIVERIES, DIM_COURIERS, "courier_id"),
+            self._matching(DIM_DELIVERIES, OUTDATED[DIM_COURIERS], "courier_id"),
+            self._matching(DIM_DELIVERIES, OUTDATED[DIM_DELIVERIES], "delivery_id"),
+            deliveries.read_matching(touched, ["order_key"]),
         )
-        now_or_before = self._matching(tables.DIM_ORDERS, deliveries, "order_key").unionByName(edited)
-        concerned = deliveries.join(now_or_before.where(in_period), "order_key", "left_semi")
-        couriers = _distinct(["courier_id"], concerned, self._written(tables.DIM_COURIERS))
-        delivered = _distinct(["order_key"], self._matching(tables.DIM_DELIVERIES, couriers, "courier_id"))
-        return couriers, materialize(self._matching(tables.DIM_ORDERS, delivered, "order_key").where(in_period))
+        placed = _dated(orders.read_candidates(reassigned, ["order_key"]).where(in_period)).select(*touched.columns)
+        changed = _distinct(COURIER_MONTH, reassigned.join(placed.union(touched), "order_key"))
+
+        concerned = [month for (month,) in changed.select("month_start").distinct().collect()]
+        of_months = materialize(_dated(orders.read_where(in_months("order_ts", concerned, "timestamp_sk"))))
+        delivered = deliveries.read_candidates(of_months, ["order_key"]).select("order_key", "courier_id")
+        wanted = delivered.join(of_months, "order_key").join(changed, list(COURIER_MONTH), "left_semi")
+        return changed, materialize(of_months.join(wanted.select("order_key").distinct(), "order_key", "left_semi"))
+
+    def _touched_orders(self, *further_lines: DataFrame) -> list[DataFrame]:
+        """The orders that were written, came or went, or whose lines were, in their present and former places."""
+        keys = _distinct(["order_key"], self._written(FACT_SALES), self._written(OUTDATED[DIM_ORDERS]), *further_lines)
+        return [
+            self._written(DIM_ORDERS),
+            self._written(ORDER_MOVES),
+            self._matching(DIM_ORDERS, OUTDATED[DIM_USERS], "user_id"),
+            self.warehouse.table(DIM_ORDERS).read_matching(keys, ["order_key"]),
+        ]
 
     def _written(self, spec: TableSpec) -> DataFrame:
-        return self.warehouse.table(spec).loaded_after(self.since[spec.short_name]).rows.select(*spec.columns)
-
-    def _written_and_replaced(self, spec: TableSpec) -> DataFrame:
-        written, earlier = self._written(spec), self.warehouse.table(spec).as_of(self.since[spec.short_name])
-        return written.unionByName(earlier.read_matching(written, spec.key))
+        return self.warehouse.table(spec).loaded_after(self.since[spec.short_name])
 
-    def _matching(self, spec: TableSpec, wanted: DataFrame, column: str) -> DataFrame:
-        return self.warehouse.table(spec).read_matching(wanted, [column])
+    def _matching(self, spec: TableSpec, changed: TableSpec, column: str, condition: str = "true") -> DataFrame:
+        """The rows of one table that share a column's value with rows written to another."""
+        return self.warehouse.table(spec).read_matching(self._written(changed).where(condition), [column])
 
 
 def _dated(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("*", f"{day_of('order_ts')} AS settlement_date")
+    return orders.selectExpr("*", f"{day_of('order_ts')} AS settlement_date", f"{month_start('order_ts')} AS month_start")
 
 
 def _distinct(columns: Sequence[str], *frames: DataFrame) -> DataFrame:

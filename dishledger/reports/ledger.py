@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dishledger.functions.money import cents
 from dishledger.functions.sql import as_columns, named
-from dishledger.functions.times import in_months, month_start, previous_month
+from dishledger.functions.times import month_start, previous_month
 from dishledger.operators.lookup import lookup
 from dishledger.reports.settlement import processing_fee, stored_and_set_aside
 from dishledger.reports.tiers import TIERS, TIP_SHARE, Tier, for_tier, mean_rating, tier_number
@@ -33,8 +33,8 @@ def months_paid_on(run_dates: Iterable[date]) -> list[date]:
     return sorted(set(map(previous_month, run_dates)))
 
 
-def priced_orders(star: Star, months: Sequence[date] | None = None, tiers: Sequence[Tier] = TIERS) -> DataFrame:
-    """The orders of some or all months, each with what delivering it would earn in every tier.
+def priced_orders(star: Star, tiers: Sequence[Tier] = TIERS) -> DataFrame:
+    """The star's orders, each with what delivering it would earn in every tier.
 
     A courier's tier is known only once the whole month is summed. Pricing each order for all
     tiers avoids a second pass, and means that deliveries are never paired with single lines.
@@ -49,7 +49,6 @@ def priced_orders(star: Star, months: Sequence[date] | None = None, tiers: Seque
         **{f"raised_{number}": f"count_if({tier.is_raised('total_sum')})" for number, tier in numbered},
     }
     per_order = star.lines().groupBy("order_key").agg(*as_columns(sums))
-    orders = star.orders() if months is None else star.orders().where(in_months("order_ts", months))
     derived = {
         "month_start": month_start("order_ts"),
         "line_count": "coalesce(lines, 0)",
@@ -57,12 +56,13 @@ def priced_orders(star: Star, months: Sequence[date] | None = None, tiers: Seque
         "order_weight": "1L",
         **{f"order_pay_{number}": tier.pay("amount") for number, tier in numbered},
     }
-    return orders.join(per_order, "order_key", "left").selectExpr("* EXCEPT (lines)", *named(derived))
+    return star.orders().join(per_order, "order_key", "left").selectExpr("* EXCEPT (lines)", *named(derived))
 
 
 def priced_deliveries(star: Star, months: Sequence[date] | None = None, tiers: Sequence[Tier] = TIERS) -> DataFrame:
-    """The deliveries of `priced_orders`, each with its order's columns."""
-    return lookup(star.deliveries(), priced_orders(star, months, tiers), ["order_key"], "inner")
+    """The deliveries of the orders of some or all months, each with its order's columns from `priced_orders`."""
+    star = star if months is None else star.of_months(months)
+    return lookup(star.deliveries(), priced_orders(star, tiers), ["order_key"], "inner")
 
 
 def month_measures(grain: Grain, tiers: Sequence[Tier] = TIERS) -> dict[str, str]:

@@ -1,34 +1,45 @@
 """The report layer of a stored warehouse.
 
-A report row that is now absent or cannot be stored keeps the values it has. With `changed_only`,
-a refresh computes and writes just the rows that the model's loads since the last refresh can have
-affected. The stored report comes out the same.
+A refresh computes and writes just the rows that the model's loads since the last refresh can have
+affected. With `recompute` it does all rows again, and the stored report comes out the same.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
-from dishledger.functions.times import month_start, next_month
+from pyspark.sql import DataFrame
+
+from dishledger.functions.sql import literal
+from dishledger.functions.times import in_months, month_start, next_month
+from dishledger.operators.constraints import REASON, passes
 from dishledger.reports.changes import LEDGER_INPUTS, SETTLEMENT_INPUTS, ModelChanges
 from dishledger.reports.ledger import Grain, monthly_ledger, months_paid_on
-from dishledger.reports.settlement import Versions, daily_settlement
+from dishledger.reports.settlement import daily_settlement
 from dishledger.reports.tiers import TIERS, Tier
+from dishledger.session import run_together
+from dishledger.storage.scratch import materialize, scratch_scope
 from dishledger.storage.spec import TableSpec
-from dishledger.storage.table import Load
+from dishledger.storage.table import WITHDRAWN, Load, Table
 from dishledger.warehouse.layers import Layer, Warehouse
-from dishledger.warehouse.star import StoredStar
-from dishledger.warehouse.tables import DIM_ORDERS, FACT_SALES, LEDGER, SETTLEMENT
+from dishledger.warehouse.star import StoredStar, Versions
+from dishledger.warehouse.tables import DIM_ORDERS, LEDGER, SETTLEMENT
 
 
 @dataclass(frozen=True)
 class PayoutPolicy:
     """The choices behind the two reports.
 
-    With `versions="all"`, menu changes between runs do not affect what is paid: sales under
-    replaced versions stay settled, and a line that was resent after such a change counts once.
+    With `versions="current"`, sales under replaced product and restaurant versions drop out of their
+    day. With `"all"` they stay, and a line that was resent after such a change counts once. Either
+    way, a report row that is now absent or cannot be stored keeps the values it has.
+
+    `"latest"` is for a warehouse that a stream loads. The reports then always equal those of one
+    load of all that has arrived: sales are valued at today's menu, and such a row is withdrawn.
     """
 
     versions: Versions = "current"
@@ -39,41 +50,66 @@ class PayoutPolicy:
 USUAL_POLICY = PayoutPolicy()
 
 
-def refresh_settlement(
-    warehouse: Warehouse, policy: PayoutPolicy = USUAL_POLICY, *, changed_only: bool = False
-) -> Load:
+def refresh_settlement(warehouse: Warehouse, policy: PayoutPolicy = USUAL_POLICY, *, recompute: bool = False) -> Load:
     """Bring the settlement of all history up to date."""
-    with _since_last_refresh(warehouse, SETTLEMENT, SETTLEMENT_INPUTS, policy.versions) as changes:
-        orders = changes.orders_of_changed_days() if changed_only and changes else None
-        star = StoredStar(warehouse, orders, lines_once=policy.versions == "all")
-        return warehouse.table(SETTLEMENT).upsert(daily_settlement(star, policy.versions), check_key=False)
+    report = warehouse.table(SETTLEMENT).create()
+    with _since_last_refresh(warehouse, SETTLEMENT, SETTLEMENT_INPUTS, [policy.versions]) as (changes, known_terms):
+        days, orders = changes.changed_days(policy.versions) if known_terms and not recompute else (None, None)
+        rows = daily_settlement(StoredStar(warehouse, orders, policy.versions), policy.versions)
+        if policy.versions == "latest":
+            stored = report.read() if days is None else report.read_matching(days, SETTLEMENT.key)
+            rows = _in_place_of(stored, rows, report)
+        return report.upsert(rows, check_key=False)
 
 
 def refresh_ledger(
-    warehouse: Warehouse, run_dates: Sequence[date], policy: PayoutPolicy = USUAL_POLICY, *, changed_only: bool = False
+    warehouse: Warehouse,
+    run_dates: Sequence[date],
+    policy: PayoutPolicy = USUAL_POLICY,
+    *,
+    recompute: bool = False,
+    before_write: Callable[[], object] = lambda: None,
 ) -> Load:
-    """Bring the month before each run date up to date, all in one pass. Other months are left alone."""
-    months = months_paid_on(run_dates)
-    with _since_last_refresh(warehouse, LEDGER, LEDGER_INPUTS, (months, policy)) as changes:
-        couriers, orders = changes.changed_couriers(months) if changed_only and changes else (None, None)
-        star = StoredStar(warehouse, orders, lines_once=policy.versions == "all")
-        rows = monthly_ledger(star, run_dates, policy.grain, policy.tiers)
-        if couriers is not None:
+    """Bring the month before each run date up to date, all in one write. Other months are left alone."""
+    report, months = warehouse.table(LEDGER).create(), months_paid_on(run_dates)
+
+    def rows_for(some: Sequence[date], changed: DataFrame | None = None, orders: DataFrame | None = None) -> DataFrame:
+        star = StoredStar(warehouse, orders, policy.versions)
+        rows = monthly_ledger(star, map(next_month, some), policy.grain, policy.tiers)
+        stored = report.read().where(in_months("make_date(settlement_year, settlement_month, 1)", some))
+        if changed is not None:
             # Other couriers may share some of these orders, and their months would be incomplete.
-            rows = rows.join(couriers, "courier_id", "left_semi")
-        return warehouse.table(LEDGER).upsert(rows, check_key=False)
+            keys = changed.selectExpr("courier_id", "year(month_start)", "month(month_start)").toDF(*LEDGER.key)
+            rows, stored = (side.join(keys, list(LEDGER.key), "left_semi") for side in (rows, stored))
+        return _in_place_of(stored, rows, report) if policy.versions == "latest" else materialize(rows)
+
+    terms = [(month, policy) for month in months]
+    with _since_last_refresh(warehouse, LEDGER, LEDGER_INPUTS, terms) as (changes, known):
+        old, new = ([], months) if recompute else (months[:known], months[known:])
+        steps = {"changed": lambda: rows_for(old, *changes.changed_courier_months(old))} if old else {}
+        parts = run_together(warehouse.spark, steps | ({"new": partial(rows_for, new)} if new else {})).values()
+        before_write()
+        return report.upsert(reduce(DataFrame.unionByName, parts), check_key=False) if parts else Load()
 
 
 def refresh_reports(
-    warehouse: Warehouse, run_dates: Sequence[date], policy: PayoutPolicy = USUAL_POLICY
+    warehouse: Warehouse, run_dates: Sequence[date], policy: PayoutPolicy = USUAL_POLICY, *, recompute: bool = False
 ) -> dict[str, Load]:
-    """Refresh the settlement and, only if that has succeeded, the ledger. A small warehouse is recomputed in full."""
+    """Compute both reports side by side. Write the settlement and, only if that has succeeded, the ledger."""
+    settled: Future[Load] = Future()
+
+    def settle() -> Load:
+        try:
+            settled.set_result(refresh_settlement(warehouse, policy, recompute=recompute))
+        except BaseException as error:
+            settled.set_exception(error)
+        return settled.result()
+
+    pay = partial(refresh_ledger, warehouse, run_dates, policy, recompute=recompute, before_write=settled.result)
     with warehouse.refreshing(Layer.REPORTS, after=Layer.MODEL):
-        is_large = warehouse.table(FACT_SALES).is_large()
-        return {
-            SETTLEMENT.name: refresh_settlement(warehouse, policy, changed_only=is_large),
-            LEDGER.name: refresh_ledger(warehouse, run_dates, policy, changed_only=is_large),
-        }
+        for spec in {*SETTLEMENT_INPUTS, *LEDGER_INPUTS}:
+            warehouse.table(spec).create()
+        return run_together(warehouse.spark, {SETTLEMENT.name: settle, LEDGER.name: pay})
 
 
 def backfill_run_dates(warehouse: Warehouse) -> list[date]:
@@ -82,14 +118,29 @@ def backfill_run_dates(warehouse: Warehouse) -> list[date]:
     return sorted(next_month(month) for (month,) in months)
 
 
+def _in_place_of(stored: DataFrame, rows: DataFrame, report: Table) -> DataFrame:
+    """The rows, and a withdrawal for each of the stored ones that no storable row replaces."""
+    rows = materialize(rows)
+    gone = stored.join(rows.where(passes(report.spec.row_rules)), list(report.spec.key), "left_anti")
+    return rows.unionByName(gone.selectExpr("*", f"{literal(WITHDRAWN)} AS {REASON}"), allowMissingColumns=True)
+
+
 @contextmanager
 def _since_last_refresh(
-    warehouse: Warehouse, report: TableSpec, inputs: Iterable[TableSpec], terms: object
-) -> Iterator[ModelChanges | None]:
-    """The model's changes since the report's last refresh, if that was on the same terms. Success moves the cursor."""
+    warehouse: Warehouse, report: TableSpec, inputs: Iterable[TableSpec], terms: list[object]
+) -> Iterator[tuple[ModelChanges, int]]:
+    """The model's changes since the report's last refresh, and how many of the terms that refresh was made on.
+
+    That is 0 unless the terms begin with all of the earlier ones. Success moves the cursor.
+    """
+
+    def checksum(some: list[object]) -> int:
+        return zlib.crc32(repr(some).encode())
+
     cursors = warehouse.cursors(Layer.REPORTS)
-    before = cursors.marks(report.short_name)
-    now = {spec.short_name: warehouse.table(spec).last_load_no() for spec in inputs}
-    now["terms"] = zlib.crc32(repr(terms).encode())
-    yield ModelChanges(warehouse, before) if before and before["terms"] == now["terms"] else None
-    cursors.save(report.short_name, now)
+    before = cursors.marks(report.short_name) or {}
+    now = {spec.short_name: warehouse.table(spec).create().last_load_no() for spec in inputs}
+    known = before.get("term_count", 0)
+    with scratch_scope():
+        yield ModelChanges(warehouse, before), known if checksum(terms[:known]) == before.get("terms") else 0
+    cursors.save(report.short_name, {**now, "terms": checksum(terms), "term_count": len(terms)})

@@ -1,7 +1,6 @@
 """The daily settlement: what each restaurant sold, what the platform keeps, and what it owes."""
 
 from decimal import Decimal
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +13,12 @@ from dishledger.sources.documents import IS_CLOSED
 from dishledger.sources.feeds import open_feeds
 from dishledger.storage.table import Table
 from dishledger.warehouse.layers import Warehouse
-from dishledger.warehouse.star import FeedStar, Star
+from dishledger.warehouse.star import FeedStar, Star, Versions
 from dishledger.warehouse.tables import SETTLEMENT, SETTLEMENT_MEASURES
 
 # The share of every charged amount that the platform keeps for processing the order.
 PROCESSING_FEE = Decimal("0.25")
 
-Versions = Literal["current", "all"]
-
 
 def processing_fee(charged: str, data_type: str = MONEY) -> str:
     """The platform's fee on a charged amount, in cents."""
@@ -40,12 +37,17 @@ def daily_settlement(star: Star, versions: Versions = "current") -> DataFrame:
     is rounded by itself, so they need not add up.
 
     With `versions="current"` a line counts only while the product and restaurant versions that it
-    was loaded under are open, so a day shrinks after a later price change or renaming. With
-    `"all"` every line counts, at the price that it was loaded with.
+    was loaded under are open, so a day shrinks after a later price change or renaming. Otherwise
+    every line counts, at the price that the star gives it.
     """
     orders, lines = star.named_orders().where(IS_CLOSED), star.priced_lines()
     if versions == "current":
         orders, lines = orders.where("restaurant_is_open"), lines.where("product_is_open")
+    return settle_orders(orders, lines)
+
+
+def settle_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of `daily_settlement` for the named orders and priced lines that count."""
     # Summing per order first makes the join one to one and the count of orders a plain count.
     per_order = lines.groupBy("order_key").agg(
         F.expr("sum(`count` * product_price) AS at_menu_prices"),

@@ -60,15 +60,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return configure(builder.getOrCreate())
 
 
-def with_few_partitions(spark: SparkSession, most: int) -> SparkSession:
-    """The session itself if it shuffles into at most so many partitions, or else a sibling session that does."""
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= most:
-        return spark
-    sibling = configure(spark.newSession())
-    sibling.conf.set("spark.sql.shuffle.partitions", most)
-    return sibling
-
-
 def run_together(
     spark: SparkSession, steps: Mapping[str, Callable[[], T]], after: Mapping[str, Iterable[str]] | None = None
 ) -> dict[str, T]:

@@ -6,21 +6,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dishledger.functions.sql import ddl
+from dishledger.functions.canonical import with_row_json
+from dishledger.functions.sql import quote
 from dishledger.operators.incremental import past_mark
 
 
 @dataclass(frozen=True)
 class Connector:
-    """A data source format and its reader options, in which `{collection}` stands for the collection's name."""
+    """A data source format, and the reader options that name one collection in it."""
 
     format: str
     options: Mapping[str, str] = field(repr=False)
 
-    def read_changed(
-        self, spark: SparkSession, collection: str, columns: Mapping[str, str], after: datetime
-    ) -> DataFrame:
-        """The documents that changed after an instant. A source that takes filters evaluates this one itself."""
-        options = {name: value.replace("{collection}", collection) for name, value in self.options.items()}
-        documents = spark.read.format(self.format).schema(ddl(columns)).options(**options).load()
-        return past_mark(documents, "update_ts", after)
+    def read_changed(self, spark: SparkSession, id_field: str, time_field: str, after: datetime) -> DataFrame:
+        """The documents that changed after an instant: `object_id`, `update_ts`, and all fields as `object_value`.
+
+        A source that takes filters evaluates this one itself.
+        """
+        documents = past_mark(spark.read.format(self.format).options(**self.options).load(), time_field, after)
+        return with_row_json(documents, "_document").selectExpr(
+            f"CAST({quote(id_field)} AS string) AS object_id",
+            f"CAST({quote(time_field)} AS timestamp_ntz) AS update_ts",
+            "_document AS object_value",
+        )

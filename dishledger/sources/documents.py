@@ -1,9 +1,12 @@
 """Documents of the order system. A feed holds every version of a document, some of them twice."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from dishledger.functions.sql import ddl
 from dishledger.operators.incremental import past_mark
 from dishledger.operators.merge import latest_per_key
 
@@ -16,6 +19,25 @@ ORDER_DETAILS = ("order_items", "note")
 # Statuses arrive in any case. Padding is not forgiven.
 IS_CLOSED = "(upper(order_status) = 'CLOSED')"
 
+# What a source calls the fields that it does not name as the feeds do, by their dotted path in the feed.
+FieldNames = Mapping[str, str]
+
+
+def source_schema(columns: Mapping[str, str], names: FieldNames) -> str:
+    """The schema of declared columns under a source's names. Fields keep their order, so a cast renames them back."""
+
+    def renamed(data_type: DataType, path: str) -> DataType:
+        if isinstance(data_type, ArrayType):
+            return ArrayType(renamed(data_type.elementType, path))
+        if isinstance(data_type, StructType):
+            return StructType([renamed_field(field, path + field.name) for field in data_type])
+        return data_type
+
+    def renamed_field(field: StructField, path: str) -> StructField:
+        return StructField(names.get(path, field.name), renamed(field.dataType, f"{path}."))
+
+    return renamed(StructType.fromDDL(ddl(columns)), "").toDDL() if names else ddl(columns)
+
 
 def loadable_versions(documents: DataFrame) -> DataFrame:
     """The versions that a first load takes."""

@@ -5,8 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dishledger.functions.canonical import canonical_payload
+from dishledger.functions.json_values import PAYLOAD
 from dishledger.functions.sql import ddl, evaluated_once, literal
-from dishledger.sources.documents import FIRST_DOCUMENT_MARK
+from dishledger.operators.conform import Field, parse_for, read_fields
+from dishledger.sources.documents import FIRST_DOCUMENT_MARK, FieldNames, source_schema
 from dishledger.sources.feeds import SCHEMAS
 from dishledger.storage.scratch import materialize
 
@@ -17,27 +20,53 @@ def write_export(documents: DataFrame, path: str) -> None:
 
 
 def read_export(
-    spark: SparkSession, path: str, columns: Mapping[str, str], after: datetime, rejects_path: str
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    after: datetime,
+    rejects_path: str,
+    names: FieldNames | None = None,
 ) -> DataFrame:
-    """The exported documents that changed after an instant, read with a declared schema.
+    """The exported documents that changed after an instant, in a declared schema, whatever `names` the export uses.
 
     A line that is not exactly one document with an `object_id`, an `update_ts` and values of the
     declared types is added, as it stands, to the text files in `rejects_path`.
     """
     # The line's hash is parsed after the document, and arrives only if nothing else followed it.
     sealed = """concat('{"document":', value, ',"seal":', xxhash64(value), '}')"""
-    schema = literal(f"document struct<{ddl(columns)}>, seal bigint, damage string")
+    schema = literal(f"document struct<{source_schema(columns, names or {})}>, seal bigint, damage string")
     options = "map('columnNameOfCorruptRecord', 'damage', 'allowSingleQuotes', 'false')"
-    is_valid = """parsed.damage IS NULL AND parsed.seal <=> xxhash64(value)
-        AND parsed.document.object_id IS NOT NULL AND parsed.document.update_ts IS NOT NULL"""
-    lines = spark.read.text(path).where("trim(value) != ''")
-    sorted_out = materialize(
-        lines.selectExpr("value", evaluated_once({"parsed": f"from_json({sealed}, {schema}, {options})"}))
-        .selectExpr("parsed.document.*", f"IF({is_valid}, NULL, value) AS _rejected_line")
-        .where(f"_rejected_line IS NOT NULL OR update_ts > {literal(after)}")
-    )
-    sorted_out.where("_rejected_line IS NOT NULL").select("_rejected_line").write.mode("append").text(rejects_path)
-    return sorted_out.where("_rejected_line IS NULL").drop("_rejected_line")
+    parsed = _lines(spark, path).selectExpr("value", evaluated_once({"parsed": f"from_json({sealed}, {schema}, {options})"}))
+    whole = "IF(parsed.damage IS NULL AND parsed.seal = xxhash64(value), parsed.document, NULL)"
+    documents = parsed.selectExpr("value AS _line", f"inline(array(CAST({whole} AS struct<{ddl(columns)}>)))")
+    return _sorted_out(documents, after, rejects_path)
+
+
+def read_whole_export(
+    spark: SparkSession, path: str, id_field: str, time_field: str, after: datetime, rejects_path: str
+) -> DataFrame:
+    """Exported documents of any shape that changed after an instant: `object_id`, `update_ts` and `object_value`.
+
+    The value is the whole document as canonical JSON. A line without a readable document, id or
+    time is added, as it stands, to the text files in `rejects_path`.
+    """
+    fields = [Field("object_id", path=id_field), Field("update_ts", "timestamp_ntz", time_field)]
+    parsed = parse_for(_lines(spark, path), "value", fields).selectExpr("*", evaluated_once(read_fields(PAYLOAD, fields)))
+    content = f"IF(update_ts > {literal(after)}, {canonical_payload('value')}, NULL) AS object_value"
+    return _sorted_out(parsed.selectExpr("object_id", "update_ts", content, "value AS _line"), after, rejects_path)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True).where("trim(value) != ''")
+
+
+def _sorted_out(documents: DataFrame, after: datetime, rejects_path: str) -> DataFrame:
+    """The documents past the instant. The `_line` of each that lacks an id or a time is set aside."""
+    rejected = "IF(object_id IS NULL OR update_ts IS NULL, _line, NULL) AS _line"
+    marked = documents.selectExpr("* EXCEPT (_line)", rejected)
+    stored = materialize(marked.where(f"_line IS NOT NULL OR update_ts > {literal(after)}"))
+    stored.where("_line IS NOT NULL").select("_line").write.mode("append").text(rejects_path)
+    return stored.where("_line IS NULL").drop("_line")
 
 
 def exported_orders(

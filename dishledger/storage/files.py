@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,15 +31,9 @@ class Folder:
         """The names of the entries that match a glob, in order."""
         return [status.getPath().getName() for status in self._file_system.globStatus(self._at(pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the last entry that matches a glob."""
-        found = self._file_system.globStatus(self._at(pattern))
-        return found[-1].getPath().getName() if found else None
-
-    def file_size(self, name: str) -> int:
-        """The number of bytes in a file, and 0 for a folder."""
-        status = self._file_system.getFileStatus(self._at(name))
-        return status.getLen() if status.isFile() else 0
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._file_system.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
         """The whole of a small file."""
@@ -90,13 +85,16 @@ class Journal:
         self._folder = Folder(spark, path)
 
     def last(self) -> dict[str, Any] | None:
-        """The newest note, with its `number`."""
-        name = self._folder.last_name("[0-9]*.json")
-        return json.loads(self._folder.read_text(name)) if name else None
+        """The newest note, with its `number`. Numbers have no gaps, so it is found by bisection and not by listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(f"{number:010d}.json")
 
-    def get(self, number: int) -> dict[str, Any]:
-        """An earlier note."""
-        return json.loads(self._folder.read_text(f"{number:010d}.json"))
+        found, missing = -1, 0
+        while not is_missing(missing):
+            found, missing = missing, 2 * missing + 2
+        number = found + bisect_left(range(found + 1, missing), True, key=is_missing)
+        return json.loads(self._folder.read_text(f"{number:010d}.json")) if number >= 0 else None
 
     def add(self, note: dict[str, Any], after: dict[str, Any] | None) -> None:
         """Add the note that follows `after`, which the caller got from `last`. Numbers start at 0."""

@@ -24,7 +24,10 @@ class TableSpec:
         version: Columns that tell which of two rows for a key is the newer.
         changed_at: The time column by which readers keep a cursor on the table.
         replace_by: Part of the key, if a load replaces all rows that share it and not just equal keys.
-        sorted_by: The order of rows within files, which lets range filters skip data.
+        sorted_by: The order of rows within files, which lets filters skip data. By default it is the key.
+        period: An expression by whose value the files are sorted into folders.
+        expectations: Rules that a row may break and still be stored. The load reports how many did.
+        traced_by: Further columns of a batch that tell where a rejected row came from, and are kept with it.
     """
 
     name: str
@@ -37,6 +40,9 @@ class TableSpec:
     changed_at: str | None = None
     replace_by: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    period: str | None = None
+    expectations: tuple[Rule, ...] = ()
+    traced_by: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def short_name(self) -> str:

@@ -1,28 +1,27 @@
 """Keyed tables on plain Parquet, with the constraints and all-or-nothing loads that a warehouse needs.
 
-Each load is one ordinary Spark write into a new folder:
+Each load is one ordinary Spark write of sorted files into a new folder:
 
     load-<number>-<tag>/outcome=accepted   rows that replace earlier rows with the same key
     load-<number>-<tag>/outcome=rejected   rows that break a constraint, with the reason
     load-<number>-<tag>/outcome=held       rows whose parent has not arrived, to be retried
 
-The load counts once a note in `_loads` names its folder. Nothing is overwritten, so a load that
+The load counts once a note in `_loads` names its folders. Nothing is overwritten, so a load that
 fails at any point leaves the table as it was, and a load writes its batch, not the whole table.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from copy import copy
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from itertools import dropwhile
 from typing import Any, Self, TypedDict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dishledger.functions.sql import as_columns, ddl, literal, quote
+from dishledger.functions.times import epoch_micros, micros_of
 from dishledger.operators.conform import conform_columns
 from dishledger.operators.constraints import (
     IS_FLAGGED,
@@ -33,43 +32,48 @@ from dishledger.operators.constraints import (
     flag_violations,
     stop_if_any,
 )
-from dishledger.operators.incremental import Increment, Mark, take_increment
 from dishledger.operators.lookup import lookup
 from dishledger.operators.merge import newer_rows
-from dishledger.operators.prefilter import prefilter
-from dishledger.storage.files import Folder, Journal
+from dishledger.operators.pruning import covering
+from dishledger.storage.files import Journal
 from dishledger.storage.spec import TableSpec
 
 # The audit column that holds the number of the load that last wrote a row.
 LOAD_NO = "load_no"
+# A row that is offered with this reason takes the stored row with its key out of the table.
+WITHDRAWN = "withdrawn"
 
-# With more live folders than this, a load ends by folding them together.
+# With more folders than this, a load ends by folding them together.
 MAX_LIVE_FOLDERS = 8
 # The oldest folder is rewritten only once the newer ones hold this share of its rows.
 REWRITE_SHARE = 0.25
-# Below this many rows, shuffling a table costs less than building a filter for it.
-PREFILTER_FROM_ROWS = 20_000_000
+# A scan skips whole Parquet pages, so a lookup reads about this many rows from each file.
+PAGE_ROWS = 2000
 
+# Files repeat the change time as a number, because Spark cannot skip Parquet data by a time without a zone.
+_CHANGED = "changed_micros"
 _OUTCOMES = ("accepted", "rejected", "held")
+_IS_BROKEN = f"({REASON} != {literal(WITHDRAWN)})"
 
 logger = logging.getLogger(__name__)
 
 
 class _Part(TypedDict):
-    """What a note records of one folder: its rows, and the least and greatest value of each cursor column, as text."""
-
     folder: str
     rows: int
-    spans: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class Load:
-    """What became of the rows of one batch, and any aggregates over them that the caller asked for."""
+    """What became of the rows of one batch, and any aggregates over them that the caller asked for.
+
+    `unmet` counts, by reason, the accepted rows that break one of the table's expectations.
+    """
 
     accepted: int = 0
     rejected: int = 0
     held: int = 0
+    unmet: Mapping[str, int] = field(default_factory=dict)
     metrics: Mapping[str, Any] = field(default_factory=dict, repr=False, compare=False)
 
 
@@ -79,8 +83,10 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, on_violation: OnViolation = OnViolation.STOP):
         self.spark, self.path, self.spec, self.on_violation = spark, path, spec, on_violation
         self._loads = Journal(spark, f"{path}/_loads")
-        self._file_columns = {**spec.columns, LOAD_NO: "bigint", REASON: "string"}
-        self._pinned_state: dict[str, Any] | None = None
+        self._file_columns = {**spec.columns, **spec.traced_by, LOAD_NO: "bigint", REASON: "string"}
+        if spec.changed_at:
+            self._file_columns[_CHANGED] = "bigint"
+        self._replace_by, self._sorted_by = spec.replace_by or spec.key, spec.sorted_by or spec.key
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -89,7 +95,7 @@ class Table:
     def create(self) -> Self:
         """Record the declared schema and start the table empty, unless it exists."""
         if not self.exists():
-            self._publish([], [], receipt=None, after=None)
+            self._publish({"live": [], "held": [], "rejected": [], "receipt": None}, after=None)
         return self
 
     def last_load_no(self) -> int:
@@ -103,65 +109,57 @@ class Table:
     def count(self) -> int:
         """The number of current rows. It is already known unless several loads overlap."""
         live = self._state()["live"]
-        return _rows_in(live) if len(live) <= 1 else self._newest(live).count()
+        return _rows_in(live) if len(live) <= 1 else self.read().count()
 
     def held_count(self) -> int:
         """How many rows are waiting for a parent."""
         return _rows_in(self._state()["held"])
 
-    def is_large(self) -> bool:
-        """Whether it pays to thin the table out before a join with a small batch."""
-        return _rows_in(self._state()["live"]) >= PREFILTER_FROM_ROWS
+    def folders(self) -> set[str]:
+        """The folders that hold the table's current, held and rejected rows, relative to its path."""
+        state = self._state()
+        return {part["folder"] for part in state["live"] + state["held"] + state["rejected"]}
 
     def read(self, *, with_load_no: bool = False) -> DataFrame:
         """The current rows."""
-        rows = self._newest(self._state()["live"])
+        rows = self._visible(self._newest(self._state()["live"]))
         return rows if with_load_no else rows.drop(LOAD_NO)
 
-    def as_of(self, load_no: int) -> Self:
-        """The table as it was after an earlier load, for reading."""
-        earlier = copy(self)
-        earlier._pinned_state = self._loads.get(load_no)
-        return earlier
+    def read_where(self, condition: str) -> DataFrame:
+        """The current rows that meet a condition. Later loads are searched only for the keys of such rows."""
+        live = self._state()["live"]
+        keys = covering(self._scan(live).where(condition), self._replace_by[0]) if len(live) > 1 else "true"
+        return self._visible(self._newest(live, keys).where(condition)).drop(LOAD_NO)
+
+    def changed_after(self, mark: datetime) -> DataFrame:
+        """The current rows whose change time is past the mark."""
+        return self.read_where(f"{_CHANGED} > {micros_of(mark)}")
 
     def read_candidates(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current rows for a join with a small batch: all that match it in these columns, and maybe others."""
+        """The current rows for a join with a batch: all that match it in these columns, and maybe others."""
         live = self._state()["live"]
-        if not self.is_large():
-            return self._newest(live).drop(LOAD_NO)
-        if set(columns) <= set(self.spec.replace_by or self.spec.key):
-            return self._newest(live, lambda rows: prefilter(rows, wanted, columns)).drop(LOAD_NO)
-        return prefilter(self._newest(live), wanted, columns).drop(LOAD_NO)
+        column = self._sorted_by[0] if self._sorted_by[0] in columns else columns[0]
+        condition = covering(wanted, column) if live else "false"
+        if column not in self._replace_by and condition != "false":
+            return self.read_where(condition)
+        return self._visible(self._newest(live, condition)).drop(LOAD_NO)
 
     def read_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Exactly the current rows that equal some row of `wanted` in these columns."""
         return lookup(self.read_candidates(wanted, columns), wanted.select(*columns).distinct(), columns, "left_semi")
 
-    def changed_after(self, mark: datetime | None) -> Increment:
-        """The current rows whose change time is past the mark. Folders wholly before it are not opened."""
-        return self._past(self.spec.changed_at, mark, datetime.fromisoformat)
-
-    def loaded_after(self, load_no: int | None) -> Increment:
-        """The current rows that a later load than this one wrote. Folders wholly before it are not opened."""
-        return self._past(LOAD_NO, load_no, int)
+    def loaded_after(self, load_no: int) -> DataFrame:
+        """The current rows that a later load than this one wrote, with `load_no`. Older folders are not opened."""
+        later = [part for part in self._state()["live"] if int(part["folder"].split("-")[1]) > load_no]
+        return self._visible(self._newest(later, f"{LOAD_NO} > {load_no}"))
 
     def rejected(self) -> DataFrame:
-        """Every row that was ever set aside, with its `reason`. A row that came again is listed once."""
-        pattern = "load-*/outcome=rejected"
-        found = Folder(self.spark, self.path).last_name(pattern)
-        return self._scan([pattern] if found else []).drop(LOAD_NO).distinct()
+        """Every row that a load has set aside, with its `reason`. A row that came again is listed once."""
+        return self._scan(self._state()["rejected"]).drop(LOAD_NO).distinct()
 
     def held(self) -> DataFrame:
         """The rows that the last load could not match to a parent. The next load must offer them again."""
-        return self._scan([part["folder"] for part in self._state()["held"]]).drop(LOAD_NO)
-
-    def folders_unused_since(self, load_no: int) -> list[str]:
-        """The paths of accepted and held rows that neither this load nor a later one reads. Rejected rows stay."""
-        state, root = self._loads.get(load_no), Folder(self.spark, self.path)
-        needed = {part["folder"] for part in state["live"] + state["held"]}
-        loads = [name for name in root.names("load-*") if int(name.split("-")[1]) <= load_no]
-        stored = (f"{load}/{outcome}" for load in loads for outcome in root.names(f"{load}/outcome={{accepted,held}}"))
-        return [f"{self.path}/{folder}" for folder in stored if folder not in needed]
+        return self._scan(self._state()["held"]).drop(LOAD_NO)
 
     def upsert(
         self,
@@ -175,14 +173,14 @@ class Table:
         """Check a batch and, in one step, put its good rows in place of the stored rows with their keys.
 
         Args:
-            batch: Rows with the table's columns. One that comes with a `reason` counts as broken.
+            batch: Rows with the table's columns. One that comes with a `reason` counts as broken, or is `WITHDRAWN`.
             check_key: False skips the uniqueness check, for a batch that was just grouped by the key.
             only_newer: Leave out a row whose `version` is not above that of the stored row.
             metrics: SQL aggregates over the rows of the batch, computed while it is written.
             receipt: A JSON value to publish together with the rows, and to get back from `last_receipt`.
 
         Raises:
-            ConstraintViolation: If a row cannot be stored and the table is set to stop for that.
+            ConstraintViolation: If a row breaks a rule or an expectation, and the table is set to stop for that.
         """
         state = self.create()._state()
         number = state["number"] + 1
@@ -192,105 +190,100 @@ class Table:
             flagged = newer_rows(stored, flagged, self.spec.key, self.spec.version, exempt=IS_FLAGGED)
         flagged = flag_violations(flagged, self.spec.parent_rules)
         if self.on_violation is OnViolation.STOP and (self.spec.rules or self.spec.parents):
-            stop_if_any(flagged.where(IS_FLAGGED), f"rows do not fit {self.spec.name}")
+            broken = flag_violations(flagged, self.spec.expectations).where(_IS_BROKEN)
+            stop_if_any(broken, f"rows do not fit {self.spec.name}")
 
-        folder, load, parts = self._write_load(flagged, number, metrics or {})
+        load, parts = self._write_load(flagged, number, metrics or {})
         if check_key and load.accepted > 1 and self._has_duplicates(parts["accepted"]):
-            without_duplicates = flag_duplicates(self._scan([f"{folder}/outcome=*"]), self.spec.key)
-            folder, again, parts = self._write_load(without_duplicates, number, {})
-            load = Load(again.accepted, again.rejected, again.held, load.metrics)
+            written = self._scan([part for outcome in _OUTCOMES for part in parts[outcome]])
+            again, parts = self._write_load(flag_duplicates(written, self.spec.key), number, {})
+            load = replace(again, metrics=load.metrics)
         if self.on_violation is OnViolation.STOP and load.rejected:
-            stop_if_any(self._scan([parts["rejected"]["folder"]]), f"rows do not fit {self.spec.name}")
+            stop_if_any(self._scan(parts["rejected"]), f"rows do not fit {self.spec.name}")
 
-        if load.accepted or load.held or state["held"]:
-            live = [*state["live"], parts["accepted"]] if load.accepted else state["live"]
-            self._publish(self._folded(live, folder), [parts["held"]] if load.held else [], receipt, after=state)
+        if any(parts.values()) or state["held"]:
+            live = self._folded(state["live"] + parts["accepted"], "accepted", number)
+            rejected = self._folded(state["rejected"] + parts["rejected"], "rejected", number)
+            self._publish({"live": live, "held": parts["held"], "rejected": rejected, "receipt": receipt}, after=state)
         logger.info("%s: %d accepted, %d rejected, %d held", self.spec.name, load.accepted, load.rejected, load.held)
+        for reason, count in load.unmet.items():
+            logger.warning("%s: %d accepted although %s", self.spec.name, count, reason)
         return load
 
     def _state(self) -> dict[str, Any]:
-        state = self._pinned_state or self._loads.last()
+        state = self._loads.last()
         if state is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return state
 
-    def _publish(self, live: list[_Part], held: list[_Part], receipt: Any, after: dict[str, Any] | None) -> None:
-        declared = {"columns": dict(self.spec.columns), "key": self.spec.key}
-        self._loads.add({**declared, "live": live, "held": held, "receipt": receipt}, after)
+    def _publish(self, state: Mapping[str, Any], after: dict[str, Any] | None) -> None:
+        self._loads.add({"columns": dict(self.spec.columns), "key": self.spec.key, **state}, after)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             nothing = self.spark.range(0).limit(0).select()
             return conform_columns(nothing, self._file_columns, dict.fromkeys(self._file_columns))
-        return self.spark.read.schema(ddl(self._file_columns)).parquet(*(f"{self.path}/{name}" for name in folders))
+        reader = self.spark.read.schema(ddl(self._file_columns)).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self.path}/{part['folder']}" for part in parts))
 
-    def _newest(self, parts: Sequence[_Part], thin: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The rows that no later folder replaces. The first, usually by far the largest, is scanned only once."""
-        folders = [part["folder"] for part in parts]
-        rows = thin(self._scan(folders)).drop(REASON)
-        if len(folders) <= 1:
+    def _newest(self, parts: Sequence[_Part], condition: str = "true") -> DataFrame:
+        """The rows that no later folder replaces. Where the condition holds for a row, it must for its successors."""
+        rows = self._scan(parts).where(condition)
+        if len(parts) <= 1 or condition == "false":
             return rows
-        keys = self.spec.replace_by or self.spec.key
-        replaced = thin(self._scan(folders[1:])).groupBy(*keys).agg(F.expr(f"max({LOAD_NO}) AS _newest"))
-        current = lookup(rows, replaced, keys).where(f"_newest IS NULL OR _newest = {LOAD_NO}")
-        return current.selectExpr(*map(quote, rows.columns))
+        newest = F.expr(f"max({LOAD_NO}) AS _newest")
+        replaced = self._scan(parts[1:]).where(condition).groupBy(*self._replace_by).agg(newest)
+        return lookup(rows, replaced, self._replace_by).where(f"_newest IS NULL OR _newest = {LOAD_NO}")
 
-    def _past(self, column: str, mark: Mark | None, parse: Callable[[str], Mark]) -> Increment:
-        def is_old(part: _Part) -> bool:
-            return mark is not None and parse(part["spans"][column][1]) <= mark
-
-        parts = list(dropwhile(is_old, self._state()["live"]))
-        rows = self._newest(parts)
-        if not parts:
-            return Increment(rows, 0, None, mark)
-        first, last = map(parse, parts[0]["spans"][column])
-        if len(parts) == 1 and (mark is None or first > mark):
-            return Increment(rows, parts[0]["rows"], first, last)
-        return take_increment(rows, column, mark)
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT {IS_FLAGGED}").selectExpr(*map(quote, self.spec.columns), LOAD_NO)
 
     def _write_load(
         self, flagged: DataFrame, number: int, metrics: Mapping[str, str]
-    ) -> tuple[str, Load, dict[str, _Part]]:
+    ) -> tuple[Load, dict[str, list[_Part]]]:
         """Write a batch, sorted into its outcomes, to a folder that no reader knows of yet."""
         is_held = " OR ".join(f"{REASON} = {literal(rule.reason)}" for rule in self.spec.parent_rules) or "false"
-        outcome = f"CASE WHEN NOT {IS_FLAGGED} THEN 'accepted' WHEN {is_held} THEN 'held' ELSE 'rejected' END"
+        outcome = f"CASE WHEN {is_held} THEN 'held' WHEN {_IS_BROKEN} THEN 'rejected' ELSE 'accepted' END"
         rows = flagged.drop(LOAD_NO).selectExpr("*", f"{number} AS {LOAD_NO}", f"{outcome} AS outcome")
-        folder = f"load-{number:010d}-{uuid.uuid4().hex[:8]}"
-        parts, measured = self._write(rows, folder, metrics)
-        return folder, Load(*(parts[name]["rows"] for name in _OUTCOMES), measured), parts
+        unmet = {rule.reason: f"count_if(NOT {IS_FLAGGED} AND {rule.broken_if})" for rule in self.spec.expectations}
+        parts, seen = self._write(rows, number, {**unmet, **metrics})
+        counts = (seen[name] for name in _OUTCOMES)
+        return Load(*counts, {reason: seen[reason] for reason in unmet if seen[reason]}, seen), parts
 
     def _write(
-        self, rows: DataFrame, folder: str, metrics: Mapping[str, str]
-    ) -> tuple[dict[str, _Part], dict[str, Any]]:
+        self, rows: DataFrame, number: int, metrics: Mapping[str, str]
+    ) -> tuple[dict[str, list[_Part]], dict[str, Any]]:
         """Write rows by outcome. They are measured in the stage that writes, where a retried task counts once."""
-        cursor_columns = [LOAD_NO, *filter(None, [self.spec.changed_at])]
-        observed = {name: f"count_if(outcome = '{name}')" for name in _OUTCOMES} | metrics
-        for column in cursor_columns:
-            value = f"IF(outcome = 'accepted', {quote(column)}, NULL)"
-            observed[column] = f"array(string(min({value})), string(max({value})))"
-        observation = Observation()
-        rows = rows.observe(observation, *as_columns(observed))
-        rows = conform_columns(rows, {**self._file_columns, "outcome": "string"}, {REASON: None})
-        if self.spec.sorted_by:
-            rows = rows.sortWithinPartitions("outcome", *self.spec.sorted_by)
-        rows.write.partitionBy("outcome").parquet(f"{self.path}/{folder}")
+        folder, observation = f"load-{number:010d}-{uuid.uuid4().hex[:8]}", Observation()
+        counts = {name: f"count_if(outcome = '{name}')" for name in _OUTCOMES}
+        rows = rows.observe(observation, *as_columns({**counts, **metrics}))
+        if self.spec.changed_at:
+            rows = rows.withColumn(_CHANGED, F.expr(epoch_micros(quote(self.spec.changed_at))))
+        optional = dict.fromkeys([REASON, *self.spec.traced_by])
+        rows, levels = conform_columns(rows, {**self._file_columns, "outcome": "string"}, optional), ["outcome"]
+        if self.spec.period:
+            rows, levels = rows.selectExpr("*", f"{self.spec.period} AS period"), ["outcome", "period"]
+        writer = rows.sortWithinPartitions(*levels, *self._sorted_by).write.partitionBy(levels)
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{self.path}/{folder}")
 
         seen = observation.get
-        spans = {column: seen[column] for column in cursor_columns}
-        parts = {name: _Part(folder=f"{folder}/outcome={name}", rows=seen[name], spans=spans) for name in _OUTCOMES}
-        return parts, {name: seen[name] for name in metrics}
-
-    def _has_duplicates(self, part: _Part) -> bool:
-        return not duplicate_keys(self._scan([part["folder"]]), self.spec.key).isEmpty()
-
-    def _folded(self, live: list[_Part], folder: str) -> list[_Part]:
-        """Keep reads cheap by merging the live folders when there are too many."""
-        if len(live) <= MAX_LIVE_FOLDERS:
-            return live
-        untouched = 1 if _rows_in(live[1:]) < REWRITE_SHARE * live[0]["rows"] else 0
-        rows = self._newest(live[untouched:]).selectExpr("*", "'accepted' AS outcome")
-        parts, _ = self._write(rows, f"{folder}-folded", {})
-        return [*live[:untouched], parts["accepted"]]
+        parts = {name: _Part(folder=f"{folder}/outcome={name}", rows=seen[name]) for name in _OUTCOMES}
+        return {name: [part] if part["rows"] else [] for name, part in parts.items()}, seen
+
+    def _has_duplicates(self, parts: Sequence[_Part]) -> bool:
+        return not duplicate_keys(self._scan(parts), self.spec.key).isEmpty()
+
+    def _folded(self, parts: list[_Part], outcome: str, number: int) -> list[_Part]:
+        """Keep reads cheap and notes small by merging folders when there are too many."""
+        if len(parts) <= MAX_LIVE_FOLDERS:
+            return parts
+        untouched = 1 if _rows_in(parts[1:]) < REWRITE_SHARE * parts[0]["rows"] else 0
+        if outcome == "rejected":
+            rows = self._scan(parts[untouched:])
+        else:
+            rows = self._newest(parts[1:]) if untouched else self._visible(self._newest(parts))
+        in_ranges = rows.repartitionByRange(*self._sorted_by).selectExpr("*", f"{literal(outcome)} AS outcome")
+        return parts[:untouched] + self._write(in_ranges, number, {})[0][outcome]
 
 
 def _rows_in(parts: Sequence[_Part]) -> int:

@@ -1,18 +1,23 @@
 """Streams over the courier service: real changes of couriers, and their months to date."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dishledger.functions.money import MONEY, MONEY_SUM, total
-from dishledger.functions.sql import as_columns
+from dishledger.functions.sql import as_columns, literal
 from dishledger.functions.times import month_start
-from dishledger.operators.constraints import not_negative, passes, required, within
+from dishledger.operators.constraints import REASON, not_negative, passes, required, within
+from dishledger.operators.lookup import lookup
 from dishledger.operators.merge import latest_per_key
-from dishledger.operators.snapshots import snapshot_changes
+from dishledger.operators.timeline import Timeline, change_points
 from dishledger.reports.tiers import mean_rating, tier_number
 from dishledger.sources.courier_service import COURIER_RECORD_RULES, courier_records, current_deliveries
 from dishledger.sources.feeds import Feeds, open_feeds
 from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
+from dishledger.storage.table import WITHDRAWN
 from dishledger.streaming.landing import StreamJob
 from dishledger.streaming.totals import PendingChanges, replace_totals
 from dishledger.warehouse.layers import Warehouse
@@ -25,18 +30,16 @@ COUNTED_DELIVERY_RULES = (
     *not_negative("tip_sum"),
 )
 
+_RECORD = {"record_id": "bigint", "courier_id": "string", "processed_ts": TS}
+# A record that seems to change nothing may once a late one arrives before it, so a digest of each is kept.
+COURIER_RECORDS = TableSpec(
+    "live/courier_records", {**_RECORD, "courier_name": "string", "digest": "binary"}, key=("courier_id", "record_id")
+)
+LAST_COURIER_RECORDS = replace(COURIER_RECORDS, name="live/last_courier_records", key=("courier_id",))
 COURIER_CHANGES = TableSpec(
     "live/courier_changes",
-    {
-        "record_id": "bigint",
-        "courier_id": "string",
-        "processed_ts": TS,
-        "change_type": "string",
-        "courier_name": "string",
-        "previous_name": "string",
-        "content": "string",
-    },
-    key=("record_id",),
+    {**_RECORD, "change_type": "string", "courier_name": "string", "previous_name": "string"},
+    key=("courier_id", "record_id"),
 )
 # `month_start` is null for a delivery whose last record does not count.
 COUNTED_DELIVERIES = TableSpec(
@@ -67,16 +70,32 @@ COURIER_MONTHS = TableSpec(
 
 
 def merge_snapshots(warehouse: Warehouse, arrived: Feeds) -> None:
-    """Append the records that are a courier's first or differ from its last. Batches must come in record order."""
-    table = warehouse.table(COURIER_CHANGES).create()
+    """Append the records that are a courier's first or differ from the one before.
+
+    That takes only each courier's last record, unless a new one is older. Then all of that courier's
+    records are compared again, and a change that turns out to be none is withdrawn.
+    """
+    changes, log, last = (
+        warehouse.table(spec).create() for spec in (COURIER_CHANGES, COURIER_RECORDS, LAST_COURIER_RECORDS)
+    )
     parsed = courier_records(arrived["courier_feed"], with_content=True).where(passes(COURIER_RECORD_RULES))
-    records = parsed.selectExpr("record_id", "courier_id", "fetched_ts AS processed_ts", "courier_name", "content")
-    known = latest_per_key(table.read(), ["courier_id"], ["record_id"]).select(*records.columns)
-    changes = snapshot_changes(known, records, ["courier_id"], "record_id", ["content"], carry=["courier_name"])
-    described = changes.selectExpr(
+    described = parsed.selectExpr("*", "fetched_ts AS processed_ts", "unhex(sha2(content, 256)) AS digest")
+    records, courier = materialize(described.select(*COURIER_RECORDS.columns)), ["courier_id"]
+    earliest = records.groupBy(courier).agg(F.expr("min(record_id) AS earliest_id"))
+    known = materialize(last.read_candidates(records, courier).join(earliest, courier))
+    overtaken = known.where("record_id >= earliest_id")
+
+    timeline = records.unionByName(known.drop("earliest_id")).unionByName(log.read_matching(overtaken, courier)).distinct()
+    points = change_points(timeline, Timeline.by_id(courier, "record_id"), ["digest"], ["record_id", "courier_name"])
+    found = materialize(lookup(points, earliest, courier, "inner").where("record_id >= earliest_id"))
+    stored = lookup(changes.read_candidates(overtaken, courier), earliest, courier, "inner")
+    mistaken = stored.where("record_id >= earliest_id").join(found, "record_id", "left_anti")
+    batch = found.selectExpr(
         "*", "IF(previous IS NULL, 'new', 'changed') AS change_type", "previous.courier_name AS previous_name"
-    )
-    table.upsert(described, check_key=False)
+    ).unionByName(mistaken.selectExpr("*", f"{literal(WITHDRAWN)} AS {REASON}"), allowMissingColumns=True)
+    changes.upsert(batch, check_key=False)
+    log.upsert(records, check_key=False)
+    last.upsert(latest_per_key(timeline, courier, ["record_id"]), check_key=False)
 
 
 def merge_courier_months(warehouse: Warehouse, arrived: Feeds) -> None:
@@ -111,7 +130,7 @@ def stream_courier_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stream full courier snapshots and return only the records in which something really changed."""
     warehouse = Warehouse.empty(spark)
     CHANGE_STREAM.replay(warehouse, open_feeds(spark, folder))
-    return warehouse.read(COURIER_CHANGES).drop("content")
+    return warehouse.read(COURIER_CHANGES)
 
 
 def stream_courier_months(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ A landing folder has one subfolder per feed, in which finished Parquet files app
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -12,17 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dishledger.functions.sql import ddl, literal
-from dishledger.session import run_together, with_few_partitions
+from dishledger.session import run_together
 from dishledger.sources.feeds import SCHEMAS, Feeds
 from dishledger.storage.files import Folder
 from dishledger.storage.scratch import scratch_scope, temporary_folder
 from dishledger.storage.spec import TableSpec
 from dishledger.warehouse.layers import Warehouse
 
-# After a long stop, the backlog is worked off in batches of at most this much per feed.
+# After a long stop, the backlog is worked off in batches of at most this much per feed. They take
+# files in no particular order, so every merge must give the same result in any order of arrival.
 MAX_BATCH_BYTES = 64 * 2**30
-# Running totals are small however large their feed is, and each partition of state costs files in every batch.
-MOST_STATE_PARTITIONS = 32
 REPLAY_BATCHES = 3
 
 
@@ -67,8 +66,7 @@ class StreamJob:
             landing = temporary_folder(warehouse.spark)
             needed = {feed: feeds[feed].drop(*self.unread) for feed in self.feeds}
             for _ in land_in_batches(warehouse.spark, needed, landing, batches):
-                # The files within a replayed batch have no order, so they must not be split over triggers.
-                replace(self, max_bytes=None).start(warehouse, landing).awaitTermination()
+                self.start(warehouse, landing).awaitTermination()
 
     def _writer(self, warehouse: Warehouse, landing: str) -> DataStreamWriter:
         spark = warehouse.spark
@@ -95,8 +93,7 @@ class AggregatingStreamJob(StreamJob):
 
     def _writer(self, warehouse: Warehouse, landing: str) -> DataStreamWriter:
         (feed,) = self.feeds
-        spark = with_few_partitions(warehouse.spark, MOST_STATE_PARTITIONS)
-        totals = self.aggregate(read_landed(spark, landing, feed, self.max_bytes))
+        totals = self.aggregate(read_landed(warehouse.spark, landing, feed, self.max_bytes))
         writer = totals.writeStream.outputMode("update")
         return writer.foreachBatch(lambda changed, _batch_id: self.merge(warehouse, {feed: changed}))
 
@@ -116,7 +113,7 @@ def land_in_batches(spark: SparkSession, feeds: Feeds, landing: str, batches: in
     folder = Folder(spark, landing)
     for batch in range(batches):
         for feed in feeds:
-            if folder.last_name(f"coming/{feed}/batch={batch}"):
+            if folder.has(f"coming/{feed}/batch={batch}"):
                 Folder(spark, f"{landing}/{feed}").create()
                 folder.move(f"coming/{feed}/batch={batch}", f"{feed}/batch-{batch}")
         yield batch

@@ -13,7 +13,7 @@ from dishledger.sources.feeds import SCHEMAS, Feeds, open_feeds
 from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
 from dishledger.streaming.landing import StreamJob
-from dishledger.warehouse import rows
+from dishledger.warehouse import rows, tables
 from dishledger.warehouse.layers import Warehouse
 from dishledger.warehouse.tables import DIM_PRODUCTS, DIM_RESTAURANTS, PRODUCT_COLUMNS
 
@@ -21,15 +21,7 @@ from dishledger.warehouse.tables import DIM_PRODUCTS, DIM_RESTAURANTS, PRODUCT_C
 MENU_VERSIONS = TableSpec(
     "live/menu_versions", SCHEMAS["restaurant_docs"], ("object_id", "update_ts"), required("name")
 )
-MENU_OBSERVATIONS = TableSpec(
-    "live/menu_observations",
-    {
-        **{name: kind for name, kind in DIM_PRODUCTS.columns.items() if name not in ("product_sk", "active_to")},
-        "menu_position": "int",
-    },
-    key=("restaurant_id", "active_from", "menu_position"),
-    rules=DIM_PRODUCTS.rules,
-)
+MENU_OBSERVATIONS = replace(tables.MENU_OBSERVATIONS, name="live/menu_observations")
 # A late version can move or remove rows, so a key's history is always replaced as a whole.
 RESTAURANT_HISTORY = replace(DIM_RESTAURANTS, name="live/restaurant_history", replace_by=("restaurant_id",))
 PRODUCT_HISTORY = replace(DIM_PRODUCTS, name="live/product_history", replace_by=("product_id",), parents={})
@@ -42,13 +34,13 @@ def merge_menus(warehouse: Warehouse, arrived: Feeds) -> None:
     versions.upsert(documents.distinct(), check_key=False)
 
     known = versions.read_matching(documents, ["object_id"])
-    names = build_history(rows.restaurant_versions(known), ["restaurant_id"], rows.RESTAURANT_TRACKED)
+    names = materialize(build_history(rows.restaurant_versions(known), ["restaurant_id"], rows.RESTAURANT_TRACKED))
     warehouse.table(RESTAURANT_HISTORY).upsert(names, check_key=False)
 
     # A late renaming changes the restaurant version of every later menu, but of no earlier one.
     earliest = documents.groupBy("object_id").agg(F.expr("min(update_ts) AS earliest_ts"))
     affected = lookup(known, earliest, ["object_id"], "inner").where("update_ts >= earliest_ts")
-    observed = materialize(rows.menu_observations(affected, warehouse.read(RESTAURANT_HISTORY)))
+    observed = materialize(rows.menu_observations(affected, names))
     observations.upsert(observed, check_key=False)
 
     products = rows.product_versions(observations.read_matching(observed, ["product_id"]))

@@ -7,32 +7,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dishledger.functions.times import next_month
 from dishledger.reports.payouts import stored_payouts
-from dishledger.reports.refresh import PayoutPolicy, backfill_run_dates, refresh_reports
+from dishledger.reports.refresh import PayoutPolicy, refresh_reports
 from dishledger.sources.feeds import SCHEMAS, Feeds, open_feeds
 from dishledger.streaming.landing import StreamJob
 from dishledger.warehouse import model, staging
-from dishledger.warehouse.layers import Layer, Warehouse
-from dishledger.warehouse.tables import LEDGER, SETTLEMENT
+from dishledger.warehouse.layers import Warehouse
+from dishledger.warehouse.tables import FIRST_YEAR, LEDGER, SETTLEMENT
 
 REFRESH_INTERVAL = timedelta(minutes=30)
-# Where a stream's batches end is an accident, and must not decide which sales are paid out.
-STREAM_POLICY = PayoutPolicy(versions="all")
+# Where a stream's batches end is an accident, and must not decide what is paid out.
+STREAM_POLICY = PayoutPolicy(versions="latest")
 
 
 def merge_feeds(warehouse: Warehouse, arrived: Feeds) -> None:
     """Take newly landed rows through staging and the model into the reports.
 
     A scheduled pass selects by change time and so skips late events and corrected deliveries.
-    This one selects by arrival and loads them. Its clock is the newest order change, and the
-    ledger covers every month that has ended since the batch before, so a long stop misses none.
+    This one selects by arrival and loads them, and the reports are always those that one pass over
+    everything would store. Its clock is the newest order change, and the ledger covers every month
+    that has ended by then.
     """
     staging.refresh_staging(warehouse, arrived, by_arrival=True)
     model.refresh_model(warehouse, by_arrival=True)
-    cursors, now = warehouse.cursors(Layer.REPORTS), staging.ORDERS.saved_mark(warehouse)
-    last_time = cursors.mark("stream", "last_clock_ts")
-    run_dates = _run_dates(last_time.date(), now.date()) if last_time else backfill_run_dates(warehouse)
-    refresh_reports(warehouse, [day for day in run_dates if day <= now.date()], STREAM_POLICY)
-    cursors.save("stream", {"last_clock_ts": now})
+    today = staging.ORDERS.saved_mark(warehouse).date()
+    refresh_reports(warehouse, _run_dates(date(FIRST_YEAR, 1, 1), today), STREAM_POLICY)
 
 
 def _run_dates(first: date, last: date) -> list[date]:

@@ -1,53 +1,102 @@
 """Feeds that come straight from the live source systems, each asked only for what is past its cursor."""
 
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
+from typing import Any, Literal, Self
 
 from pyspark.sql import DataFrame
 
 from dishledger.sources.connector import Connector
 from dishledger.sources.courier_service import resume_from
 from dishledger.sources.database import Database, read_past_id
-from dishledger.sources.exports import read_export
+from dishledger.sources.documents import FieldNames
+from dishledger.sources.exports import read_whole_export
 from dishledger.sources.feeds import SCHEMAS, Feeds, LazyFeeds
-from dishledger.sources.paged import FetchPage, Listing, as_feed, read_pages
+from dishledger.sources.paged import FetchPage, Listing, as_feed, http_pages, read_pages
 from dishledger.storage.scratch import materialize
 from dishledger.warehouse import staging
 from dishledger.warehouse.layers import Layer, Warehouse
 
-# What the source systems themselves call the feeds.
-BONUS_TABLES = {"bonus_outbox": "outbox", "bonus_ranks": "ranks", "bonus_users": "users"}
-ORDER_COLLECTIONS = {"user_docs": "users", "restaurant_docs": "restaurants", "order_docs": "orders"}
+# The kind of system that each feed has, unless it comes from files.
+_SYSTEM_KINDS = {
+    **{load.feed: "database" for load in staging.BONUS_SYSTEM},
+    **{load.feed: "document_store" for load in staging.ORDER_SYSTEM},
+    **{load.feed: "paged_service" for load in staging.COURIER_SYSTEM},
+}
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where one feed comes from.
+
+    Attributes:
+        kind: The kind of system. Files hold JSON lines if they are documents, and else a table in `format`.
+        location: A JDBC address, a path, or a service's URL, for which a function may stand.
+        fields: What the source calls the feed's fields. For a service, only `sort_field` counts.
+        table: The table in a database.
+        format: The Spark data source of a document store or of files.
+        options: Reader options, such as credentials or the collection, or a service's request headers.
+    """
+
+    kind: Literal["database", "document_store", "files", "paged_service"]
+    location: str | FetchPage | None = None
+    fields: FieldNames = field(default_factory=dict)
+    table: str | None = None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    sort_field: str = "_id"
+    page_size: int = 50
+
+    def read(self, warehouse: Warehouse, load: staging.StagingLoad, now: datetime) -> DataFrame:
+        """What the load has yet to stage."""
+        spark, mark = warehouse.spark, load.saved_mark(warehouse)
+        names = {name: self.fields.get(name, name) for name in SCHEMAS[load.feed]}
+        if self.kind == "paged_service":
+            fetch = self.location if callable(self.location) else http_pages(self.location, self.options)
+            since = None if load is staging.COURIERS else resume_from(mark)
+            return as_feed(read_pages(spark, fetch, Listing(self.sort_field, "asc", self.page_size, since)), now)
+        if self.kind == "document_store":
+            connector = Connector(self.format, {**self.options, **({"path": self.location} if self.location else {})})
+            return materialize(connector.read_changed(spark, names["object_id"], names["update_ts"], mark))
+        if isinstance(load, staging.DocumentLoad):
+            rejects = f"{warehouse.folder}/{Layer.STAGING}/unreadable_lines/{load.feed}"
+            return read_whole_export(spark, self.location, names["object_id"], names["update_ts"], mark, rejects)
+        if self.kind == "files":
+            return spark.read.load(self.location, self.format, **self.options).select(*names.values()).toDF(*names)
+        columns = {names[name]: data_type for name, data_type in SCHEMAS[load.feed].items()}
+        rows = read_past_id(spark, Database(self.location, self.options), self.table, columns, names["id"], mark)
+        return materialize(rows.toDF(*names))
 
 
 @dataclass(frozen=True)
 class LiveSources:
-    """Where the three systems are. `order_store` is a connector, or a folder of JSON lines for each collection."""
+    """The sources of some or all feeds, by feed. Documents are staged whole, under their source's field names."""
+
+    sources: Mapping[str, Source]
+
+    def __post_init__(self) -> None:
+        for feed, source in self.sources.items():
+            if feed not in SCHEMAS or source.kind not in ("files", _SYSTEM_KINDS[feed]):
+                raise ValueError(f"there is no feed {feed} that can come from a source of kind {source.kind}")
+
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Mapping[str, Any]]) -> Self:
+        """The sources of a configuration, such as a parsed JSON file, that has the attributes of each feed's source."""
+        return cls({feed: Source(**attributes) for feed, attributes in settings.items()})
 
-    bonus_database: Database
-    order_store: Connector | str
-    courier_pages: FetchPage
-    delivery_pages: FetchPage
+    def loads(self) -> list[staging.StagingLoad]:
+        """The staging loads that take these feeds."""
+        return [
+            replace(load, field_names=self.sources[load.feed].fields) if load in staging.ORDER_SYSTEM else load
+            for load in staging.ALL_LOADS
+            if load.feed in self.sources
+        ]
 
-    def feeds(self, warehouse: Warehouse, now: datetime) -> Feeds:
-        """The feeds for the warehouse's next run.
+    def feeds(self, warehouse: Warehouse, now: datetime | None = None) -> Feeds:
+        """The feeds for the warehouse's next run, whose poll of the courier service is dated `now`.
 
         A source is contacted only when its load starts, so one that is down fails that load alone.
         """
-        spark, loads = warehouse.spark, {load.feed: load for load in staging.ALL_LOADS}
-
-        def extract(feed: str) -> DataFrame:
-            if feed == "courier_feed":
-                return as_feed(read_pages(spark, self.courier_pages, Listing()), now)
-            mark = loads[feed].saved_mark(warehouse)
-            if feed == "delivery_feed":
-                return as_feed(read_pages(spark, self.delivery_pages, Listing(since=resume_from(mark))), now)
-            if table := BONUS_TABLES.get(feed):
-                return materialize(read_past_id(spark, self.bonus_database, table, SCHEMAS[feed], "id", mark))
-            collection = ORDER_COLLECTIONS[feed]
-            if isinstance(self.order_store, Connector):
-                return materialize(self.order_store.read_changed(spark, collection, SCHEMAS[feed], mark))
-            rejects = f"{warehouse.folder}/{Layer.STAGING}/unreadable_lines/{feed}"
-            return read_export(spark, f"{self.order_store}/{collection}", SCHEMAS[feed], mark, rejects)
-
-        return LazyFeeds(extract)
+        loads, polled_at = {load.feed: load for load in self.loads()}, now or datetime.now(UTC).replace(tzinfo=None)
+        return LazyFeeds(lambda feed: self.sources[feed].read(warehouse, loads[feed], polled_at))

@@ -11,19 +11,20 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dishledger.operators.constraints import passes
-from dishledger.operators.history import history_changes
-from dishledger.operators.incremental import Increment, Mark
+from dishledger.operators.history import history_changes, refitted_history
+from dishledger.operators.incremental import Increment, Mark, take_increment
+from dishledger.operators.lookup import lookup
 from dishledger.operators.merge import absent_rows, latest_per_key
 from dishledger.session import run_together
 from dishledger.sources.courier_service import courier_records, delivery_records
-from dishledger.sources.documents import menu_entries
 from dishledger.sources.feeds import Feeds
 from dishledger.sources.payments import LINE_KEY, LINE_VERSION, typed_lines
-from dishledger.storage.scratch import materialize
+from dishledger.storage.scratch import materialize, scratch_scope
 from dishledger.storage.spec import TableSpec
-from dishledger.storage.table import Load, Table
+from dishledger.storage.table import LOAD_NO, Load, Table
 from dishledger.warehouse import rows, staging, tables
 from dishledger.warehouse.layers import Layer, Warehouse
 
@@ -43,12 +44,16 @@ class StagedInput:
 
 @dataclass(frozen=True)
 class ModelJob:
-    """The load of one model table. `batch` turns the new rows of each input into the rows to upsert."""
+    """The load of one model table. `batch` turns the new rows of each input into the rows to upsert.
+
+    If that relies on rows coming in the order of their times, `batch_by_arrival` takes its place in a stream.
+    """
 
     workflow_key: str
     table: TableSpec
     inputs: tuple[StagedInput, ...]
     batch: Callable[..., DataFrame]
+    batch_by_arrival: Callable[..., DataFrame] | None = None
 
     def pending(self, warehouse: Warehouse, *, by_arrival: bool = False) -> dict[str, Increment]:
         """The staged rows that the job has yet to take, by the name of the mark that tracks them.
@@ -64,24 +69,33 @@ class ModelJob:
                 continue
             if by_arrival:
                 name = f"last_{source.table.short_name}_load_no"
-                increments[name] = staged.loaded_after((marks or {}).get(name))
+                mark = (marks or {}).get(name)
+                increments[name] = take_increment(staged.loaded_after(mark or 0), LOAD_NO, mark)
             else:
                 mark = None if marks is None else marks.get(source.mark_name, source.added_after)
-                increments[source.mark_name] = staged.changed_after(mark)
+                changed = staged.changed_after(mark) if mark else staged.read()
+                increments[source.mark_name] = take_increment(changed, source.table.changed_at, mark)
         return increments
 
     def advance(self, warehouse: Warehouse, taken: Mapping[str, Increment]) -> None:
         """Save the marks of all inputs in the job's one cursor."""
         warehouse.cursors(Layer.MODEL).save(self.workflow_key, _next_marks(taken))
 
-    def load(self, warehouse: Warehouse, pending: Mapping[str, Increment], *, only_newer: bool = False) -> Load:
+    def load(self, warehouse: Warehouse, pending: Mapping[str, Increment], *, by_arrival: bool = False) -> Load:
         """Merge pending rows into the table and move the cursor. With none, and none held, nothing is written."""
         table = warehouse.table(self.table).create()
         if not _next_marks(pending) and not table.held_count():
             return Load()
-        batch = self.batch(warehouse, *(increment.rows for increment in pending.values()))
-        move = warehouse.cursors(Layer.MODEL).prepare(self.workflow_key, _next_marks(pending))
-        load = table.upsert(batch, only_newer=only_newer, receipt=move)
+        receipt = {"move": warehouse.cursors(Layer.MODEL).prepare(self.workflow_key, _next_marks(pending))}
+        if "order_sk" in self.table.parents:
+            receipt["orders_load_no"] = warehouse.table(tables.DIM_ORDERS).last_load_no()
+        with scratch_scope():
+            make_batch = self.batch_by_arrival if by_arrival and self.batch_by_arrival else self.batch
+            batch = make_batch(warehouse, *(increment.rows for increment in pending.values()))
+            if table.last_load_no() and (by_arrival or self.table in tables.MOVES):
+                batch = materialize(batch)
+                _note_effects(warehouse, table, batch, by_arrival)
+            load = table.upsert(batch, only_newer=by_arrival and bool(self.table.version), receipt=receipt)
         self.advance(warehouse, pending)
         return load
 
@@ -91,45 +105,94 @@ class ModelJob:
         If the last run stopped between its rows and its cursor, the cursor is moved first. Loading
         those rows again would not be harmless: sales would be doubled under newer product versions.
         """
-        warehouse.cursors(Layer.MODEL).complete(warehouse.table(self.table).create().last_receipt())
-        pending = self.pending(warehouse, by_arrival=by_arrival)
-        return self.load(warehouse, pending, only_newer=by_arrival and bool(self.table.version))
+        if receipt := warehouse.table(self.table).create().last_receipt():
+            warehouse.cursors(Layer.MODEL).complete(receipt["move"])
+        return self.load(warehouse, self.pending(warehouse, by_arrival=by_arrival), by_arrival=by_arrival)
 
 
 def _next_marks(taken: Mapping[str, Increment]) -> dict[str, Mark]:
     return {name: increment.next_mark for name, increment in taken.items() if increment.count}
 
 
+def _note_effects(warehouse: Warehouse, table: Table, batch: DataFrame, by_arrival: bool) -> None:
+    """Note which stored rows a batch moves, or leaves outdated. That comes before the batch, and can be repeated."""
+    spec = table.spec
+    if spec not in tables.OUTDATED:
+        return
+    stored = table.read_matching(batch, spec.key)
+    if moves := tables.MOVES.get(spec):
+        left = stored.join(batch, list(moves.key), "left_anti")
+        warehouse.table(moves).upsert(left, check_key=False)
+    if by_arrival:
+        outdated, key = warehouse.table(tables.OUTDATED[spec]).create(), list(spec.key)
+        now = batch.selectExpr(*key, f"NOT {passes(spec.row_rules + spec.parent_rules)} AS is_outdated")
+        before = outdated.read_candidates(batch, key).withColumnRenamed("is_outdated", "was_outdated")
+        compared = now.join(stored, key, "left_semi").join(before, key, "left")
+        outdated.upsert(compared.where("is_outdated != coalesce(was_outdated, false)"), check_key=False)
+
+
+def _documents(warehouse: Warehouse, load: staging.DocumentLoad, staged: DataFrame, *fields: str) -> DataFrame:
+    return rows.staged_documents(staged, load.feed, fields, load.stored_field_names(warehouse))
+
+
 def _users(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    return rows.user_rows(rows.staged_documents(staged, "user_docs", "name", "login"))
+    return rows.user_rows(_documents(warehouse, staging.USERS, staged, "name", "login"))
 
 
 def _couriers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return rows.courier_rows(courier_records(staged.selectExpr("object_value AS payload")))
 
 
-def _restaurants(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    versions = rows.restaurant_versions(rows.staged_documents(staged, "restaurant_docs", "name"))
+def _restaurants(
+    warehouse: Warehouse, staged: DataFrame, merge: Callable[..., DataFrame] = history_changes
+) -> DataFrame:
+    versions = materialize(rows.restaurant_versions(_documents(warehouse, staging.RESTAURANTS, staged, "name")))
     is_valid = passes(tables.DIM_RESTAURANTS.rules)
     history = warehouse.table(tables.DIM_RESTAURANTS).read_candidates(versions, ["restaurant_id"])
-    changes = history_changes(history, versions.where(is_valid), ["restaurant_id"], rows.RESTAURANT_TRACKED)
+    changes = merge(history, versions.where(is_valid), ["restaurant_id"], rows.RESTAURANT_TRACKED)
     return changes.unionByName(versions.where(f"NOT {is_valid}"), allowMissingColumns=True)
 
 
-def _products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    documents = rows.staged_documents(staged, "restaurant_docs", "name", "menu")
-    entries, is_valid = menu_entries(rows.named_menus(documents)), passes(tables.DIM_PRODUCTS.rules)
-    restaurants = warehouse.table(tables.DIM_RESTAURANTS).read_candidates(entries, ["restaurant_id"])
-    observations = rows.menu_observations(documents, restaurants)
-    versions = rows.product_versions(observations.where(is_valid))
-    history = warehouse.table(tables.DIM_PRODUCTS).read_candidates(entries, ["product_id"])
-    changes = history_changes(history, versions, ["product_id"], rows.PRODUCT_TRACKED)
-    return changes.unionByName(entries.where(f"NOT {is_valid}"), allowMissingColumns=True)
+def _refit_restaurants(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    all_versions = warehouse.table(tables.STAGED_RESTAURANT_VERSIONS).read_matching(staged, ["object_id"])
+    return _restaurants(warehouse, all_versions, refitted_history)
+
 
+def _observe_menus(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid and the invalid entries of staged menus, which are parsed once."""
+    documents = materialize(_documents(warehouse, staging.RESTAURANTS, staged, "name", "menu"))
+    owners = documents.selectExpr("object_id AS restaurant_id")
+    restaurants = warehouse.table(tables.DIM_RESTAURANTS).read_candidates(owners, ["restaurant_id"])
+    observed, is_valid = materialize(rows.menu_observations(documents, restaurants)), passes(tables.DIM_PRODUCTS.rules)
+    return observed.where(is_valid), observed.where(f"NOT {is_valid}").drop("restaurant_sk", "restaurant_active_from")
 
-def observed_instants(staged_orders: DataFrame, staged_deliveries: DataFrame | None = None) -> DataFrame:
+
+def _products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    valid, invalid = _observe_menus(warehouse, staged)
+    history = warehouse.table(tables.DIM_PRODUCTS).read_candidates(valid, ["product_id"])
+    changes = history_changes(history, rows.product_versions(valid), ["product_id"], rows.PRODUCT_TRACKED)
+    return changes.unionByName(invalid, allowMissingColumns=True)
+
+
+def _refit_products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    # A late renaming changes the restaurant version of every later menu, but of no earlier one.
+    earliest = staged.groupBy("object_id").agg(F.expr("min(update_ts) AS earliest_ts"))
+    known = warehouse.table(tables.STAGED_RESTAURANT_VERSIONS).read_candidates(staged, ["object_id"])
+    affected = lookup(known, earliest, ["object_id"], "inner").where("update_ts >= earliest_ts")
+    valid, invalid = _observe_menus(warehouse, affected)
+    observations = warehouse.table(tables.MENU_OBSERVATIONS)
+    observations.upsert(valid, check_key=False)
+    versions = materialize(rows.product_versions(observations.read_matching(valid, ["product_id"])))
+    history = warehouse.table(tables.DIM_PRODUCTS).read_candidates(valid, ["product_id"])
+    changes = refitted_history(history, versions, ["product_id"], rows.PRODUCT_TRACKED)
+    return changes.unionByName(invalid, allowMissingColumns=True)
+
+
+def observed_instants(
+    warehouse: Warehouse, staged_orders: DataFrame, staged_deliveries: DataFrame | None = None
+) -> DataFrame:
     """The instant `ts` of each staged order and delivery, with `is_order` telling which it came from."""
-    placed = rows.staged_documents(staged_orders, "order_docs", "order_date")
+    placed = _documents(warehouse, staging.ORDERS, staged_orders, "order_date")
     instants = placed.selectExpr("order_date AS ts", "true AS is_order")
     if staged_deliveries is None:
         return instants
@@ -137,41 +200,60 @@ def observed_instants(staged_orders: DataFrame, staged_deliveries: DataFrame | N
 
 
 def _timestamps(warehouse: Warehouse, *staged: DataFrame) -> DataFrame:
-    instants = observed_instants(*staged).select("ts").distinct()
-    known = warehouse.table(tables.DIM_TIMESTAMPS).read_candidates(instants, ["ts"])
-    return rows.instant_rows(absent_rows(known, instants, ["ts"]))
+    instants = rows.instant_rows(observed_instants(warehouse, *staged).select("ts").distinct())
+    accepted = instants.where(passes(tables.DIM_TIMESTAMPS.rules))
+    known = warehouse.table(tables.DIM_TIMESTAMPS).read_candidates(accepted, ["timestamp_sk"])
+    return absent_rows(known, instants, ["timestamp_sk"])
 
 
 def _orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    documents = rows.staged_documents(staged, "order_docs", "order_date", "final_status", "user_ref", "restaurant_ref")
-    orders = _with_held(rows.order_rows(documents), warehouse.table(tables.DIM_ORDERS), staged)
-    parents = (tables.DIM_USERS, tables.DIM_RESTAURANTS)
-    return rows.link_orders(*_with_parents(warehouse, tables.DIM_ORDERS, orders, *parents))
+    table, fields = warehouse.table(tables.DIM_ORDERS), ("order_date", "final_status", "user_ref", "restaurant_ref")
+    arrived = _parsed_once(table, rows.order_rows(_documents(warehouse, staging.ORDERS, staged, *fields)))
+    orders = _with_held(arrived, table, staged)
+    parents = (_parent_rows(warehouse, table, orders, parent) for parent in (tables.DIM_USERS, tables.DIM_RESTAURANTS))
+    return rows.link_orders(orders, *parents)
 
 
 def _deliveries(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    table = warehouse.table(tables.DIM_DELIVERIES)
     records = delivery_records(staged.selectExpr("object_value AS payload"), *rows.DELIVERY_VALUES)
-    deliveries = _with_held(records.drop("payload", "is_readable"), warehouse.table(tables.DIM_DELIVERIES), staged)
-    parents = (tables.DIM_ORDERS, tables.DIM_COURIERS)
-    return rows.link_deliveries(*_with_parents(warehouse, tables.DIM_DELIVERIES, deliveries, *parents))
+    arrived = _parsed_once(table, records.drop("payload", "is_readable"))
+    deliveries = _with_held(arrived, table, staged)
+    couriers = _parent_rows(warehouse, table, deliveries, tables.DIM_COURIERS)
+    return rows.link_deliveries(deliveries, _order_ids(warehouse, table, arrived), couriers)
 
 
 def _sales(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    arrived = rows.sale_rows(typed_lines(staged, flag_broken=True))
-    held = warehouse.table(tables.FACT_SALES).held().select(*LINE_KEY, *LINE_VERSION, *tables.SALE_MEASURES)
+    table = warehouse.table(tables.FACT_SALES)
+    arrived = _parsed_once(table, rows.sale_rows(typed_lines(staged, flag_broken=True)))
+    held = table.held().select(*LINE_KEY, *LINE_VERSION, *tables.SALE_MEASURES)
     lines = arrived.unionByName(held, allowMissingColumns=True)
     sales = latest_per_key(lines, LINE_KEY, LINE_VERSION, exempt=f"NOT {passes(tables.FACT_SALES.rules)}")
-    parents = (tables.DIM_ORDERS, tables.DIM_PRODUCTS)
-    return rows.link_sales(*_with_parents(warehouse, tables.FACT_SALES, sales, *parents))
+    products = _parent_rows(warehouse, table, lines, tables.DIM_PRODUCTS)
+    return rows.link_sales(sales, _order_ids(warehouse, table, arrived), products)
+
+
+def _parsed_once(child: Table, arrived: DataFrame) -> DataFrame:
+    """Every load but a table's first, which needs its parents whole, reads its rows again to look up their keys."""
+    return materialize(arrived) if child.last_load_no() else arrived
 
 
-def _with_parents(warehouse: Warehouse, child: TableSpec, batch: DataFrame, *parents: TableSpec) -> list[DataFrame]:
-    """The batch, followed by what it may need of each parent table: little of a large one, after the first load."""
-    stored = [warehouse.table(parent) for parent in parents]
-    if not warehouse.table(child).last_load_no() or not any(table.is_large() for table in stored):
-        return [batch, *(table.read() for table in stored)]
-    parsed = materialize(batch)
-    return [parsed, *(table.read_candidates(parsed, table.spec.key[:1]) for table in stored)]
+def _parent_rows(warehouse: Warehouse, child: Table, batch: DataFrame, parent: TableSpec) -> DataFrame:
+    table = warehouse.table(parent)
+    return table.read_candidates(batch, parent.key[:1]) if child.last_load_no() else table.read()
+
+
+def _order_ids(warehouse: Warehouse, child: Table, arrived: DataFrame) -> DataFrame:
+    """The orders that arrived and held rows may belong to.
+
+    Held rows can be of any age. But an order that the last load did not find must have been loaded since.
+    """
+    ids = _parent_rows(warehouse, child, arrived, tables.DIM_ORDERS).select("order_key", "order_sk")
+    if not child.held_count():
+        return ids
+    loaded_since = warehouse.table(tables.DIM_ORDERS).loaded_after(child.last_receipt()["orders_load_no"])
+    found_before = child.held().where("order_sk IS NOT NULL")
+    return ids.union(loaded_since.select(*ids.columns)).union(found_before.select(*ids.columns)).distinct()
 
 
 def _with_held(arrived: DataFrame, table: Table, staged: DataFrame) -> DataFrame:
@@ -193,8 +275,8 @@ _DELIVERY_TIME_INPUT = StagedInput(tables.STAGED_DELIVERIES, "last_delivery_ts",
 
 USERS = ModelJob("users", tables.DIM_USERS, (_USER_INPUT,), _users)
 COURIERS = ModelJob("couriers", tables.DIM_COURIERS, (_COURIER_INPUT,), _couriers)
-RESTAURANTS = ModelJob("restaurants", tables.DIM_RESTAURANTS, (_RESTAURANT_INPUT,), _restaurants)
-PRODUCTS = ModelJob("products", tables.DIM_PRODUCTS, (_RESTAURANT_INPUT,), _products)
+RESTAURANTS = ModelJob("restaurants", tables.DIM_RESTAURANTS, (_RESTAURANT_INPUT,), _restaurants, _refit_restaurants)
+PRODUCTS = ModelJob("products", tables.DIM_PRODUCTS, (_RESTAURANT_INPUT,), _products, _refit_products)
 TIMESTAMPS = ModelJob("timestamps", tables.DIM_TIMESTAMPS, (_ORDER_INPUT, _DELIVERY_TIME_INPUT), _timestamps)
 ORDERS = ModelJob("orders", tables.DIM_ORDERS, (_ORDER_INPUT,), _orders)
 DELIVERIES = ModelJob("deliveries", tables.DIM_DELIVERIES, (_DELIVERY_INPUT,), _deliveries)

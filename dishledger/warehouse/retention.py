@@ -1,15 +1,12 @@
 """Which stored folders a warehouse no longer needs. Removing them is left to its operators."""
 
-from dishledger.warehouse.layers import Layer, Warehouse
-from dishledger.warehouse.tables import ALL_TABLES, REPORT_TABLES
+from dishledger.storage.files import Folder
+from dishledger.storage.table import Table
 
 
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The folders of replaced or abandoned loads. A model table is also kept as each report last saw it."""
-    seen_by_reports = [warehouse.cursors(Layer.REPORTS).marks(report.short_name) or {} for report in REPORT_TABLES]
-    unused = []
-    for table in map(warehouse.table, ALL_TABLES):
-        if table.exists():
-            oldest_needed = min(marks.get(table.spec.short_name, table.last_load_no()) for marks in seen_by_reports)
-            unused += table.folders_unused_since(oldest_needed)
-    return unused
+def unused_folders(table: Table) -> list[str]:
+    """The paths of a table's folded or abandoned loads. A load that may still be running is not listed."""
+    root, last = Folder(table.spark, table.path), table.last_load_no()
+    loads = [name for name in root.names("load-*") if int(name.split("-")[1]) <= last]
+    stored = {f"{load}/{outcome}" for load in loads for outcome in root.names(f"{load}/outcome=*")}
+    return [f"{table.path}/{folder}" for folder in sorted(stored - table.folders())]

@@ -1,5 +1,7 @@
 """How source records become model rows. These functions read and write nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from dishledger.functions.sql import ddl, literal, named
@@ -8,7 +10,7 @@ from dishledger.operators.history import as_of_join, open_versions
 from dishledger.operators.keys import digest_id
 from dishledger.operators.lookup import lookup
 from dishledger.operators.merge import latest_per_key
-from dishledger.sources.documents import menu_entries, order_versions
+from dishledger.sources.documents import FieldNames, menu_entries, order_versions, source_schema
 from dishledger.sources.feeds import SCHEMAS
 
 # The columns whose change opens a new version. Renaming a restaurant thus reopens its whole menu.
@@ -20,14 +22,11 @@ MENU_PRECEDENCE = ("restaurant_id", "menu_position")
 DELIVERY_VALUES = ("order_key", "courier_id", "address", "rate", "tip_sum")
 
 
-def staged_documents(staged: DataFrame, feed: str, *fields: str) -> DataFrame:
-    """Staged JSON back in the shape of its feed, with only the named fields parsed.
-
-    Staging wrote this text itself, so text that does not parse is damage and fails the job.
-    """
-    schema = literal(ddl({name: SCHEMAS[feed][name] for name in fields}))
-    parsed = f"inline(array(from_json(object_value, {schema}, map('mode', 'FAILFAST'))))"
-    return staged.selectExpr("object_id", "update_ts", parsed)
+def staged_documents(staged: DataFrame, feed: str, fields: Sequence[str], names: FieldNames) -> DataFrame:
+    """Staged JSON in the shape of its feed, with only the named fields parsed. A value of the wrong type is null."""
+    columns = {name: SCHEMAS[feed][name] for name in fields}
+    parsed = f"from_json(object_value, {literal(source_schema(columns, names))})"
+    return staged.selectExpr("object_id", "update_ts", f"inline(array(CAST({parsed} AS struct<{ddl(columns)}>)))")
 
 
 def user_rows(user_docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from dishledger.functions.sql import as_columns, literal
 from dishledger.operators.conform import conform_columns
 from dishledger.operators.constraints import IS_FLAGGED, REASON, flag_violations
 from dishledger.operators.incremental import Mark, take_increment
-from dishledger.operators.merge import latest_per_key
+from dishledger.operators.merge import latest_per_key, newer_rows
 from dishledger.operators.snapshots import snapshot_changes
 from dishledger.session import run_together
 from dishledger.sources.courier_service import (
@@ -30,9 +30,10 @@ from dishledger.sources.courier_service import (
     delivery_records,
     resume_from,
 )
-from dishledger.sources.documents import FIRST_DOCUMENT_MARK
+from dishledger.sources.documents import FIRST_DOCUMENT_MARK, FieldNames
 from dishledger.sources.feeds import SCHEMAS, Feeds
 from dishledger.sources.payments import FIRST_ID_MARK
+from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
 from dishledger.storage.table import Load
 from dishledger.warehouse import tables
@@ -82,7 +83,7 @@ class StagingLoad(ABC):
         for spec in self.tables:
             warehouse.table(spec).create()
         saved = self.saved_mark(warehouse)
-        source = conform_columns(feeds[self.feed], SCHEMAS[self.feed])
+        source = conform_columns(feeds[self.feed], self._feed_columns())
         staged = self._store(warehouse, source, self.first_mark if by_arrival else saved, by_arrival)
         if staged.rows_read and (saved is None or staged.mark > saved):
             marks = {self.mark_name: staged.mark, **staged.further_marks}
@@ -90,6 +91,9 @@ class StagingLoad(ABC):
         logger.info("%s: %d rows read, up to %s", self.feed, staged.rows_read, staged.mark)
         return staged
 
+    def _feed_columns(self) -> Mapping[str, str]:
+        return SCHEMAS[self.feed]
+
     @abstractmethod
     def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark | None, by_arrival: bool) -> Staged:
         """Store the source's rows past the mark."""
@@ -110,9 +114,14 @@ class RowLoad(StagingLoad):
 
 @dataclass(frozen=True)
 class DocumentLoad(StagingLoad):
-    """Lands the latest version of each changed document as canonical JSON, and every version in `version_table`."""
+    """Lands the latest version of each changed document as canonical JSON, and every version in `version_table`.
+
+    With `field_names`, even if empty, the feed already holds whole documents as `object_value`, beside
+    their id and time. The names are stored with them, so that the model can find its fields.
+    """
 
     version_table: TableSpec | None = None
+    field_names: FieldNames | None = field(default=None, compare=False)
     mark_name = "last_loaded_ts"
     first_mark = FIRST_DOCUMENT_MARK
 
@@ -120,14 +129,23 @@ class DocumentLoad(StagingLoad):
     def tables(self) -> tuple[TableSpec, ...]:
         return (self.table, self.version_table) if self.version_table else (self.table,)
 
+    def stored_field_names(self, warehouse: Warehouse) -> FieldNames:
+        """What the documents that were staged last call the feed's fields."""
+        return warehouse.table(self.table).last_receipt() or {}
+
+    def _feed_columns(self) -> Mapping[str, str]:
+        return SCHEMAS[self.feed] if self.field_names is None else self.table.columns
+
     def _store(self, warehouse: Warehouse, source: DataFrame, mark: Mark | None, by_arrival: bool) -> Staged:
         increment = take_increment(source, "update_ts", mark)
         if not increment.count:
             return Staged(0, 0, mark)
 
         def land(spec: TableSpec) -> Load:
-            documents = with_row_json(latest_per_key(increment.rows, spec.key, spec.version), "object_value")
-            return warehouse.table(spec).upsert(documents, check_key=False, only_newer=by_arrival)
+            latest = latest_per_key(increment.rows, spec.key, spec.version)
+            documents = with_row_json(latest, "object_value") if self.field_names is None else latest
+            names = dict(self.field_names or {})
+            return warehouse.table(spec).upsert(documents, check_key=False, only_newer=by_arrival, receipt=names)
 
         loads = run_together(warehouse.spark, {spec.name: partial(land, spec) for spec in self.tables})
         return Staged(increment.count, loads[self.table.name].accepted, increment.next_mark)
@@ -184,9 +202,15 @@ class CourierLoad(StagingLoad):
             REASON,
         )
         table, valid = warehouse.table(self.table), offered.where(f"NOT {IS_FLAGGED}").drop(REASON)
+        if by_arrival:
+            sightings = warehouse.table(tables.COURIER_SIGHTINGS).create()
+            valid = materialize(newer_rows(sightings.read(), valid, ["object_id"], ["record_id"]))
+        # A snapshot has every courier, so there is nothing of the table to skip.
         changes = snapshot_changes(table.read(), valid, ["object_id"], "record_id", tracked=["object_value"])
         latest = changes.where("following IS NULL").drop("previous", "following")
         load = table.upsert(latest.unionByName(offered.where(IS_FLAGGED), allowMissingColumns=True), check_key=False)
+        if by_arrival:
+            sightings.upsert(valid.groupBy("object_id").agg(F.expr("max(record_id) AS record_id")), check_key=False)
         return Staged(received.count, load.accepted, received.next_mark)
 
 

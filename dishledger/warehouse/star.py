@@ -5,10 +5,14 @@ the feeds, for a one-off question that should not have to build a warehouse firs
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from dishledger.functions.times import in_months
 from dishledger.operators.constraints import passes
 from dishledger.operators.history import IS_OPEN, build_history, open_versions
 from dishledger.operators.incremental import past_mark
@@ -23,6 +27,8 @@ from dishledger.storage.spec import TableSpec
 from dishledger.warehouse import rows, tables
 from dishledger.warehouse.layers import Warehouse
 
+Versions = Literal["current", "all", "latest"]
+
 
 class Star(ABC):
     """Sales lines and deliveries around their orders.
@@ -63,6 +69,10 @@ class Star(ABC):
     def product_history(self) -> DataFrame:
         """The rows of the product dimension."""
 
+    @abstractmethod
+    def of_months(self, months: Sequence[date]) -> "Star":
+        """The orders of some months, found once, with only their own lines and deliveries."""
+
     def sales(self) -> DataFrame:
         """Every priced line with its named order."""
         return lookup(self.priced_lines(), self.named_orders(), ["order_key"], "inner")
@@ -73,15 +83,22 @@ class StoredStar(Star):
 
     Args:
         some_orders: A materialized few of the order dimension's rows, to cover only those.
-        lines_once: Of the rows that a resent line has under several product versions, take only the last.
+        versions: With `"all"`, a line that was resent under a newer product version counts once.
+            With `"latest"` it does too, all lines have the open product version, and rows that a
+            stream has found outdated are left out. That is the model as one load would have built it.
     """
 
-    def __init__(self, warehouse: Warehouse, some_orders: DataFrame | None = None, *, lines_once: bool = False):
-        self._warehouse, self._some_orders, self._lines_once = warehouse, some_orders, lines_once
+    def __init__(self, warehouse: Warehouse, some_orders: DataFrame | None = None, versions: Versions = "current"):
+        self._warehouse, self._some_orders, self._versions = warehouse, some_orders, versions
+
+    def of_months(self, months: Sequence[date]) -> Star:
+        in_period, table = in_months("order_ts", months, "timestamp_sk"), self._warehouse.table(tables.DIM_ORDERS)
+        orders = materialize(table.read_where(in_period)) if self._some_orders is None else self._some_orders
+        return StoredStar(self._warehouse, orders.where(in_period), self._versions)
 
     def orders(self) -> DataFrame:
         orders = self._warehouse.read(tables.DIM_ORDERS) if self._some_orders is None else self._some_orders
-        return orders.select(*tables.ORDER_COLUMNS)
+        return self._up_to_date(orders, tables.DIM_ORDERS, tables.DIM_USERS).select(*tables.ORDER_COLUMNS)
 
     def named_orders(self) -> DataFrame:
         history = self._related(tables.DIM_RESTAURANTS, self._some_orders, "restaurant_id")
@@ -90,19 +107,20 @@ class StoredStar(Star):
         return named.selectExpr("* EXCEPT (active_from)", "restaurant_active_from = active_from AS restaurant_is_open")
 
     def lines(self) -> DataFrame:
-        sales = self._related(tables.FACT_SALES, self._some_orders, "order_sk")
-        return latest_per_key(sales, LINE_KEY, LINE_VERSION) if self._lines_once else sales
+        sales = _of_orders(self._related(tables.FACT_SALES, self._some_orders, "order_key"), self._some_orders)
+        return sales if self._versions == "current" else latest_per_key(sales, LINE_KEY, LINE_VERSION)
 
     def priced_lines(self) -> DataFrame:
-        columns = ("product_sk", "product_name", "product_price", f"{IS_OPEN} AS product_is_open")
-        lines = self.lines()
+        lines, columns = self.lines(), ("product_name", "product_price", f"{IS_OPEN} AS product_is_open")
         products = self._related(tables.DIM_PRODUCTS, lines, "product_id")
-        return lookup(lines, products.selectExpr(*columns), ["product_sk"], "inner")
+        products, key = (open_versions(products), "product_id") if self._versions == "latest" else (products, "product_sk")
+        return lookup(lines, products.selectExpr(key, *columns), [key], "inner")
 
     def deliveries(self) -> DataFrame:
-        couriers = self._warehouse.read(tables.DIM_COURIERS).select("courier_id", "courier_name")
-        deliveries = self._related(tables.DIM_DELIVERIES, self._some_orders, "order_sk")
-        return lookup(deliveries, couriers, ["courier_id"], "inner")
+        couriers = self._up_to_date(self._warehouse.read(tables.DIM_COURIERS), tables.DIM_COURIERS)
+        stored = _of_orders(self._related(tables.DIM_DELIVERIES, self._some_orders, "order_key"), self._some_orders)
+        deliveries = self._up_to_date(stored, tables.DIM_DELIVERIES)
+        return lookup(deliveries, couriers.select("courier_id", "courier_name"), ["courier_id"], "inner")
 
     def users(self) -> DataFrame:
         return self._warehouse.read(tables.DIM_USERS)
@@ -118,6 +136,12 @@ class StoredStar(Star):
         table = self._warehouse.table(spec)
         return table.read() if self._some_orders is None else table.read_candidates(wanted, [column])
 
+    def _up_to_date(self, stored: DataFrame, *dimensions: TableSpec) -> DataFrame:
+        for spec in dimensions if self._versions == "latest" else ():
+            outdated = self._warehouse.table(tables.OUTDATED[spec]).create().read().where("is_outdated")
+            stored = lookup(stored, outdated, spec.key, "left_anti")
+        return stored
+
 
 class FeedStar(Star):
     """The model after one load of the whole feeds, in which every row has the open versions.
@@ -127,13 +151,18 @@ class FeedStar(Star):
     parent also bring its name and price.
     """
 
-    def __init__(self, feeds: Feeds):
-        self._feeds = feeds
+    def __init__(self, feeds: Feeds, some_orders: DataFrame | None = None):
+        self._feeds, self._some_orders = feeds, some_orders
+
+    def of_months(self, months: Sequence[date]) -> Star:
+        return FeedStar(self._feeds, materialize(self.named_orders().where(in_months("order_ts", months))))
 
     def orders(self) -> DataFrame:
         return self.named_orders().drop("restaurant_name", "restaurant_is_open")
 
     def named_orders(self) -> DataFrame:
+        if self._some_orders is not None:
+            return self._some_orders
         valid = rows.order_rows(latest_versions(self._versions("order_docs"))).where(passes(tables.DIM_ORDERS.rules))
         last_seen = latest_per_key(self._restaurant_versions(), ["restaurant_id"], ["active_from"])
         restaurants = last_seen.selectExpr("restaurant_id", "restaurant_name", "true AS restaurant_is_open")
@@ -143,19 +172,23 @@ class FeedStar(Star):
     def lines(self) -> DataFrame:
         return self.priced_lines().drop("product_name", "product_price", "product_is_open")
 
-    def priced_lines(self) -> DataFrame:
+    def open_products(self) -> DataFrame:
+        """The open version of each product, with the columns that it adds to `priced_lines`."""
         entries = menu_entries(rows.named_menus(self._versions("restaurant_docs")))
         valid = entries.where(passes(tables.DIM_PRODUCTS.rules))
         last_seen = latest_per_key(valid, ["product_id"], ["active_from", *rows.MENU_PRECEDENCE])
-        products = last_seen.selectExpr("product_id", "product_name", "product_price", "true AS product_is_open")
+        return last_seen.selectExpr("product_id", "product_name", "product_price", "true AS product_is_open")
+
+    def priced_lines(self) -> DataFrame:
         sales = rows.sale_rows(current_lines(past_mark(self._feeds["bonus_outbox"], "id", FIRST_ID_MARK)))
-        return lookup(sales, products, ["product_id"], "inner")
+        return lookup(_of_orders(sales, self._some_orders), self.open_products(), ["product_id"], "inner")
 
     def deliveries(self) -> DataFrame:
         feed, since = self._feeds["delivery_feed"], resume_from(FIRST_DELIVERY_MARK)
         valid = current_deliveries(feed, *rows.DELIVERY_VALUES, since=since).where(passes(tables.DIM_DELIVERIES.rules))
         couriers = current_couriers(self._feeds["courier_feed"]).where(passes(tables.DIM_COURIERS.rules))
-        return lookup(valid, couriers.select("courier_id", "courier_name"), ["courier_id"], "inner")
+        names = couriers.select("courier_id", "courier_name")
+        return lookup(_of_orders(valid, self._some_orders), names, ["courier_id"], "inner")
 
     def users(self) -> DataFrame:
         return rows.user_rows(latest_versions(self._versions("user_docs"))).where(passes(tables.DIM_USERS.rules))
@@ -178,3 +211,7 @@ class FeedStar(Star):
 
     def _versions(self, feed: str) -> DataFrame:
         return loadable_versions(self._feeds[feed])
+
+
+def _of_orders(children: DataFrame, orders: DataFrame | None) -> DataFrame:
+    return children if orders is None else children.join(orders.select("order_key"), "order_key", "left_semi")

@@ -4,6 +4,8 @@ Model tables hold surrogate ids (`*_sk`) for themselves and their parents, and t
 business keys beside them. The latter let a held row be matched again and a rejected one be traced.
 """
 
+from dataclasses import replace
+
 from dishledger.functions.money import MONEY
 from dishledger.operators.constraints import Rule, not_negative, required, within
 from dishledger.operators.keys import DIGEST
@@ -59,6 +61,10 @@ STAGED_RESTAURANT_VERSIONS = _staged_documents("restaurant_versions", key=("obje
 # `record_id` is that of the record that brought the courier's current content.
 STAGED_COURIERS = _staged_records("couriers", "processed_ts")
 STAGED_DELIVERIES = _staged_records("deliveries", "delivery_ts")
+# Each courier's last record, changed or not, by which a stream knows a late one.
+COURIER_SIGHTINGS = TableSpec(
+    "staging/courier_sightings", {"object_id": "string", "record_id": "bigint"}, key=("object_id",)
+)
 
 # The model: seven dimensions and the sales fact.
 
@@ -103,6 +109,7 @@ DIM_PRODUCTS = TableSpec(
     rules=(*required("product_id", "product_name", "product_price"), *not_negative("product_price")),
     parents={"restaurant_sk": DIM_RESTAURANTS.name},
     defaults={"product_price": 0},
+    traced_by={"menu_position": "int"},
 )
 DIM_TIMESTAMPS = TableSpec(
     "model/dim_timestamps",
@@ -115,9 +122,8 @@ DIM_TIMESTAMPS = TableSpec(
         "time": "string",
         "date": "date",
     },
-    key=("ts",),
+    key=("timestamp_sk",),
     rules=(*required("ts"), in_accepted_years("ts")),
-    sorted_by=("ts",),
 )
 DIM_ORDERS = TableSpec(
     "model/dim_orders",
@@ -136,7 +142,6 @@ DIM_ORDERS = TableSpec(
     key=("order_key",),
     rules=(*required("user_id", "restaurant_id", "order_ts", "order_status"), in_accepted_years("order_ts")),
     parents={"user_sk": DIM_USERS.name, "restaurant_sk": DIM_RESTAURANTS.name, "timestamp_sk": DIM_TIMESTAMPS.name},
-    sorted_by=("order_ts",),
 )
 DIM_DELIVERIES = TableSpec(
     "model/dim_deliveries",
@@ -161,6 +166,9 @@ DIM_DELIVERIES = TableSpec(
     ),
     parents={"order_sk": DIM_ORDERS.name, "courier_sk": DIM_COURIERS.name, "timestamp_sk": DIM_TIMESTAMPS.name},
     defaults={"rate": 0, "tip_sum": 0},
+    sorted_by=("order_key",),
+    # A delivery is paid whatever its time, although the time dimension ends with the accepted years.
+    expectations=(replace(in_accepted_years("delivery_ts"), problem=f"is not in {DIM_TIMESTAMPS.name}"),),
 )
 
 SALE_MEASURES = {"count": "int", "price": MONEY, "total_sum": MONEY, "bonus_payment": MONEY, "bonus_grant": MONEY}
@@ -176,7 +184,7 @@ FACT_SALES = TableSpec(
         "event_id": "bigint",
         "line_no": "int",
     },
-    key=("order_sk", "product_sk"),
+    key=("order_key", "product_sk"),
     rules=(*required("order_key", "product_id", *SALE_MEASURES), *not_negative(*SALE_MEASURES)),
     parents={"order_sk": DIM_ORDERS.name, "product_sk": DIM_PRODUCTS.name},
     defaults=dict.fromkeys(SALE_MEASURES, 0),
@@ -188,6 +196,38 @@ PRODUCT_COLUMNS = tuple(name for name in DIM_PRODUCTS.columns if not name.endswi
 ORDER_COLUMNS = tuple(name for name in DIM_ORDERS.columns if not name.endswith("_sk"))
 SALE_COLUMNS = ("order_key", "product_id", "product_active_from", *SALE_MEASURES)
 
+# What loads note down beside the model.
+
+# The days that orders have left, and the orders that couriers have lost. Those report rows change too.
+ORDER_MOVES = TableSpec(
+    "model/order_moves",
+    {"order_key": "string", "restaurant_id": "string", "order_ts": TS},
+    key=("order_key", "restaurant_id", "order_ts"),
+)
+DELIVERY_MOVES = TableSpec(
+    "model/delivery_moves",
+    {"delivery_id": "string", "order_key": "string", "courier_id": "string"},
+    key=("delivery_id", "order_key", "courier_id"),
+)
+MOVES = {DIM_ORDERS: ORDER_MOVES, DIM_DELIVERIES: DELIVERY_MOVES}
+
+# A stream notes the stored rows whose newest version was rejected or is held.
+OUTDATED = {
+    spec: TableSpec(f"{spec.name}_outdated", {spec.key[0]: "string", "is_outdated": "boolean"}, spec.key)
+    for spec in (DIM_USERS, DIM_COURIERS, DIM_ORDERS, DIM_DELIVERIES)
+}
+
+# A stream keeps every menu entry, because one that seems to change nothing may once a late one arrives before it.
+MENU_OBSERVATIONS = TableSpec(
+    "model/menu_observations",
+    {
+        **{name: kind for name, kind in DIM_PRODUCTS.columns.items() if name not in ("product_sk", "active_to")},
+        "menu_position": "int",
+    },
+    key=("product_id", "restaurant_id", "active_from", "menu_position"),
+    rules=DIM_PRODUCTS.rules,
+)
+
 # Reports: what restaurants and couriers are owed.
 
 SETTLEMENT_MEASURES = {
@@ -208,7 +248,8 @@ SETTLEMENT = TableSpec(
         in_accepted_years("settlement_date"),
     ),
     defaults=dict.fromkeys(SETTLEMENT_MEASURES, 0),
-    sorted_by=("settlement_date",),
+    sorted_by=("settlement_date", "restaurant_id"),
+    period="left(string(settlement_date), 7)",
 )
 
 LEDGER_MEASURES = {
@@ -238,7 +279,7 @@ LEDGER = TableSpec(
         within("settlement_month", 1, 12),
     ),
     defaults=dict.fromkeys(LEDGER_MEASURES, 0),
-    sorted_by=("settlement_year", "settlement_month"),
+    period="format_string('%04d-%02d', settlement_year, settlement_month)",
 )
 
 STAGING_TABLES = (
@@ -264,3 +305,4 @@ MODEL_TABLES = (
 )
 REPORT_TABLES = (SETTLEMENT, LEDGER)
 ALL_TABLES = (*STAGING_TABLES, *MODEL_TABLES, *REPORT_TABLES)
+WORKING_TABLES = (COURIER_SIGHTINGS, MENU_OBSERVATIONS, *MOVES.values(), *OUTDATED.values())

@@ -7,12 +7,13 @@ from random import Random
 
 import pytest
 
+from dishledger.functions.times import epoch_micros
 from dishledger.operators.components import connected_components
 from dishledger.operators.history import OPEN_END, as_of_join, backdated, build_history, history_changes
 from dishledger.operators.keys import digest_id, number_new_keys
 from dishledger.operators.merge import absent_rows, latest_per_key, newer_rows, upsert, upsert_changes
 from dishledger.operators.pairs import frequent_pairs
-from dishledger.operators.prefilter import prefilter
+from dishledger.operators.pruning import covering, covering_days
 from dishledger.operators.timeline import Timeline, change_points, with_running
 from tests.compare import rows_of
 from tests.samples import at, frame
@@ -128,10 +129,14 @@ def test_new_keys_get_unused_numbers(spark):
     assert len(set(numbered.values())) == 498 and min(numbered.values()) > 40
 
 
-def test_a_prefilter_keeps_every_match_and_few_others(spark):
-    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 40)
-    kept = {key for (key,) in prefilter(rows, wanted, ["id"], words=256).collect()}
-    assert kept >= set(range(0, 20_000, 40)) and len(kept) < 600
+def test_a_covering_condition_names_the_stragglers_and_spans_the_rest(spark):
+    batch = frame(spark, "id bigint", [(3,), (3,), (None,), (40,), (95,), (98,)])
+    assert rows_of(spark.range(100).where(covering(batch, "id", named=2))) == [(3,), (40,), *zip(range(95, 100))]
+    assert covering(batch.limit(0), "id") == "false"
+    days = frame(spark, "day date", [(at(day).date(),) for day in ("2024-01-02", "2024-01-05")])
+    instants = [at(ts) for ts in ("2024-01-01 23:59", "2024-01-02", "2024-01-02 23:59", "2024-01-03", "2024-01-09")]
+    on_days = frame(spark, "ts timestamp_ntz", zip(instants)).where(covering_days(days, "day", epoch_micros("ts"), 1))
+    assert rows_of(on_days) == [(instants[1],), (instants[2],), (instants[4],)]
 
 
 def test_components_follow_long_chains_hubs_and_random_links(spark):

@@ -48,6 +48,12 @@ def test_the_reports_stay_in_the_jvm_and_read_only_what_they_need(feeds):
         assert not re.search("note:string|order_items:|category:", plan)
 
 
+def test_the_ledger_keeps_only_its_months_orders_before_it_sums_their_lines(feeds):
+    plan = monthly_ledger(FeedStar(feeds), [RUN_DATE])._jdf.queryExecution().optimizedPlan().toString()
+    below_the_sum = plan[plan.index("AS lines") :]
+    assert re.search(r"Join LeftSemi, \(order_key", below_the_sum[: below_the_sum.index("parseJson")])
+
+
 def test_broadcasts_can_still_be_turned_off_on_a_configured_session(spark):
     session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -8,16 +8,16 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from dishledger.sources.connector import Connector
+from dishledger.__main__ import main
 from dishledger.sources.database import Database, read_past_id
-from dishledger.sources.exports import read_export, write_export
+from dishledger.sources.exports import exported_orders, read_export, write_export
 from dishledger.sources.feeds import SCHEMAS
-from dishledger.sources.paged import Listing, http_pages, read_pages
+from dishledger.sources.paged import IncompleteListing, Listing, http_pages, read_pages
 from dishledger.warehouse import staging, tables
-from dishledger.warehouse.extraction import LiveSources
+from dishledger.warehouse.extraction import LiveSources, Source
 from dishledger.warehouse.layers import Layer
 from tests.compare import rows_of
-from tests.samples import FOUR_ORDERS, at, feeds_of, frame
+from tests.samples import FOUR_ORDERS, at, feeds_of, frame, write_feeds
 
 
 @pytest.fixture
@@ -65,12 +65,65 @@ def test_export_lines_that_are_no_documents_are_set_aside(spark, tmp_path):
     assert rows_of(spark.read.text(str(tmp_path / "bad"))) == sorted((text,) for text in bad)
 
 
-def test_a_connector_is_asked_for_each_collection_past_its_cursor(spark, warehouse, database, tmp_path):
-    feeds_of(spark, **FOUR_ORDERS)["order_docs"].write.orc(str(tmp_path / "orders"))
-    store = Connector("orc", {"path": f"{tmp_path}/{{collection}}"})
+def test_a_connector_is_asked_for_each_collection_past_its_cursor(spark, warehouse, tmp_path):
+    documents = feeds_of(spark, **FOUR_ORDERS)["order_docs"].selectExpr("object_id AS _id", "update_ts", "7 AS unknown")
+    documents.write.orc(str(tmp_path / "orders"))
+    store = Source("document_store", str(tmp_path / "orders"), {"object_id": "_id"}, format="orc")
     warehouse.cursors(Layer.STAGING).save("order_system_orders", {"last_loaded_ts": at("2024-01-10 18:00")})
-    feeds = LiveSources(database, store, pages_of([]), pages_of([])).feeds(warehouse, at("2024-02-02"))
-    assert rows_of(feeds["order_docs"], "object_id") == [("o3",), ("o4",)]
+    feeds = LiveSources({"order_docs": store}).feeds(warehouse)
+    assert rows_of(feeds["order_docs"], "object_id", "object_value") == [
+        ("o3", '{"_id":"o3","unknown":7,"update_ts":"2024-01-31 23:59:59"}'),
+        ("o4", '{"_id":"o4","unknown":7,"update_ts":"2024-02-01 00:00:00"}'),
+    ]
+
+
+def test_orders_survive_a_round_trip_through_export_files(spark, tmp_path):
+    changed, placed, note = at("2024-03-10 02:30:00.000001"), at("1970-01-01"), 'ё "a"\n\\ 🍜'
+    full = ("o1", changed, placed, " closed", {"id": "u1"}, {"id": None}, Decimal("999999999999.99"), [None, {}], note)
+    bare, too_old = ("o2", changed, *[None] * 7), ("o3", at("2022-01-01"), *[None] * 7)
+    write_export(feeds_of(spark, order_docs=[full, full, bare, too_old])["order_docs"], str(tmp_path / "orders"))
+    assert rows_of(exported_orders(spark, str(tmp_path / "orders"), str(tmp_path / "bad"))) == [
+        *[("o1", changed, placed, " closed", "u1", None, Decimal("999999999999.99"), 2, note)] * 2,
+        bare,
+    ]
+
+
+def test_an_export_is_read_under_its_own_field_names(spark, tmp_path):
+    (tmp_path / "r.json").write_text('{"_id": "r1", "changed": "2024-01-02 00:00:00", "menu": [{"_id": "p1", "id": 0}]}')
+    names = {"object_id": "_id", "update_ts": "changed", "menu.id": "_id"}
+    paths = str(tmp_path / "r.json"), str(tmp_path / "bad")
+    documents = read_export(spark, paths[0], SCHEMAS["restaurant_docs"], at("2024-01-01"), paths[1], names)
+    assert rows_of(documents, "object_id", "update_ts", "menu.id") == [("r1", at("2024-01-02"), ["p1"])]
+
+
+def test_the_command_line_runs_from_configured_sources_and_stages_documents_whole(spark, warehouse, tmp_path):
+    changed = {"update_ts": "2024-01-10 12:00:00.5"}
+    owners = {"user": {"id": "u1"}, "restaurant": {"id": "r1"}}
+    exports = {
+        "user_docs": {"login": "ann", "name": "Анна", "_id": "u1", "new": {"z": [1.50, None], "a": None}},
+        "restaurant_docs": {"_id": "r1", "name": "Soups", "menu": [{"_id": "p1", "name": "Soup", "price": 100}]},
+        "order_docs": {"_id": "o1", "date": "2024-01-10 12:00:00", "final_status": "CLOSED", **owners},
+    }
+    names = {"object_id": "_id", "menu.id": "_id", "order_date": "date", "user_ref": "user", "restaurant_ref": "restaurant"}
+    folder = write_feeds(tmp_path, **FOUR_ORDERS)
+    settings = {feed: {"kind": "files", "location": f"{folder}/{feed}.parquet"} for feed in SCHEMAS}
+    for feed, document in exports.items():
+        # The second line is made up to have no time.
+        (tmp_path / feed).write_text(json.dumps(document | changed) + '\n{"_id": "undated"}\n')
+        settings[feed] = {"kind": "files", "location": str(tmp_path / feed), "fields": names}
+    (tmp_path / "sources.json").write_text(json.dumps(settings))
+    main(["refresh", warehouse.folder, "--sources", str(tmp_path / "sources.json"), "--run-dates", "2024-02-10"])
+
+    whole = '{"_id":"u1","login":"ann","name":"Анна","new":{"a":null,"z":[1.5,null]},"update_ts":"2024-01-10 12:00:00.5"}'
+    assert rows_of(warehouse.read(tables.STAGED_USERS)) == [("u1", whole, at("2024-01-10 12:00:00.5"))]
+    assert rows_of(spark.read.text(f"{warehouse.folder}/staging/unreadable_lines/user_docs")) == [('{"_id": "undated"}',)]
+    assert rows_of(warehouse.read(tables.SETTLEMENT), "restaurant_id", "orders_total_sum") == [("r1", 200)]
+
+
+def test_a_service_that_sends_short_pages_fails_the_read(spark):
+    records = [str(number) for number in range(1000)]
+    with pytest.raises(IncompleteListing, match="got 500 of 950"):
+        read_pages(spark, lambda request: records[request["offset"] :][:50], Listing(page_size=100), connections=2)
 
 
 @pytest.mark.parametrize("total", [0, 50, 100, 101, 777])
@@ -113,9 +166,15 @@ def test_live_sources_are_staged_and_a_failed_request_moves_no_cursor(spark, war
         return [text for text in deliveries if json.loads(text)["delivery_ts"] >= request["from"]][request["offset"] :]
 
     def stage(delivery_pages, now):
-        sources = LiveSources(database, str(tmp_path), pages_of(couriers), delivery_pages)
-        loads = [staging.EVENTS, staging.ORDERS, *staging.COURIER_SYSTEM]
-        taken = staging.refresh_staging(warehouse, sources.feeds(warehouse, at(now)), loads)
+        sources = LiveSources(
+            {
+                "bonus_outbox": Source("database", database.url, table="outbox"),
+                "order_docs": Source("files", str(tmp_path / "orders")),
+                "courier_feed": Source("paged_service", pages_of(couriers)),
+                "delivery_feed": Source("paged_service", delivery_pages),
+            }
+        )
+        taken = staging.refresh_staging(warehouse, sources.feeds(warehouse, at(now)), sources.loads())
         return [(staged.rows_read, staged.keys) for staged in taken.values()]
 
     with pytest.raises(ExceptionGroup, match="failed: delivery_feed"):

@@ -13,7 +13,8 @@ from dishledger.storage.cursors import CursorTable
 from dishledger.storage.files import ConcurrentWrite, Journal
 from dishledger.storage.scratch import materialize, scratch_scope
 from dishledger.storage.spec import TableSpec
-from dishledger.storage.table import Load, Table
+from dishledger.storage.table import WITHDRAWN, Load, Table
+from dishledger.warehouse.retention import unused_folders
 from tests.compare import rows_of
 from tests.samples import at, frame
 
@@ -70,7 +71,7 @@ def test_a_strict_load_stops_and_changes_nothing(spark, tmp_path, bad_row):
     offer(strict, ("a", 1, 1))
     with pytest.raises(ConstraintViolation):
         offer(strict, ("a", 2, 1), bad_row)
-    assert rows_of(strict.read()) == [("a", 1, 1)]
+    assert rows_of(strict.read()) == [("a", 1, 1)] and rows_of(strict.rejected()) == []
 
 
 def test_a_load_that_fails_halfway_changes_nothing(spark, table):
@@ -101,35 +102,34 @@ def test_many_loads_are_folded_without_rewriting_a_large_first_one(table, monkey
         assert rows_of(table.read(), "key", "amount") == sorted(expected.items())
         still_read.append(first_files <= set(table.read().inputFiles()))
     assert still_read == [True, True, False, False, False]
-    assert rows_of(table.loaded_after(4).rows, "key") == [("0",), ("new4",), ("new5",)]
+    assert rows_of(table.loaded_after(4), "key") == [("0",), ("new4",), ("new5",)]
 
     def folders(files):
         return {str(Path(urlparse(file).path).parent) for file in files}
 
-    unused = set(table.folders_unused_since(4))
+    unused = set(unused_folders(table))
     assert unused >= folders(first_files)
-    assert unused.isdisjoint(folders(table.read().inputFiles() + table.as_of(4).read().inputFiles()))
+    assert unused.isdisjoint(folders(table.read().inputFiles()))
 
 
-def test_reading_past_a_mark_is_strict_and_skips_old_folders(spark, tmp_path):
-    log = Table(spark, str(tmp_path), TableSpec("log", {"id": "int", "ts": "timestamp_ntz"}, ("id",), changed_at="ts"))
-    mark, later = at("2024-01-01"), at("2024-01-01 00:00:00.000001")
-    log.upsert(frame(spark, "id int, ts timestamp_ntz", [(1, mark)]))
-    log.upsert(frame(spark, "id int, ts timestamp_ntz", [(2, mark), (3, later)]))
-    increment = log.changed_after(mark)
-    assert (rows_of(increment.rows, "id"), increment.next_mark) == ([(3,)], later)
-    assert all("load-0000000002" in path for path in increment.rows.inputFiles())
-    assert log.changed_after(None).count == 3
-    assert (log.changed_after(later).count, log.changed_after(later).next_mark) == (0, later)
-
-
-def test_a_large_table_is_thinned_out_to_the_same_matches(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "PREFILTER_FROM_ROWS", 10)
+def test_a_lookup_never_finds_a_replaced_row(spark, table):
     offer(table, *((str(key), 0, key) for key in range(50)))
     offer(table, ("1", 1, 99), ("2", 1, 1))
     wanted = frame(spark, "key string, owner int", [("1", 1)])
     assert rows_of(table.read_candidates(wanted, ["key"])) == [("1", 1, 99)]
     assert rows_of(table.read_matching(wanted, ["owner"]), "key") == [("2",)]
+    assert rows_of(table.read_where("owner < 3"), "key") == [("0",), ("2",)]
+    assert all("load-0000000002" in path for path in table.loaded_after(1).inputFiles())
+
+
+def test_withdrawn_and_rejected_rows_stay_so_through_folding(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LIVE_FOLDERS", 2)
+    offer(table, *((str(key), 0, 1) for key in range(12)))
+    table.upsert(table.read().where("key = '7'").selectExpr("*", f"'{WITHDRAWN}' AS reason"))
+    for number in range(1, 4):
+        offer(table, (f"new{number}", 1, 1), (f"bad{number}", -1, 1))
+        assert (table.count(), table.rejected().count()) == (11 + number, number)
+        assert table.read().where("key = '7'").isEmpty()
 
 
 def test_a_group_can_be_replaced_as_a_whole(spark, tmp_path):
@@ -147,6 +147,13 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert journal.last()["by"] == "first"
 
 
+def test_the_last_note_is_found_however_many_there_are(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(20):
+        journal.add({}, journal.last())
+        assert journal.last() == {"number": number}
+
+
 def test_saving_marks_keeps_other_marks_and_other_keys(spark, tmp_path):
     cursors = CursorTable(spark, str(tmp_path))
     cursors.save("one", {"a_ts": at("2024-01-01 00:00:00.5"), "b_id": 2**40})

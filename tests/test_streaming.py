@@ -1,5 +1,7 @@
 """Streams must end with the batch result whatever the order of arrival, and after failing in the middle of a batch."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from random import Random
 
 import pyarrow.parquet as pq
@@ -8,16 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from dishledger.functions.sql import ddl
 from dishledger.plain_sql import statement
+from dishledger.quality.stored import audit_model
 from dishledger.reports.payouts import stored_payouts
 from dishledger.sources.feeds import SCHEMAS
 from dishledger.storage.table import Table
 from dishledger.streaming import couriers, menus, orders, outbox, settlement
-from dishledger.streaming.warehouse import WAREHOUSE_STREAM, stream_warehouse_refresh
+from dishledger.streaming.warehouse import WAREHOUSE_STREAM, merge_feeds, stream_warehouse_refresh
 from dishledger.warehouse import model, tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.samples import (
     FOUR_ORDERS,
     arrow_table,
+    courier,
     delivery,
     event,
     feeds_of,
@@ -49,11 +53,7 @@ STREAMS = {
     ),
     "stream_daily_settlement": (settlement.SETTLEMENT_STREAM, settlement.SETTLED_ORDERS, settlement.live_settlement),
     "stream_courier_months": (couriers.MONTH_STREAM, couriers.COURIER_MONTHS, couriers.live_courier_months),
-    "stream_courier_changes": (
-        couriers.CHANGE_STREAM,
-        couriers.COURIER_CHANGES,
-        reading(couriers.COURIER_CHANGES, "* EXCEPT (content)"),
-    ),
+    "stream_courier_changes": (couriers.CHANGE_STREAM, couriers.COURIER_CHANGES, reading(couriers.COURIER_CHANGES)),
 }
 
 
@@ -69,9 +69,8 @@ def test_a_stream_survives_disorder_and_a_failed_batch(spark, warehouse, tmp_pat
     rows, landing, upsert = tangled_feeds(4), tmp_path / "landing", Table.upsert
     if job is outbox.SALES_STREAM:
         model.load_tables(warehouse, feeds_of(spark, **rows), [model.ORDERS, model.PRODUCTS])
-    if job is not couriers.CHANGE_STREAM:
-        for feed in job.feeds:
-            Random(5).shuffle(rows[feed])
+    for feed in job.feeds:
+        Random(5).shuffle(rows[feed])
 
     def upsert_and_fail(table, batch, **options):
         load = upsert(table, batch, **options)
@@ -113,3 +112,44 @@ def test_the_warehouse_stream_pays_the_same_after_late_rows_and_menu_changes(war
 def test_replaying_whole_feeds_pays_what_one_pass_would(spark, tmp_path):
     payouts = stream_warehouse_refresh(spark, write_feeds(tmp_path, **FOUR_ORDERS))
     assert dict(rows_of(payouts, "payee_id", "reward_sum")) == FOUR_ORDERS_REWARDS
+
+
+def test_one_landing_split_over_triggers_loses_no_change(warehouse, tmp_path):
+    land(tmp_path / "landing", 0, courier_feed=[courier(3, "c1", "Kim"), courier(5, "c2", "Lee")])
+    land(tmp_path / "landing", 1, courier_feed=[courier(1, "c1", "Kim"), courier(2, "c1", "Kay"), courier(4, "c2", "Lee")])
+    query = replace(couriers.CHANGE_STREAM, max_bytes=1).start(warehouse, str(tmp_path / "landing"))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    assert rows_of(warehouse.read(couriers.COURIER_CHANGES), "record_id", "change_type", "previous_name") == [
+        (1, "new", None),
+        (2, "changed", "Kim"),
+        (3, "changed", "Kay"),
+        (4, "new", None),
+    ]
+
+
+def test_a_late_menu_does_not_become_the_open_one_and_a_cancelled_day_is_withdrawn(spark, warehouse):
+    menus = [*FOUR_ORDERS["restaurant_docs"], restaurant("r1", "2024-01-03", p1="100", p2="5000")]
+    merge_feeds(warehouse, feeds_of(spark, **FOUR_ORDERS | {"restaurant_docs": menus}))
+    late = restaurant("r1", "2024-01-02", "Broths", p1="999")
+    cancelled = order("o3", "2024-01-31 23:59:59", "u1", "r2", "CANCELLED", ts="2024-02-02")
+    merge_feeds(warehouse, feeds_of(spark, restaurant_docs=[late], order_docs=[cancelled]))
+    assert rows_of(warehouse.read(tables.SETTLEMENT), "restaurant_name", "orders_total_sum") == [("Soups", 5300)]
+    prices = warehouse.read(tables.DIM_PRODUCTS).where("product_id = 'p1'")
+    assert rows_of(prices, "day(active_from)", "product_price") == [(1, 100), (2, 999), (3, 100)]
+
+
+def test_neither_arrival_order_nor_batch_boundaries_decide_payouts(spark, warehouse, tmp_path):
+    rows = tangled_feeds(6)
+    folder = write_feeds(tmp_path, **rows)
+
+    def stream_in(batches):
+        own = replace(warehouse, folder=f"{warehouse.folder}-{batches}")
+        shuffled = {feed: Random(batches).sample(rows[feed], len(rows[feed])) for feed in SCHEMAS}
+        for batch in range(batches):
+            merge_feeds(own, feeds_of(spark, **{feed: shuffled[feed][batch::batches] for feed in SCHEMAS}))
+        assert_matches_sql(stored_payouts(own), folder, statement("stream_warehouse_refresh"))
+        assert rows_of(audit_model(own).where("violations > 0")) == []
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(stream_in, [1, 3, 7]))

@@ -20,7 +20,6 @@ from dishledger.reports.refresh import refresh_ledger, refresh_reports, refresh_
 from dishledger.reports.settlement import daily_settlement
 from dishledger.reports.tiers import Tier
 from dishledger.sources.feeds import feeds_as_of
-from dishledger.storage import table as table_module
 from dishledger.warehouse import model, staging, tables
 from dishledger.warehouse.layers import Layer, LayerNotReady, Warehouse
 from dishledger.warehouse.star import FeedStar, StoredStar
@@ -169,22 +168,33 @@ def test_adding_couriers_keeps_every_stored_row_and_the_audit_finds_only_real_da
     assert [row for row in rows_of(audit_model(warehouse)) if row[2]] == [("dim_orders", "user_sk has a parent", 1)]
 
 
-def test_the_shortcuts_for_large_tables_change_no_result(spark, warehouse, tmp_path, monkeypatch):
-    feeds, plain = feeds_of(spark, **tangled_feeds(9)), replace(warehouse, folder=str(tmp_path / "plain"))
+def test_recomputing_the_reports_changes_nothing_that_a_later_pass_has_stored(spark, warehouse):
+    feeds = feeds_of(spark, **tangled_feeds(9))
     refresh_warehouse(warehouse, feeds_as_of(feeds, at("2024-03-10 03:00")), MARCH)
-    shutil.copytree(warehouse.folder, plain.folder)
-    in_full = refresh_warehouse(plain, feeds, MARCH)[Layer.REPORTS][tables.SETTLEMENT.name]
-    monkeypatch.setattr(table_module, "PREFILTER_FROM_ROWS", 0)
-    changed = refresh_warehouse(warehouse, feeds, MARCH)[Layer.REPORTS][tables.SETTLEMENT.name]
-    assert changed.accepted <= in_full.accepted
-    for spec in (*tables.MODEL_TABLES, tables.SETTLEMENT, tables.LEDGER):
-        assert rows_of(warehouse.read(spec)) == rows_of(plain.read(spec)), spec.name
+    first = [rows_of(warehouse.read(spec)) for spec in tables.REPORT_TABLES]
+    refresh_warehouse(warehouse, feeds, MARCH)
+    second = [rows_of(warehouse.read(spec)) for spec in tables.REPORT_TABLES]
+    refresh_reports(warehouse, [MARCH], recompute=True)
+    assert first != second == [rows_of(warehouse.read(spec)) for spec in tables.REPORT_TABLES]
+
+
+def test_equal_bad_menu_entries_are_each_counted(spark, warehouse):
+    menu = [{"id": "p1", "name": "Soup", "price": Decimal(-1)}] * 3
+    model.load_tables(warehouse, feeds_of(spark, restaurant_docs=[("r1", at("2024-01-01"), "A", menu)]), [model.PRODUCTS])
+    assert rows_of(turned_away(warehouse)) == [("model/dim_products", "rejected", "product_price is negative", 3)]
+
+
+def test_a_delivery_beyond_the_time_dimension_is_stored_and_reported(spark, paid_january, warehouse):
+    shutil.copytree(paid_january.folder, warehouse.folder)
+    staging.DELIVERIES.run(warehouse, feeds_of(spark, delivery_feed=[delivery(9, "d9", "2500-01-01 00:00:00")]))
+    load = model.DELIVERIES.run(warehouse)
+    assert (load.accepted, load.unmet) == (1, {"delivery_ts is not in model/dim_timestamps": 1})
 
 
 def test_an_order_that_moves_changes_the_day_it_leaves_and_the_day_it_joins(spark, warehouse):
     for rows in (FOUR_ORDERS, {"order_docs": [order("o2", "2024-01-11 09:00:00", "u2", ts="2024-02-05")]}):
         model.load_tables(warehouse, feeds_of(spark, **rows), [model.SALES])
-        refresh_settlement(warehouse, changed_only=True)
+        refresh_settlement(warehouse)
     days = warehouse.table(tables.SETTLEMENT).read(with_load_no=True)
     assert rows_of(days, "day(settlement_date)", "int(orders_total_sum)", "load_no") == [
         (10, 5200, 2),
@@ -206,10 +216,10 @@ def test_an_order_that_moves_changes_the_day_it_leaves_and_the_day_it_joins(spar
 def test_only_the_couriers_that_a_change_concerns_are_paid_again(spark, paid_january, warehouse, change, rewritten):
     shutil.copytree(paid_january.folder, warehouse.folder)
     model.load_tables(warehouse, feeds_of(spark, **change))
-    refresh_ledger(warehouse, [FEBRUARY], changed_only=True)
+    refresh_ledger(warehouse, [FEBRUARY])
     ledger = warehouse.table(tables.LEDGER)
     assert rows_of(ledger.read()) == rows_of(monthly_ledger(StoredStar(warehouse), [FEBRUARY]))
-    assert rows_of(ledger.loaded_after(1).rows, "courier_id") == [(courier_id,) for courier_id in rewritten]
+    assert rows_of(ledger.loaded_after(1), "courier_id") == [(courier_id,) for courier_id in rewritten]
 
 
 def test_a_failed_load_does_not_stop_the_others_but_holds_back_the_model(spark, warehouse):
