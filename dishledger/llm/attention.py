@@ -31,8 +31,8 @@ class Architecture:
     classes: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.context or self.width < 1 or self.classes < 1:
-            raise ValueError("sizes must be positive, and the stride at most the context")
+        if not 0 < self.stride <= self.context or self.width < 1 or self.width % 2 or self.classes < 1:
+            raise ValueError("sizes must be positive, the width even, and the stride at most the context")
 
 
 class Windows:
@@ -47,15 +47,20 @@ class Windows:
         self.counts = -(-lengths // shape.stride)
         starts = offsets_of(lead + self.counts * shape.stride)
         stream = np.full(starts[-1], filler, id_type)
-        stream[ranges(starts[:-1] + lead, lengths)] = data.view(id_type)
+        for start, ids in zip((starts + lead).tolist(), np.split(data, offsets[1:-1])):
+            stream[start : start + len(ids) // id_type.itemsize] = ids.view(id_type)
         self._starts = np.repeat(starts[:-1], self.counts) + shape.stride * ranges(0, self.counts)
-        self._from_each_token = sliding_window_view(stream, shape.context + 1)
+        self._id_type = id_type
+        # A window is copied several times as fast as one opaque item than as a row of numbers.
+        windows = sliding_window_view(stream, shape.context + 1)
+        self._from_each_token = windows.view(f"V{windows[0].nbytes}")[:, 0]
 
     def batches(self, size: int, shuffle: np.random.Generator | None = None) -> Iterator[np.ndarray]:
         """The windows, `size` at a time, each as its tokens and the one after them."""
         starts = shuffle.permutation(self._starts) if shuffle else self._starts
         for first in range(0, len(starts), size):
-            yield self._from_each_token[starts[first : first + size]].astype(np.intp)
+            some = self._from_each_token[starts[first : first + size]]
+            yield some.view(self._id_type).astype(np.intp).reshape(len(some), -1)
 
 
 class _Activations(NamedTuple):
@@ -95,8 +100,10 @@ class AttentionModel:
         """The natural logarithm of each target's probability, by window, and 0 for filler."""
         odds = self._forward(windows, self._layers()).class_odds
         targets = windows[:, -self.shape.stride :].ravel()
-        of_class = np.log(odds.ravel()[self._class_cells(targets)] / odds.sum(axis=0))
-        return ((of_class + self.log_share_of_class[targets]) * (targets != self.filler)).reshape(len(windows), -1)
+        logs = self.log_share_of_class.take(targets)
+        logs += np.log(odds.take(self._class_cells(targets)) / odds.sum(axis=0))
+        logs[targets == self.filler] = 0
+        return logs.reshape(len(windows), -1)
 
     def gradient(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of `weights` that the windows depend on, and the gradient of their summed loss in those rows."""
@@ -116,13 +123,15 @@ class AttentionModel:
         d_queries = (d_scores @ seen.tokens).reshape(-1, width)
         d_tokens = seen.attention.mT @ d_attended.reshape(-1, stride, width)
         d_tokens += d_scores.mT @ seen.queries
-        d_tokens[:, -stride:] += (d_hidden + d_queries @ layers["query"].T).reshape(-1, stride, width)
+        d_current = d_queries @ layers["query"].T
+        d_current += d_hidden
+        d_tokens.reshape(len(windows), -1)[:, -stride * width :] += d_current.reshape(len(windows), -1)
         d_layers = {
             "query": seen.current.T @ d_queries,
             "value": seen.attended.T @ d_hidden,
             "output": d_logits @ seen.hidden,
             "class_bias": _row_sums(d_logits),
-            "distance_bias": np.bincount(self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel()),
+            "distance_bias": np.bincount(self._distances.clip(0).ravel(), _row_sums(d_scores.reshape(len(windows), -1).T)),
         }
 
         used, d_embeddings = _sum_by_token(windows[:, :-1].ravel(), d_tokens.reshape(-1, width), self.filler + 1)
@@ -147,7 +156,7 @@ class AttentionModel:
 
     def _class_cells(self, targets: np.ndarray) -> np.ndarray:
         """Where each target's class is in a flattened matrix of classes by targets."""
-        return self.token_class[targets] * len(targets) + np.arange(len(targets))
+        return self.token_class.take(targets) * len(targets) + np.arange(len(targets))
 
     def _layers(self) -> dict[str, np.ndarray]:
         layers, rest = {}, self.weights[self.filler + 1 :].ravel()
@@ -188,5 +197,9 @@ def _sum_by_token(ids: np.ndarray, vectors: np.ndarray, vocabulary: int) -> tupl
     is_used[ids] = True
     used = np.flatnonzero(is_used)
     place[used] = np.arange(len(used))
-    places = place[ids]
-    return used, np.column_stack([np.bincount(places, component) for component in vectors.T])
+    # As complex numbers, two components are added in one step.
+    places, pairs = place[ids], vectors.view(np.result_type(vectors, np.complex64))
+    sums = np.zeros((len(used), pairs.shape[1]), pairs.dtype)
+    for total, pair in zip(sums.T, pairs.T):
+        np.add.at(total, places, pair)
+    return used, sums.view(vectors.dtype)

@@ -104,8 +104,9 @@ def _local_changes(encoded: DataFrame, id_type: np.dtype, model: AttentionModel,
             windows = Windows(batch["ids"], id_type, local.filler, local.shape)
             for some in windows.batches(training.batch_windows, random):
                 rows, gradient = local.gradient(some)
-                squares[rows] = so_far = squares[rows] + gradient * gradient
-                local.weights[rows] -= training.learning_rate * gradient / np.sqrt(so_far)
+                squares[rows] = so_far = squares.take(rows, axis=0) + gradient * gradient
+                step = training.learning_rate * gradient / np.sqrt(so_far)
+                local.weights[rows] = local.weights.take(rows, axis=0) - step
                 steps[rows] += 1
         rows = np.flatnonzero(steps)
         change = (local.weights[rows] - shared.value.weights[rows]).ravel()

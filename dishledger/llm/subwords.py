@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -49,9 +49,8 @@ class Subwords:
         ids = {token: number for token, number in settings["model"]["vocab"].items() if number not in special}
         ranks = {token.translate(spelling).encode("latin-1"): number for token, number in ids.items()}
         self._fast = tiktoken.Encoding("corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._thorough = Tokenizer.from_str(definition)
-        self._thorough.encode_special_tokens = True
-        self.size = self._thorough.get_vocab_size()
+        self._definition = definition
+        self.size = max(*ids.values(), *special) + 1
         self.id_type = np.dtype("<u2" if self.size < 2**16 else "<u4")
         by_id = {number: token for token, number in ranks.items()}
         self.spellings = [by_id.get(number, b"") for number in range(self.size)]
@@ -94,6 +93,12 @@ class Subwords:
         place = np.argsort(np.concatenate([plain, others]), kind="stable")
         return byte_slices(ids.view(np.uint8), bounds[place], bounds[place + 1])
 
+    @cached_property
+    def _thorough(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def _encode_alone(self, piece: str) -> list[int]:
         if len(piece) <= _LONGEST_FAST_PIECE:
             return self._fast.encode_ordinary(piece)
