@@ -36,6 +36,7 @@ from dishledger.storage.scratch import materialize
 _SAMPLED_ONE_IN = 256
 _MOST_HOT_MINIMISERS = 2**20
 _HELD_BYTES = 2**25
+_ZSTD_LEVEL = 5
 
 
 @dataclass(frozen=True)
@@ -155,7 +156,7 @@ def _parcels(kmers: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     bucket = np.where(is_later, scramble(doc_ids.view(np.uint64)), kmers["route"].to_numpy()) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     openings = np.flatnonzero(run_starts(bucket[order]))
-    options, parcels = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), []
+    options, parcels = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _ZSTD_LEVEL), use_threads=False), []
     for rows in np.split(order, openings)[1:]:
         part = kmers.drop_columns(["route", "words"]).take(rows)
         part = part.append_column("words", kmers["words"].take(pa.array(rows, mask=is_later[rows])).cast(pa.binary()))
