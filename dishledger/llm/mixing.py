@@ -13,8 +13,8 @@ from dishledger.llm.frames import annotate, unused_name, with_total_before
 from dishledger.llm.words import words_of
 from dishledger.storage.scratch import materialize
 
-# A source's documents are summed in 2^16 slices of their random order, and only one slice is ever sorted.
-_SLICE = "shiftright(draw, 47)"
+# The place where a source's fraction ends is narrowed down to a 256th of its random order, so many times over.
+_NARROWINGS = 3
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
@@ -51,16 +51,8 @@ def plan_mix(
     epochs = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
     sources = sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
 
-    drawn = sizes.select("source", "size", _draw(F.lit(seed)).alias("draw")).withColumn("slice", F.expr(_SLICE))
-    slices = _with_size_before(drawn.groupBy("source", "slice").agg(F.sum("size").alias("size")), "slice")
-    wanted = sources.selectExpr("source", "target - epochs * source_size AS wanted")
-    slices = annotate(slices, wanted, {"source": "source"}, lambda found: {"wanted": found["wanted"] - F.col("before")})
-    last_slices = slices.where("wanted > 0 AND wanted <= size").select("source", "slice", "wanted")
-    keys = {"source": "source", "slice": "slice"}
-    contenders = annotate(drawn, materialize(last_slices), keys, lambda found: {"wanted": found["wanted"]})
-    draws = contenders.where("wanted IS NOT NULL").groupBy("source", "wanted", "draw").agg(F.sum("size").alias("size"))
-    last_draw = F.expr("coalesce(max(draw) FILTER (WHERE before + size / 2 <= wanted), min(draw) - 1) AS last_draw")
-    cuts = _with_size_before(draws, "draw").groupBy("source").agg(last_draw)
+    drawn = sizes.select("source", "size", _draw(F.lit(seed)).alias("draw"))
+    cuts = _last_draws(drawn, sources.selectExpr("source", "target - epochs * source_size AS wanted"))
     plan = annotate(sources, cuts, {"source": "source"}, lambda found: {"last_draw": found["last_draw"]})
     return materialize(plan.withColumn("seed", F.lit(seed)))
 
@@ -94,13 +86,35 @@ def _water_level(sources: DataFrame, cap: Column, budget_share: float) -> float:
         level, full = max(level, new_level), now_full
 
 
+def _last_draws(drawn: DataFrame, remainders: DataFrame) -> DataFrame:
+    """Per source, the `last_draw` up to which the sizes come nearest to what is `wanted`.
+
+    Sizes are summed by the leading bits of their draws, and then again within the slice where the
+    sum passes the mark. However large a source is, only a few hundred sums of it meet in one task.
+    """
+
+    def inside(bits: int) -> DataFrame:
+        keys = {"source": "source", "slice": f"shiftright(draw, {63 - bits})"}
+        return annotate(drawn, slices, keys, lambda found: {"wanted": found["wanted"]}).where("wanted > 0")
+
+    slices = remainders.withColumn("slice", F.lit(0).cast("long"))
+    for bits in range(0, 8 * _NARROWINGS, 8):
+        finer = inside(bits).groupBy("source", "wanted", F.shiftright("draw", 55 - bits).alias("slice"))
+        summed = _with_size_before(finer.agg(F.sum("size").alias("size")), "slice")
+        passing = summed.where("before < wanted AND wanted <= before + size")
+        slices = materialize(passing.selectExpr("source", "slice", "wanted - before AS wanted"))
+    draws = inside(8 * _NARROWINGS).groupBy("source", "wanted", "draw").agg(F.sum("size").alias("size"))
+    last_draw = F.expr("coalesce(max(draw) FILTER (WHERE before + size / 2 <= wanted), min(draw) - 1) AS last_draw")
+    return _with_size_before(draws, "draw").groupBy("source").agg(last_draw)
+
+
 def _with_size_before(rows: DataFrame, order: str) -> DataFrame:
     so_far = Window.partitionBy("source").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumn("before", F.sum("size").over(so_far) - F.col("size"))
 
 
 def _draw(seed: Column) -> Column:
-    return F.shiftright(F.xxhash64(seed, "doc_id"), 1)
+    return F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 1)
 
 
 def _copies(plan: Column) -> Column:
