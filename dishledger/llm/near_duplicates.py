@@ -28,7 +28,7 @@ class Similarity:
     threshold: float = 0.8
     bands: int = 40
     band_rows: int = 6
-    block_bytes: int = 2**21
+    block_bytes: int = 2**19
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -67,9 +67,10 @@ def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
         originals = signed.groupBy("digest").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
         copies = lookup(signed.select("node", "digest"), originals.drop("n"), ["digest"], "inner")
         copies = materialize(copies.where("node != other"))
-        members = materialize(_bucket_members(signed.join(copies, ["node", "digest"], "left_anti")))
+        distinct = signed.dropDuplicates(["node", "digest"]).join(copies, ["node", "digest"], "left_anti")
+        members = materialize(_bucket_members(distinct))
         wanted = members.selectExpr("explode(array(node, other)) AS node").distinct()
-        texts = materialize(texts.join(wanted, "node", "left_semi"))
+        texts = materialize(texts.join(wanted, "node", "left_semi").distinct())
 
         links = _verify_pairs(members.select("node", "other").distinct(), texts, similarity)
         classes = connected_components(links.union(copies.select("node", "other")))
