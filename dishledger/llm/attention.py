@@ -23,7 +23,7 @@ _LARGEST_SCORE = 30.0
 
 @dataclass(frozen=True)
 class Architecture:
-    """A window holds `context` tokens and predicts its last `stride` successors; the rest overlaps the window before."""
+    """A window has `context` tokens, of which the last `stride` predict their successors. The rest is overlap."""
 
     width: int = 8
     context: int = 16
@@ -126,12 +126,13 @@ class AttentionModel:
         d_current = d_queries @ layers["query"].T
         d_current += d_hidden
         d_tokens.reshape(len(windows), -1)[:, -stride * width :] += d_current.reshape(len(windows), -1)
+        d_cells = _row_sums(d_scores.reshape(len(windows), -1).T)
         d_layers = {
             "query": seen.current.T @ d_queries,
             "value": seen.attended.T @ d_hidden,
             "output": d_logits @ seen.hidden,
             "class_bias": _row_sums(d_logits),
-            "distance_bias": np.bincount(self._distances.clip(0).ravel(), _row_sums(d_scores.reshape(len(windows), -1).T)),
+            "distance_bias": np.bincount(self._distances.clip(0).ravel(), d_cells),
         }
 
         used, d_embeddings = _sum_by_token(windows[:, :-1].ravel(), d_tokens.reshape(-1, width), self.filler + 1)

@@ -29,14 +29,15 @@ _EXTRACTED = "page_id long, url string, text string, n_lines int, n_shared_lines
 _LEAST_OWN_SHARE = 0.1
 
 
-def extract_main_text(pages: DataFrame, pages_per_task: int = 50_000) -> DataFrame:
+def extract_main_text(pages: DataFrame, pages_per_task: int = 50_000, use_markup: bool = True) -> DataFrame:
     """Per page: `page_id`, `url`, the main `text` with one block per line, `n_lines` and `n_shared_lines`.
 
     A host's pages are put in order of path, and each is aligned, line by line, with the one before
     and the one after it. Lines in a longest common subsequence are the site's template and are
     deleted; `n_shared_lines` counts them. Markup settles what a comparison cannot: adverts and comments,
     which differ from page to page, go if they are marked as such or lie outside a marked article, and
-    a marked article keeps the headings and paragraphs that another one happens to have too.
+    a marked article keeps the headings and paragraphs that another one happens to have too. Turn
+    `use_markup` off for sites whose markup misleads.
 
     Null or empty html gives an empty text. A page without a host, or alone on it, has only its
     markup to go by, and so has a page between copies of itself. Repeated rows are repeated.
@@ -51,13 +52,14 @@ def extract_main_text(pages: DataFrame, pages_per_task: int = 50_000) -> DataFra
     place = F.struct(F.lower(host).alias("host"), path.alias("path"), F.coalesce(page_id, F.lit(0)).alias("page_id"))
     tasks = max(shuffle_partitions(spark), pages.count() // pages_per_task)
     ranges = pages.select(place.alias("place")).repartitionByRange(tasks, "place").groupBy(F.spark_partition_id())
-    ends = sorted((tuple(first), tuple(last)) for _, first, last in ranges.agg(F.min("place"), F.max("place")).collect())
+    extremes = ranges.agg(F.min("place"), F.max("place")).collect()
+    ends = sorted((tuple(first), tuple(last)) for _, first, last in extremes)
     shared_ends = spark.sparkContext.broadcast(ends)
     parsed_schema, extracted_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_PARSED, _EXTRACTED))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "html"):
-            rows = [row for page in batch.to_pylist() for row in _seat(page, shared_ends.value)]
+            rows = [row for page in batch.to_pylist() for row in _seat(page, shared_ends.value, use_markup)]
             yield pa.RecordBatch.from_pylist(rows, parsed_schema)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,9 +74,9 @@ def extract_main_text(pages: DataFrame, pages_per_task: int = 50_000) -> DataFra
     return seated.sortWithinPartitions("place", "variant").mapInArrow(extract, _EXTRACTED)
 
 
-def _seat(page: dict, ends: list[tuple[tuple, tuple]]) -> Iterator[dict]:
+def _seat(page: dict, ends: list[tuple[tuple, tuple]], use_markup: bool) -> Iterator[dict]:
     """The parsed page for its own range and any that it borders. Lines that cannot stay travel as hashes only."""
-    lines = page_lines(page["html"])
+    lines = [line if use_markup else line._replace(zone=Zone.UNMARKED) for line in page_lines(page["html"])]
     wanted = Zone.ARTICLE if any(line.zone == Zone.ARTICLE for line in lines) else Zone.UNMARKED
     parsed = page | {
         "hashes": [xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines],

@@ -49,13 +49,16 @@ WITH lines AS (
     WINDOW w AS (PARTITION BY doc_id ORDER BY number)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first, last)) AS number
-    FROM (FROM windows WHERE last IS NOT NULL QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, first) > 1)
+    FROM (
+        FROM windows WHERE last IS NOT NULL QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, first) > 1
+    )
 ), rebuilt AS (
     SELECT doc_id, count(removed.number) AS n_removed_lines,
            coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (removed.number IS NULL), '') AS text
     FROM lines LEFT JOIN removed USING (doc_id, number) GROUP BY doc_id
 )
-SELECT doc_id, rebuilt.text, coalesce(n_removed_lines, 0) AS n_removed_lines FROM documents LEFT JOIN rebuilt USING (doc_id)
+SELECT doc_id, rebuilt.text, coalesce(n_removed_lines, 0) AS n_removed_lines
+FROM documents LEFT JOIN rebuilt USING (doc_id)
 """
 
 
@@ -133,7 +136,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-           CASE WHEN payload_bytes >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+           if(payload_bytes < 1000, NULL, nullif(max(page_id) OVER (PARTITION BY payload), page_id)) AS refers_to
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

@@ -150,7 +150,7 @@ def _link_classes(members: DataFrame, classes: DataFrame, texts: DataFrame, simi
 
 
 def _spanning_links(roots: np.ndarray, is_similar: np.ndarray) -> pa.Table:
-    """Link each class to the smallest one that it is connected with. `roots` has the rows' classes, then the columns'."""
+    """Link each class to the smallest one connected with it. `roots` has the rows' classes, then the columns'."""
     names, place = np.unique(roots, return_inverse=True)
     label, of_columns = np.arange(len(names)), place[len(is_similar) :]
     for own, matches in zip(place, is_similar):

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dishledger.functions.sql import quote
 from dishledger.llm.frames import annotate, with_fields
 from dishledger.llm.words import GOLDEN, Words, covered, occurs_twice
 from dishledger.llm.workers import ship_library, text_chunks
@@ -105,7 +106,7 @@ def with_verdicts(measured: DataFrame, calibration: Calibration) -> DataFrame:
         rule, base_failed = F.coalesce(*broken, F.lit(None).cast("string")), F.expr(BASE_FAILED)
         return {"base_failed": base_failed, "kept": ~base_failed & rule.isNull(), "failed_rule": rule}
 
-    return annotate(measured, calibration.strata, {"stratum": calibration.stratum}, verdict)
+    return annotate(measured, calibration.strata, {"stratum": quote(calibration.stratum)}, verdict)
 
 
 def filter_by_quality(documents: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:

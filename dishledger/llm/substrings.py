@@ -90,8 +90,9 @@ def _repeated_spans(texts: DataFrame, window: int, partitioning: Partitioning) -
         parts = [pa.ipc.open_stream(parcel.as_buffer()).read_next_batch() for parcel in parcels["parcel"]]
         return _later_windows(pa.concat_batches(parts), window)
 
-    parcels = texts.mapInArrow(scatter, "bucket int, parcel binary").repartitionById(shuffle_partitions(spark), "bucket")
-    return parcels.groupBy("bucket").applyInArrow(gather, "doc_id long, variant int, span long")
+    parcels = texts.mapInArrow(scatter, "bucket int, parcel binary")
+    by_bucket = parcels.repartitionById(shuffle_partitions(spark), "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(gather, "doc_id long, variant int, span long")
 
 
 def _minimisers(words: Words, window: int, run: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +165,8 @@ def _parcels(kmers: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
         with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
             writer.write_batch(part)
         parcels.append(sink.getvalue().to_pybytes())
-    return pa.record_batch({"bucket": bucket[order[openings]].astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
+    addresses = bucket[order[openings]].astype(np.int32)
+    return pa.record_batch({"bucket": addresses, "parcel": pa.array(parcels, pa.binary())})
 
 
 def _has_earlier(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -200,7 +202,8 @@ def _later_windows(kmers: pa.RecordBatch, window: int) -> pa.Table:
     rows = np.concatenate([kmer[opening], certain])
     start = kmers["start"].to_numpy()[rows] + np.concatenate([skipped[opening], np.zeros_like(certain)])
     length = np.concatenate([np.diff(opening, append=len(kmer)) + window - 1, kmers["length"].to_numpy()[certain]])
-    return pa.table(kmers.select(["doc_id", "variant"]).take(rows).append_column("span", (start << 32) + start + length))
+    owners = kmers.select(["doc_id", "variant"]).take(rows)
+    return pa.table(owners.append_column("span", (start << 32) + start + length))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

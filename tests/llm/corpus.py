@@ -21,7 +21,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = ["_", "variant", "spans", "gaps", "node", "root", "row", "rest", "whole_row", "place", "draw", "size", "a.b`c"]
+CLASHING = "_ variant spans gaps node root row rest whole_row place draw size a.b`c".split()
 
 
 def split_words(text: str | None) -> list[str]:

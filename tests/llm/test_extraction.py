@@ -19,7 +19,8 @@ def test_the_alignment_is_a_longest_common_subsequence():
     def longest(left: tuple, right: tuple) -> int:
         if not left or not right:
             return 0
-        return max(longest(left[1:], right), longest(left, right[1:]), longest(left[1:], right[1:]) + (left[0] == right[0]))
+        paired = longest(left[1:], right[1:]) + (left[0] == right[0])
+        return max(longest(left[1:], right), longest(left, right[1:]), paired)
 
     rng = random.Random(0)
     for _ in range(400):
@@ -56,6 +57,12 @@ def test_differencing_alone_finds_templates_that_have_no_telling_markup(spark, p
     assert sorted(extract_main_text(spark.createDataFrame(pages, SCHEMA), pages_per_task).collect()) == expected
 
 
+def test_misleading_markup_can_be_ignored(spark):
+    pages = [(i, f"http://a.example/{i}", f"<form><p>Menu<p>The story of page {i}</form>") for i in range(3)]
+    texts = extract_main_text(spark.createDataFrame(pages, SCHEMA), use_markup=False).select("text").collect()
+    assert sorted(texts) == [(f"The story of page {i}",) for i in range(3)]
+
+
 def test_articles_copies_and_odd_rows(spark):
     def article(own: str) -> str:
         return f"<p>top {own}<article><h1>News</h1><p>Usual opening<p>{own} story<div><p>Tell a friend</div></article>"

@@ -27,7 +27,8 @@ def test_weights_follow_code_points_with_the_null_source_last(spark):
 )
 def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark, budget_share, targets):
     sizes = [(1, "a", 10), (2, "b", 100), (3, "c", 400), (4, None, 400), (5, "empty", 0), (6, "unweighted", 90)]
-    weights = spark.createDataFrame([("a", 5), ("b", 2), ("c", 1), (None, 1), ("empty", 4)], "source string, weight int")
+    weighted = [("a", 5), ("b", 2), ("c", 1), (None, 1), ("empty", 4)]
+    weights = spark.createDataFrame(weighted, "source string, weight int")
     plan = plan_mix(spark.createDataFrame(sizes, SIZES), weights, budget_share)
     assert dict(plan.select("source", "target").collect()) == pytest.approx(targets)
 

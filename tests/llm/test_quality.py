@@ -58,15 +58,15 @@ def test_no_stratum_loses_more_good_documents_than_allowed(spark):
     rng, size = np.random.default_rng(0), 40_000
     lang = rng.choice(np.array(["prose", "code", None]), size, p=[0.7, 0.03, 0.27])
     is_good = rng.random(size) < 0.5
-    # A fifth of the good code is as full of symbols as junk is, so the cutoff that suits the others would cost too much.
+    # A fifth of the good code is as full of symbols as junk is, so the others' cutoff would cost too much.
     has_symbols = ~is_good | (lang == "code") & (rng.random(size) < 0.2)
-    table = pd.DataFrame({name: 0 for name in SIGNALS} | {"doc_id": np.arange(size), "lang": lang, "quality": is_good * 1})
+    table = pd.DataFrame({name: 0 for name in SIGNALS} | dict(doc_id=range(size), lang=lang, quality=is_good * 1))
     table = table.assign(n_words=200, word_chars=1000, n_lines=rng.integers(1, 200, size), n_symbols=200 * has_symbols)
     measured = spark.createDataFrame(table)
     labels = measured.where("doc_id % 2 = 0").select("doc_id", "quality")
     calibration = calibrate(measured, labels, Risk(false_rejection=0.05))
-    fresh = with_verdicts(measured.where("doc_id % 2 = 1"), calibration).selectExpr("lang", "quality", "int(kept) AS kept")
-    kept = {row[:2]: row[2] for row in fresh.groupBy("lang", "quality").avg("kept").collect()}
+    fresh = with_verdicts(measured.where("doc_id % 2 = 1"), calibration).selectExpr("*", "int(kept) AS share")
+    kept = {row[:2]: row[2] for row in fresh.groupBy("lang", "quality").avg("share").collect()}
 
     assert dict(calibration.strata.select("stratum", "steps").collect()) == {"prose": 1, None: 1, "code": 0}
     assert min(kept[stratum, 1] for stratum in ("prose", "code", None)) >= 0.95

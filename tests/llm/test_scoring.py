@@ -115,7 +115,8 @@ def counted_scores(rows: list[tuple], trains) -> list[tuple]:
     ]
 
 
-ROWS = [*enumerate(ODD_TEXTS * 2 + [prose(i, 300, 400).title() for i in range(9)]), (3, "one"), (3, "ONE two"), (None, "a")]
+ROWS = [*enumerate(ODD_TEXTS * 2 + [prose(i, 300, 400).title() for i in range(9)])]
+ROWS += [(3, "one"), (3, "ONE two"), (None, "a")]
 COLUMNS = ["doc_id", "n_tokens", "n_known", "train_tokens", "round(base_score, 6)"]
 
 

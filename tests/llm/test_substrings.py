@@ -43,7 +43,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
 )
 def test_the_words_of_later_windows_go(spark, window, partitioning):
     rng, passage = random.Random(2), prose(0, 60).split()
-    texts = [*ODD_TEXTS * 2, "la " * 500, "la\n" * 13, "la " * 12, prose(1, 250_000), *(prose(i, 300, 2) for i in range(9))]
+    texts = [*ODD_TEXTS * 2, "la " * 500, "la\n" * 13, "la " * 12, prose(1, 250_000)]
+    texts += [prose(i, 300, 2) for i in range(9)]
     for i in range(150):
         quoted = rng.choice([" ", "\n", " \t"]).join(passage[rng.randrange(20) : rng.randrange(25, 61)])
         texts.append(f"{prose(100 + i, rng.randrange(9))} {quoted} {prose(300 + i, rng.randrange(9))}")

@@ -76,7 +76,8 @@ def test_pages_come_back_with_repeated_payloads_stored_once(spark, tmp_path):
         for page_id, payload, original in payloads
     )
     streamed = read_archives(spark, str(folder), stream_files=True).select("page_id", "payload").collect()
-    assert Counter(streamed) == Counter((page_id, None if original else payload) for page_id, payload, original in payloads)
+    stored = [(page_id, None if original else payload) for page_id, payload, original in payloads]
+    assert Counter(streamed) == Counter(stored)
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("part-*"))
     assert plain.count(b"WARC-Record-ID") == len(cases)
 
@@ -85,7 +86,7 @@ def test_pages_come_back_with_repeated_payloads_stored_once(spark, tmp_path):
     ("content", "message"),
     [
         (altered(b"hello", b"jello"), "wrong block digest at byte 0"),
-        (write_record({"WARC-Type": "revisit", "WARC-Record-ID": "<a>", "WARC-Refers-To": "<b>"}, b"", 6), "no response"),
+        (write_record({"WARC-Type": "revisit", "WARC-Record-ID": "<a>"}, b"", 6), "no response"),
     ],
     ids=range(2),
 )
