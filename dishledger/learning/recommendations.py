@@ -71,7 +71,8 @@ def recommend(folder: ModelFolder, count: int) -> DataFrame:
     tops = levels.groupBy("shelf").agg(F.expr("max(level) AS top"))
     barred = lookup(lookup(tastes, _bars(folder, count), ["user_id"], "inner"), tops, ["shelf"], "inner")
     lowest = _level(f"bar / weight * {1 - _ROUNDING}")
-    wanted = barred.where(f"{lowest} <= top").selectExpr("user_id", "shelf", f"explode(sequence({lowest}, top)) AS level")
+    in_reach = barred.where(f"{lowest} <= top")
+    wanted = in_reach.selectExpr("user_id", "shelf", f"explode(sequence({lowest}, top)) AS level")
     candidates = wanted.join(levels, ["shelf", "level"]).select("user_id", "product_id").distinct()
     scores = _new_scores(lookup(candidates.join(shelves, "product_id"), tastes, ["user_id", "shelf"], "inner"), folder)
     best = top_per_key(scores, ["user_id"], "score DESC, product_id", count, "product_rank")

@@ -67,7 +67,8 @@ class ModelChanges:
         """
         orders, deliveries = map(self.warehouse.table, (DIM_ORDERS, DIM_DELIVERIES))
         in_period = in_months("order_ts", months)
-        touched = _distinct(["order_key", "month_start"], *(_dated(some.where(in_period)) for some in self._touched_orders()))
+        places = (_dated(some.where(in_period)) for some in self._touched_orders())
+        touched = _distinct(["order_key", "month_start"], *places)
         reassigned = _distinct(
             ["order_key", "courier_id"],
             self._written(DIM_DELIVERIES),
@@ -105,7 +106,8 @@ class ModelChanges:
 
 
 def _dated(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("*", f"{day_of('order_ts')} AS settlement_date", f"{month_start('order_ts')} AS month_start")
+    day, month = day_of("order_ts"), month_start("order_ts")
+    return orders.selectExpr("*", f"{day} AS settlement_date", f"{month} AS month_start")
 
 
 def _distinct(columns: Sequence[str], *frames: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def line_fates(feeds: Feeds) -> DataFrame:
     or a product, `not_closed`, on a restaurant day that is `not_storable`, or else `settled`.
     """
     events = past_mark(feeds["bonus_outbox"], "id", FIRST_ID_MARK)
-    judged = typed_lines(events).selectExpr("*", f"{day_of('event_ts')} AS event_day", f"{passes(LINE_RULES)} AS is_valid")
+    judged = typed_lines(events).selectExpr(
+        "*", f"{day_of('event_ts')} AS event_day", f"{passes(LINE_RULES)} AS is_valid"
+    )
     lines, star = materialize(sale_rows(judged)), FeedStar(feeds)
     last = latest_per_key(lines.where("is_valid"), LINE_KEY, LINE_VERSION)
     winners, orders = materialize(lookup(last, star.open_products(), ["product_id"])), materialize(star.named_orders())

@@ -36,7 +36,8 @@ def read_export(
     sealed = """concat('{"document":', value, ',"seal":', xxhash64(value), '}')"""
     schema = literal(f"document struct<{source_schema(columns, names or {})}>, seal bigint, damage string")
     options = "map('columnNameOfCorruptRecord', 'damage', 'allowSingleQuotes', 'false')"
-    parsed = _lines(spark, path).selectExpr("value", evaluated_once({"parsed": f"from_json({sealed}, {schema}, {options})"}))
+    parse = evaluated_once({"parsed": f"from_json({sealed}, {schema}, {options})"})
+    parsed = _lines(spark, path).selectExpr("value", parse)
     whole = "IF(parsed.damage IS NULL AND parsed.seal = xxhash64(value), parsed.document, NULL)"
     documents = parsed.selectExpr("value AS _line", f"inline(array(CAST({whole} AS struct<{ddl(columns)}>)))")
     return _sorted_out(documents, after, rejects_path)
@@ -51,7 +52,8 @@ def read_whole_export(
     time is added, as it stands, to the text files in `rejects_path`.
     """
     fields = [Field("object_id", path=id_field), Field("update_ts", "timestamp_ntz", time_field)]
-    parsed = parse_for(_lines(spark, path), "value", fields).selectExpr("*", evaluated_once(read_fields(PAYLOAD, fields)))
+    id_and_time = evaluated_once(read_fields(PAYLOAD, fields))
+    parsed = parse_for(_lines(spark, path), "value", fields).selectExpr("*", id_and_time)
     content = f"IF(update_ts > {literal(after)}, {canonical_payload('value')}, NULL) AS object_value"
     return _sorted_out(parsed.selectExpr("object_id", "update_ts", content, "value AS _line"), after, rejects_path)
 

@@ -85,7 +85,8 @@ def merge_snapshots(warehouse: Warehouse, arrived: Feeds) -> None:
     known = materialize(last.read_candidates(records, courier).join(earliest, courier))
     overtaken = known.where("record_id >= earliest_id")
 
-    timeline = records.unionByName(known.drop("earliest_id")).unionByName(log.read_matching(overtaken, courier)).distinct()
+    earlier = known.drop("earliest_id").unionByName(log.read_matching(overtaken, courier))
+    timeline = records.unionByName(earlier).distinct()
     points = change_points(timeline, Timeline.by_id(courier, "record_id"), ["digest"], ["record_id", "courier_name"])
     found = materialize(lookup(points, earliest, courier, "inner").where("record_id >= earliest_id"))
     stored = lookup(changes.read_candidates(overtaken, courier), earliest, courier, "inner")

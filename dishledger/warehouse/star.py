@@ -113,8 +113,9 @@ class StoredStar(Star):
     def priced_lines(self) -> DataFrame:
         lines, columns = self.lines(), ("product_name", "product_price", f"{IS_OPEN} AS product_is_open")
         products = self._related(tables.DIM_PRODUCTS, lines, "product_id")
-        products, key = (open_versions(products), "product_id") if self._versions == "latest" else (products, "product_sk")
-        return lookup(lines, products.selectExpr(key, *columns), [key], "inner")
+        if self._versions == "latest":
+            return lookup(lines, open_versions(products).selectExpr("product_id", *columns), ["product_id"], "inner")
+        return lookup(lines, products.selectExpr("product_sk", *columns), ["product_sk"], "inner")
 
     def deliveries(self) -> DataFrame:
         couriers = self._up_to_date(self._warehouse.read(tables.DIM_COURIERS), tables.DIM_COURIERS)

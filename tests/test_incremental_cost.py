@@ -1,13 +1,18 @@
 """A later pass must read about as much, however long the history behind it is."""
 
-from concurrent.futures import ThreadPoolExecutor
+import json
+from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
 from datetime import date
+from multiprocessing import get_context
+from pathlib import Path
 
 from dishledger.plans.refresh import refresh_warehouse
+from dishledger.session import build_session
 from dishledger.sources.feeds import feeds_as_of
 from dishledger.storage import table as table_module
 from dishledger.warehouse import tables
 from dishledger.warehouse.layers import Layer, Warehouse
+from tests.conftest import SETTINGS
 from tests.samples import FOUR_ORDERS, at, feeds_of
 
 RUN_DATE = date(2024, 12, 10)
@@ -17,7 +22,8 @@ def steady_business(spark, days):
     """Made-up feeds with one paid and delivered order every ten minutes, for so many days up to 10 December."""
     placed = "TIMESTAMP_NTZ '2024-12-10 12:00:00' + id * INTERVAL 10 MINUTES"
     orders = spark.range(-144 * days, 0, numPartitions=2).selectExpr("id + 9000000 AS n", f"{placed} AS ts")
-    line = "named_struct('product_id', 'p1', 'price', 9, 'quantity', 1, 'product_cost', 9, 'bonus_payment', 0, 'bonus_grant', 0)"
+    amounts = "'price', 9, 'quantity', 1, 'product_cost', 9, 'bonus_payment', 0, 'bonus_grant', 0"
+    line = f"named_struct('product_id', 'p1', {amounts})"
     trip = "'courier_id', 'c1', 'address', '', 'delivery_ts', string(ts), 'rate', 5, 'tip_sum', 0"
     details = ("'CLOSED'", "struct('u1')", "struct('r1')", "9", "NULL", "NULL")
     generated = {
@@ -34,17 +40,21 @@ def steady_business(spark, days):
 
 
 def rows_read_so_far(spark):
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    stages = context.statusStore().stageList(None, False, False, spark.sparkContext._gateway.new_array(spark._jvm.double, 0), None)
-    return {stage.stageId(): stage.inputRecords() for stage in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)}
+    """The input rows of all finished tasks, from the session's event log."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events = map(json.loads, log.read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
 
 
-def test_half_an_hour_costs_the_same_after_ten_times_the_history(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "PAGE_ROWS", 100)
+def rows_read_by_next_pass(folder, histories):
+    """Runs in a process of its own, because an event log must be turned on before Spark starts."""
+    log = {"enabled": "true", "dir": folder, "compress": "false", "rolling.enabled": "false"}
+    spark = build_session("local[*]", SETTINGS | {f"spark.eventLog.{name}": value for name, value in log.items()})
+    table_module.PAGE_ROWS = 100
 
     def loaded(days):
-        warehouse = Warehouse(spark, str(tmp_path / str(days)))
+        warehouse = Warehouse(spark, f"{folder}/{days}")
         refresh_warehouse(warehouse, feeds_as_of(steady_business(spark, days), at("2024-12-10 11:25")), RUN_DATE)
         return warehouse
 
@@ -53,8 +63,14 @@ def test_half_an_hour_costs_the_same_after_ten_times_the_history(spark, tmp_path
         loads = refresh_warehouse(warehouse, steady_business(spark, days=1), RUN_DATE)
         assert loads[Layer.MODEL][tables.FACT_SALES.name].accepted == 3
         assert [load.accepted for load in loads[Layer.REPORTS].values()] == [1, 0]
-        return sum(rows for stage, rows in rows_read_so_far(spark).items() if stage not in before)
+        return rows_read_so_far(spark) - before
 
-    with ThreadPoolExecutor() as pool:
-        short, long = map(rows_read, list(pool.map(loaded, [50, 500])))
-    assert long < 2 * short and long < 144 * 500 / 4
+    with spark, ThreadPoolExecutor() as pool:
+        return list(map(rows_read, list(pool.map(loaded, histories))))
+
+
+def test_half_an_hour_costs_the_same_after_ten_times_the_history(tmp_path, record_property):
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        short, long = process.submit(rows_read_by_next_pass, str(tmp_path), [50, 500]).result()
+    record_property("rows_read", (short, long))
+    assert 0 < long < 2 * short and long < 144 * 500 / 4

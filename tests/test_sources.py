@@ -89,7 +89,8 @@ def test_orders_survive_a_round_trip_through_export_files(spark, tmp_path):
 
 
 def test_an_export_is_read_under_its_own_field_names(spark, tmp_path):
-    (tmp_path / "r.json").write_text('{"_id": "r1", "changed": "2024-01-02 00:00:00", "menu": [{"_id": "p1", "id": 0}]}')
+    document = {"_id": "r1", "changed": "2024-01-02 00:00:00", "menu": [{"_id": "p1", "id": 0}]}
+    (tmp_path / "r.json").write_text(json.dumps(document))
     names = {"object_id": "_id", "update_ts": "changed", "menu.id": "_id"}
     paths = str(tmp_path / "r.json"), str(tmp_path / "bad")
     documents = read_export(spark, paths[0], SCHEMAS["restaurant_docs"], at("2024-01-01"), paths[1], names)
@@ -104,7 +105,8 @@ def test_the_command_line_runs_from_configured_sources_and_stages_documents_whol
         "restaurant_docs": {"_id": "r1", "name": "Soups", "menu": [{"_id": "p1", "name": "Soup", "price": 100}]},
         "order_docs": {"_id": "o1", "date": "2024-01-10 12:00:00", "final_status": "CLOSED", **owners},
     }
-    names = {"object_id": "_id", "menu.id": "_id", "order_date": "date", "user_ref": "user", "restaurant_ref": "restaurant"}
+    names = {"object_id": "_id", "menu.id": "_id", "order_date": "date"}
+    names |= {"user_ref": "user", "restaurant_ref": "restaurant"}
     folder = write_feeds(tmp_path, **FOUR_ORDERS)
     settings = {feed: {"kind": "files", "location": f"{folder}/{feed}.parquet"} for feed in SCHEMAS}
     for feed, document in exports.items():
@@ -114,9 +116,11 @@ def test_the_command_line_runs_from_configured_sources_and_stages_documents_whol
     (tmp_path / "sources.json").write_text(json.dumps(settings))
     main(["refresh", warehouse.folder, "--sources", str(tmp_path / "sources.json"), "--run-dates", "2024-02-10"])
 
-    whole = '{"_id":"u1","login":"ann","name":"Анна","new":{"a":null,"z":[1.5,null]},"update_ts":"2024-01-10 12:00:00.5"}'
+    whole = '{"_id":"u1","login":"ann","name":"Анна","new":{"a":null,"z":[1.5,null]},'
+    whole += '"update_ts":"2024-01-10 12:00:00.5"}'
     assert rows_of(warehouse.read(tables.STAGED_USERS)) == [("u1", whole, at("2024-01-10 12:00:00.5"))]
-    assert rows_of(spark.read.text(f"{warehouse.folder}/staging/unreadable_lines/user_docs")) == [('{"_id": "undated"}',)]
+    unreadable = spark.read.text(f"{warehouse.folder}/staging/unreadable_lines/user_docs")
+    assert rows_of(unreadable) == [('{"_id": "undated"}',)]
     assert rows_of(warehouse.read(tables.SETTLEMENT), "restaurant_id", "orders_total_sum") == [("r1", 200)]
 
 

@@ -116,7 +116,8 @@ def test_replaying_whole_feeds_pays_what_one_pass_would(spark, tmp_path):
 
 def test_one_landing_split_over_triggers_loses_no_change(warehouse, tmp_path):
     land(tmp_path / "landing", 0, courier_feed=[courier(3, "c1", "Kim"), courier(5, "c2", "Lee")])
-    land(tmp_path / "landing", 1, courier_feed=[courier(1, "c1", "Kim"), courier(2, "c1", "Kay"), courier(4, "c2", "Lee")])
+    older = [courier(1, "c1", "Kim"), courier(2, "c1", "Kay"), courier(4, "c2", "Lee")]
+    land(tmp_path / "landing", 1, courier_feed=older)
     query = replace(couriers.CHANGE_STREAM, max_bytes=1).start(warehouse, str(tmp_path / "landing"))
     query.awaitTermination()
     assert query.lastProgress.batchId == 1

@@ -180,7 +180,8 @@ def test_recomputing_the_reports_changes_nothing_that_a_later_pass_has_stored(sp
 
 def test_equal_bad_menu_entries_are_each_counted(spark, warehouse):
     menu = [{"id": "p1", "name": "Soup", "price": Decimal(-1)}] * 3
-    model.load_tables(warehouse, feeds_of(spark, restaurant_docs=[("r1", at("2024-01-01"), "A", menu)]), [model.PRODUCTS])
+    feeds = feeds_of(spark, restaurant_docs=[("r1", at("2024-01-01"), "Soups", menu)])
+    model.load_tables(warehouse, feeds, [model.PRODUCTS])
     assert rows_of(turned_away(warehouse)) == [("model/dim_products", "rejected", "product_price is negative", 3)]
 
 
