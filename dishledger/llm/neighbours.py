@@ -124,8 +124,8 @@ def _compare(queries: pa.Table, vectors: pa.Table, neighbours: int) -> Iterator[
             query, point, score = nearest_allowed(
                 _matrix(some["vector"]), points[seen], ids[seen], allowed[:, seen], neighbours
             )
-            point = seen[point]
-            yield pa.record_batch({"query_id": query_ids[query], "vec_id": ids[point], "leaf": leaf[point], "score": score})
+            columns = [query_ids[query], ids[seen[point]], leaf[seen[point]], score]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "leaf", "score"])
 
 
 def _calibrate(
@@ -177,11 +177,12 @@ def _search_leaves(
         for batch in batches:
             for row, query in enumerate(_matrix(batch["vector"])):
                 leaves = np.sort(tree.value.best_bins(query, sizes, visits, search.neighbours + 1)).astype(np.int32)
-                spread = last_cell[leaves] - first_cell[leaves] + 1
-                cells = ranges(first_cell[leaves], spread)
+                spans = last_cell[leaves] - first_cell[leaves] + 1
+                cells = ranges(first_cell[leaves], spans)
                 opening = np.flatnonzero(run_starts(cells))
-                lists = pa.ListArray.from_arrays(np.append(opening, len(cells)), np.repeat(leaves, spread))
-                yield batch.take([row] * len(opening)).append_column("cell", cells[opening]).append_column("leaves", lists)
+                lists = pa.ListArray.from_arrays(np.append(opening, len(cells)), np.repeat(leaves, spans))
+                copies = batch.take([row] * len(opening))
+                yield copies.append_column("cell", cells[opening]).append_column("leaves", lists)
 
     def search_tile(tile_queries: pa.Table, tile_vectors: pa.Table) -> pa.Table:
         found = _compare(tile_queries, tile_vectors, search.neighbours) if len(tile_queries) else []
@@ -189,7 +190,9 @@ def _search_leaves(
         return pa.Table.from_batches(found, pa.schema(types))
 
     tasks = shuffle_partitions(queries.sparkSession)
-    routed = materialize(queries.mapInArrow(route, f"{queries.schema.toDDL()}, cell long, leaves array<int>"))
+    # Walking the tree costs far more than reading a query, so the size of their files must not decide the tasks.
+    spread = queries.repartition(tasks, "id")
+    routed = materialize(spread.mapInArrow(route, f"{queries.schema.toDDL()}, cell long, leaves array<int>"))
     placed = indexed.mapInArrow(add_cells, f"{indexed.schema.toDDL()}, cell long")
     lanes = materialize(routed.groupBy("cell").agg(F.ceil(F.count("*") / search.tile_rows).alias("lanes")))
     asking = lookup(routed, lanes, ["cell"], "inner").withColumn("lane", F.expr("pmod(xxhash64(id), lanes)"))
