@@ -25,8 +25,8 @@ _NUMBER = _WHOLE_NUMBER + r"(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 # The start of a number that the parser would not keep exactly.
 INEXACT_NUMBER = r"-?(?:[0-9.]{38}|[0-9.]++[eE])"
-# A string, with the number that it names if there is one, or else a stretch without strings.
-_MEMBER_OR_REST = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:\s*+[-0-9][-+.0-9eE]*+)?|[^"]++|"'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_COLON = r"\s*+:\s*+"
 
 
 @dataclass(frozen=True)
@@ -103,16 +103,18 @@ def with_payload(rows: DataFrame, column: str, text_names: Iterable[str] = (), *
     any number was spelled. So such numbers, and those in the fields called `text_names`, are first put
     in quotes, which does not change what they read as. Turn `exact` off to see the JSON types instead.
     """
-    text, needs_quotes = quote(column), rf'"\s*+:\s*+{INEXACT_NUMBER}'
-    if names := "|".join(rf"\Q{name}\E" for name in text_names):
-        needs_quotes = rf'"(?:(?:{names})"\s*+:\s*+[-0-9]|\s*+:\s*+{INEXACT_NUMBER})'
+    text = quote(column)
     seal = f"CAST(xxhash64({text}) AS string)"
     sealed = f"concat('[', {text}, ',', {seal}, ']')"
     if exact:
-        in_quotes = f"""regexp_replace(token, r':\\s*+({_NUMBER})\\z', ':"$1"')"""
-        rewrite = f"token -> IF(token RLIKE {literal(needs_quotes)}, {in_quotes}, token)"
-        quoted = f"array_join(transform(regexp_extract_all({text}, r'{_MEMBER_OR_REST}', 0), {rewrite}), '')"
-        sealed = f"IF({text} RLIKE {literal(needs_quotes)}, concat('[', {quoted}, ',', {seal}, ',true]'), {sealed})"
+        names = "|".join(rf"\Q{name}\E" for name in text_names) or "(?!)"
+        in_text_field, inexact = f'(?:{names})"{_COLON}[-0-9]', _COLON + INEXACT_NUMBER
+        may_need_quotes = literal(f'"(?:{in_text_field}|{inexact})')
+        # Each match runs on from the one before, over whole strings, so nothing inside a string is touched.
+        skipped = f'(?:[^"]++|(?!"{in_text_field}|{_STRING}{inexact}){_STRING})*+'
+        next_number = literal(rf"\G({skipped}{_STRING}{_COLON})({_NUMBER})")
+        quoted = f"""concat('[', regexp_replace({text}, {next_number}, '$1"$2"'), ',', {seal}, ',true]')"""
+        sealed = f"IF({text} RLIKE {may_need_quotes}, {quoted}, {sealed})"
     parsed = f"IF({text} RLIKE r'^[ \\t\\r\\n]*[{{]', try_parse_json({sealed}), NULL)"
     whole = f"IF(try_variant_get(_parsed, '$[1]', 'string') = {seal}, _parsed, NULL)"
     return rows.selectExpr("*", evaluated_once({"_parsed": parsed})).selectExpr(

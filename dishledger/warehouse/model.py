@@ -20,6 +20,7 @@ from dishledger.operators.lookup import lookup
 from dishledger.operators.merge import absent_rows, latest_per_key
 from dishledger.session import run_together
 from dishledger.sources.courier_service import courier_records, delivery_records
+from dishledger.sources.documents import menu_entries
 from dishledger.sources.feeds import Feeds
 from dishledger.sources.payments import LINE_KEY, LINE_VERSION, typed_lines
 from dishledger.storage.scratch import materialize, scratch_scope
@@ -146,9 +147,9 @@ def _couriers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def _restaurants(
     warehouse: Warehouse, staged: DataFrame, merge: Callable[..., DataFrame] = history_changes
 ) -> DataFrame:
-    versions = materialize(rows.restaurant_versions(_documents(warehouse, staging.RESTAURANTS, staged, "name")))
-    is_valid = passes(tables.DIM_RESTAURANTS.rules)
-    history = warehouse.table(tables.DIM_RESTAURANTS).read_candidates(versions, ["restaurant_id"])
+    table, is_valid = warehouse.table(tables.DIM_RESTAURANTS), passes(tables.DIM_RESTAURANTS.rules)
+    versions = _parsed_once(table, rows.restaurant_versions(_documents(warehouse, staging.RESTAURANTS, staged, "name")))
+    history = table.read_candidates(versions, ["restaurant_id"])
     changes = merge(history, versions.where(is_valid), ["restaurant_id"], rows.RESTAURANT_TRACKED)
     return changes.unionByName(versions.where(f"NOT {is_valid}"), allowMissingColumns=True)
 
@@ -163,8 +164,9 @@ def _observe_menus(warehouse: Warehouse, staged: DataFrame) -> tuple[DataFrame,
     documents = materialize(_documents(warehouse, staging.RESTAURANTS, staged, "name", "menu"))
     owners = documents.selectExpr("object_id AS restaurant_id")
     restaurants = warehouse.table(tables.DIM_RESTAURANTS).read_candidates(owners, ["restaurant_id"])
-    observed, is_valid = materialize(rows.menu_observations(documents, restaurants)), passes(tables.DIM_PRODUCTS.rules)
-    return observed.where(is_valid), observed.where(f"NOT {is_valid}").drop("restaurant_sk", "restaurant_active_from")
+    entries, is_valid = menu_entries(rows.named_menus(documents)), passes(tables.DIM_PRODUCTS.rules)
+    observed = rows.menu_observations(documents, restaurants).where(is_valid)
+    return _parsed_once(warehouse.table(tables.DIM_PRODUCTS), observed), entries.where(f"NOT {is_valid}")
 
 
 def _products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

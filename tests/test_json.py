@@ -88,6 +88,12 @@ def test_a_number_read_as_text_keeps_its_spelling_and_stays_a_number_in_the_cont
     assert [json.loads(row[3], parse_float=Decimal)["_id"] for row in rows] == list(map(Decimal, spellings))
 
 
+def test_every_inexact_number_of_a_long_payload_is_read_exactly(spark):
+    lines = ", ".join(['{"product_id": 1.0, "note": "\\"", "price": 4.9999999999999999999e-3, "quantity": 2}'] * 5000)
+    events = feeds_of(spark, bonus_outbox=[(1, at("2024-01-01"), "any", f'{{"product_payments": [{lines}]}}')])
+    assert rows_of(typed_lines(events["bonus_outbox"]), "product_id", "price", "quantity") == [("1.0", 0, 2)] * 5000
+
+
 def test_an_odd_element_does_not_affect_its_neighbours(spark):
     text = '{"order_id": "o", "product_payments": [7, null, "{\\"quantity\\": 1}", {"quantity": "x", "price": 2}]}'
     events = feeds_of(spark, bonus_outbox=[(1, at("2024-01-01"), "any", text)])["bonus_outbox"]
