@@ -161,10 +161,11 @@ def _certify(held_out: DataFrame, cutoffs: list[tuple[str, float]], risk: Risk)
         for steps in range(len(cutoffs) + 1)
     ]
     counts = materialize(held_out.groupBy("stratum").agg(F.count("*").alias("trials"), *rejected))
-    level = (1 - risk.confidence) / max(counts.count(), 1)
-    is_pooled = F.col("trials") < math.log(level) / math.log1p(-risk.false_rejection)
-    pooled = counts.where(is_pooled).agg(*(F.sum(name).alias(name) for name in counts.columns[1:])).first().asDict()
-    trials, *failures = (F.when(is_pooled, total).otherwise(F.col(name)) for name, total in pooled.items())
+    strata, error, names = max(counts.count(), 1), 1 - risk.confidence, counts.columns[1:]
+    is_pooled = F.col("trials") < math.log(error / strata) / math.log1p(-risk.false_rejection)
+    small_strata, *totals = counts.where(is_pooled).agg(F.count("*"), *map(F.sum, names)).first()
+    level = error / (strata - max(small_strata - 1, 0))
+    trials, *failures = (F.when(is_pooled, total).otherwise(F.col(name)) for name, total in zip(names, totals))
 
     @F.arrow_udf("int")
     def passed_steps(trials: pa.Array, failures: pa.Array) -> pa.Array:
