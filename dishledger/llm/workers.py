@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Iterable, Iterator
+from importlib.util import find_spec
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -25,20 +26,28 @@ _supplying = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on all executors, present and future, without installing it there."""
+    """Send this package to all executors, present and future, unless they can already import it."""
     with _supplying:
-        if spark.sparkContext in _supplied:
-            return
-        package, content = Path(dishledger.__file__).parent, io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = TemporaryFolder(spark, scratch_folder(spark, "library"))
-        folder.write_new_bytes("dishledger-sources.zip", content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.path}/dishledger-sources.zip")
+        if spark.sparkContext not in _supplied and not _is_installed(spark):
+            package, content = Path(dishledger.__file__).parent, io.BytesIO()
+            with zipfile.ZipFile(content, "w") as archive:
+                for source in package.rglob("*.py"):
+                    archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+            folder = TemporaryFolder(spark, scratch_folder(spark, "library"))
+            folder.write_new_bytes("dishledger-sources.zip", content.getvalue())
+            spark.sparkContext.addPyFile(f"{folder.path}/dishledger-sources.zip")
         _supplied.add(spark.sparkContext)
 
 
+def _is_installed(spark: SparkSession) -> bool:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            spec = find_spec("dishledger")
+            yield pa.record_batch({"found": [bool(spec and spec.origin)]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found
+
+
 def chunk_bounds(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive runs of items that each hold at most `limit`, plus the size of their last item."""
     chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
