@@ -50,7 +50,7 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
 def with_total_before(rows: DataFrame, order: Column, amount: str) -> tuple[DataFrame, int]:
     """The rows with `before`, the sum of a column over all earlier rows, and the grand total.
 
-    Each range of the order is summed in its own task. The driver sees one number per range.
+    Each range of the order is summed in its own task, and only one number per range is collected.
     """
     ranges = materialize(rows.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
     sums = dict(ranges.groupBy("range").sum(amount).collect())

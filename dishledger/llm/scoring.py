@@ -47,7 +47,7 @@ def attention_scores(
     """Per row: `doc_id`, `text_hash`, `n_subwords` and `score`, the log10 probability of the whole text and its end.
 
     The texts are encoded once, into shared storage. Counting, training and scoring read that table
-    without shuffling it, and only the model, whose size the vocabulary fixes, passes through the driver.
+    without shuffling it, and only the model, whose size the vocabulary fixes, is collected and broadcast.
     """
     spark = documents.sparkSession
     ship_library(spark)
