@@ -2,8 +2,8 @@
 
 One attention head with a learned bias per distance adds its output to the current token's
 embedding. The softmax over the vocabulary is factored (Goodman, ICASSP 2001): the network predicts
-the next token's class, and corpus counts give the token within its class. So the probabilities of
-all next tokens add up to one, at a cost that does not depend on the size of the vocabulary.
+the next token's class, and corpus counts of token pairs give the token within its class. So the
+probabilities of all next tokens add up to one, at a cost that does not depend on the vocabulary's size.
 """
 
 import math
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
+from dishledger.llm.within_class import WithinClass
 from dishledger.llm.words import offsets_of, ranges, raw_bytes
 
 # Scores are kept within this range, in which single-precision exponentials neither overflow nor vanish.
@@ -80,9 +81,8 @@ class AttentionModel:
         """Start close to the add-one unigram model of `counts`, which has an entry for each token."""
         self.shape, self.filler = shape, len(counts)
         self.token_class = np.append(_alphabetical_classes(counts, spellings, shape.classes), 0)
-        class_counts = np.bincount(self.token_class[:-1], counts + 1)
-        self.log_share_of_class = np.append(np.log((counts + 1) / class_counts[self.token_class[:-1]]), 0)
-        random = np.random.default_rng(seed)
+        self.within_class = WithinClass(counts, self.token_class)
+        class_counts, random = self.within_class.class_counts, np.random.default_rng(seed)
         layers = {
             "query": random.normal(0, 0.1, (shape.width, shape.width)),
             "value": random.normal(0, 0.1, (shape.width, shape.width)),
@@ -100,7 +100,7 @@ class AttentionModel:
         """The natural logarithm of each target's probability, by window, and 0 for filler."""
         odds = self._forward(windows, self._layers()).class_odds
         targets = windows[:, -self.shape.stride :].ravel()
-        logs = self.log_share_of_class.take(targets)
+        logs = self.within_class.log_shares(windows[:, -self.shape.stride - 1 : -1].ravel(), targets)
         logs += np.log(odds.take(self._class_cells(targets)) / odds.sum(axis=0))
         logs[targets == self.filler] = 0
         return logs.reshape(len(windows), -1)

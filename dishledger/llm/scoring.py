@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from dishledger.llm.attention import Architecture, AttentionModel, Windows
 from dishledger.llm.frames import annotate
 from dishledger.llm.subwords import ENCODING_BYTES, load_subwords, share_tokenizer
+from dishledger.llm.within_class import count_pairs
 from dishledger.llm.words import Words, offsets_of, raw_bytes
 from dishledger.llm.workers import in_chunks, ship_library, text_chunks
 from dishledger.storage.scratch import materialize, scratch_scope, temporary_folder
@@ -29,11 +30,16 @@ _SCORED_WINDOWS = 1000
 
 @dataclass(frozen=True)
 class Training:
-    """One pass over all training tokens, in `rounds` shares, after each of which the tasks' weights are averaged."""
+    """One pass over all training tokens, in `rounds` shares, after each of which the tasks' weights are averaged.
+
+    All pairs of neighbouring tokens are counted. A pair that is at least one in `pair_rarity` of them has
+    a probability of its own, so there are at most that many. The counts of the others go to the smoothing.
+    """
 
     rounds: int = 2
     batch_windows: int = 1000
     learning_rate: float = 0.2
+    pair_rarity: int = 2**22
     seed: int = 0
 
 
@@ -47,7 +53,7 @@ def attention_scores(
     """Per row: `doc_id`, `text_hash`, `n_subwords` and `score`, the log10 probability of the whole text and its end.
 
     The texts are encoded once, into shared storage. Counting, training and scoring read that table
-    without shuffling it, and only the model, whose size the vocabulary fixes, is collected and broadcast.
+    without shuffling it, and only the model, whose size the settings bound, is collected and broadcast.
     """
     spark = documents.sparkSession
     ship_library(spark)
@@ -71,7 +77,9 @@ def attention_scores(
 def _train(
     encoded: DataFrame, id_type: np.dtype, spellings: list[bytes], shape: Architecture, training: Training
 ) -> AttentionModel:
-    model = AttentionModel(_subword_counts(encoded, id_type, len(spellings)), spellings, shape, training.seed)
+    pairs = materialize(_pair_counts(encoded, id_type, len(spellings)))
+    tokens, counts = (column.to_numpy() for column in pairs.groupBy("token").sum("n").toArrow())
+    model = AttentionModel(np.bincount(tokens, counts, len(spellings)), spellings, shape, training.seed)
     # A row of weights moves by the mean change of the tasks that used it, weighted by how often they did.
     mean_change = [F.expr(f"sum(change[{index}] * steps) / sum(steps)") for index in range(shape.width)]
     for number in range(training.rounds):
@@ -79,18 +87,25 @@ def _train(
         changes = _local_changes(share, id_type, model, training).groupBy("row").agg(*mean_change).toArrow()
         rows, *components = (column.to_numpy() for column in changes.columns)
         model.weights[rows] += np.column_stack(components)
+    frequent = pairs.where(F.col("n") >= int(counts.sum()) / training.pair_rarity)
+    model.within_class.learn_pairs(frequent.toArrow(), _class_totals(pairs, model.token_class))
     return model
 
 
-def _subword_counts(encoded: DataFrame, id_type: np.dtype, vocabulary: int) -> np.ndarray:
+def _pair_counts(encoded: DataFrame, id_type: np.dtype, filler: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(vocabulary, np.int64)
-        for batch in in_chunks(batches, "ids"):
-            counts += np.bincount(raw_bytes(batch["ids"])[0].view(id_type), minlength=vocabulary)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+        for batch in in_chunks(batches, "ids", ENCODING_BYTES):
+            yield count_pairs(batch["ids"], id_type, filler)
+
+    counted = encoded.select("ids").mapInArrow(count, "previous long, token long, n long")
+    return counted.groupBy("previous", "token").agg(F.sum("n").alias("n"))
+
 
-    totals = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").sum("n").toArrow()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), vocabulary)
+def _class_totals(pairs: DataFrame, token_class: np.ndarray) -> pa.Table:
+    """How often each class follows each token. The vocabulary bounds both what is broadcast and the result."""
+    classes = pa.table({"token": np.arange(len(token_class)), "token_class": token_class})
+    classified = pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(classes)), "token")
+    return classified.groupBy("previous", "token_class").agg(F.sum("n").alias("n")).toArrow()
 
 
 def _local_changes(encoded: DataFrame, id_type: np.dtype, model: AttentionModel, training: Training) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dishledger.llm.attention import Architecture, AttentionModel, Windows
 from dishledger.llm.scoring import Training, attention_scores, score_documents, unigram_scores
+from dishledger.llm.within_class import count_pairs
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashing_columns
 
 SHAPE = Architecture(width=4, context=6, stride=4, classes=5)
@@ -29,9 +30,12 @@ def model() -> AttentionModel:
     return model
 
 
+def encoded(texts: list[list[int]]) -> pa.Array:
+    return pa.array([np.array(ids, "<u2").tobytes() for ids in texts])
+
+
 def windows_of(texts: list[list[int]], shape: Architecture = SHAPE) -> np.ndarray:
-    encoded = pa.array([np.array(ids, "<u2").tobytes() for ids in texts])
-    return np.concatenate(list(Windows(encoded, np.dtype("<u2"), VOCABULARY, shape).batches(3)))
+    return np.concatenate(list(Windows(encoded(texts), np.dtype("<u2"), VOCABULARY, shape).batches(3)))
 
 
 def test_overlapping_windows_have_each_token_as_a_target_once():
@@ -47,6 +51,31 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(model):
     assert np.exp(model.log_probabilities(windows)[:, -1]).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("filler", [VOCABULARY, 50_258, 2**16 - 1])
+def test_pairs_are_counted_within_documents(filler):
+    texts = [[7], [1, 2, 1, 2, filler - 1], [filler - 1, filler - 1, 7]]
+    counted = count_pairs(encoded([[5], *texts])[1:], np.dtype("<u2"), filler).to_pylist()
+    expected = Counter(pair for text in texts for pair in zip([filler, *text], text))
+    assert {(row["previous"], row["token"]): row["n"] for row in counted} == expected
+
+
+def test_learned_pairs_get_likelier_and_all_probabilities_still_add_up_to_one(model):
+    windows = np.array([[1, 5, 2, 8, 3, *pair] for pair in np.ndindex(VOCABULARY + 1, VOCABULARY)])
+
+    def by_previous_and_next() -> np.ndarray:
+        return np.exp(model.log_probabilities(windows)[:, -1]).reshape(-1, VOCABULARY)
+
+    before, noise = by_previous_and_next(), np.random.default_rng(0).integers(9, size=200).tolist()
+    pairs = pa.table(count_pairs(encoded([[3, 4] * 50, noise]), np.dtype("<u2"), VOCABULARY))
+    pairs = pairs.append_column("token_class", [model.token_class[pairs["token"].to_numpy()]])
+    totals = pairs.group_by(["previous", "token_class"]).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+    model.within_class.learn_pairs(pairs.filter(pairs["n"].to_numpy() > 2), totals)
+    after = by_previous_and_next()
+    assert after[3, 4] > 1.8 * before[3, 4] and after.min() > 0
+    assert after[11] == pytest.approx(before[11])
+    assert after.sum(axis=1) == pytest.approx(1)
+
+
 def test_a_token_depends_on_the_tokens_before_it_and_on_none_after_it(model):
     original, early, late = model.log_probabilities(
         np.array([[1, 5, 2, 8, 3, 3, 4], [9, 5, 2, 8, 3, 3, 4], [1, 5, 2, 8, 3, 9, 9]])
@@ -94,6 +123,8 @@ def test_training_raises_held_out_probabilities_and_garbled_text_scores_worse(sp
 
     trained, untrained = per_token(Training()), per_token(Training(rounds=0))
     assert np.median([trained[doc_id] - untrained[doc_id] for doc_id, _ in held_out]) > 0.15
+    without_pairs = per_token(Training(pair_rarity=1))
+    assert np.median([trained[doc_id] - without_pairs[doc_id] for doc_id, _ in held_out]) > 0.3
     assert all(trained[-1 - doc_id] < trained[doc_id] for doc_id, _ in held_out)
 
 
