@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dishledger.llm.bagminhash import band_keys, paired_similarity, shingle_bags, signatures, similarity_matrix
@@ -46,10 +46,23 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that have the smallest id of their class in `near_duplicate_classes`, and those without an id."""
+    """The rows that have the smallest id of their class in `near_duplicate_classes`, and those without an id.
+
+    Of rows equal in id and text only one stays, the same in every run.
+    """
     name = unused_name(documents)
     duplicates = _duplicates(documents, similarity).select(F.col("node").alias(name))
-    return documents.join(duplicates, F.col("doc_id") == F.col(name), "left_anti")
+    return _without_repeated_rows(documents).join(duplicates, F.col("doc_id") == F.col(name), "left_anti")
+
+
+def _without_repeated_rows(documents: DataFrame) -> DataFrame:
+    """Only the texts of repeated ids are compared, and Spark picks each one's first row before the shuffle too."""
+    name = unused_name(documents)
+    repeated = materialize(documents.groupBy(F.col("doc_id").alias(name)).count().where("count > 1").select(name))
+    single, others = (documents.join(repeated, F.col("doc_id") == F.col(name), how) for how in ("anti", "semi"))
+    turn = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(F.xxhash64(name)))
+    ranked = others.withColumn(name, F.struct("*").cast("string")).withColumn(name, turn)
+    return single.union(ranked.where(F.col(name) == 1).drop(name))
 
 
 def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -92,9 +92,16 @@ def test_odd_rows_and_the_threshold_itself(spark):
         return " ".join(f"{letter}{number}" for number in range(words))
 
     long = prose(1, 200_000)
-    kept = [(1, None), (2, None), (3, ""), (4, " "), (5, "two words"), (5, "two words"), (None, "two words"), (7, long)]
+    kept = [(1, None), (2, None), (3, ""), (4, " "), (5, "two words"), (5, "others"), (None, "two words"), (7, long)]
     kept += [(9, run_of("a", 104)), (11, run_of("b", 104)), (12, run_of("b", 83))]
     dropped = [(6, "two\n words"), (8, f"{long} and more"), (10, run_of("a", 84))]
+    dropped += [(1, None), (6, "two\n words"), *[(5, "two words")] * 20]
     rows = drop_near_duplicates(with_clashing_columns(documents(spark, dropped + kept))).collect()
     assert Counter(row[:2] for row in rows) == Counter(kept)
     assert_clashing_columns_kept(rows)
+
+
+def test_the_same_one_of_rows_equal_in_id_and_text_stays_in_any_order(spark):
+    rows, schema = [(1, "two words", source) for source in ("a", None, "b")], "doc_id long, text string, source string"
+    one, other = (drop_near_duplicates(spark.createDataFrame(some, schema)).collect() for some in (rows, rows[::-1]))
+    assert one == other and len(one) == 1
