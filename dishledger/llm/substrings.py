@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dishledger.functions.sql import named
 from dishledger.llm.frames import DOCUMENT_KEY, annotate, shuffle_partitions, unused_name, with_fields
+from dishledger.llm.parcels import PARCELS, pack_parcels, train_dictionary, unpack_parcels
 from dishledger.llm.words import (
     GOLDEN,
     Words,
@@ -36,7 +37,10 @@ from dishledger.storage.scratch import materialize
 _SAMPLED_ONE_IN = 256
 _MOST_HOT_MINIMISERS = 2**20
 _HELD_BYTES = 2**25
-_ZSTD_LEVEL = 5
+# Some of the counted windows are examples for the compression of parcels, which has no bearing on results either.
+_EXAMPLE_ONE_IN = 16 * _SAMPLED_ONE_IN
+_MOST_EXAMPLES = 2**14
+_MOST_EXAMPLE_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -72,25 +76,26 @@ def remove_repeated_passages(
 def _repeated_spans(texts: DataFrame, window: int, partitioning: Partitioning) -> DataFrame:
     """Stretches to remove, each as a `span` that holds its first word in the upper half and its end in the lower."""
     spark, run = texts.sparkSession, min(partitioning.minimiser_words, window)
-    windows, hot = _survey_minimisers(texts, window, run, partitioning.hot_windows)
+    drawn = materialize(_draw_windows(texts, window, run))
+    windows = drawn.count() * _SAMPLED_ONE_IN
     buckets = max(shuffle_partitions(spark), windows // partitioning.bucket_windows)
-    shared_hot = spark.sparkContext.broadcast(hot)
+    shared_hot = spark.sparkContext.broadcast(_hot_minimisers(drawn, windows, partitioning.hot_windows))
+    dictionary = spark.sparkContext.broadcast(_dictionary(drawn, windows))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_index, held = pd.Index(shared_hot.value), []
         for batch in in_chunks(batches, "text"):
             held.append(_super_kmers(batch, window, run, hot_index))
             if sum(part.nbytes for part in held) >= _HELD_BYTES:
-                yield _parcels(pa.concat_batches(held), buckets)
+                yield _parcels(pa.concat_batches(held), buckets, dictionary.value)
                 held = []
         if held:
-            yield _parcels(pa.concat_batches(held), buckets)
+            yield _parcels(pa.concat_batches(held), buckets, dictionary.value)
 
     def gather(parcels: pa.Table) -> pa.Table:
-        parts = [pa.ipc.open_stream(parcel.as_buffer()).read_next_batch() for parcel in parcels["parcel"]]
-        return _later_windows(pa.concat_batches(parts), window)
+        return _later_windows(unpack_parcels(parcels, dictionary.value), window)
 
-    parcels = texts.mapInArrow(scatter, "bucket int, parcel binary")
+    parcels = texts.mapInArrow(scatter, PARCELS)
     by_bucket = parcels.repartitionById(shuffle_partitions(spark), "bucket").groupBy("bucket")
     return by_bucket.applyInArrow(gather, "doc_id long, variant int, span long")
 
@@ -105,21 +110,34 @@ def _minimisers(words: Words, window: int, run: int) -> tuple[np.ndarray, np.nda
     return starts, least[starts]
 
 
-def _survey_minimisers(texts: DataFrame, window: int, run: int, hot_windows: int) -> tuple[int, np.ndarray]:
-    """About how many windows there are, and the hottest minimisers."""
+def _draw_windows(texts: DataFrame, window: int, run: int) -> DataFrame:
+    """The `minimiser` of each counted window, and its text as `example` if it is one."""
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text"):
-            starts, least = _minimisers(Words(batch["text"]), window, run)
-            drawn = scramble(least + starts.view(np.uint64) * GOLDEN) % np.uint64(_SAMPLED_ONE_IN) == 0
-            yield pa.record_batch({"minimiser": least[drawn].view(np.int64)})
+            words = Words(batch["text"])
+            starts, least = _minimisers(words, window, run)
+            lots = scramble(least + starts.view(np.uint64) * GOLDEN)
+            drawn = np.flatnonzero(lots % np.uint64(_SAMPLED_ONE_IN) == 0)
+            begin, end = words.starts[starts[drawn]], words.ends[starts[drawn] + window - 1]
+            is_example = (lots[drawn] % np.uint64(_EXAMPLE_ONE_IN) == 0) & (end - begin <= _MOST_EXAMPLE_BYTES)
+            examples = byte_slices(words.data, begin, np.where(is_example, end, begin)).cast(pa.binary())
+            yield pa.record_batch({"minimiser": least[drawn].view(np.int64), "example": examples})
 
-    drawn = materialize(texts.select("text").mapInArrow(sample, "minimiser long"))
-    windows = drawn.count() * _SAMPLED_ONE_IN
+    return texts.select("text").mapInArrow(draw, "minimiser long, example binary")
+
+
+def _hot_minimisers(drawn: DataFrame, windows: int, hot_windows: int) -> np.ndarray:
     # No more than `_MOST_HOT_MINIMISERS` can each have this share of the windows.
     least = max(hot_windows, windows / _MOST_HOT_MINIMISERS) / _SAMPLED_ONE_IN
     hot = drawn.groupBy("minimiser").count().where(F.col("count") >= least).toArrow()
-    return windows, hot["minimiser"].to_numpy().view(np.uint64)
+    return hot["minimiser"].to_numpy().view(np.uint64)
+
+
+def _dictionary(drawn: DataFrame, windows: int) -> bytes:
+    share = _MOST_EXAMPLES / max(windows / _EXAMPLE_ONE_IN, _MOST_EXAMPLES)
+    examples = drawn.select("example").where("length(example) > 0").sample(share, seed=0).limit(_MOST_EXAMPLES)
+    return train_dictionary(examples.toArrow()["example"].to_pylist())
 
 
 def _super_kmers(batch: pa.RecordBatch, window: int, run: int, hot: pd.Index) -> pa.RecordBatch:
@@ -146,7 +164,7 @@ def _super_kmers(batch: pa.RecordBatch, window: int, run: int, hot: pd.Index) ->
     )
 
 
-def _parcels(kmers: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+def _parcels(kmers: pa.RecordBatch, buckets: int, dictionary: bytes) -> pa.RecordBatch:
     """One compressed parcel for each bucket.
 
     A string that a smaller id has here too is repeated for certain, and travels without its words.
@@ -155,18 +173,8 @@ def _parcels(kmers: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     doc_ids = kmers["doc_id"].to_numpy()
     is_later = _has_earlier(pc.dictionary_encode(kmers["words"]).indices.to_numpy(), doc_ids)
     bucket = np.where(is_later, scramble(doc_ids.view(np.uint64)), kmers["route"].to_numpy()) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    openings = np.flatnonzero(run_starts(bucket[order]))
-    options, parcels = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _ZSTD_LEVEL), use_threads=False), []
-    for rows in np.split(order, openings)[1:]:
-        part = kmers.drop_columns(["route", "words"]).take(rows)
-        part = part.append_column("words", kmers["words"].take(pa.array(rows, mask=is_later[rows])).cast(pa.binary()))
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
-            writer.write_batch(part)
-        parcels.append(sink.getvalue().to_pybytes())
-    addresses = bucket[order[openings]].astype(np.int32)
-    return pa.record_batch({"bucket": addresses, "parcel": pa.array(parcels, pa.binary())})
+    words = pc.if_else(is_later, pa.scalar(b"", kmers["words"].type), kmers["words"])
+    return pack_parcels(kmers.drop_columns("words").append_column("words", words), bucket, dictionary)
 
 
 def _has_earlier(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -181,7 +189,7 @@ def _later_windows(kmers: pa.RecordBatch, window: int) -> pa.Table:
 
     Sorting by hash sets aside the windows that occur once, and the others are sorted by their words.
     """
-    data, offsets = raw_bytes(kmers["words"].fill_null(b""))
+    data, offsets = raw_bytes(kmers["words"])
     found = []
     for rows in text_chunks(kmers["words"]):
         words = Words(kmers["words"][rows])

@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from dishledger.llm.parcels import pack_parcels, train_dictionary, unpack_parcels
 from dishledger.llm.substrings import Partitioning, remove_repeated_passages
 from dishledger.llm.words import WORD
 from tests.llm.corpus import (
@@ -56,3 +59,27 @@ def test_the_words_of_later_windows_go(spark, window, partitioning):
     expected = Counter(brute_force(rows, window))
     assert [row[0] for row in (actual - expected) + (expected - actual)] == []
     assert_clashing_columns_kept(result)
+
+
+def kmers_of(strings: list[bytes]) -> pa.RecordBatch:
+    random_numbers = np.random.default_rng(0).integers(-(2**63), 2**63, len(strings))
+    numbers = dict.fromkeys(["variant", "start", "length"], random_numbers.astype(np.int32))
+    return pa.record_batch({"doc_id": random_numbers, **numbers, "words": pa.array(strings, pa.large_binary())})
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 1000])
+@pytest.mark.parametrize("examples", [0, 1, 200])
+def test_parcels_give_back_what_was_packed(buckets, examples):
+    strings = [" ".join(split_words(text)).encode() for text in [*(prose(i, 18) for i in range(200)), *ODD_TEXTS]]
+    kmers, addresses = kmers_of(strings), np.arange(len(strings)) % buckets
+    dictionary = train_dictionary(strings[:examples])
+    parcels = pa.table(pack_parcels(kmers, addresses, dictionary))
+    assert parcels["bucket"].to_pylist() == sorted(set(addresses))
+    assert unpack_parcels(parcels, dictionary) == kmers.take(np.argsort(addresses, kind="stable"))
+    assert unpack_parcels(parcels[:1], dictionary) == kmers.filter(addresses == 0)
+
+
+def test_a_parcel_of_one_string_is_smaller_than_the_string_and_its_numbers():
+    strings = [" ".join(prose(i, 18).split()).encode() for i in range(3000)]
+    kmers = kmers_of(strings[2000:])
+    assert pack_parcels(kmers, np.arange(len(kmers)), train_dictionary(strings[:2000])).nbytes < kmers.nbytes
