@@ -1,8 +1,8 @@
 """From raw documents to training sequences: filter, remove repeats and near copies, mix the sources, and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns that they were given. The operators' docstrings
-say what happens to nulls, empty texts and repeated rows; without documents, every stage returns none.
+input tables. All but the last return the columns that they were given, whatever those are called.
+Every stage reads whole texts, however long, and returns no rows if it is given none.
 
 Run it with `spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER`.
 """
@@ -24,12 +24,20 @@ from dishledger.storage.scratch import materialize, scratch_scope, temporary_fol
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed rules reject, or those calibrated on the folder's `labels`."""
+    """Drop the documents that the fixed rules reject, or those calibrated on the folder's `labels`.
+
+    Null and empty texts go, as too short. Each row is judged by its own text, with or without an id, so
+    repeated rows share their fate. A null `lang` is a stratum of its own, and a value exactly at a cutoff passes.
+    """
     return filter_by_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later occurrences of three-line runs, update `n_chars`, and drop documents that lose all their words."""
+    """Remove later occurrences of three-line runs, update `n_chars`, and drop documents that lose all their words.
+
+    The run in the document with the smallest id stays. Null and empty texts and rows without an id
+    pass unchanged, and rows equal in id and text do not count as repeats of each other.
+    """
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     is_unchanged = F.col("n_removed_lines") == 0
     changed = {"text": F.col("text")}
@@ -40,18 +48,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the smallest id."""
+    """Of each class of near duplicates, keep the document with the smallest id.
+
+    Null and empty texts are like no other, and rows without an id all stay. Of rows equal in id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document from zero to three times, so that the sources have their weights in the mix."""
+    """Repeat each document from zero to three times, so that the sources have their weights in the mix.
+
+    Null and empty texts have size 0, and the null source comes last. Every row counts towards its
+    source's size. Rows that share an id, or have none, are taken equally often within their source.
+    """
     sizes = document_sizes(docs)
     return apply_mix(docs, plan_mix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of token ids and place those in sequences."""
+    """Cut the documents into pieces of token ids and place those in sequences.
+
+    A null or empty text is just its end id. Every row is packed, those without an id first, and `copy`
+    tells apart the rows of one id.
+    """
     return pack_documents(docs)
 
 

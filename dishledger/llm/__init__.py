@@ -2,5 +2,6 @@
 
 Documents have an integer `doc_id` and a `text`, and pages a `page_id`, a `url` and `html`. An
 operator that returns its input's rows keeps all their other columns, whatever they are called.
-Its own result columns replace input columns of the same name. `jobs` has a ready-made job for each.
+Its own result columns replace input columns of the same name. Every operator reads whole texts,
+however long, and returns no rows for an empty table. `jobs` has a ready-made job for each.
 """
