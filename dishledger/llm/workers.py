@@ -65,3 +65,5 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK
     for batch in batches:
         for rows in text_chunks(batch[column], limit):
             yield batch[rows]
+    # A worker outlives its task, and what Arrow keeps for reuse would count against the executor in later stages.
+    pa.default_memory_pool().release_unused()
