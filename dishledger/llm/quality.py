@@ -112,8 +112,9 @@ def with_verdicts(measured: DataFrame, calibration: Calibration) -> DataFrame:
 def filter_by_quality(documents: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
     """The rows that pass the fixed rules and the calibrated ones, unchanged. Each row is judged by its own text."""
     rows = documents.select("doc_id", "text", risk.stratum, F.struct("*").alias("whole_row"))
-    calibration = calibrate(with_signals(rows.join(labels, "doc_id", "left_semi")), labels, risk)
-    return with_verdicts(with_signals(rows), calibration).where("kept").select("whole_row.*")
+    # The signals are counted twice, so that only they meet the labels and no text is shuffled for that.
+    measured = with_signals(rows)
+    return with_verdicts(measured, calibrate(measured, labels, risk)).where("kept").select("whole_row.*")
 
 
 def binomial_tail(failures: int, trials: int, rate: float) -> float:
