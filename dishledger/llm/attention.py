@@ -97,13 +97,18 @@ class AttentionModel:
         self._distances = np.arange(shape.context)[-shape.stride :, None] - np.arange(shape.context)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, by window, and 0 for filler."""
+        """The natural logarithm of each target's probability, by window, before any gains, and 0 for filler."""
+        return self.score(windows)[0]
+
+    def score(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`log_probabilities`, and for each target the key of its pair if that may have a gain, or else -1."""
         odds = self._forward(windows, self._layers()).class_odds
         targets = windows[:, -self.shape.stride :].ravel()
-        logs = self.within_class.log_shares(windows[:, -self.shape.stride - 1 : -1].ravel(), targets)
+        logs, unlisted = self.within_class.log_shares(windows[:, -self.shape.stride - 1 : -1].ravel(), targets)
         logs += np.log(odds.take(self._class_cells(targets)) / odds.sum(axis=0))
-        logs[targets == self.filler] = 0
-        return logs.reshape(len(windows), -1)
+        padding = np.flatnonzero(targets == self.filler)
+        logs[padding], unlisted[padding] = 0, -1
+        return logs.reshape(len(windows), -1), unlisted.reshape(len(windows), -1)
 
     def gradient(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of `weights` that the windows depend on, and the gradient of their summed loss in those rows."""

@@ -32,8 +32,8 @@ _SCORED_WINDOWS = 1000
 class Training:
     """One pass over all training tokens, in `rounds` shares, after each of which the tasks' weights are averaged.
 
-    All pairs of neighbouring tokens are counted. A pair that is at least one in `pair_rarity` of them has
-    a probability of its own, so there are at most that many. The counts of the others go to the smoothing.
+    All pairs of neighbouring tokens are counted, and each has a probability of its own. Those that are at least
+    one in `pair_rarity` are broadcast, so at most that many. The others are joined, which gives the same scores.
     """
 
     rounds: int = 2
@@ -54,6 +54,7 @@ def attention_scores(
 
     The texts are encoded once, into shared storage. Counting, training and scoring read that table
     without shuffling it, and only the model, whose size the settings bound, is collected and broadcast.
+    The model lists the frequent token pairs, which takes them out of the join that scores the rest.
     """
     spark = documents.sparkSession
     ship_library(spark)
@@ -70,13 +71,14 @@ def attention_scores(
     result = temporary_folder(spark)
     with scratch_scope():
         encoded = materialize(texts.mapInArrow(encode, texts.drop("text").schema.add("ids", "binary")))
-        model = _train(encoded.where("trains"), id_type, [*subwords.spellings, b""], shape, training)
-        return materialize(_score(encoded.drop("trains"), id_type, model), result)
+        model, rare_pairs = _train(encoded.where("trains"), id_type, [*subwords.spellings, b""], shape, training)
+        return materialize(_score(encoded.drop("trains"), id_type, model, rare_pairs), result)
 
 
 def _train(
     encoded: DataFrame, id_type: np.dtype, spellings: list[bytes], shape: Architecture, training: Training
-) -> AttentionModel:
+) -> tuple[AttentionModel, DataFrame]:
+    """The model, and the counts of the pairs that it does not list."""
     pairs = materialize(_pair_counts(encoded, id_type, len(spellings)))
     tokens, counts = (column.to_numpy() for column in pairs.groupBy("token").sum("n").toArrow())
     model = AttentionModel(np.bincount(tokens, counts, len(spellings)), spellings, shape, training.seed)
@@ -87,9 +89,11 @@ def _train(
         changes = _local_changes(share, id_type, model, training).groupBy("row").agg(*mean_change).toArrow()
         rows, *components = (column.to_numpy() for column in changes.columns)
         model.weights[rows] += np.column_stack(components)
-    frequent = pairs.where(F.col("n") >= int(counts.sum()) / training.pair_rarity)
-    model.within_class.learn_pairs(frequent.toArrow(), _class_totals(pairs, model.token_class))
-    return model
+    is_frequent = F.col("n") >= int(counts.sum()) / training.pair_rarity
+    frequent, rare = pairs.where(is_frequent), pairs.where(~is_frequent)
+    totals, rare_totals = _class_totals(pairs, model.token_class), _class_totals(rare, model.token_class)
+    model.within_class.learn_pairs(frequent.toArrow(), totals, rare_totals)
+    return model, rare
 
 
 def _pair_counts(encoded: DataFrame, id_type: np.dtype, filler: int) -> DataFrame:
@@ -102,10 +106,11 @@ def _pair_counts(encoded: DataFrame, id_type: np.dtype, filler: int) -> DataFram
 
 
 def _class_totals(pairs: DataFrame, token_class: np.ndarray) -> pa.Table:
-    """How often each class follows each token. The vocabulary bounds both what is broadcast and the result."""
+    """How often each class follows each token, in how many pairs. The vocabulary bounds the broadcast and result."""
     classes = pa.table({"token": np.arange(len(token_class)), "token_class": token_class})
     classified = pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(classes)), "token")
-    return classified.groupBy("previous", "token_class").agg(F.sum("n").alias("n")).toArrow()
+    totals = F.sum("n").alias("n"), F.count("*").alias("distinct")
+    return classified.groupBy("previous", "token_class").agg(*totals).toArrow()
 
 
 def _local_changes(encoded: DataFrame, id_type: np.dtype, model: AttentionModel, training: Training) -> DataFrame:
@@ -131,19 +136,37 @@ def _local_changes(encoded: DataFrame, id_type: np.dtype, model: AttentionModel,
     return encoded.select("ids").mapInArrow(descend, "row long, steps long, change array<float>")
 
 
-def _score(encoded: DataFrame, id_type: np.dtype, model: AttentionModel) -> DataFrame:
+def _score(encoded: DataFrame, id_type: np.dtype, model: AttentionModel, rare_pairs: DataFrame) -> DataFrame:
+    """Score each row with the broadcast model, then add what the counts of its rare pairs gain."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shared.value
         for batch in in_chunks(batches, "ids"):
             windows = Windows(batch["ids"], id_type, local.filler, local.shape)
-            sums = [local.log_probabilities(some).sum(axis=1) for some in windows.batches(_SCORED_WINDOWS)]
-            scores = np.add.reduceat(np.concatenate(sums), offsets_of(windows.counts)[:-1]) / math.log(10)
+            parts = [
+                (logs.sum(axis=1), (keys >= 0).sum(axis=1), keys[keys >= 0])
+                for logs, keys in map(local.score, windows.batches(_SCORED_WINDOWS))
+            ]
+            sums, n_rare, pairs = map(np.concatenate, zip(*parts))
+            bounds = offsets_of(windows.counts)
+            logs = np.add.reduceat(sums, bounds[:-1])
             lengths = pc.binary_length(batch["ids"]).to_numpy().astype(np.int64) // id_type.itemsize
-            yield batch.drop_columns("ids").append_column("n_subwords", lengths).append_column("score", scores)
-
-    return encoded.mapInArrow(score, encoded.drop("ids").schema.add("n_subwords", "long").add("score", "double"))
+            scored = batch.drop_columns("ids").append_column("n_subwords", lengths).append_column("logs", logs)
+            yield scored.append_column("rare", pa.ListArray.from_arrays(offsets_of(n_rare)[bounds], pairs))
+
+    def gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(shared.value.within_class.log_gains, batches)
+
+    columns = "n_subwords long, logs double, rare array<long>"
+    partial = encoded.mapInArrow(score, f"{encoded.drop('ids').schema.toDDL()}, {columns}")
+    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+    gains = rare_pairs.mapInArrow(gain, "pair long, gain double")
+    rare = partial.select("row", F.explode("rare").alias("pair")).join(gains, "pair")
+    rest = rare.groupBy("row").agg(F.sum("gain").alias("gain"))
+    return partial.join(rest, "row", "left").selectExpr(
+        "doc_id", "text_hash", "n_subwords", "(logs + coalesce(gain, 0)) / ln(10) AS score"
+    )
 
 
 def unigram_scores(documents: DataFrame, is_training: Column, broadcast_words: int = 2**20) -> DataFrame:

@@ -32,29 +32,50 @@ class WithinClass:
         self.class_counts = np.bincount(token_class[:-1], counts + 1)
         self._token_class = token_class
         self._alone = np.append((counts + 1) / self.class_counts[token_class[:-1]], 1)
-        self._left_over = np.ones((len(token_class), len(self.class_counts)), np.float32)
+        self._seen = self._left_over = np.ones((len(token_class), len(self.class_counts)), np.float32)
         self._pairs, self._pair_logs = pd.Index([], np.int64), np.zeros(1)
 
-    def learn_pairs(self, pairs: pa.Table, totals: pa.Table) -> None:
-        """Give the `pairs` shares of their own, by absolute discounting (Ney, Essen and Kneser, 1994).
+    def learn_pairs(self, pairs: pa.Table, totals: pa.Table, unlisted: pa.Table | None = None) -> None:
+        """List the `pairs` with shares of their own, by absolute discounting (Ney, Essen and Kneser, 1994).
 
         `totals` has the number `n` of all pairs, listed or not, for each `previous` and `token_class`.
-        What the listed ones leave of it is shared as if the token before were unknown.
+        `unlisted` has the same for those that get their share from `log_gains`, and how many are `distinct`.
+        What both kinds leave is shared as if the token before were unknown.
         """
-        seen = np.ones(self._left_over.shape)
-        seen[totals["previous"].to_numpy(), totals["token_class"].to_numpy()] = totals["n"].to_numpy()
-        previous, tokens, counts = (pairs[name].to_numpy() for name in ("previous", "token", "n"))
-        places = previous, self._token_class[tokens]
-        own, left_over = (counts - _DISCOUNT) / seen[places], np.ones_like(seen)
-        np.subtract.at(left_over, places, own)
-        self._left_over = left_over.astype(np.float32)
-        self._pairs = pd.Index(previous * len(self._token_class) + tokens)
-        self._pair_logs = np.append(np.log(own + left_over[places] * self._alone[tokens]), 0)
-
-    def log_shares(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each token's share of its class, after the token before it."""
-        places = self._pairs.get_indexer(previous * len(self._token_class) + tokens)
+        self._seen, self._left_over = np.ones(self._seen.shape), np.ones(self._seen.shape)
+        self._seen[totals["previous"].to_numpy(), totals["token_class"].to_numpy()] = totals["n"].to_numpy()
+        if unlisted is not None:
+            places = unlisted["previous"].to_numpy(), unlisted["token_class"].to_numpy()
+            kept = unlisted["n"].to_numpy() - _DISCOUNT * unlisted["distinct"].to_numpy()
+            self._left_over[places] -= kept / self._seen[places]
+        previous, tokens, own = self._own_shares(pairs)
+        np.subtract.at(self._left_over, (previous, self._token_class[tokens]), own)
+        self._pairs = pd.Index(self._keys(previous, tokens))
+        self._pair_logs = np.append(np.log(own + self._unseen_shares(previous, tokens)), 0)
+
+    def log_shares(self, previous: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The natural logarithm of each token's share of its class after the token before it, and the pair's key.
+
+        A listed pair is settled, and has -1 for a key. An unlisted one that was counted still lacks its gain.
+        """
+        keys = self._keys(previous, tokens)
+        places = self._pairs.get_indexer(keys)
         logs, unlisted = self._pair_logs.take(places), np.flatnonzero(places < 0)
-        previous, tokens = previous[unlisted], tokens[unlisted]
-        logs[unlisted] = np.log(self._left_over[previous, self._token_class[tokens]] * self._alone[tokens])
-        return logs
+        logs[unlisted] = np.log(self._unseen_shares(previous[unlisted], tokens[unlisted]))
+        return logs, np.where(places < 0, keys, -1)
+
+    def log_gains(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
+        """The key of each unlisted `pair`, and the `gain` that its count adds to the result of `log_shares`."""
+        previous, tokens, own = self._own_shares(pairs)
+        gains = np.log1p(own / self._unseen_shares(previous, tokens))
+        return pa.record_batch({"pair": self._keys(previous, tokens), "gain": gains})
+
+    def _keys(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return previous * len(self._token_class) + tokens
+
+    def _own_shares(self, pairs: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        previous, tokens, counts = (pairs[name].to_numpy() for name in ("previous", "token", "n"))
+        return previous, tokens, (counts - _DISCOUNT) / self._seen[previous, self._token_class[tokens]]
+
+    def _unseen_shares(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return self._left_over[previous, self._token_class[tokens]] * self._alone[tokens]

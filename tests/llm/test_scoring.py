@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dishledger.llm import scoring
 from dishledger.llm.attention import Architecture, AttentionModel, Windows
 from dishledger.llm.scoring import Training, attention_scores, score_documents, unigram_scores
 from dishledger.llm.within_class import count_pairs
@@ -110,7 +111,7 @@ def test_attention_learns_what_the_last_token_cannot_tell():
     assert np.exp(model.log_probabilities(alternating()).mean()) > 0.8
 
 
-def test_training_raises_held_out_probabilities_and_garbled_text_scores_worse(spark, data):
+def test_training_raises_held_out_probabilities_and_garbled_text_scores_worse(spark, data, monkeypatch):
     corpus = spark.read.parquet(f"{data}/sf0.01/documents.parquet").select("doc_id", "text")
     held_out = corpus.where("doc_id < 60 AND length(text) > 500").collect()
     # Deliberately corrupted for the test: the held-out texts with their characters shuffled.
@@ -121,9 +122,15 @@ def test_training_raises_held_out_probabilities_and_garbled_text_scores_worse(sp
         scores = attention_scores(corpus, F.col("doc_id") >= 60, training=training).collect()
         return {row.doc_id: row.score / row.n_subwords for row in scores}
 
+    def token_counts_only(rows, id_type, filler, count=scoring._pair_counts):
+        """Count every token as following the end of a text, so that no pair in a text is known."""
+        tokens = count(rows, id_type, filler).groupBy("token").agg(F.sum("n").alias("n"))
+        return tokens.withColumn("previous", F.lit(filler - 1).cast("long"))
+
     trained, untrained = per_token(Training()), per_token(Training(rounds=0))
     assert np.median([trained[doc_id] - untrained[doc_id] for doc_id, _ in held_out]) > 0.15
-    without_pairs = per_token(Training(pair_rarity=1))
+    monkeypatch.setattr(scoring, "_pair_counts", token_counts_only)
+    without_pairs = per_token(Training())
     assert np.median([trained[doc_id] - without_pairs[doc_id] for doc_id, _ in held_out]) > 0.3
     assert all(trained[-1 - doc_id] < trained[doc_id] for doc_id, _ in held_out)
 
@@ -158,6 +165,17 @@ def test_word_scores_match_plain_counting_however_many_words_are_broadcast(spark
     assert Counter(map(tuple, scores.selectExpr(COLUMNS).collect())) == Counter(expected)
 
 
+@pytest.mark.parametrize("pair_rarity", [1, 1000])
+def test_attention_scores_are_the_same_however_many_pairs_are_broadcast(spark, pair_rarity):
+    def scores(training: Training) -> list[float]:
+        scored = attention_scores(documents(spark, ROWS + ROWS[-5:]), F.expr("doc_id % 3 != 1"), training=training)
+        return [row.score for row in scored.orderBy("doc_id", "text_hash").collect()]
+
+    all_broadcast = scores(Training(rounds=0))
+    assert len(all_broadcast) == len(ROWS) + 5
+    assert scores(Training(rounds=0, pair_rarity=pair_rarity)) == pytest.approx(all_broadcast, rel=1e-9)
+
+
 def test_every_row_is_scored_even_without_training_rows(spark):
     scores = score_documents(with_clashing_columns(documents(spark, ROWS)), F.lit(False))
     rows = scores.selectExpr(*COLUMNS, "score").collect()
