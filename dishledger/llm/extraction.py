@@ -1,14 +1,15 @@
 """The main text of web pages, found by taking away what a page shares with its neighbours on the same site."""
 
 from bisect import bisect_left
-from collections.abc import Iterator
-from itertools import compress
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import accumulate, compress, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,12 +21,12 @@ from dishledger.llm.workers import in_chunks, ship_library
 # The scheme and user, then the host, then everything after the port.
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)(?::\d*)?(.*)"
 _PARSED = (
-    "range int, place struct<host: string, path: string, page_id: long>, variant long, is_guest boolean, "
+    "range int, place struct<host: string, path: string, page_id: long>, variant long, "
     "page_id long, url string, hashes array<long>, zones array<byte>, containers array<int>, text string"
 )
 _EXTRACTED = "page_id long, url string, text string, n_lines int, n_shared_lines int"
 
-# A neighbour that would leave less than this share of a page's text is a copy of it, and shows no template.
+# A neighbour that would leave less than this share of a page's text may be a copy of it, so further pages decide.
 _LEAST_OWN_SHARE = 0.1
 
 
@@ -39,11 +40,17 @@ def extract_main_text(pages: DataFrame, pages_per_task: int = 50_000, use_markup
     a marked article keeps the headings and paragraphs that another one happens to have too. Turn
     `use_markup` off for sites whose markup misleads.
 
-    Null or empty html gives an empty text. A page without a host, or alone on it, has only its
-    markup to go by, and so has a page between copies of itself. Repeated rows are repeated.
+    Exact copies and empty pages are passed over as neighbours. If the neighbours would leave almost nothing,
+    further pages decide, up to the nearest ones beyond the run of similar pages, however long that is. If they
+    all have the shared lines too, the page is a short article in a large template, and otherwise a near copy.
+    So on a host with nothing but three or more near copies of an unmarked page, only their differences stay.
+
+    Null or empty html gives an empty text. A page without a host, or alone on it but for exact
+    copies, has only its markup to go by. Repeated rows are repeated.
 
     Pages are parsed once and shuffled once, into ranges of the order, so a large host spreads over
-    many tasks. The pages at the ends of a range also go, as guests, to the next one.
+    many tasks. The ranges are read twice: first for the few pages that each shows to those around it,
+    and then for the texts, when a task holds its pages of one host in memory.
     """
     spark = pages.sparkSession
     ship_library(spark)
@@ -55,27 +62,26 @@ def extract_main_text(pages: DataFrame, pages_per_task: int = 50_000, use_markup
     extremes = ranges.agg(F.min("place"), F.max("place")).collect()
     ends = sorted((tuple(first), tuple(last)) for _, first, last in extremes)
     shared_ends = spark.sparkContext.broadcast(ends)
-    parsed_schema, extracted_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_PARSED, _EXTRACTED))
+    parsed_schema = to_arrow_schema(StructType.fromDDL(_PARSED))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "html"):
-            rows = [row for page in batch.to_pylist() for row in _seat(page, shared_ends.value, use_markup)]
+            rows = [_seat(page, shared_ends.value, use_markup) for page in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, parsed_schema)
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent: list[_Page | None] = [None]
-        for batch in in_chunks(batches, "text"):
-            recent = recent[-2:] + [_Page.of(row) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(_extract_inner(recent), extracted_schema)
-        yield pa.RecordBatch.from_pylist(_extract_inner([*recent[-2:], None]), extracted_schema)
-
     placed = pages.select(place.alias("place"), F.xxhash64("html").alias("variant"), page_id, "url", "html")
     seated = placed.mapInArrow(parse, _PARSED).repartitionById(max(len(ends), 1), "range")
-    return seated.sortWithinPartitions("place", "variant").mapInArrow(extract, _EXTRACTED)
+    # Two jobs on one RDD share its shuffle, where two on a DataFrame would each parse the pages.
+    ordered = seated.sortWithinPartitions("place", "variant").withColumn("host", F.col("place.host")).drop("place").rdd
+    edges = ordered.mapPartitions(_edges).collect()
+    before, after = _carry(forward for forward, _ in edges), _carry(backward for _, backward in edges[::-1])[::-1]
+    around = spark.sparkContext.broadcast(list(zip(before, after)))
+    extracted = ordered.mapPartitionsWithIndex(lambda index, rows: _extract_range(rows, *around.value[index]))
+    return spark.createDataFrame(extracted, _EXTRACTED, verifySchema=False)
 
 
-def _seat(page: dict, ends: list[tuple[tuple, tuple]], use_markup: bool) -> Iterator[dict]:
-    """The parsed page for its own range and any that it borders. Lines that cannot stay travel as hashes only."""
+def _seat(page: dict, ends: list[tuple[tuple, tuple]], use_markup: bool) -> dict:
+    """The parsed page with its range. Lines that cannot stay travel as hashes only."""
     lines = [line if use_markup else line._replace(zone=Zone.UNMARKED) for line in page_lines(page["html"])]
     wanted = Zone.ARTICLE if any(line.zone == Zone.ARTICLE for line in lines) else Zone.UNMARKED
     parsed = page | {
@@ -86,44 +92,96 @@ def _seat(page: dict, ends: list[tuple[tuple, tuple]], use_markup: bool) -> Iter
     }
     place = tuple(page["place"].values())
     own = bisect_left(ends, place, key=lambda first_and_last: first_and_last[1])
-    yield parsed | {"range": own, "is_guest": False}
-    for other, end in zip((own - 1, own + 1), ends[own]):
-        if place == end and 0 <= other < len(ends):
-            yield parsed | {"range": other, "is_guest": True}
+    return parsed | {"range": own}
 
 
 class _Page(NamedTuple):
-    row: dict
     host: str
     hashes: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def of(cls, row: dict) -> "_Page":
-        return cls(row, row["place"]["host"], np.array(row["hashes"], np.int64))
-
-
-def _extract_inner(pages: list[_Page | None]) -> list[dict]:
-    """The results for all pages but the first and the last, which serve only as neighbours."""
-    return [
-        _extract(page, [other for other in (before, after) if other and page.host and other.host == page.host])
-        for before, page, after in zip(pages, pages[1:], pages[2:])
-        if not page.row["is_guest"]
-    ]
-
-
-def _extract(page: _Page, neighbours: list[_Page]) -> dict:
-    lines = page.row["text"].split("\n")[: len(page.hashes)]
-    sizes, zones, containers = np.array(list(map(len, lines))), np.array(page.row["zones"]), page.row["containers"]
-    is_shared = np.zeros(len(lines), bool)
-    for neighbour in neighbours:
-        aligned = common_subsequence(page.hashes, neighbour.hashes)
-        if sizes[~aligned].sum() >= _LEAST_OWN_SHARE * sizes.sum():
-            is_shared |= aligned
+    def of(cls, row: Row) -> "_Page":
+        sizes = list(map(len, row.text.split("\n")[: len(row.hashes)]))
+        return cls(row.host, np.array(row.hashes, np.int64), np.array(sizes, np.int32))
+
+    def keeps_enough(self, is_shared: np.ndarray) -> bool:
+        return self.sizes[~is_shared].sum() >= _LEAST_OWN_SHARE * self.sizes.sum()
+
+    def differs_from(self, other: "_Page") -> bool:
+        return all(one.keeps_enough(np.isin(one.hashes, two.hashes)) for one, two in ((self, other), (other, self)))
+
+
+class _Side(NamedTuple):
+    """On one side of a page: the two `nearest` other contents, and the page `beyond` its run of similar ones."""
+
+    page: _Page | None = None
+    nearest: tuple[_Page, ...] = ()
+    beyond: tuple[_Page, ...] = ()
+
+    def step(self, page: _Page) -> "_Side":
+        """The same side of the next page."""
+        if not len(page.hashes):
+            return self
+        if not (self.page and page.host and page.host == self.page.host):
+            return _Side(page)
+        if np.array_equal(page.hashes, self.page.hashes):
+            return self._replace(page=page)
+        beyond = (self.page,) if page.differs_from(self.page) else self.beyond
+        return _Side(page, (self.page, *self.nearest[:1]), beyond)
+
+
+def _edges(rows: Iterable[Row]) -> Iterator[list[tuple[_Page, _Side] | None]]:
+    """Forwards and backwards through a range: its first page, and what its last one has behind it in the range."""
+    pages = [_Page.of(row) for row in rows if row.hashes]
+    yield [(way[0], reduce(_Side.step, way, _Side())) if way else None for way in (pages, pages[::-1])]
+
+
+def _carry(edges: Iterable[tuple[_Page, _Side] | None]) -> list[_Side]:
+    """What lies behind the start of each range. A run of similar pages may span any number of them."""
+    sides, side = [], _Side()
+    for edge in edges:
+        sides.append(side)
+        if edge:
+            start, side = side.step(edge[0]), edge[1]
+            if start.page.host == side.page.host:
+                side = _Side(side.page, (side.nearest + start.nearest)[:2], side.beyond or start.beyond)
+    return sides
+
+
+def _extract_range(rows: Iterable[Row], before: _Side, after: _Side) -> Iterator[tuple]:
+    for _, group in groupby(rows, lambda row: row.host):
+        of_host = list(group)
+        pages = list(map(_Page.of, of_host))
+        _, *earlier = accumulate(pages, _Side.step, initial=before)
+        _, *later = accumulate(pages[::-1], _Side.step, initial=after)
+        yield from map(_extract, of_host, pages, earlier, later[::-1])
+
+
+def _template(page: _Page, before: _Side, after: _Side, has_article: bool) -> np.ndarray:
+    """Which of the page's lines the pages around it show to be the site's template."""
+    doubtful = {}
+    further = before.nearest[1:] + after.nearest[1:] + before.beyond + after.beyond
+    for others in (before.nearest[:1] + after.nearest[:1], further):
+        aligned = {other.hashes.tobytes(): common_subsequence(page.hashes, other.hashes) for other in others}
+        if telling := list(filter(page.keeps_enough, aligned.values())):
+            return np.any(telling, axis=0)
+        doubtful |= aligned
+    if len(doubtful) > 1 and not has_article:
+        everywhere = np.all(list(doubtful.values()), axis=0)
+        if page.sizes[~everywhere].any():
+            return everywhere
+    return np.zeros(len(page.hashes), bool)
+
+
+def _extract(row: Row, page: _Page, before: _Side, after: _Side) -> tuple:
+    lines, zones, containers = row.text.split("\n")[: len(page.hashes)], np.array(row.zones), row.containers
     in_article = zones == Zone.ARTICLE
+    is_shared = _template(page, before, after, in_article.any())
     with_own_text = set(compress(containers, in_article & ~is_shared)) - {0} or set(containers)
     is_shared &= ~(in_article & np.isin(containers, [0, *with_own_text]))
     text = "\n".join(compress(lines, ~is_shared & (zones != Zone.FURNITURE)))
-    return page.row | {"text": text, "n_lines": len(lines), "n_shared_lines": int(is_shared.sum())}
+    return row.page_id, row.url, text, len(lines), int(is_shared.sum())
 
 
 def common_subsequence(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:

@@ -57,6 +57,21 @@ def test_differencing_alone_finds_templates_that_have_no_telling_markup(spark, p
     assert sorted(extract_main_text(spark.createDataFrame(pages, SCHEMA), pages_per_task).collect()) == expected
 
 
+@pytest.mark.parametrize("pages_per_task", [2, 1000])
+def test_short_articles_and_runs_of_copies_lose_their_template(spark, pages_per_task):
+    template = [f"Line {line} of the template that all pages of the site have" for line in range(45)]
+    story, other = ([f"Paragraph {line} of the long story about {topic}" for line in range(20)] for topic in "AB")
+    sites = {
+        "short": [[f"Brief note {number}"] for number in (0, 1, 1, 1, 2, 3)],
+        "copies": [story] * 9 + [other],
+        "near": [other] + [[*story, f"Seen {number} times"] for number in range(9)],
+    }
+    cases = [(f"http://{host}.example/{i:02}", own) for host, site in sites.items() for i, own in enumerate(site)]
+    pages = [(i, url, "<p>".join(template[:30] + own + template[30:])) for i, (url, own) in enumerate(cases)]
+    texts = extract_main_text(spark.createDataFrame(pages, SCHEMA), pages_per_task).select("url", "text").collect()
+    assert sorted(texts) == sorted((url, "\n".join(own)) for url, own in cases)
+
+
 def test_misleading_markup_can_be_ignored(spark):
     pages = [(i, f"http://a.example/{i}", f"<form><p>Menu<p>The story of page {i}</form>") for i in range(3)]
     texts = extract_main_text(spark.createDataFrame(pages, SCHEMA), use_markup=False).select("text").collect()
