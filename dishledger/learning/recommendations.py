@@ -23,12 +23,11 @@ from dishledger.storage.scratch import materialize
 # The shelf of all products weighs as much as this many of a customer's own purchases.
 CURIOSITY = 2
 _ALL_PRODUCTS = "'all'"
-# Products with equally many buyers are spread over this many slices when a shelf is numbered.
-_TIE_SLICES = 256
 # The places for a customer who has had very many products are listed this many at a time, in different tasks.
 _STRETCH = 1000
 # Bars are lowered by this share, which is far more than rounding can add to a score.
 _ROUNDING = 0.01
+_KEY = ["user_id", "product_id"]
 
 
 def purchases(feeds: Feeds) -> DataFrame:
@@ -47,57 +46,95 @@ def fit_recommender(bought: DataFrame, folder: ModelFolder) -> None:
     tastes = folder.save_table("tastes", shelved.groupBy("user_id", "shelf").agg(*as_columns(taste)))
 
     buyers = shelved.groupBy("shelf", "product_id").agg(F.expr("count(*) AS buyers"))
-    lined_up = buyers.selectExpr("*", f"pmod(hash(product_id), {_TIE_SLICES}) - buyers * {_TIE_SLICES} AS standing")
-    ranked = with_running(lined_up, Timeline(("shelf",), ("standing", "product_id"), "standing"), "place", "sum", "1")
     visitors = tastes.groupBy("shelf").agg(F.expr("count(*) AS visitors"))
-    shelves = lookup(ranked, visitors, ["shelf"], "inner")
-    folder.save_table("shelves", shelves.selectExpr("shelf", "place", "product_id", "buyers / visitors AS popularity"))
+    rated = lookup(buyers, visitors, ["shelf"], "inner").selectExpr("*", "buyers / visitors AS popularity")
+    folder.save_table("shelves", _with_places(materialize(rated)))
+
+
+def _with_places(shelves: DataFrame) -> DataFrame:
+    """Number each shelf's products, best first and then by id, and add what a product's other shelves say of it.
+
+    That is its `overall` popularity, its number of `restaurants`, and whether it `is_shared`: bought
+    elsewhere too. A shelf's shared products are numbered apart from its own.
+    """
+    of_product = {
+        "all_buyers": "max(buyers)",
+        "overall": f"max(IF(shelf = {_ALL_PRODUCTS}, popularity, NULL))",
+        "restaurants": "count(*) - 1",
+    }
+    described = lookup(shelves, shelves.groupBy("product_id").agg(*as_columns(of_product)), ["product_id"], "inner")
+    columns = ("shelf", "product_id", "popularity", "overall", "restaurants")
+    lined_up = described.selectExpr(*columns, "buyers < all_buyers AS is_shared", "-buyers AS standing")
+    line = Timeline(("shelf", "is_shared"), ("standing", "product_id"), "part")
+    parts = lined_up.repartitionByRange(*line.keys, *line.order_by).withColumn("part", F.spark_partition_id())
+    return with_running(materialize(parts), line, "place", "sum", "1").drop("standing", "part")
 
 
 def recommend(folder: ModelFolder, count: int) -> DataFrame:
     """The `count` best new products for each user of a stored model, or all if there are fewer.
 
-    They are found exactly, without scoring all products for all users. If a product lies on m
-    shelves and its score reaches the user's bar, one of those shelves gives it at least an m-th of
-    the bar. Only products for which some shelf does that are scored, on all the user's shelves.
+    They are found exactly, without scoring all products for all users. Every user ranks a
+    restaurant's own products as its shelf does, and those of none of their restaurants as the shelf
+    of all products does. So beside the leading places, only the shared products of the user's
+    restaurants can be among the best.
     """
-    tastes, shelves = folder.table("tastes"), folder.table("shelves")
-    spread = shelves.groupBy("product_id").agg(F.expr("count(*) AS shelves"))
-    levels = materialize(
-        lookup(shelves, spread, ["product_id"], "inner").selectExpr(
-            "shelf", "product_id", f"{_level('popularity * shelves')} AS level"
-        )
-    )
-    tops = levels.groupBy("shelf").agg(F.expr("max(level) AS top"))
-    barred = lookup(lookup(tastes, _bars(folder, count), ["user_id"], "inner"), tops, ["shelf"], "inner")
-    lowest = _level(f"bar / weight * {1 - _ROUNDING}")
-    in_reach = barred.where(f"{lowest} <= top")
-    wanted = in_reach.selectExpr("user_id", "shelf", f"explode(sequence({lowest}, top)) AS level")
-    candidates = wanted.join(levels, ["shelf", "level"]).select("user_id", "product_id").distinct()
-    scores = _new_scores(lookup(candidates.join(shelves, "product_id"), tastes, ["user_id", "shelf"], "inner"), folder)
-    best = top_per_key(scores, ["user_id"], "score DESC, product_id", count, "product_rank")
-    return best.select("user_id", "product_rank", "product_id")
+    leading = materialize(_best(_new(_leading_scores(folder, count), folder), count))
+    shared = _new(_whole_scores(_shared_in_reach(leading, folder), folder), folder)
+    scores = leading.drop("product_rank").unionByName(shared).groupBy(_KEY).agg(F.expr("max(score) AS score"))
+    return _best(scores, count).select("user_id", "product_rank", "product_id")
 
 
-def _bars(folder: ModelFolder, count: int) -> DataFrame:
-    """For each user a `bar`, which at least `count` new products reach, or else all.
+def _leading_scores(folder: ModelFolder, count: int) -> DataFrame:
+    """The products that lead each user's shelves. The `score` is whole, or for a shared product maybe less.
 
-    A user who knows k of a shelf's products finds `count` new ones among its first k + `count`
-    places. What those places add up to is at most a product's whole score.
+    A user who knows k of a shelf's products finds `count` new ones among its first k + `count` places.
     """
     stretches = folder.table("tastes").selectExpr("*", f"explode(sequence(1, known + {count}, {_STRETCH})) AS start")
     places = stretches.repartition("user_id", "start").selectExpr(
         "*", f"explode(sequence(start, least(start + {_STRETCH - 1}, known + {count}))) AS place"
     )
-    partial = _new_scores(lookup(places, folder.table("shelves"), ["shelf", "place"], "inner"), folder)
-    leading = top_per_key(partial, ["user_id"], "score DESC", count, "rank")
-    return leading.groupBy("user_id").agg(F.expr("double(min(score)) AS bar"))
+    return _scores(places.join(folder.table("shelves"), ["shelf", "place"]))
+
+
+def _shared_in_reach(leading: DataFrame, folder: ModelFolder) -> DataFrame:
+    """The shared products of each user's restaurants that may reach the bar, which is the least leading score.
+
+    If a product of m restaurants does, it still does when the one that gives it most stands in for all m.
+    """
+    tastes = folder.table("tastes").where(f"shelf != {_ALL_PRODUCTS}")
+    most_per_purchase = _level(f"popularity * restaurants + {CURIOSITY} * overall")
+    levels = folder.table("shelves").where("is_shared").selectExpr("*", f"{most_per_purchase} AS level")
+    tops = levels.groupBy("shelf").agg(F.expr("max(level) AS top"))
+    bars = leading.groupBy("user_id").agg(F.expr("double(min(score)) AS bar"))
+    users = bars.join(tastes.groupBy("user_id").agg(F.expr("count(*) AS visited")), "user_id")
+    lowest = _level(f"bar / weight * {1 - _ROUNDING}")
+    in_reach = lookup(lookup(tastes, users, ["user_id"], "inner"), tops, ["shelf"], "inner").where(f"{lowest} <= top")
+    wanted = in_reach.selectExpr("user_id", "visited", "shelf", f"explode(sequence({lowest}, top)) AS level")
+    return materialize(wanted.join(levels, ["shelf", "level"]).select(*_KEY, "visited", "restaurants").distinct())
+
+
+def _whole_scores(candidates: DataFrame, folder: ModelFolder) -> DataFrame:
+    """Score each pair on the shelves that user and product have in common, searching from the one that has fewer."""
+    tastes, shelves = (folder.table(name).where(f"shelf != {_ALL_PRODUCTS}") for name in ("tastes", "shelves"))
+    by_product = candidates.where("restaurants <= visited").select(_KEY).join(shelves, "product_id")
+    by_user = candidates.where("restaurants > visited").select(_KEY).join(tastes, "user_id")
+    credits = lookup(by_product, tastes, ["user_id", "shelf"], "inner")
+    return _scores(credits.unionByName(lookup(by_user, shelves, ["product_id", "shelf"], "inner")))
+
+
+def _scores(credits: DataFrame) -> DataFrame:
+    """Sum what restaurants' shelves give a product. The shelf of all products counts once, with or without a row."""
+    of_restaurants = f"sum(CAST(IF(shelf = {_ALL_PRODUCTS}, 0, weight * popularity) AS decimal(28,12)))"
+    score = f"CAST({of_restaurants} AS decimal(36,12)) + CAST({CURIOSITY} * max(overall) AS decimal(28,12)) AS score"
+    return credits.groupBy(_KEY).agg(F.expr(score))
+
+
+def _new(scores: DataFrame, folder: ModelFolder) -> DataFrame:
+    return scores.join(folder.table("had"), _KEY, "left_anti")
 
 
-def _new_scores(credits: DataFrame, folder: ModelFolder) -> DataFrame:
-    score = F.expr("sum(CAST(weight * popularity AS decimal(28,12))) AS score")
-    key = ["user_id", "product_id"]
-    return credits.groupBy(key).agg(score).join(folder.table("had"), key, "left_anti")
+def _best(scores: DataFrame, count: int) -> DataFrame:
+    return top_per_key(scores, ["user_id"], "score DESC, product_id", count, "product_rank")
 
 
 def _level(value: str) -> str:

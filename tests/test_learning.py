@@ -13,6 +13,7 @@ from dishledger.learning.store import ModelFolder
 from dishledger.plain_sql import statement
 from dishledger.sources.feeds import CUT_OFF, open_feeds
 from tests.compare import connect, rows_of
+from tests.costs import measured, without_broadcasts
 from tests.samples import at, frame, write_feeds
 from tests.tangled import tangled_feeds
 
@@ -97,6 +98,19 @@ def test_recommendations_are_the_best_of_scoring_every_product(spark, data, tmp_
     assert rows_of(recommended) == rows_of(every_score.selectExpr("user_id", rank, "product_id").where("rank <= 10"))
 
 
+def test_equally_popular_products_and_one_sold_everywhere_are_not_paired_with_every_user(spark, tmp_path):
+    session, users = without_broadcasts(spark), 1000
+    products = "explode(array('cola', format_string('p%04d', id))) AS product_id"
+    bought = session.range(users).selectExpr("string(id) AS user_id", "string(id) AS restaurant_id", products)
+    model = ModelFolder(session, str(tmp_path))
+    with measured(session) as cost:
+        recommendations.fit_recommender(bought, model)
+        recommended = rows_of(recommendations.recommend(model, 2))
+    others = {user: [other for other in range(3) if other != user] for user in range(users)}
+    assert set(recommended) == {(str(user), n + 1, f"p{others[user][n]:04d}") for user in others for n in range(2)}
+    assert len(recommended) == 2 * users < cost.shuffled_rows < 200 * users
+
+
 def test_odd_inputs_still_get_finite_predictions(spark, tmp_path):
     folder = write_feeds(tmp_path, **tangled_feeds(7))
     assert predictions.predict_order_cancellation(spark, folder).toPandas().probability.between(0, 1).all()
