@@ -24,12 +24,16 @@ _LARGEST_SCORE = 30.0
 
 @dataclass(frozen=True)
 class Architecture:
-    """A window has `context` tokens, of which the last `stride` predict their successors. The rest is overlap."""
+    """A window has `context` tokens, of which the last `stride` predict their successors. The rest is overlap.
 
-    width: int = 8
-    context: int = 16
-    stride: int = 12
-    classes: int = 16
+    With about the square root of the vocabulary's size as `classes`, frequent tokens have a class
+    to themselves, and the network makes most of each prediction. Few classes leave it to the pair counts.
+    """
+
+    width: int = 32
+    context: int = 64
+    stride: int = 48
+    classes: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.context or self.width < 1 or self.width % 2 or self.classes < 1:

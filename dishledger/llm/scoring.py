@@ -25,7 +25,7 @@ from dishledger.llm.words import Words, offsets_of, raw_bytes
 from dishledger.llm.workers import in_chunks, ship_library, text_chunks
 from dishledger.storage.scratch import materialize, scratch_scope, temporary_folder
 
-_SCORED_WINDOWS = 1000
+_SCORED_WINDOWS = 64
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Training:
     """
 
     rounds: int = 2
-    batch_windows: int = 1000
+    batch_windows: int = 64
     learning_rate: float = 0.2
     pair_rarity: int = 2**22
     seed: int = 0

@@ -32,7 +32,8 @@ class WithinClass:
         self.class_counts = np.bincount(token_class[:-1], counts + 1)
         self._token_class = token_class
         self._alone = np.append((counts + 1) / self.class_counts[token_class[:-1]], 1)
-        self._seen = self._left_over = np.ones((len(token_class), len(self.class_counts)), np.float32)
+        # Few classes ever follow a given token, so only those have a cell. The last number stands for all others.
+        self._cells, self._seen, self._left_over = pd.Index([], np.int64), np.ones(1), np.ones(1)
         self._pairs, self._pair_logs = pd.Index([], np.int64), np.zeros(1)
 
     def learn_pairs(self, pairs: pa.Table, totals: pa.Table, unlisted: pa.Table | None = None) -> None:
@@ -42,14 +43,14 @@ class WithinClass:
         `unlisted` has the same for those that get their share from `log_gains`, and how many are `distinct`.
         What both kinds leave is shared as if the token before were unknown.
         """
-        self._seen, self._left_over = np.ones(self._seen.shape), np.ones(self._seen.shape)
-        self._seen[totals["previous"].to_numpy(), totals["token_class"].to_numpy()] = totals["n"].to_numpy()
+        self._cells = pd.Index(self._keys(totals["previous"].to_numpy(), totals["token_class"].to_numpy()))
+        self._seen, self._left_over = np.append(totals["n"].to_numpy(), 1.0), np.ones(len(totals) + 1)
         if unlisted is not None:
-            places = unlisted["previous"].to_numpy(), unlisted["token_class"].to_numpy()
+            places = self._cells_of(unlisted["previous"].to_numpy(), unlisted["token_class"].to_numpy())
             kept = unlisted["n"].to_numpy() - _DISCOUNT * unlisted["distinct"].to_numpy()
             self._left_over[places] -= kept / self._seen[places]
         previous, tokens, own = self._own_shares(pairs)
-        np.subtract.at(self._left_over, (previous, self._token_class[tokens]), own)
+        np.subtract.at(self._left_over, self._cells_of(previous, self._token_class[tokens]), own)
         self._pairs = pd.Index(self._keys(previous, tokens))
         self._pair_logs = np.append(np.log(own + self._unseen_shares(previous, tokens)), 0)
 
@@ -73,9 +74,12 @@ class WithinClass:
     def _keys(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         return previous * len(self._token_class) + tokens
 
+    def _cells_of(self, previous: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        return self._cells.get_indexer(self._keys(previous, classes))
+
     def _own_shares(self, pairs: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         previous, tokens, counts = (pairs[name].to_numpy() for name in ("previous", "token", "n"))
-        return previous, tokens, (counts - _DISCOUNT) / self._seen[previous, self._token_class[tokens]]
+        return previous, tokens, (counts - _DISCOUNT) / self._seen[self._cells_of(previous, self._token_class[tokens])]
 
     def _unseen_shares(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        return self._left_over[previous, self._token_class[tokens]] * self._alone[tokens]
+        return self._left_over[self._cells_of(previous, self._token_class[tokens])] * self._alone[tokens]

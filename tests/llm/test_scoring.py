@@ -111,6 +111,17 @@ def test_attention_learns_what_the_last_token_cannot_tell():
     assert np.exp(model.log_probabilities(alternating()).mean()) > 0.8
 
 
+def test_by_default_the_network_makes_most_of_a_prediction_and_looks_far_back():
+    counts, shape = 1e9 / np.arange(1, 5001) ** 1.2, Architecture()
+    model = AttentionModel(counts, [b"%04d" % token for token in range(len(counts))], shape)
+    tokens, classes = (some / some.sum() for some in (counts, model.within_class.class_counts))
+    assert (classes @ np.log(classes)) / (tokens @ np.log(tokens)) > 0.75
+    windows = np.ones((2, shape.context + 1), np.intp)
+    windows[1, :-60] = 2
+    model.weights = np.random.default_rng(0).normal(0, 0.1, model.weights.shape)
+    assert np.diff(model.log_probabilities(windows)[:, -1]) != 0
+
+
 def test_training_raises_held_out_probabilities_and_garbled_text_scores_worse(spark, data, monkeypatch):
     corpus = spark.read.parquet(f"{data}/sf0.01/documents.parquet").select("doc_id", "text")
     held_out = corpus.where("doc_id < 60 AND length(text) > 500").collect()
@@ -128,10 +139,10 @@ def test_training_raises_held_out_probabilities_and_garbled_text_scores_worse(sp
         return tokens.withColumn("previous", F.lit(filler - 1).cast("long"))
 
     trained, untrained = per_token(Training()), per_token(Training(rounds=0))
-    assert np.median([trained[doc_id] - untrained[doc_id] for doc_id, _ in held_out]) > 0.15
+    assert np.median([trained[doc_id] - untrained[doc_id] for doc_id, _ in held_out]) > 0.6
     monkeypatch.setattr(scoring, "_pair_counts", token_counts_only)
     without_pairs = per_token(Training())
-    assert np.median([trained[doc_id] - without_pairs[doc_id] for doc_id, _ in held_out]) > 0.3
+    assert 0.05 < np.median([trained[doc_id] - without_pairs[doc_id] for doc_id, _ in held_out]) < 0.2
     assert all(trained[-1 - doc_id] < trained[doc_id] for doc_id, _ in held_out)
 
 
