@@ -15,7 +15,7 @@ from dishledger.functions.sql import ddl, literal
 from dishledger.session import run_together
 from dishledger.sources.feeds import SCHEMAS, Feeds
 from dishledger.storage.files import Folder
-from dishledger.storage.scratch import scratch_scope, temporary_folder
+from dishledger.storage.scratch import compact_writer, scratch_scope, temporary_folder
 from dishledger.storage.spec import TableSpec
 from dishledger.warehouse.layers import Warehouse
 
@@ -77,7 +77,7 @@ class StreamJob:
             # A merge reads its batch several times, and a written copy can be pruned and measured.
             with scratch_scope():
                 path = temporary_folder(spark)
-                batch.write.mode("append").parquet(path)
+                compact_writer(batch).mode("append").parquet(path)
                 copy = spark.read.schema(batch.schema).parquet(path)
                 self.merge(warehouse, {feed: copy.where(f"feed = '{feed}'").select(f"{feed}.*") for feed in self.feeds})
 
@@ -107,7 +107,7 @@ def land_in_batches(spark: SparkSession, feeds: Feeds, landing: str, batches: in
         ends = feeds[feed].selectExpr(f"approx_percentile({arrival}, array({shares}), 100)").first()[0] or []
         batch_of = " + ".join(["0", *(f"int({arrival} > {literal(end)})" for end in ends[:-1])])
         numbered = feeds[feed].selectExpr("*", f"{batch_of} AS batch")
-        numbered.write.partitionBy("batch").parquet(f"{landing}/coming/{feed}")
+        compact_writer(numbered).partitionBy("batch").parquet(f"{landing}/coming/{feed}")
 
     run_together(spark, {feed: partial(split, feed) for feed in feeds})
     folder = Folder(spark, landing)

@@ -3,6 +3,7 @@
 import pytest
 
 from dishledger.storage import table as table_module
+from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
 from dishledger.storage.table import Table
 from tests.compare import rows_of
@@ -34,3 +35,13 @@ def test_a_table_of_several_loads_is_read_without_shuffling_it(session, table, m
     assert 0 < cost.shuffled_rows < 100
     monkeypatch.setattr(table_module, "BROADCAST_KEYS", 5)
     assert rows_of(table.read().groupBy("text").count()) == expected
+
+
+def test_stored_and_working_copies_are_far_smaller_than_plain_parquet(session, table, tmp_path):
+    rows = notes(session, 0, 20_000)
+    with measured(session) as plain:
+        rows.write.parquet(str(tmp_path / "plain"))
+    for store in (table.upsert, materialize):
+        with measured(session) as cost:
+            store(rows)
+        assert 0 < cost.written_bytes < 0.7 * plain.written_bytes
