@@ -24,6 +24,7 @@ from dishledger.warehouse.tables import (
     DIM_RESTAURANTS,
     DIM_USERS,
     FACT_SALES,
+    ORDER_COLUMNS,
     ORDER_MOVES,
     OUTDATED,
     SETTLEMENT,
@@ -34,6 +35,8 @@ _DELIVERY_INPUTS = (DIM_DELIVERIES, DELIVERY_MOVES, DIM_COURIERS, OUTDATED[DIM_D
 SETTLEMENT_INPUTS = (*_ORDER_INPUTS, DIM_PRODUCTS, DIM_RESTAURANTS)
 LEDGER_INPUTS = (*_ORDER_INPUTS, *_DELIVERY_INPUTS)
 COURIER_MONTH = ("courier_id", "month_start")
+# What a report needs of an order. Its three digests, which do not compress, would double every copy.
+_ORDER_FIELDS = (*ORDER_COLUMNS, "timestamp_sk")
 
 # The written product versions that change what earlier sales of the product are worth.
 _REPRICES: Mapping[Versions, str] = {"current": f"NOT {IS_OPEN}", "all": "false", "latest": IS_OPEN}
@@ -57,7 +60,7 @@ class ModelChanges:
         renamed = self._matching(DIM_ORDERS, DIM_RESTAURANTS, "restaurant_id", is_renaming)
         days = _distinct(SETTLEMENT.key, *map(_dated, [*self._touched_orders(repriced), renamed]))
         nearby = self.warehouse.table(DIM_ORDERS).read_where(covering_days(days, "settlement_date", "timestamp_sk"))
-        return days, materialize(lookup(_dated(nearby), days, SETTLEMENT.key, "left_semi"))
+        return days, materialize(lookup(_dated(nearby.select(*_ORDER_FIELDS)), days, SETTLEMENT.key, "left_semi"))
 
     def changed_courier_months(self, months: Sequence[date]) -> tuple[DataFrame, DataFrame]:
         """The couriers and months, among the given ones, whose pay may now differ, and all their orders.
@@ -82,7 +85,8 @@ class ModelChanges:
         changed = _distinct(COURIER_MONTH, reassigned.join(placed.union(touched), "order_key"))
 
         concerned = [month for (month,) in changed.select("month_start").distinct().collect()]
-        of_months = materialize(_dated(orders.read_where(in_months("order_ts", concerned, "timestamp_sk"))))
+        in_concerned = orders.read_where(in_months("order_ts", concerned, "timestamp_sk"))
+        of_months = materialize(_dated(in_concerned.select(*_ORDER_FIELDS)))
         delivered = deliveries.read_candidates(of_months, ["order_key"]).select("order_key", "courier_id")
         wanted = delivered.join(of_months, "order_key").join(changed, list(COURIER_MONTH), "left_semi")
         return changed, materialize(of_months.join(wanted.select("order_key").distinct(), "order_key", "left_semi"))

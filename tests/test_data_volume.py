@@ -2,12 +2,18 @@
 
 import pytest
 
+from dishledger.reports.changes import SETTLEMENT_INPUTS, ModelChanges
+from dishledger.reports.settlement import daily_settlement
 from dishledger.storage import table as table_module
 from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
 from dishledger.storage.table import Table
+from dishledger.warehouse import model
+from dishledger.warehouse.layers import Warehouse
+from dishledger.warehouse.star import StoredStar
 from tests.compare import rows_of
 from tests.costs import measured, without_broadcasts
+from tests.samples import FOUR_ORDERS, feeds_of
 
 NOTES = TableSpec("notes", {"key": "string", "text": "string"}, key=("key",))
 
@@ -45,3 +51,18 @@ def test_stored_and_working_copies_are_far_smaller_than_plain_parquet(session, t
         with measured(session) as cost:
             store(rows)
         assert 0 < cost.written_bytes < 0.7 * plain.written_bytes
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    warehouse = Warehouse(without_broadcasts(spark), str(tmp_path_factory.mktemp("loaded")))
+    model.load_tables(warehouse, feeds_of(warehouse.spark, **FOUR_ORDERS))
+    return warehouse
+
+
+def test_the_orders_of_changed_days_are_copied_without_their_digests(loaded):
+    since = {loaded.table(spec).create().spec.short_name: 0 for spec in SETTLEMENT_INPUTS}
+    _, orders = ModelChanges(loaded, since).changed_days("current")
+    settlement = daily_settlement(StoredStar(loaded, orders))
+    assert rows_of(settlement, "restaurant_id", "orders_count") == [("r1", 2), ("r2", 1)]
+    assert "binary" not in dict(orders.dtypes).values()
