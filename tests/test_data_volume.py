@@ -2,6 +2,7 @@
 
 import pytest
 
+from dishledger.operators.pruning import covering
 from dishledger.reports.changes import SETTLEMENT_INPUTS, ModelChanges
 from dishledger.reports.settlement import daily_settlement
 from dishledger.storage import table as table_module
@@ -66,3 +67,11 @@ def test_the_orders_of_changed_days_are_copied_without_their_digests(loaded):
     settlement = daily_settlement(StoredStar(loaded, orders))
     assert rows_of(settlement, "restaurant_id", "orders_count") == [("r1", 2), ("r2", 1)]
     assert "binary" not in dict(orders.dtypes).values()
+
+
+def test_the_lowest_keys_of_a_batch_are_found_without_shuffling_it(session):
+    expected = covering(session.range(3), "id", 2)
+    with measured(session) as cost:
+        assert covering(session.range(9000).selectExpr("id div 3 AS id"), "id", 2) == expected
+    assert cost.shuffled_rows == 0
+    assert covering(session.range(9000).selectExpr("id div 1000 AS id"), "id", 2) == expected
