@@ -75,3 +75,24 @@ def test_the_lowest_keys_of_a_batch_are_found_without_shuffling_it(session):
         assert covering(session.range(9000).selectExpr("id div 3 AS id"), "id", 2) == expected
     assert cost.shuffled_rows == 0
     assert covering(session.range(9000).selectExpr("id div 1000 AS id"), "id", 2) == expected
+
+
+def shuffles_of(rows):
+    """The names of the columns in each shuffle of a plan."""
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append(set(node.schema().fieldNames()))
+    assert found
+    return found
+
+
+def batch_of(job, warehouse):
+    return job.batch(warehouse, *(warehouse.read(source.table) for source in job.inputs))
+
+
+def test_product_versions_get_their_ids_after_the_last_shuffle(loaded):
+    shuffles = shuffles_of(batch_of(model.PRODUCTS, loaded))
+    assert not any(columns & {"product_sk", "restaurant_sk"} for columns in shuffles)
