@@ -6,10 +6,11 @@ from dishledger.operators.pruning import covering
 from dishledger.reports.changes import SETTLEMENT_INPUTS, ModelChanges
 from dishledger.reports.settlement import daily_settlement
 from dishledger.storage import table as table_module
+from dishledger.storage.cursors import CursorTable
 from dishledger.storage.scratch import materialize
 from dishledger.storage.spec import TableSpec
 from dishledger.storage.table import Table
-from dishledger.warehouse import model
+from dishledger.warehouse import model, staging
 from dishledger.warehouse.layers import Warehouse
 from dishledger.warehouse.star import StoredStar
 from tests.compare import rows_of
@@ -96,3 +97,14 @@ def batch_of(job, warehouse):
 def test_product_versions_get_their_ids_after_the_last_shuffle(loaded):
     shuffles = shuffles_of(batch_of(model.PRODUCTS, loaded))
     assert not any(columns & {"product_sk", "restaurant_sk"} for columns in shuffles)
+
+
+def test_a_restart_before_the_cursor_does_not_store_the_same_events_again(session, tmp_path, monkeypatch):
+    warehouse, feeds = Warehouse(session, str(tmp_path)), feeds_of(session, **FOUR_ORDERS)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(CursorTable, "save", lambda *_: None)
+        staged = staging.EVENTS.run(warehouse, feeds)
+    with measured(session) as cost:
+        assert staging.EVENTS.run(warehouse, feeds) == staged
+    assert cost.written_rows == 0 and staging.EVENTS.saved_mark(warehouse) == 3
+    assert rows_of(warehouse.read(staging.EVENTS.table), "id") == [(1,), (2,), (3,)]
