@@ -108,3 +108,14 @@ def test_a_restart_before_the_cursor_does_not_store_the_same_events_again(sessio
         assert staging.EVENTS.run(warehouse, feeds) == staged
     assert cost.written_rows == 0 and staging.EVENTS.saved_mark(warehouse) == 3
     assert rows_of(warehouse.read(staging.EVENTS.table), "id") == [(1,), (2,), (3,)]
+
+
+def test_only_the_keys_of_a_materialized_batch_are_shuffled_to_find_its_newer_rows(session, tmp_path):
+    spec = TableSpec("notes", {"key": "bigint", "version": "int", "text": "string"}, ("key",), version=("version",))
+    table, text = Table(session, str(tmp_path / "notes"), spec), "sha2(string(id), 512) AS text"
+    table.upsert(session.range(10).selectExpr("id AS key", "int(id % 2 * 2) AS version", text))
+    batch = materialize(session.range(20_000, numPartitions=2).selectExpr("id AS key", "1 AS version", text))
+    with measured(session) as cost:
+        assert table.upsert(batch, only_newer=True, is_materialized=True).accepted == 19_995
+    assert rows_of(table.read().groupBy("version").count()) == [(1, 19_995), (2, 5)]
+    assert 0 < cost.shuffled_bytes < 64 * 20_000
