@@ -119,3 +119,14 @@ def test_only_the_keys_of_a_materialized_batch_are_shuffled_to_find_its_newer_ro
         assert table.upsert(batch, only_newer=True, is_materialized=True).accepted == 19_995
     assert rows_of(table.read().groupBy("version").count()) == [(1, 19_995), (2, 5)]
     assert 0 < cost.shuffled_bytes < 64 * 20_000
+
+
+def assert_linked_without_moving_ids(warehouse, job, **parents):
+    batch = batch_of(job, warehouse)
+    for name, parent in parents.items():
+        assert batch.join(warehouse.read(parent.table), [name, parent.table.key[0]]).count() == 4
+    assert not any(columns & set(parents) for columns in shuffles_of(batch))
+
+
+def test_deliveries_get_their_parents_ids_after_the_last_shuffle(loaded):
+    assert_linked_without_moving_ids(loaded, model.DELIVERIES, order_sk=model.ORDERS, courier_sk=model.COURIERS)
