@@ -135,3 +135,7 @@ def test_deliveries_get_their_parents_ids_after_the_last_shuffle(loaded):
 def test_sales_lines_are_shuffled_only_to_their_products_and_to_their_orders(loaded):
     assert sum("total_sum" in columns for columns in shuffles_of(batch_of(model.SALES, loaded))) == 2
     assert_linked_without_moving_ids(loaded, model.SALES, order_sk=model.ORDERS, product_sk=model.PRODUCTS)
+
+
+def test_orders_get_their_parents_ids_after_the_last_shuffle(loaded):
+    assert_linked_without_moving_ids(loaded, model.ORDERS, user_sk=model.USERS, restaurant_sk=model.RESTAURANTS)
