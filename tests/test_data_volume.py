@@ -139,3 +139,9 @@ def test_sales_lines_are_shuffled_only_to_their_products_and_to_their_orders(loa
 
 def test_orders_get_their_parents_ids_after_the_last_shuffle(loaded):
     assert_linked_without_moving_ids(loaded, model.ORDERS, user_sk=model.USERS, restaurant_sk=model.RESTAURANTS)
+
+
+def test_unique_keys_are_checked_without_shuffling_them_whole(session, table):
+    with measured(session) as cost:
+        assert table.upsert(notes(session, 0, 20_000)).accepted == 20_000
+    assert cost.shuffled_rows >= 20_000 and cost.shuffled_bytes < 24 * 20_000
