@@ -20,6 +20,9 @@ from dishledger.llm.words import offsets_of, ranges, raw_bytes
 
 # Scores are kept within this range, in which single-precision exponentials neither overflow nor vanish.
 _LARGEST_SCORE = 30.0
+# The odds of all classes are worked on for this many windows at a time, so that they stay in the processor's cache.
+_BLOCK_WINDOWS = 16
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -70,12 +73,11 @@ class Windows:
 
 class _Activations(NamedTuple):
     tokens: np.ndarray
-    current: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
-    class_odds: np.ndarray
 
 
 class AttentionModel:
@@ -106,10 +108,10 @@ class AttentionModel:
 
     def score(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """`log_probabilities`, and for each target the key of its pair if that may have a gain, or else -1."""
-        odds = self._forward(windows, self._layers()).class_odds
-        targets = windows[:, -self.shape.stride :].ravel()
+        layers, targets = self._layers(), windows[:, -self.shape.stride :].ravel()
         logs, unlisted = self.within_class.log_shares(windows[:, -self.shape.stride - 1 : -1].ravel(), targets)
-        logs += np.log(odds.take(self._class_cells(targets)) / odds.sum(axis=0))
+        for some, odds in _class_odds(self._forward(windows, layers).hidden, layers):
+            logs[some] += np.log(odds.take(self._class_cells(targets[some])) / odds.sum(axis=0))
         padding = np.flatnonzero(targets == self.filler)
         logs[padding], unlisted[padding] = 0, -1
         return logs.reshape(len(windows), -1), unlisted.reshape(len(windows), -1)
@@ -121,25 +123,29 @@ class AttentionModel:
         targets = windows[:, -stride:].ravel()
         is_real = targets != self.filler
 
-        d_logits = seen.class_odds
-        d_logits *= is_real / d_logits.sum(axis=0)
-        d_logits.ravel()[self._class_cells(targets)] -= is_real
-        d_hidden = d_logits.T @ layers["output"]
-        d_attended = d_hidden @ layers["value"].T
-        d_scores = d_attended.reshape(-1, stride, width) @ seen.tokens.mT
-        d_scores -= _row_sums(d_attended * seen.attended).reshape(-1, stride, 1)
+        d_logits = _aligned((len(layers["output"]), len(targets)), self.weights.dtype)
+        d_hidden = _aligned(seen.hidden.shape, self.weights.dtype)
+        for some, odds in _class_odds(seen.hidden, layers):
+            odds *= is_real[some] / odds.sum(axis=0)
+            odds.ravel()[self._class_cells(targets[some])] -= is_real[some]
+            d_block = _rows(d_hidden)[some].reshape(-1, stride, width)
+            np.matmul(_by_window(odds, stride).mT, layers["output"], out=d_block)
+            d_logits[:, some] = odds
+        d_attended = _product(d_hidden, _aligned_copy(layers["value"].T))
+        d_scores = _product(d_attended, seen.keys)
+        d_scores -= _row_sums(_rows(d_attended * seen.attended)).reshape(-1, stride, 1)
         d_scores *= seen.attention
-        d_queries = (d_scores @ seen.tokens).reshape(-1, width)
-        d_tokens = seen.attention.mT @ d_attended.reshape(-1, stride, width)
-        d_tokens += d_scores.mT @ seen.queries
-        d_current = d_queries @ layers["query"].T
+        d_queries = _product(d_scores, seen.tokens)
+        d_tokens = _product(seen.attention.mT, d_attended)
+        d_tokens += _product(d_scores.mT, seen.queries)
+        d_current = _product(d_queries, _aligned_copy(layers["query"].T))
         d_current += d_hidden
         d_tokens.reshape(len(windows), -1)[:, -stride * width :] += d_current.reshape(len(windows), -1)
         d_cells = _row_sums(d_scores.reshape(len(windows), -1).T)
         d_layers = {
-            "query": seen.current.T @ d_queries,
-            "value": seen.attended.T @ d_hidden,
-            "output": d_logits @ seen.hidden,
+            "query": _rows(seen.tokens[:, -stride:]).T @ _rows(d_queries),
+            "value": _rows(seen.attended).T @ _rows(d_hidden),
+            "output": d_logits @ _rows(seen.hidden),
             "class_bias": _row_sums(d_logits),
             "distance_bias": np.bincount(self._distances.clip(0).ravel(), d_cells),
         }
@@ -149,27 +155,26 @@ class AttentionModel:
         return rows, np.concatenate([d_embeddings, self._as_rows(d_layers)], dtype=self.weights.dtype)
 
     def _forward(self, windows: np.ndarray, layers: dict[str, np.ndarray]) -> _Activations:
-        width, stride = self.shape.width, self.shape.stride
-        tokens = self.weights.take(windows[:, :-1], axis=0)
-        current = tokens[:, -stride:].reshape(-1, width)
+        stride, ids = self.shape.stride, windows[:, :-1]
+        tokens = _aligned((*ids.shape, self.shape.width), self.weights.dtype)
+        # The ids are in range. In its default mode, `take` would write through a copy.
+        self.weights.take(ids, axis=0, out=tokens, mode="clip")
         # With a single head, the key projection is part of the query projection.
-        queries = (current @ layers["query"]).reshape(-1, stride, width)
-        attention = _exp_in_place(queries @ tokens.mT)
+        keys, queries = _aligned_copy(tokens.mT), _product(tokens[:, -stride:], layers["query"])
+        attention = _exp_in_place(_product(queries, keys))
         attention *= np.exp(layers["distance_bias"])[self._distances] * (self._distances >= 0)
-        attention *= (1 / _row_sums(attention.reshape(-1, self.shape.context))).reshape(-1, stride, 1)
-        attended = (attention @ tokens).reshape(-1, width)
-        hidden = attended @ layers["value"]
-        hidden += current
-        logits = layers["output"] @ hidden.T
-        logits += layers["class_bias"][:, None]
-        return _Activations(tokens, current, queries, attention, attended, hidden, _exp_in_place(logits))
+        attention *= (1 / _row_sums(_rows(attention))).reshape(-1, stride, 1)
+        attended = _product(attention, tokens)
+        hidden = _product(attended, layers["value"])
+        hidden += tokens[:, -stride:]
+        return _Activations(tokens, keys, queries, attention, attended, hidden)
 
     def _class_cells(self, targets: np.ndarray) -> np.ndarray:
         """Where each target's class is in a flattened matrix of classes by targets."""
         return self.token_class.take(targets) * len(targets) + np.arange(len(targets))
 
     def _layers(self) -> dict[str, np.ndarray]:
-        layers, rest = {}, self.weights[self.filler + 1 :].ravel()
+        layers, rest = {}, _aligned_copy(self.weights[self.filler + 1 :]).ravel()
         for name, shape in self._layer_shapes.items():
             size = math.prod(shape)
             layers[name], rest = rest[:size].reshape(shape), rest[size:]
@@ -190,6 +195,48 @@ def _alphabetical_classes(counts: np.ndarray, spellings: Sequence[bytes], classe
     return token_class
 
 
+def _class_odds(hidden: np.ndarray, layers: dict[str, np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+    """For a few windows at a time, their place among the targets and their odds as classes by targets.
+
+    Each block overwrites the one before it.
+    """
+    # The bias is the weight of a further component that is always one, which saves a pass over the logits.
+    weights, stride = np.column_stack([layers["output"], layers["class_bias"]]), hidden.shape[1]
+    for first in range(0, len(hidden), _BLOCK_WINDOWS):
+        vectors = _rows(hidden[first : first + _BLOCK_WINDOWS])
+        if first == 0 or len(vectors) < _BLOCK_WINDOWS * stride:
+            logits, columns = (_aligned((size, len(vectors)), hidden.dtype) for size in weights.shape)
+        columns[:-1], columns[-1] = vectors.T, 1
+        np.matmul(weights, _by_window(columns, stride), out=_by_window(logits, stride))
+        yield slice(first * stride, first * stride + len(vectors)), _exp_in_place(logits)
+
+
+def _by_window(columns: np.ndarray, stride: int) -> np.ndarray:
+    """A matrix with a column for each target, viewed as one matrix for each window."""
+    return columns.reshape(len(columns), -1, stride).swapaxes(0, 1)
+
+
+def _rows(by_window: np.ndarray) -> np.ndarray:
+    return by_window.reshape(-1, by_window.shape[-1])
+
+
+def _product(by_window: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """One product for each window. BLAS multiplies such small matrices without copying them first."""
+    return np.matmul(by_window, other, out=_aligned((*by_window.shape[:-1], other.shape[-1]), other.dtype))
+
+
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts at a cache line, so that vector instructions do not straddle two of them."""
+    memory = np.empty(math.prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE)
+
+
+def _aligned_copy(array: np.ndarray) -> np.ndarray:
+    copy = _aligned(array.shape, array.dtype)
+    copy[:] = array
+    return copy
+
+
 def _exp_in_place(scores: np.ndarray) -> np.ndarray:
     if scores.max() > _LARGEST_SCORE or scores.min() < -_LARGEST_SCORE:
         scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
@@ -210,6 +257,6 @@ def _sum_by_token(ids: np.ndarray, vectors: np.ndarray, vocabulary: int) -> tupl
     # As complex numbers, two components are added in one step.
     places, pairs = place[ids], vectors.view(np.result_type(vectors, np.complex64))
     sums = np.zeros((len(used), pairs.shape[1]), pairs.dtype)
-    for total, pair in zip(sums.T, pairs.T):
-        np.add.at(total, places, pair)
+    cells = np.arange(sums.size).reshape(sums.shape).take(places, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
     return used, sums.view(vectors.dtype)

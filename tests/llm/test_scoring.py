@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,51 @@ def test_the_gradient_matches_finite_differences(model):
     np.testing.assert_allclose(gradient, numeric, atol=1e-4)
 
 
+def test_scoring_never_holds_the_odds_of_all_classes_for_a_whole_batch():
+    shape = Architecture(width=4, context=6, stride=4, classes=500)
+    model = AttentionModel(np.ones(500), [b"%03d" % token for token in range(500)], shape)
+    windows = np.random.default_rng(0).integers(500, size=(1000, shape.context + 1))
+    tracemalloc.start()
+    try:
+        model.score(windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(windows) * shape.stride * shape.classes * model.weights.itemsize / 4
+
+
+def plain_log_probability(model: AttentionModel, before: np.ndarray, target: int) -> float:
+    layers, tokens = model._layers(), model.weights[before].astype(float)
+    scores = (tokens @ (tokens[-1] @ layers["query"])).clip(-30, 30)
+    attention = np.exp(scores + layers["distance_bias"][: len(before)][::-1])
+    hidden = attention @ tokens / attention.sum() @ layers["value"] + tokens[-1]
+    odds = np.exp((layers["output"] @ hidden + layers["class_bias"]).clip(-30, 30))
+    (within_class,), _ = model.within_class.log_shares(before[-1:], np.array([target]))
+    return math.log(odds[model.token_class[target]] / odds.sum()) + within_class
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("spread", [0.5, 2, 5])
+@pytest.mark.parametrize(("dtype", "tolerance"), [(np.float32, 1e-3), (np.float64, 1e-10)])
+def test_blocks_score_as_the_plain_formula_does_even_beyond_the_range_of_scores(spread, dtype, tolerance):
+    model, rng = small_model(), np.random.default_rng(0)
+    model.weights = rng.normal(0, spread, model.weights.shape).astype(dtype)
+    windows = rng.integers(VOCABULARY, size=(75, SHAPE.context + 1))
+    expected = [[plain_log_probability(model, ids[:at], ids[at]) for at in range(-SHAPE.stride, 0)] for ids in windows]
+    np.testing.assert_allclose(model.log_probabilities(windows), expected, rtol=0, atol=tolerance)
+    assert np.isfinite(model.gradient(windows)[1]).all()
+
+
+def test_a_batch_has_the_summed_gradient_of_its_windows(model):
+    windows = np.random.default_rng(0).integers(VOCABULARY, size=(75, SHAPE.context + 1))
+    expected = np.zeros_like(model.weights)
+    for window in windows:
+        np.add.at(expected, *model.gradient(window[None]))
+    rows, gradient = model.gradient(windows)
+    assert rows.tolist() == [row for row in range(len(expected)) if row != model.filler]
+    np.testing.assert_allclose(gradient, expected[rows], rtol=0, atol=1e-10)
+
+
 def test_attention_learns_what_the_last_token_cannot_tell():
     shape, rng = Architecture(width=8, context=6, stride=4, classes=12), np.random.default_rng(0)
     model = small_model(shape)
